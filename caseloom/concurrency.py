@@ -1,0 +1,23 @@
+"""Submit independent Spark jobs side by side."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+T = TypeVar("T")
+
+MAX_THREADS = 8
+
+
+def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+    """Run the steps in threads, so that the tail of one job does not leave the cluster idle.
+
+    Every step runs to its end before the first error is raised: nothing is still writing by the
+    time the caller handles the failure.
+    """
+    with ThreadPoolExecutor(MAX_THREADS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in futures]

@@ -1,0 +1,98 @@
+"""Listing and publishing files on any file system that Spark can read."""
+
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+
+class Entry(NamedTuple):
+    """A file or folder. ``modified`` is in milliseconds since 1970."""
+
+    name: str
+    is_folder: bool
+    size: int
+    modified: int
+
+
+def literal_path(path: str) -> str:
+    """Escape ``path`` for Spark's readers, which take every path as a glob pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+class FileSystem:
+    """The Hadoop file system that holds ``location``, with the session's credentials."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def qualified(self, path: str) -> str:
+        """``path`` in the absolute form, with its scheme, in which Spark reports it."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def entries(self, folder: str) -> Iterator[Entry]:
+        """What ``folder`` holds, apart from the names that Spark treats as hidden."""
+        for status in self._fs.listStatus(self._path(folder)):
+            name = status.getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield Entry(
+                    name, status.isDirectory(), status.getLen(), status.getModificationTime()
+                )
+
+    def find(self, folder: str, pattern: str) -> list[str]:
+        """The paths that match the glob ``pattern``, relative to ``folder``."""
+        depth = pattern.count("/") + 1
+        found = self._fs.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or ()
+        return sorted("/".join(each.getPath().toString().split("/")[-depth:]) for each in found)
+
+    def first_line(self, path: str) -> str:
+        """The first line of a UTF-8 file, without its line ending or a byte order mark."""
+        decoder = getattr(self._jvm, "java.io.InputStreamReader")
+        buffered = getattr(self._jvm, "java.io.BufferedReader")
+        with closing(self._fs.open(self._path(path))) as stream:
+            return (buffered(decoder(stream, "UTF-8")).readLine() or "").removeprefix("\ufeff")
+
+    def write_text(self, path: str, text: str) -> None:
+        """Publish a small new file."""
+        staged = f"{path}.{uuid.uuid4().hex}"
+        with closing(self._fs.create(self._path(staged), False)) as stream:
+            stream.write(text.encode())
+        self.publish(staged, path)
+
+    def make_folder(self, path: str) -> None:
+        if not self._fs.mkdirs(self._path(path)):
+            raise OSError(f"could not create {path}")
+
+    def publish(self, staged: str, path: str) -> None:
+        """Rename ``staged`` to ``path``, which thus appears whole or not at all."""
+        target = self._path(path)
+        if self._fs.exists(target):
+            raise FileExistsError(path)
+        self._fs.mkdirs(target.getParent())
+        if not self._fs.rename(self._path(staged), target):
+            raise OSError(f"could not rename {staged} to {path}")
+
+    @contextmanager
+    def staging(self, parent: str) -> Iterator[str]:
+        """A new hidden folder in ``parent``; whatever is not published from it is discarded."""
+        folder = f"{parent}/_staging-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
+
+    def temporary_folder(self, parent: str, prefix: str) -> str:
+        """A new folder in ``parent`` that lasts until the application ends."""
+        folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        self._fs.deleteOnExit(self._path(folder))
+        return folder

@@ -1,0 +1,40 @@
+"""Intermediate tables, kept in the cluster's shared checkpoint folder."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from caseloom.sources.files import FileSystem, literal_path
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach and that outlives any one of them."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="caseloom-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder that is removed when the application ends."""
+    parent = shared_folder(spark)
+    return FileSystem(spark, parent).temporary_folder(parent, purpose)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, now, and return them as a stored table.
+
+    Besides cutting the lineage, this tells Spark the true size of the result. A join with it is
+    broadcast only if that size is under ``spark.sql.autoBroadcastJoinThreshold``. Beyond it both
+    sides are shuffled afresh, which is the shape in which adaptive execution splits hot keys.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'table')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
