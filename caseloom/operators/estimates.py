@@ -131,14 +131,14 @@ def frequent_patients(records: DataFrame, one_in: int = 1000) -> DataFrame:
             F.count("*").alias("records"),
             F.call_function("approx_top_k_accumulate", "patient_id", counters).alias("sketch"),
         )
+        # Spark fails on combining no sketches, and with a group there is nothing to combine.
+        .groupBy(F.lit("all"))
         .agg(
             F.sum("records").alias("total_records"),
             F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"),
         )
     )
     leaders = F.call_function("approx_top_k_estimate", "sketch", F.lit(listed))
-    return (
-        merged.where(F.col("total_records") > 0)
-        .select(F.inline(leaders).alias("patient_id", "records_estimate"), "total_records")
-        .where(F.col("records_estimate") * one_in >= F.col("total_records"))
-    )
+    return merged.select(
+        F.inline(leaders).alias("patient_id", "records_estimate"), "total_records"
+    ).where(F.col("records_estimate") * one_in >= F.col("total_records"))

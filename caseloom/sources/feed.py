@@ -31,6 +31,7 @@ DAILY_NAME = re.compile(f"{DAILY_PREFIX}([0-9]{{8}}){re.escape(DAILY_SUFFIX)}")
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -160,7 +160,9 @@ class BatchTable(_Table):
         return {(self._batch(batch), int(number.partition("=")[2])) for batch, number in found}
 
     def _folder(self, batch: Batch, revision: int) -> str:
-        return f"{self.key}={quote(str(batch), safe='')}/revision={revision}"
+        # Spark decodes partition values byte by byte, so only ASCII characters may be escaped.
+        value = "".join(quote(char, safe="") if char.isascii() else char for char in str(batch))
+        return f"{self.key}={value}/revision={revision}"
 
     def _batch(self, folder: str) -> Batch:
         value = unquote(folder.partition("=")[2])
