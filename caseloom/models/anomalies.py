@@ -1,20 +1,44 @@
 """Find the entry errors that pass the format rules."""
 
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseloom.functions.demographics import GENDERS, OLDEST_PLAUSIBLE_AGE, birth_year
+from caseloom.concurrency import run_concurrently
+from caseloom.functions.demographics import GENDERS, MALE, OLDEST_PLAUSIBLE_AGE, birth_year
 from caseloom.schema import BATCH_DATE
 from caseloom.sources.scratch import materialize
 
-# The weight, in records, of the doubt that is added to every count before two are compared. A
-# disease's records are many different people; a patient's should all say the same.
-DISEASE_DOUBT = 1.0
-PATIENT_DOUBT = 0.05
+
+class Peers(NamedTuple):
+    """The records that a record is compared with: those with the same ``key``.
+
+    Values of ``age_trait`` agree within ``age_tolerance``. ``doubt`` is added to every count before
+    two are compared, and peers are heeded only if a share ``min_majority`` of them agree.
+    """
+
+    name: str
+    key: str
+    age_trait: str
+    age_tolerance: int
+    doubt: float
+    min_majority: float
+
+
+# A disease's records are many different people, while a patient's should all say the same.
+PEERS = (
+    Peers("disease", "diagnosis_code", "decade", age_tolerance=0, doubt=1.0, min_majority=0.0),
+    Peers("patient", "patient_id", "born", age_tolerance=1, doubt=0.05, min_majority=0.6),
+)
 
 # A score of this many bits gets a reason: the record is 16 times less likely than a typical one.
 NOTABLE = 4.0
 
+# Stands for a missing trait, so that the joins need not compare nulls.
+UNKNOWN = -1_000_000
+
 
 def unusual_record_scores(records: DataFrame) -> DataFrame:
     """Every record with a ``score`` in bits, its four parts, and the ``reason`` for a high one.
@@ -24,50 +48,54 @@ def unusual_record_scores(records: DataFrame) -> DataFrame:
     halves the odds. Missing values score nothing. Nor do patients whose other records do not mostly
     agree, so the many people behind a placeholder id are not held against each other.
     """
+    age, gender = F.col("age"), F.col("gender")
     # All impossible ages at either end are one value, which keeps every profile small.
-    age = F.when(F.col("age") < 0, -10).otherwise(F.col("age"))
-    age = F.when(age > OLDEST_PLAUSIBLE_AGE, OLDEST_PLAUSIBLE_AGE + 10).otherwise(age)
+    age = F.when(age < 0, -10).when(age > OLDEST_PLAUSIBLE_AGE, 130).otherwise(age)
     traits = records.withColumns(
         {
-            "sex": F.when(F.col("gender").isin(*GENDERS), (F.col("gender") == GENDERS[0]).cast("long")),
+            "sex": F.when(gender.isin(*GENDERS), (gender == MALE).cast("int")),
             "decade": F.floor(age / 10),
             "born": birth_year(age, F.col(BATCH_DATE)),
         }
-    )
-    parts = {
-        "age_for_disease": ("diagnosis_code", "decade", 0, DISEASE_DOUBT, 0.0),
-        "gender_for_disease": ("diagnosis_code", "sex", 0, DISEASE_DOUBT, 0.0),
-        "age_for_patient": ("patient_id", "born", 1, PATIENT_DOUBT, 0.6),
-        "gender_for_patient": ("patient_id", "sex", 0, PATIENT_DOUBT, 0.6),
-    }
+    ).fillna(UNKNOWN, ["sex", "decade", "born"])
+
+    tables = run_concurrently(records.sparkSession, [partial(_surprises, traits, p) for p in PEERS])
     scored = traits
-    for name, (owner, trait, *settings) in parts.items():
-        surprises = materialize(_surprises(traits, owner, trait, *settings).toDF(owner, trait, name))
-        scored = scored.join(surprises, [owner, trait], "left")
+    for peers, surprises in zip(PEERS, tables):
+        scored = scored.join(surprises, [peers.key, peers.age_trait, "sex"], "left")
 
-    scored = scored.select(*records.columns, *parts).fillna(0.0, list(parts))
+    parts = [f"{trait}_for_{peers.name}" for peers in PEERS for trait in ("age", "gender")]
     score = sum(F.col(name) for name in parts)
     largest = F.greatest(*(F.struct(F.col(n).alias("bits"), F.lit(n).alias("name")) for n in parts))
-    return scored.withColumns({"score": score, "reason": F.when(score >= NOTABLE, largest["name"])})
+    return (
+        scored.select(*records.columns, *parts)
+        .fillna(0.0, parts)
+        .withColumns({"score": score, "reason": F.when(score >= NOTABLE, largest["name"])})
+    )
 
 
-def _surprises(
-    traits: DataFrame, owner: str, trait: str, tolerance: int, doubt: float, min_majority: float
-) -> DataFrame:
-    """The values of ``trait`` that are rarer than the commonest within ``owner``, and by how much.
+def _surprises(traits: DataFrame, peers: Peers) -> DataFrame:
+    """The combinations of age and gender that are rarer than the commonest among ``peers``."""
+    keys = [peers.key, peers.age_trait, "sex"]
+    counts = traits.where(F.col(peers.key).isNotNull()).groupBy(*keys).count()
+    same_key = Window.partitionBy(peers.key)
 
-    Values within ``tolerance`` of each other agree. A record does not vouch for itself.
-    """
-    counts = traits.select(owner, trait).dropna().groupBy(owner, trait).count()
-    same_owner = Window.partitionBy(owner)
-    nearby = same_owner.orderBy(trait).rangeBetween(-tolerance, tolerance)
-    agreeing, best, others = F.col("agreeing"), F.col("best"), F.col("others")
-    bits: Column = F.log2((best + doubt) / (agreeing - 1 + doubt))
-    return (
-        counts.withColumn("agreeing", F.sum("count").over(nearby))
-        .withColumns(
-            {"best": F.max(agreeing).over(same_owner), "others": F.sum("count").over(same_owner) - 1}
-        )
-        .where((agreeing < best) & (best >= others * min_majority))
-        .select(owner, trait, bits)
+    def agreeing(trait: str, tolerance: int) -> Column:
+        nearby = same_key.orderBy(trait).rangeBetween(-tolerance, tolerance)
+        return F.when(F.col(trait) != UNKNOWN, F.sum("count").over(nearby))
+
+    def bits(support: Column) -> Column:
+        # A record does not vouch for itself.
+        others = F.sum(F.when(support.isNotNull(), F.col("count"))).over(same_key) - 1
+        best = F.max(support).over(same_key)
+        is_outvoted = (support < best) & (best >= others * peers.min_majority)
+        return F.when(is_outvoted, F.log2((best + peers.doubt) / (support - 1 + peers.doubt)))
+
+    surprises = counts.withColumns(
+        {"in_age": agreeing(peers.age_trait, peers.age_tolerance), "in_sex": agreeing("sex", 0)}
+    ).select(
+        *keys,
+        bits(F.col("in_age")).alias(f"age_for_{peers.name}"),
+        bits(F.col("in_sex")).alias(f"gender_for_{peers.name}"),
     )
+    return materialize(surprises.dropna("all", subset=surprises.columns[len(keys) :]))

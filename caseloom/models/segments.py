@@ -13,11 +13,11 @@ TRAITS = ("age", "visit_days", "diseases")
 # Twenty years of age weigh as much as coming e times as often.
 YEARS_PER_UNIT = 20
 
-SEED_POINTS = 5_000
+SEED_POINTS = 50_000
 RESTARTS = 8
 MAX_PASSES = 100
 # The search ends once no centre moves further than this in a pass.
-SETTLED = 0.005
+SETTLED = 0.01
 
 
 def patient_segments(records: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:
@@ -31,11 +31,11 @@ def patient_segments(records: DataFrame, segments: int = 6, seed: int = 0) -> Da
     patients = materialize(_patient_traits(records))
     points = materialize(patients.groupBy(*TRAITS).agg(F.count("*").alias("patients")))
     commonest = points.orderBy(F.desc("patients"), *TRAITS).limit(SEED_POINTS)
-    sample = np.array(commonest.select(*_coordinates(), "patients").collect(), float)
-    if not len(sample):
+    *axes, weights = commonest.select(*_coordinates(), "patients").toArrow().columns
+    if not len(weights):
         return patients.withColumn("segment", F.lit(0))
 
-    centres = _starting_centres(sample[:, :-1], sample[:, -1], segments, seed)
+    centres = _starting_centres(np.column_stack(axes), weights.to_numpy(), segments, seed)
     for _ in range(MAX_PASSES):
         moved = _segment_means(points, centres)
         if np.abs(moved - centres).max() <= SETTLED:
@@ -47,10 +47,21 @@ def patient_segments(records: DataFrame, segments: int = 6, seed: int = 0) -> Da
 def _patient_traits(records: DataFrame) -> DataFrame:
     """Days and codes are made distinct separately, so no patient brings every pair of them."""
     used = drop_null_key(records).where(is_plausible_age(F.col("age")))
-    return used.groupBy("patient_id").agg(
-        F.max("age").alias("age"),
-        F.count_distinct(BATCH_DATE).alias("visit_days"),
-        F.count_distinct("diagnosis_code").alias("diseases"),
+    is_day = F.col("is_day")
+    return (
+        used.withColumn("is_day", F.explode(F.lit([True, False])))
+        .groupBy(
+            "patient_id",
+            F.when(is_day, F.col(BATCH_DATE)).alias("day"),
+            F.when(~is_day, F.col("diagnosis_code")).alias("code"),
+        )
+        .agg(F.max("age").alias("age"))
+        .groupBy("patient_id")
+        .agg(
+            F.max("age").alias("age"),
+            F.count("day").alias("visit_days"),
+            F.count("code").alias("diseases"),
+        )
     )
 
 
@@ -59,11 +70,14 @@ def _coordinates() -> list[Column]:
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    distances = [
-        sum((axis - float(value)) ** 2 for axis, value in zip(_coordinates(), centre))
-        for centre in centres
-    ]
-    return (F.array_position(F.array(*distances), F.array_min(F.array(*distances))) - 1).cast("int")
+    point = _coordinates()
+
+    def distance(centre: np.ndarray) -> Column:
+        gaps = [axis - value for axis, value in zip(point, centre.tolist())]
+        return sum(gap * gap for gap in gaps)
+
+    distances = F.array(*map(distance, centres))
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def _segment_means(points: DataFrame, centres: np.ndarray) -> np.ndarray:
@@ -86,7 +100,7 @@ def _starting_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int
     random = np.random.default_rng(seed)
 
     def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
+        return sum((axis[:, None] - value) ** 2 for axis, value in zip(points.T, centres.T))
 
     def memberships(centres: np.ndarray) -> np.ndarray:
         return (distances(centres).argmin(axis=1) == np.arange(k)[:, None]) * weights

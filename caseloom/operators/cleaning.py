@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseloom.operators.layout import join_by_day
 from caseloom.operators.validation import conform_types
 from caseloom.schema import batch_keys
 
@@ -66,8 +67,5 @@ def _fill_nulls(records: DataFrame, fills: DataFrame, fill_of: Mapping[str, str]
         return records.withColumns(
             {name: F.coalesce(name, fills.select(fill).scalar()) for name, fill in fill_of.items()}
         )
-    # One short row per calendar day is always small enough to broadcast, so the records of a
-    # batch are never shuffled together.
-    joined = records.join(F.broadcast(fills), keys, "left")
     filled = {name: F.coalesce(records[name], fills[fill]) for name, fill in fill_of.items()}
-    return joined.withColumns(filled).select(*records.columns)
+    return join_by_day(records, fills).withColumns(filled).select(*records.columns)

@@ -11,7 +11,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 WORDS_PER_STEP = 2_000_000
@@ -47,20 +47,14 @@ class DiseaseMatrix:
         counts if the second onset follows the first by 1 to ``max_gap`` days.
         """
         blocks = max(1, ceil(self.code_count / self.blocking.codes))
+        low, high = F.least("block", "other_block"), F.greatest("block", "other_block")
+        tile_no = F.shiftright(high * (high + 1), 1) + low
         tiles = (
             self.cells.withColumn("block", _bucket(blocks, "diagnosis_code"))
-            .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-            .select(
-                _bucket(self.shards, "patient_id").alias("shard"),
-                F.least("block", "other_block").alias("low"),
-                F.greatest("block", "other_block").alias("high"),
-                "block",
-                "patient_id",
-                "diagnosis_code",
-                "onset",
-            )
+            .withColumn("other_block", _each_of(blocks))
+            .withColumn("task", tile_no * self.shards + _bucket(self.shards, "patient_id"))
         )
-        partial_counts = tiles.groupBy("shard", "low", "high").applyInArrow(
+        partial_counts = _by_task(tiles, self.shards * blocks * (blocks + 1) // 2).applyInArrow(
             lambda tile: _multiply_tile(tile, max_gap),
             "first_code string, second_code string, patients long, days long",
         )
@@ -72,20 +66,20 @@ class DiseaseMatrix:
         """The ``patients`` who have all the codes of a candidate row, where there are any."""
         codes = candidates.columns
         chunks = max(1, ceil(candidate_count / self.blocking.candidates))
-        cells = self.cells.select(
-            _bucket(self.shards, "patient_id").alias("shard"),
-            F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"),
-            "patient_id",
-            "diagnosis_code",
+        task = (F.col("chunk") * self.shards + F.col("shard")).alias("task")
+        cells = (
+            self.cells.withColumn("shard", _bucket(self.shards, "patient_id"))
+            .withColumn("chunk", _each_of(chunks))
+            .select(task, "patient_id", "diagnosis_code")
         )
-        wanted = candidates.select(
-            F.explode(F.sequence(F.lit(0), F.lit(self.shards - 1))).alias("shard"),
-            _bucket(chunks, *codes).alias("chunk"),
-            *codes,
+        wanted = (
+            candidates.withColumn("chunk", _bucket(chunks, *codes))
+            .withColumn("shard", _each_of(self.shards))
+            .select(task, *codes)
         )
         partial_counts = (
-            cells.groupBy("shard", "chunk")
-            .cogroup(wanted.groupBy("shard", "chunk"))
+            _by_task(cells, self.shards * chunks)
+            .cogroup(_by_task(wanted, self.shards * chunks))
             .applyInArrow(
                 lambda shard, sets: _intersect_sets(shard, sets.select(codes)),
                 ", ".join([*(f"{code} string" for code in codes), "patients long"]),
@@ -98,21 +92,31 @@ def _bucket(buckets: int, *columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), buckets).cast("int")
 
 
-def _number(values: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
-    """Each value's place among the sorted distinct values, and those values."""
-    distinct = pc.unique(values).sort()
-    return pc.index_in(values, distinct).to_numpy().astype(np.int64), distinct
+def _each_of(buckets: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
+
+
+def _by_task(rows: DataFrame, tasks: int) -> GroupedData:
+    """One group in each partition. Hashing would leave some empty and give others several."""
+    return rows.repartitionById(tasks, "task").groupBy("task")
+
+
+def _number(cells: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Numbers from 0 for the patients and the codes, and the codes in their order, text order."""
+    patient = cells["patient_id"].combine_chunks().dictionary_encode().indices
+    names = pc.unique(cells["diagnosis_code"]).sort()
+    code = pc.index_in(cells["diagnosis_code"], names)
+    return patient.to_numpy().astype(np.int64), code.to_numpy().astype(np.int64), names
 
 
 def _multiply_tile(tile: pa.Table, max_gap: int | None) -> pa.Table:
     """The non-zero pair counts of one shard of patients between two blocks of codes."""
-    patient, _ = _number(tile["patient_id"])
-    code, names = _number(tile["diagnosis_code"])
+    patient, code, names = _number(tile)
     block = tile["block"].to_numpy()
     onset = tile["onset"].fill_null(0).to_numpy().astype(np.int64)
     order = np.lexsort((code if max_gap is None else onset, patient))
     patient, code, block, onset = patient[order], code[order], block[order], onset[order]
-    is_diagonal = tile["low"][0] == tile["high"][0]
+    is_diagonal = tile["block"][0] == tile["other_block"][0]
 
     # Each step compares every row with the one that many places on, and forgets the rows that
     # have run out of partners, so the work follows the non-zero cells rather than the matrix.
@@ -147,12 +151,12 @@ def _intersect_sets(shard: pa.Table, sets: pa.Table) -> pa.Table:
     """Count each set's patients in one shard by intersecting a bitmap of patients per code."""
     if not shard.num_rows or not sets.num_rows:
         return sets.slice(0, 0).append_column("patients", pa.array([], pa.int64()))
-    patient, patient_ids = _number(shard["patient_id"])
-    code, names = _number(shard["diagnosis_code"])
-    words = ceil(len(patient_ids) / 64)
+    patient, code, names = _number(shard)
+    words = patient.max() // 64 + 1
     # The last bitmap stays empty, and stands for the codes that no patient of the shard has.
     bitmaps = np.zeros((len(names) + 1, words), np.uint64)
-    np.bitwise_or.at(bitmaps, (code, patient // 64), np.uint64(1) << (patient % 64).astype(np.uint64))
+    bit = np.uint64(1) << (patient % 64).astype(np.uint64)
+    np.bitwise_or.at(bitmaps, (code, patient // 64), bit)
     members = [pc.index_in(codes, names).fill_null(len(names)).to_numpy() for codes in sets.columns]
 
     patients = np.zeros(sets.num_rows, np.int64)

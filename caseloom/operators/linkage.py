@@ -81,11 +81,7 @@ def _typos(records: DataFrame, mains: DataFrame, rare_share: float) -> DataFrame
     just one such neighbour. Neighbours meet on what is left of an id without one character, so
     only a few ids per character of length can meet on one key.
     """
-    diseases = materialize(
-        records.select(canonical_id(F.col("patient_id")).alias("canonical"), "diagnosis_code")
-        .dropna()
-        .distinct()
-    )
+    diseases = materialize(records.select("patient_id", "diagnosis_code").dropna().distinct())
     people = mains.agg(F.count("*")).scalar()
     rare_codes = materialize(
         diseases.groupBy("diagnosis_code").count().where(F.col("count") <= people * rare_share)
@@ -97,8 +93,8 @@ def _typos(records: DataFrame, mains: DataFrame, rare_share: float) -> DataFrame
     )
     keyed = (
         diseases.join(rare_codes, "diagnosis_code", "left_semi")
-        .where(id_text.rlike(NUMBERED_ID))
-        .join(mains.where("main.consistent"), "canonical")
+        .select(canonical_id(F.col("patient_id")).alias("canonical"), "diagnosis_code")
+        .join(mains.where(F.col("main.consistent") & id_text.rlike(NUMBERED_ID)), "canonical")
         .select(id_text, "diagnosis_code", "main.*", F.explode(without).alias("remainder"))
     )
     keys = ["remainder", "diagnosis_code", "gender"]

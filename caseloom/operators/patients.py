@@ -16,6 +16,7 @@ from caseloom.functions.demographics import (
     is_plausible_age,
 )
 from caseloom.operators.cleaning import batch_medians, drop_null_key
+from caseloom.operators.layout import join_by_day
 from caseloom.schema import BATCH_DATE
 from caseloom.sources.scratch import materialize
 
@@ -117,7 +118,7 @@ def impute_age_from_history(records: DataFrame) -> DataFrame:
     return (
         known.where(F.col("age").isNull())
         .join(own_ages, keys, "left")
-        .join(F.broadcast(batch_medians(known)), BATCH_DATE, "left")
+        .transform(join_by_day, batch_medians(known))
         .select(
             "patient_id",
             "diagnosis_code",

@@ -34,8 +34,3 @@ def order_repeated_rows(rows: DataFrame, *order: Column | str) -> DataFrame:
         .transform(order_batches, *order)
         .drop("input_partition")
     )
-
-
-def cluster_batches(rows: DataFrame, *keys: str) -> DataFrame:
-    """Bring each batch's rows together for writing; Spark splits a batch too large for a task."""
-    return rows.hint("rebalance", *(keys or batch_keys(rows)))

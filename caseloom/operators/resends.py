@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseloom.operators.layout import join_by_day
 from caseloom.schema import BATCH_DATE, RECORD_COLUMNS
 
 
 def last_resend_times(resends: DataFrame) -> DataFrame:
-    """When the last correction of each day came: one short row per calendar day at most."""
+    """When the last correction of each day came."""
     return resends.groupBy(BATCH_DATE).agg(F.max("resent_at").alias("resent_at"))
 
 
 def winning_resends(resends: DataFrame) -> DataFrame:
     """The rows of each day's last correction."""
-    last = F.broadcast(last_resend_times(resends))
-    return resends.join(last, [BATCH_DATE, "resent_at"], "left_semi").select(*resends.columns)
+    keys = [BATCH_DATE, "resent_at"]
+    return join_by_day(resends, last_resend_times(resends), keys, "semi").select(*resends.columns)
 
 
 def resent_day_diff(records: DataFrame, resends: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def resent_day_diff(records: DataFrame, resends: DataFrame) -> DataFrame:
     A corrected record shows as two rows: one that goes and one that comes.
     """
     keys = [BATCH_DATE, *RECORD_COLUMNS]
-    old = records.join(F.broadcast(last_resend_times(resends)), BATCH_DATE, "left_semi")
+    old = join_by_day(records, last_resend_times(resends), how="semi")
     both = old.select(*keys, F.lit(False).alias("is_new")).union(
         winning_resends(resends).select(*keys, F.lit(True))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from caseloom.functions.demographics import FEMALE, MALE
 from caseloom.functions.text import fold_case, tidy
 from caseloom.operators.quality import with_listed_description
+from caseloom.sources.scratch import materialize
 
 # The ways in which each gender is written, once tidied.
 GENDER_SPELLINGS = {MALE: ("M", "MALE"), FEMALE: ("F", "FEMALE")}
@@ -60,11 +61,11 @@ def match_misspelled_descriptions(
     """
     description = F.col("diagnosis_description")
     names = codes.select(description).distinct()
-    unlisted = (
+    unlisted = materialize(
         records.where(description.isNotNull())
-        .join(names, "diagnosis_description", "left_anti")
         .groupBy(description)
         .agg(F.count("*").alias("records"))
+        .join(names, "diagnosis_description", "left_anti")
     )
     segments = max_distance + 1
     keys = ["name_length", "segment_no", "segment"]
@@ -80,9 +81,14 @@ def match_misspelled_descriptions(
         .withColumn("segment_no", F.explode(F.sequence(F.lit(0), F.lit(max_distance))))
         .select("matched_description", "name", *cut("name", F.length("name"), F.lit(0)))
     )
-    probes = unlisted.select(
-        description, fold_case(description).alias("text"), F.inline(_placements(max_distance))
-    ).select(description, "text", *cut("text", F.length("text") - F.col("growth"), F.col("shift")))
+    longest_name = names.agg(F.max(F.length(description))).scalar()
+    name_length = F.length("text") - F.col("growth")
+    probes = (
+        unlisted.where(F.length(F.trim(description)) - max_distance <= longest_name)
+        .withColumn("text", fold_case(description))
+        .select(description, "text", F.inline(_placements(max_distance)))
+        .select(description, "text", *cut("text", name_length, F.col("shift")))
+    )
     nearest = (
         probes.join(index, keys)
         .withColumn("distance", F.levenshtein("text", "name"))

@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.operators.ranking import cluster_batches
+from caseloom.operators.layout import cluster_records
 from caseloom.operators.resends import last_resend_times, winning_resends
 from caseloom.schema import BATCH_DATE, RECORD_COLUMNS
 from caseloom.sources.store import FIRST_REVISION, Store
@@ -44,4 +44,4 @@ class History:
     @staticmethod
     def _rows(records: DataFrame) -> DataFrame:
         resent_at = F.col("resent_at").cast("timestamp_ntz")
-        return cluster_batches(records.select(BATCH_DATE, *RECORD_COLUMNS, resent_at))
+        return cluster_records(records.select(BATCH_DATE, *RECORD_COLUMNS, resent_at))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.concurrency import run_concurrently
+from caseloom.operators.layout import cluster_records
 from caseloom.operators.quality import broken_rules
-from caseloom.operators.ranking import cluster_batches
 from caseloom.sources.store import Store
 
 ACCEPTED = "accepted_records"
@@ -18,8 +18,12 @@ def quarantine_bad_records(raw: DataFrame, codes: DataFrame, store: Store) -> No
     """Store every record unchanged in one of two tables; quarantined ones with their reasons."""
     judged = broken_rules(raw, codes)
     is_sound = F.col("reasons") == ""
-    tables = {ACCEPTED: judged.where(is_sound).drop("reasons"), QUARANTINED: judged.where(~is_sound)}
+    accepted = cluster_records(judged.where(is_sound).drop("reasons"), sized_like=raw)
+    quarantined = cluster_records(judged.where(~is_sound), sized_like=raw)
     run_concurrently(
         store.spark,
-        (partial(store.table(name).append, cluster_batches(rows)) for name, rows in tables.items()),
+        [
+            partial(store.table(ACCEPTED).append, accepted),
+            partial(store.table(QUARANTINED).append, quarantined),
+        ],
     )

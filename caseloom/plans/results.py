@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.operators import analyses
-from caseloom.operators.ranking import cluster_batches
+from caseloom.operators.layout import cluster_summaries
 from caseloom.schema import BATCH_DATE, RECORD_COLUMNS
 from caseloom.sources.feed import EXTRA_CELLS, Feed, FeedFile, as_text_records
 from caseloom.sources.store import FIRST_REVISION, Store
@@ -23,7 +23,7 @@ WEEKDAY_TREND = "disease_trend_over_the_week_data"
 
 # The tables that are computed from a day's cleaned records.
 DAILY_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
-    GENDER_RATIO: lambda cleaned: cluster_batches(analyses.gender_ratio(cleaned)),
+    GENDER_RATIO: lambda cleaned: cluster_summaries(analyses.gender_ratio(cleaned)),
     DISEASE_COUNTS: analyses.disease_frequency,
     AGE_GROUPS: analyses.age_distribution,
     SENIOR_FLAGS: analyses.senior_flag,

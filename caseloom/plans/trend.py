@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.operators.analyses import count_weekdays, order_trend, weekday_trend
-from caseloom.operators.ranking import cluster_batches
+from caseloom.operators.layout import cluster_summaries
 from caseloom.operators.resends import winning_resends
 from caseloom.operators.validation import conform_types
 from caseloom.plans.history import resend_revisions
@@ -42,7 +42,7 @@ class RunningTrend:
         return self.totals.snapshot()
 
     def _count(self, records: DataFrame) -> DataFrame:
-        return cluster_batches(count_weekdays(records, self.key), self.key)
+        return cluster_summaries(count_weekdays(records, self.key), self.key)
 
     def _update_totals(self, revisions: Mapping[Batch, int]) -> int:
         wanted = {str(batch): revision for batch, revision in revisions.items()}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from caseloom.operators import estimates
-from caseloom.operators.ranking import cluster_batches
+from caseloom.operators.layout import cluster_summaries
 from caseloom.sources.store import open_store
 from caseloom.sources.tables import read_batches
 
@@ -13,7 +13,7 @@ def approx_patients_per_disease(
 ) -> DataFrame:
     """Store a sketch per day and disease, and estimate distinct patients from the sketches alone."""
     sketches = open_store(spark, output).table("patient_sketches")
-    sketches.append(cluster_batches(estimates.patient_sketches(read_batches(spark, data_dir))))
+    sketches.append(cluster_summaries(estimates.patient_sketches(read_batches(spark, data_dir))))
     return estimates.monthly_patients(sketches.read())
 
 

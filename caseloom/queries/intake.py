@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from caseloom.operators import cleaning, profiling, validation
-from caseloom.operators.ranking import cluster_batches
+from caseloom.operators.layout import cluster_records
 from caseloom.plans import quarantine, results
 from caseloom.schema import RECORD_COLUMNS
 from caseloom.sources.store import open_store
@@ -21,7 +21,7 @@ def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_raw(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive the records untouched, extra columns included."""
     store = open_store(spark, output)
-    results.archive_raw(cluster_batches(_raw(spark, data_dir)), store)
+    results.archive_raw(cluster_records(_raw(spark, data_dir)), store)
     return results.flatten_archive(store.table(results.RAW_ARCHIVE).read())
 
 

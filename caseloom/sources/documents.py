@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.operators.expansion import repeat_rows
-from caseloom.operators.ranking import cluster_batches
+from caseloom.operators.layout import cluster_records
 from caseloom.schema import BATCH_DATE
 from caseloom.sources.store import BatchTable, Store
 
@@ -36,7 +36,7 @@ class DocumentTarget:
         if self.format in FILE_FORMATS:
             # Spark leaves a partition column out of the files, so the folders get a copy of it.
             filed = rows.withColumn("batch", F.col(BATCH_DATE))
-            self._folder(rows.sparkSession, collection).append(cluster_batches(filed, "batch"))
+            self._folder(rows.sparkSession, collection).append(cluster_records(filed, "batch"))
         else:
             writer = with_document_ids(rows).write.format(self.format).mode("append")
             writer.options(**self._connector_options(collection)).save()

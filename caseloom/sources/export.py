@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.operators.ranking import cluster_batches
+from caseloom.operators.layout import cluster_records
 from caseloom.operators.validation import conform_types
 from caseloom.schema import RECORD_COLUMNS
 from caseloom.sources.feed import CSV_DIALECT, Feed, daily_file_name
@@ -31,7 +31,7 @@ def write_daily_csv(records: DataFrame, root: str) -> list[date]:
             .where(day.isNotNull() & ~day.isin(*delivered))
             .select(*RECORD_COLUMNS, day.alias("day"))
         )
-        cluster_batches(new, "day").write.partitionBy("day").options(
+        cluster_records(new, "day").write.partitionBy("day").options(
             **CSV_DIALECT, lineSep="\n", maxRecordsPerFile=RECORDS_PER_PIECE
         ).csv(f"{staging}/rows")
         staged = files.find(f"{staging}/rows", "day=*")

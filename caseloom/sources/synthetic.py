@@ -62,6 +62,7 @@ def _generate(volumes: dict[date, int], codes: DataFrame, seed: int) -> DataFram
         draw("disease", diseases).alias("disease_no"),
         "diagnosis_date",
     )
+    # The disease list does not grow with the records, so one task can number it.
     by_code = Window.orderBy("diagnosis_code")
     numbered = codes.withColumn("disease_no", F.row_number().over(by_code) - 1)
     return patients.join(numbered, "disease_no", "left").select(*RECORD_COLUMNS)

@@ -1,7 +1,6 @@
 """Follow-up alerts for seniors."""
 
-from collections.abc import Mapping
-from typing import Any
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +10,7 @@ from pyspark.sql.types import StructType
 from caseloom.functions.demographics import is_senior
 from caseloom.operators.cleaning import drop_null_key
 from caseloom.schema import BATCH_DATE
-from caseloom.sources.store import Store
-from caseloom.streaming.base import UNTIL_CAUGHT_UP, StreamJob, start_stream
+from caseloom.streaming.base import StreamJob, start_stream
 
 
 def next_alerts(records: DataFrame, earlier: DataFrame, quiet_days: int) -> DataFrame:
@@ -48,6 +46,7 @@ def next_alerts(records: DataFrame, earlier: DataFrame, quiet_days: int) -> Data
     )
 
 
+@dataclass(kw_only=True)
 class SeniorAlertStream(StreamJob):
     """Alerts when a senior appears, at most once in ``quiet_days``, from days in date order.
 
@@ -58,11 +57,7 @@ class SeniorAlertStream(StreamJob):
     TABLE = "streamed_senior_alerts"
     COLUMNS = "patient_id string, alert_date date, alert_no int, age int"
 
-    def __init__(
-        self, store: Store, trigger: Mapping[str, Any] = UNTIL_CAUGHT_UP, quiet_days: int = 30
-    ):
-        super().__init__(store, trigger)
-        self.quiet_days = quiet_days
+    quiet_days: int = 30
 
     def start(self, records: DataFrame) -> list[StreamingQuery]:
         self.store.versioned(self.TABLE).declare(StructType.fromDDL(self.COLUMNS))

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,7 @@ def start_stream(
     )
 
 
+@dataclass
 class StreamJob(ABC):
     """Keeps tables in ``store`` current from a stream of records that carry their batch date.
 
@@ -54,9 +56,8 @@ class StreamJob(ABC):
     committed when it stopped, and a number that is already stored is not written twice.
     """
 
-    def __init__(self, store: Store, trigger: Mapping[str, Any] = UNTIL_CAUGHT_UP):
-        self.store = store
-        self.trigger = trigger
+    store: Store
+    trigger: Mapping[str, Any] = field(default_factory=UNTIL_CAUGHT_UP.copy)
 
     @abstractmethod
     def start(self, records: DataFrame) -> list[StreamingQuery]:

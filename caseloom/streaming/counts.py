@@ -1,26 +1,18 @@
 """Running counts over a stream. Each micro-batch stores only the counts that it changed."""
 
-from collections.abc import Mapping
-from typing import Any
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from caseloom.functions.dates import event_time
 from caseloom.operators.analyses import count_weekdays
 from caseloom.operators.cleaning import drop_null_key
 from caseloom.operators.quality import with_listed_description
 from caseloom.operators.validation import conform_types
 from caseloom.schema import BATCH_DATE
-from caseloom.sources.store import Store
-from caseloom.streaming.base import UNTIL_CAUGHT_UP, StreamJob
-
-
-def reported_within(days: int) -> Column:
-    """Whether a record came with its own day's file or at most ``days`` later; never null."""
-    delay = F.datediff(BATCH_DATE, "diagnosis_date")
-    return delay.isNotNull() & delay.between(0, days)
+from caseloom.streaming.base import StreamJob
+from caseloom.streaming.lateness import Lateness
 
 
 class WeekdayTrendStream(StreamJob):
@@ -35,29 +27,19 @@ class WeekdayTrendStream(StreamJob):
         return self._latest_rows(self.TABLE, "diagnosis_description", "dayofweek")
 
 
+@dataclass(kw_only=True)
 class DailyCasesStream(StreamJob):
-    """Cases per diagnosis date and code, from deliveries of whole days in date order.
-
-    A record that is more than ``max_delay`` days late, premature or undated is set aside before it
-    reaches the watermark, so that a date in the far future cannot close the days that are still
-    open. State is kept only for those days.
-    """
+    """Cases per diagnosis date and code. Records that come too late are stored apart."""
 
     TABLE = "streamed_daily_cases"
     SET_ASIDE = "streamed_daily_cases_set_aside"
 
-    def __init__(
-        self, store: Store, trigger: Mapping[str, Any] = UNTIL_CAUGHT_UP, max_delay: int = 7
-    ):
-        super().__init__(store, trigger)
-        self.max_delay = max_delay
+    lateness: Lateness = Lateness(record_days=7)
 
     def start(self, records: DataFrame) -> list[StreamingQuery]:
-        known, timely = drop_null_key(records), reported_within(self.max_delay)
+        known = drop_null_key(records)
         counts = (
-            known.where(timely)
-            .withColumn("event_time", event_time(F.col("diagnosis_date")))
-            .withWatermark("event_time", f"{self.max_delay + 1} days")
+            self.lateness.admit(known)
             .groupBy("event_time", "diagnosis_date", "diagnosis_code")
             .agg(
                 F.count("*").alias("cases"),
@@ -67,7 +49,7 @@ class DailyCasesStream(StreamJob):
         )
         return [
             self._store_changes(counts, self.TABLE),
-            self._store_changes(known.where(~timely), self.SET_ASIDE),
+            self._store_changes(known.where(~self.lateness.is_timely()), self.SET_ASIDE),
         ]
 
     def read(self) -> DataFrame:
@@ -77,6 +59,7 @@ class DailyCasesStream(StreamJob):
         return self._all_rows(self.SET_ASIDE)
 
 
+@dataclass(kw_only=True)
 class QualityMonitor(StreamJob):
     """Unusable ids, ages, dates and codes in each batch of text records, however it is delivered.
 
@@ -85,16 +68,8 @@ class QualityMonitor(StreamJob):
 
     TABLE = "streamed_batch_quality"
 
-    def __init__(
-        self,
-        store: Store,
-        codes: DataFrame,
-        trigger: Mapping[str, Any] = UNTIL_CAUGHT_UP,
-        one_in: int = 10,
-    ):
-        super().__init__(store, trigger)
-        self.codes = codes
-        self.one_in = one_in
+    codes: DataFrame
+    one_in: int = 10
 
     def start(self, records: DataFrame) -> list[StreamingQuery]:
         null_in = {

@@ -1,24 +1,22 @@
 """Pass each record of a stream on once."""
 
-from collections.abc import Mapping
-from typing import Any
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from caseloom.functions.dates import event_time
 from caseloom.schema import BATCH_DATE, RECORD_COLUMNS
-from caseloom.sources.store import Store
-from caseloom.streaming.base import UNTIL_CAUGHT_UP, StreamJob
-from caseloom.streaming.counts import reported_within
+from caseloom.streaming.base import StreamJob
+from caseloom.streaming.lateness import Lateness
 
 
+@dataclass(kw_only=True)
 class DeduplicationStream(StreamJob):
-    """Appends each distinct record, with its ``first_file_date``, from days in date order.
+    """Appends each distinct record when it first comes, with its ``first_file_date``.
 
-    Records without a patient, and those not reported within ``max_delay`` days, are set aside. That
-    bounds how long a record has to be remembered.
+    Records without a patient, and those that come too late, are stored apart. That bounds how long
+    a record has to be remembered.
 
     This is an aggregation rather than ``dropDuplicates``, which would shuffle all the copies of a
     record to one task and keep any one of them instead of the earliest.
@@ -27,20 +25,14 @@ class DeduplicationStream(StreamJob):
     TABLE = "streamed_distinct_records"
     SET_ASIDE = "streamed_distinct_records_set_aside"
 
-    def __init__(
-        self, store: Store, trigger: Mapping[str, Any] = UNTIL_CAUGHT_UP, max_delay: int = 30
-    ):
-        super().__init__(store, trigger)
-        self.max_delay = max_delay
+    lateness: Lateness = Lateness(record_days=30)
 
     def start(self, records: DataFrame) -> list[StreamingQuery]:
-        takes_part = F.col("patient_id").isNotNull() & reported_within(self.max_delay)
+        has_patient = F.col("patient_id").isNotNull()
         new_records = (
-            records.where(takes_part)
+            self.lateness.admit(records.where(has_patient))
             # In a stream the current time is that of the micro-batch, and is the same on a replay.
             .withColumn("seen_at", F.current_timestamp())
-            .withColumn("event_time", event_time(F.col("diagnosis_date")))
-            .withWatermark("event_time", f"{self.max_delay + 1} days")
             .groupBy("event_time", *RECORD_COLUMNS)
             .agg(
                 F.min(BATCH_DATE).alias("first_file_date"),
@@ -49,9 +41,10 @@ class DeduplicationStream(StreamJob):
             .where("is_new")
             .select(*RECORD_COLUMNS, "first_file_date")
         )
+        set_aside = records.where(~(has_patient & self.lateness.is_timely()))
         return [
             self._store_changes(new_records, self.TABLE),
-            self._store_changes(records.where(~takes_part), self.SET_ASIDE),
+            self._store_changes(set_aside, self.SET_ASIDE),
         ]
 
     def read(self) -> DataFrame:

@@ -1,8 +1,7 @@
 """The commonest diseases of the trailing days."""
 
-from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date, timedelta
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +11,10 @@ from pyspark.sql.types import StructType
 from caseloom.functions.dates import each_day
 from caseloom.operators.ranking import top_per_group
 from caseloom.schema import BATCH_DATE
-from caseloom.sources.store import Store
-from caseloom.streaming.base import UNTIL_CAUGHT_UP, StreamJob, start_stream
+from caseloom.streaming.base import StreamJob, start_stream
 
 
+@dataclass(kw_only=True)
 class TopDiseasesStream(StreamJob):
     """The ``k`` commonest diseases in the ``window_days`` that end on each calendar day.
 
@@ -27,16 +26,8 @@ class TopDiseasesStream(StreamJob):
     TABLE = "streamed_top_diseases"
     COLUMNS = "window_end date, place int, disease string, count long"
 
-    def __init__(
-        self,
-        store: Store,
-        trigger: Mapping[str, Any] = UNTIL_CAUGHT_UP,
-        window_days: int = 7,
-        k: int = 3,
-    ):
-        super().__init__(store, trigger)
-        self.window_days = window_days
-        self.k = k
+    window_days: int = 7
+    k: int = 3
 
     def start(self, records: DataFrame) -> list[StreamingQuery]:
         self.store.versioned(self.TABLE).declare(StructType.fromDDL(self.COLUMNS))

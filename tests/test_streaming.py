@@ -92,10 +92,16 @@ def test_each_record_is_passed_on_once_with_its_first_file(store, run):
     assert rows_of(job.read_set_aside()) == in_order(strays)
 
 
+def test_a_file_may_trail_later_ones_by_a_week(store, run):
+    job = DailyCasesStream(store)
+    run(job, [record(on=14)], [record(on=14)], [record(on=0, filed=7)])
+    assert rows_of(job.read()) == [(day(0), "A10", 1, 1), (day(14), "A10", 2, 0)]
+
+
 def test_old_records_leave_the_state(store, run):
     deliveries = [[record(f"P{n}", on=on) for n in range(50)] for on in (0, 100, 200)]
     counting, _ = run(DeduplicationStream(store), *deliveries)
-    assert counting.lastProgress.stateOperators[0].numRowsTotal <= 100
+    assert counting.lastProgress.stateOperators[0].numRowsRemoved == 50
 
 
 def test_only_an_alert_restarts_the_wait(store, run):
@@ -122,7 +128,7 @@ def test_a_batch_alerts_on_all_its_deliveries_together(spark, store, run):
         frame = records(spark, rows)
         return frame.withColumns({c: F.col(c).cast("string") for c in ("age", "diagnosis_date")})
 
-    job = QualityMonitor(store, code_list(spark, {"A10": "Asthma"}))
+    job = QualityMonitor(store, codes=code_list(spark, {"A10": "Asthma"}))
     run(
         job,
         texts(record(None, None, code="a10", on=None)),
