@@ -24,7 +24,7 @@ from caseloom.queries import (
 from caseloom.session import build_session
 from caseloom.sources.documents import DocumentTarget
 from caseloom.sources.export import write_daily_csv
-from caseloom.sources.feed import Feed, MissingFileError
+from caseloom.sources.feed import Feed
 from caseloom.sources.inspection import check_feed, infer_column_types
 from caseloom.sources.store import Store
 from caseloom.sources.synthetic import generate_diagnoses
@@ -47,7 +47,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if a file was rejected or a day that was due is missing."""
+    """Run a command. The exit status is 1 if a file was rejected or is missing."""
     args = _parser().parse_args(argv)
     if args.command is None:
         for name, query in named_queries().items():
@@ -57,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("caseloom").setLevel(logging.INFO)
     try:
         return args.command(build_session(args.local), args)
-    except (MissingFileError, MissingColumnsError) as error:
+    except (FileNotFoundError, MissingColumnsError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
 

@@ -9,6 +9,16 @@ def sum_where(condition: Column, weight: str = "records") -> Column:
     return F.coalesce(F.sum(F.when(condition, F.col(weight))), F.lit(0).cast("long"))
 
 
+def repeatable_sum(value: Column) -> Column:
+    """A sum of doubles, to nine decimals, that does not depend on the order of the rows."""
+    return F.sum(value.cast("decimal(28,9)")).cast("double")
+
+
+def commonest(value: Column, weight: str = "records") -> Column:
+    """The ``value`` of the row with the highest ``weight``; ties go to the first in order."""
+    return F.min(F.struct((-F.col(weight)).alias("rank"), value.alias("value")))["value"]
+
+
 def null_if_zero(count: Column) -> Column:
     return F.when(count != 0, count)
 

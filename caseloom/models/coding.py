@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseloom.functions.counting import commonest
 from caseloom.models.holdout import hold_out_last
 from caseloom.schema import BATCH_DATE
 from caseloom.sources.scratch import materialize
@@ -19,12 +20,10 @@ def predict_codes(examples: DataFrame, descriptions: DataFrame) -> DataFrame:
     matches, it gets the commonest code of all.
     """
     text, code = F.col("diagnosis_description"), F.col("diagnosis_code")
-
-    def commonest(value: Column) -> Column:
-        return F.min(F.struct((-F.col("records")).alias("rank"), value.alias("value")))["value"]
-
     votes = examples.groupBy(text).agg(commonest(code).alias("voted_code"))
-    usual = examples.groupBy(code).agg(commonest(text).alias("name"), F.sum("records").alias("records"))
+    usual = materialize(
+        examples.groupBy(code).agg(commonest(text).alias("name"), F.sum("records").alias("records"))
+    )
     fallback = usual.agg(commonest(code)).scalar()
 
     known = descriptions.select(text).join(votes, "diagnosis_description", "left")

@@ -1,122 +1,122 @@
 """A week's forecast of each disease's daily cases."""
 
-from collections.abc import Iterable
-
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.functions.counting import sum_where
+from caseloom.models import nowcast
 from caseloom.models.holdout import hold_out_last
-from caseloom.operators.patients import dated_diagnoses
-from caseloom.schema import BATCH_DATE
-from caseloom.sources.scratch import materialize
 
 WEEK = 7
-HISTORY_DAYS = 8 * WEEK
 BASELINE_WEEKS = 4
-# The weight of a day in a disease's share of all cases halves in this many days.
-HALF_LIFE = 14
-# A disease's own weekday pattern counts half once it rests on this many expected cases.
-WEEKDAY_EVIDENCE = 30
-
 
-def case_forecast(records: DataFrame, codes: DataFrame) -> DataFrame:
-    """Forecast the last week of every listed code from the files before it, beside what happened.
+# The days of the history and of the week to forecast, numbered from the cutoff.
+DAYS = np.arange(1 - nowcast.HISTORY_DAYS, WEEK + 1)
+PAST, FUTURE = DAYS <= 0, DAYS > 0
 
-    The volume of all cases is projected from its weekly rhythm and growth, allowing for reports
-    that are still on their way. A disease gets its recent share of that volume, adjusted by its own
-    weekday pattern: its ``expected_cases``. ``forecast`` is the median of a Poisson count with that
-    mean, the guess with the least absolute error. ``baseline`` is the plain mean of the same
-    weekday in the four weeks before, for comparison.
+# The weight of a day in the fit halves in this many days.
+HALF_LIFE = 14
+# How far a disease is expected to differ from all together, on a log scale: in its level, in its
+# growth per week and on each weekday.
+SPREADS = np.array([10.0, 0.04, *[0.12] * WEEK])
+# Apart from chance, an ordinary day differs from the model by about this share. A day that is off
+# by OUTLIER times as much counts half, and one that is further off soon counts for nothing.
+DAILY_NOISE = 0.1
+OUTLIER = 3.0
+FIT_STEPS = 20
+
+
+def case_forecast(records: DataFrame, codes: DataFrame, holdout_days: int = WEEK) -> DataFrame:
+    """Forecast a week for every listed code, beside the ``actual_cases`` known for it.
+
+    The week starts ``holdout_days`` before the files end, and later files are not learned from: by
+    default the last week is a test, and with 0 the forecast is for the week to come.
+
+    All cases together give the weekly rhythm, the growth and the reporting delays. Each disease's
+    departure from those is then fitted in a task, from its daily counts. ``expected_cases`` is the
+    mean number that will have been reported when the week ends, and ``forecast`` its median, the
+    guess with the least absolute error. ``baseline`` is the plain mean of the same weekday in the
+    four weeks before, for comparison.
     """
-    first_day, cutoff = hold_out_last(records, WEEK)
-    day, known = F.col("day"), F.col("delay").isNotNull()
-    delay = F.greatest(F.datediff(BATCH_DATE, "diagnosis_date"), F.lit(0))
-    # Days are numbered from the cutoff, which is 0. Rows of later files have no delay.
-    counts = materialize(
-        dated_diagnoses(records)
-        .join(codes, "diagnosis_code", "left_semi")
-        .withColumn("day", F.datediff("diagnosis_date", F.lit(cutoff)))
-        .where(day.between(1 - HISTORY_DAYS, WEEK))
-        .groupBy("diagnosis_code", day, F.when(F.col(BATCH_DATE) <= cutoff, delay).alias("delay"))
-        .agg(F.count("*").alias("records"))
-    )
-    learnable = known & day.between((first_day - cutoff).days, 0)
-    reports = counts.where(learnable).groupBy(day, "delay").agg(F.sum("records")).collect()
-    reported = _reporting_triangle(reports)
-    volumes = reported.sum(axis=1)
-    projected = _project_volume(volumes / _completeness(reported))
-    weights = 0.5 ** (np.arange(HISTORY_DAYS)[::-1] / HALF_LIFE)
-
-    def pick(values: np.ndarray, place: Column) -> Column:
-        return F.get(F.lit(values.tolist()), place)
-
-    weighted = F.when(learnable, F.col("records") * pick(weights, day + HISTORY_DAYS - 1))
-    ahead = F.col("ahead")
-    same_weekday = F.pmod(day - ahead, WEEK) == 0
-    in_baseline = known & same_weekday & (ahead - day).between(WEEK, BASELINE_WEEKS * WEEK)
-    days_ahead = F.explode(F.sequence(F.lit(1), F.lit(WEEK)))
-    history = (
+    first_day, cutoff = hold_out_last(records, holdout_days)
+    reports = nowcast.count_reports(records, codes, cutoff, days_ahead=WEEK)
+    is_known = F.col("delay").isNotNull()
+    has_files = DAYS >= (first_day - cutoff).days
+    learnable = reports.where(is_known & F.col("day").between((first_day - cutoff).days, 0))
+    volumes = _usual_volumes(nowcast.reporting_triangle(learnable), has_files)
+
+    def forecast_disease(days: pa.Table) -> pa.Table:
+        known, actual = np.zeros((2, len(DAYS)), np.int64)
+        places = days["day"].to_numpy() - DAYS[0]
+        known[places], actual[places] = days["known"].to_numpy(), days["actual"].to_numpy()
+        return pa.table(
+            {
+                "diagnosis_code": pa.repeat(days["diagnosis_code"][0], WEEK),
+                "case_date": np.datetime64(cutoff) + DAYS[FUTURE],
+                "actual_cases": actual[FUTURE],
+                "baseline": known[PAST].reshape(-1, WEEK)[-BASELINE_WEEKS:].mean(axis=0),
+                "expected_cases": _expected_cases(known[PAST], volumes),
+            }
+        )
+
+    return (
         codes.select("diagnosis_code")
-        .join(counts, "diagnosis_code", "left")
-        .withColumn("ahead", days_ahead)
-        .groupBy("diagnosis_code", ahead)
-        .agg(
-            sum_where(day == ahead).alias("actual_cases"),
-            (sum_where(in_baseline) / BASELINE_WEEKS).alias("baseline"),
-            # Sums of decimals do not depend on the order of the rows.
-            F.sum(weighted.cast("decimal(28,9)")).cast("double").alias("recent"),
-            sum_where(learnable).alias("cases"),
-            sum_where(learnable & same_weekday).alias("weekday_cases"),
+        .join(reports, "diagnosis_code", "left")
+        .groupBy("diagnosis_code", F.coalesce("day", F.lit(0)).alias("day"))
+        .agg(sum_where(is_known).alias("known"), sum_where(F.lit(True)).alias("actual"))
+        .groupBy("diagnosis_code")
+        .applyInArrow(
+            forecast_disease,
+            "diagnosis_code string, case_date date, actual_cases long, baseline double,"
+            " expected_cases double",
         )
+        .withColumn("forecast", _poisson_median(F.col("expected_cases")))
     )
 
-    weekday_shares = volumes.reshape(-1, WEEK).sum(axis=0) / max(volumes.sum(), 1)
-    usual = F.col("cases") * pick(weekday_shares, ahead - 1)
-    own_rhythm = (F.col("weekday_cases") + WEEKDAY_EVIDENCE) / (usual + WEEKDAY_EVIDENCE)
-    share = F.coalesce(F.try_divide("recent", F.lit(float(weights @ volumes))), F.lit(0.0))
-    mean = F.col("expected_cases")
-    poisson_median = F.when(mean < np.log(2), 0).otherwise(F.floor(mean + 1 / 3))
-    return history.withColumn(
-        "expected_cases", share * own_rhythm * pick(projected, ahead - 1)
-    ).select(
-        "diagnosis_code",
-        F.date_add(F.lit(cutoff), ahead).alias("case_date"),
-        "actual_cases",
-        "baseline",
-        poisson_median.cast("double").alias("forecast"),
-        mean,
-    )
+
+def _poisson_median(mean: Column) -> Column:
+    return F.when(mean < np.log(2), 0).otherwise(F.floor(mean + 1 / 3)).cast("double")
 
 
-def _reporting_triangle(reports: Iterable[tuple[int, int, int]]) -> np.ndarray:
-    """Cases by day, oldest first, and by the number of days that they took to be reported."""
-    reported = np.zeros((HISTORY_DAYS, HISTORY_DAYS))
-    for day, delay, cases in reports:
-        reported[day + HISTORY_DAYS - 1, delay] = cases
-    return reported
-
-
-def _completeness(reported: np.ndarray) -> np.ndarray:
-    """The share of each day's cases that is in by now, by the chain-ladder method."""
-    so_far = reported.cumsum(axis=1)
-    growth = np.ones(HISTORY_DAYS)
-    for delay in range(1, HISTORY_DAYS):
-        old_enough = so_far[: HISTORY_DAYS - delay]
-        if before := old_enough[:, delay - 1].sum():
-            growth[delay] = old_enough[:, delay].sum() / before
-    reached = growth.cumprod()
-    return (reached / reached[-1])[::-1]
-
-
-def _project_volume(volumes: np.ndarray) -> np.ndarray:
-    """The next week's daily volumes. Medians keep a missed file or an outbreak from steering it."""
-    weeks = volumes.reshape(-1, WEEK)[-BASELINE_WEEKS:]
-    earlier, later = weeks[:-1], weeks[1:]
-    comparable = (earlier > 0) & (later > 0)
-    growth = np.median(later[comparable] / earlier[comparable]) if comparable.any() else 1.0
-    # Half of the growth is carried forward, as trends seldom last.
-    carried = weeks * growth ** (np.arange(BASELINE_WEEKS, 0, -1)[:, None] / 2)
-    first_week = np.argmax(weeks.any(axis=1))
-    return np.median(carried[first_week:], axis=0)
+def _usual_volumes(triangle: np.ndarray, has_files: np.ndarray) -> np.ndarray:
+    """The cases of all codes that an ordinary day has reported, for each of ``DAYS``.
+
+    Medians and capped weights keep a missed file or a burst of records from steering it.
+    """
+    reported = triangle.sum(axis=1)
+    if not reported.any():
+        return np.zeros(len(DAYS))
+    cap = 2 * np.median(reported[reported > 0])
+    shares = nowcast.completeness(triangle * (cap / np.maximum(reported, cap))[:, None])
+    weeks = np.ma.array(reported / shares, mask=~has_files[PAST]).reshape(-1, WEEK)
+
+    ratios = np.ma.masked_equal(weeks[1:] / weeks[:-1], 0)[-BASELINE_WEEKS:].compressed()
+    growth = (np.median(ratios) if ratios.size else 1.0) ** (DAYS / WEEK)
+    rhythm = np.ma.median(weeks / growth[PAST].reshape(-1, WEEK), axis=0)
+    # Every weekday keeps some volume, so that a disease can still be found to occur on it.
+    rhythm = np.maximum(rhythm.filled(rhythm.mean()), cap / 100)
+    return np.resize(rhythm, len(DAYS)) * growth * np.append(shares, shares[-WEEK:]) * has_files
+
+
+def _expected_cases(cases: np.ndarray, volumes: np.ndarray) -> np.ndarray:
+    """A Poisson regression of one disease's share of the volume on time and weekday."""
+    seen = volumes[PAST] > 0
+    if not cases[seen].any():
+        return np.zeros(WEEK)
+    features = np.column_stack([np.ones(len(DAYS)), DAYS / WEEK, np.eye(WEEK)[DAYS % WEEK]])
+    past, cases, volume = features[PAST][seen], cases[seen], volumes[PAST][seen]
+    recency = 0.5 ** (-DAYS[PAST][seen] / HALF_LIFE)
+
+    start = np.zeros(len(SPREADS))
+    start[0] = np.log(np.median(((cases + 0.1) / volume)[-BASELINE_WEEKS * WEEK :]))
+    coefficients = start.copy()
+    for _ in range(FIT_STEPS):
+        mean = volume * np.exp(past @ coefficients)
+        misfit = (cases - mean) ** 2 / (1 + mean + (DAILY_NOISE * mean) ** 2)
+        weight = recency / (1 + misfit / OUTLIER**2) / (1 + DAILY_NOISE**2 * mean)
+        slope = past.T @ (weight * (cases - mean)) - (coefficients - start) / SPREADS**2
+        curvature = (past.T * weight * mean) @ past + np.diag(SPREADS**-2)
+        coefficients += np.clip(np.linalg.solve(curvature, slope), -1, 1)
+    return volumes[FUTURE] * np.exp(features[FUTURE] @ coefficients)

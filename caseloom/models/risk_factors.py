@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from caseloom.functions.demographics import GENDERS, MALE, OLDEST_PLAUSIBLE_AGE, is_plausible_age
 from caseloom.models.logistic import fit_logistic
@@ -14,6 +15,9 @@ from caseloom.sources.scratch import materialize
 BASE_AGE = 50
 AGES = np.arange(OLDEST_PLAUSIBLE_AGE + 1)
 ESTIMATES = ("base_odds", "odds_ratio_decade", "odds_ratio_male")
+RESULT = pa.schema(
+    {"diagnosis_code": pa.string(), "cases": pa.int64()} | dict.fromkeys(ESTIMATES, pa.float64())
+)
 
 
 def disease_risk_factors(records: DataFrame, min_per_gender: int = 20) -> DataFrame:
@@ -32,22 +36,20 @@ def disease_risk_factors(records: DataFrame, min_per_gender: int = 20) -> DataFr
     )
     everyone = _grid(cells.groupBy("male", "age").agg(F.sum("records").alias("records")).toArrow())
 
-    same_code = Window.partitionBy("diagnosis_code")
-    per_gender = [F.sum(F.when(F.col("male") == male, F.col("records")).otherwise(0)) for male in (0, 1)]
-    fewest = F.least(*(total.over(same_code) for total in per_gender))
-
     def fit(code: pa.Table) -> pa.Table:
         cases = _grid(code)
-        estimates = np.exp(_fit(cases, everyone)) if _has_maximum(cases, everyone) else [None] * 3
-        row = {"diagnosis_code": code["diagnosis_code"][:1], "cases": [int(cases.sum())]}
-        return pa.table(row | {n: pa.array([e], pa.float64()) for n, e in zip(ESTIMATES, estimates)})
+        row = {"diagnosis_code": code["diagnosis_code"][0].as_py(), "cases": int(cases.sum())}
+        if _has_maximum(cases, everyone):
+            row |= zip(ESTIMATES, np.exp(_fit(cases, everyone)))
+        return pa.Table.from_pylist([row], RESULT)
 
-    schema = ", ".join(["diagnosis_code string", "cases long", *(f"{n} double" for n in ESTIMATES)])
+    same_code = Window.partitionBy("diagnosis_code")
+    men = F.sum(F.col("records") * F.col("male")).over(same_code)
     return (
-        cells.withColumn("fewest", fewest)
+        cells.withColumn("fewest", F.least(men, F.sum("records").over(same_code) - men))
         .where(F.col("fewest") >= max(min_per_gender, 1))
         .groupBy("diagnosis_code")
-        .applyInArrow(fit, schema)
+        .applyInArrow(fit, from_arrow_schema(RESULT))
     )
 
 

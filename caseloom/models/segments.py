@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseloom.functions.counting import repeatable_sum
 from caseloom.functions.demographics import is_plausible_age
 from caseloom.operators.cleaning import drop_null_key
 from caseloom.schema import BATCH_DATE
@@ -81,12 +82,9 @@ def _nearest(centres: np.ndarray) -> Column:
 
 
 def _segment_means(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """One pass of Lloyd's method. Sums of decimals do not depend on the order of the rows."""
+    """One pass of Lloyd's method."""
     weight = F.col("patients")
-    means = [
-        F.sum((axis * weight).cast("decimal(28,9)")).cast("double") / F.sum(weight)
-        for axis in _coordinates()
-    ]
+    means = [repeatable_sum(axis * weight) / F.sum(weight) for axis in _coordinates()]
     moved = centres.copy()
     for segment, *mean in points.groupBy(_nearest(centres)).agg(*means).collect():
         moved[segment] = mean

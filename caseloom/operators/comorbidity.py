@@ -99,7 +99,7 @@ def comorbidity_clusters(
 ) -> DataFrame:
     """Every code with the cluster that chains of links connect it to, named by its first code.
 
-    Two codes are linked if the patients with both are at least ``min_overlap`` of those with either.
+    Two codes are linked if at least ``min_overlap`` of the patients with either have both.
     """
     diseases = _Diseases(records, blocking)
     both = F.col("shared_patients")
@@ -158,7 +158,8 @@ def frequent_disease_sets(
         candidates = materialize(_extend(levels[-1], levels[0], names[:size]))
         if not (candidate_count := candidates.count()):
             break
-        levels.append(materialize(matrix.count_sets(candidates, candidate_count).where(is_frequent)))
+        counted = matrix.count_sets(candidates, candidate_count)
+        levels.append(materialize(counted.where(is_frequent)))
 
     def padded(level: DataFrame) -> DataFrame:
         unused = F.lit(None).cast("string")

@@ -73,7 +73,8 @@ class DiseaseMatrix:
             .select(task, "patient_id", "diagnosis_code")
         )
         wanted = (
-            candidates.withColumn("chunk", _bucket(chunks, *codes))
+            candidates.repartition(min(self.shards, max(candidate_count, 1)))
+            .withColumn("chunk", _bucket(chunks, *codes))
             .withColumn("shard", _each_of(self.shards))
             .select(task, *codes)
         )

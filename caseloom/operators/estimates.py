@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from caseloom.functions.dates import week_start
 from caseloom.functions.demographics import is_senior
 from caseloom.operators.cleaning import drop_null_key
-from caseloom.operators.quality import calendar
+from caseloom.operators.span import calendar
 from caseloom.schema import BATCH_DATE
 
 # A HyperLogLog sketch of 2**n bytes has a standard error of 1.04 / sqrt(2**n): 1.6% and 0.6%.

@@ -17,6 +17,7 @@ from caseloom.functions.demographics import (
 )
 from caseloom.operators.cleaning import batch_medians, drop_null_key
 from caseloom.operators.layout import join_by_day
+from caseloom.operators.span import file_span
 from caseloom.schema import BATCH_DATE
 from caseloom.sources.scratch import materialize
 
@@ -59,14 +60,13 @@ def patient_profiles(records: DataFrame) -> DataFrame:
     """
     age, day = F.col("age"), F.col(BATCH_DATE)
     born = F.when(is_plausible_age(age), birth_year(age, day).cast("int"))
+    males, females = (F.count_if(F.col("gender") == gender) for gender in (MALE, FEMALE))
     years = (
         drop_null_key(records)
         .groupBy("patient_id", born.alias("birth_year"))
         .agg(
             F.count("*").alias("records"),
-            (F.count_if(F.col("gender") == MALE) - F.count_if(F.col("gender") == FEMALE)).alias(
-                "male_lead"
-            ),
+            (males - females).alias("male_lead"),
             F.min(day).alias("first_day"),
             F.max(day).alias("last_day"),
         )
@@ -136,7 +136,7 @@ def senior_follow_up_list(
 
     A record dated after its own file is not taken for a visit.
     """
-    today = records.agg(F.max(BATCH_DATE)).scalar()
+    _, today = file_span(records)
     visits = drop_null_key(records).where(F.col("diagnosis_date") <= F.col(BATCH_DATE))
     overdue = (
         visits.groupBy("patient_id", "diagnosis_date")
@@ -164,7 +164,7 @@ def senior_follow_up_list(
 
 
 def care_episodes(records: DataFrame, max_gap: int = 14) -> DataFrame:
-    """Join a patient's visits for one disease into episodes, split at gaps over ``max_gap`` days."""
+    """Join a patient's visits for a disease into episodes, split at gaps over ``max_gap`` days."""
     keys = ["patient_id", "diagnosis_code"]
     day = F.col("diagnosis_date")
     visits = dated_diagnoses(records).groupBy(*keys, day).agg(F.count("*").alias("records"))

@@ -1,16 +1,13 @@
 """Find bad records, odd batches and late reports."""
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseloom.functions.counting import sum_where
-from caseloom.functions.dates import each_day
-from caseloom.functions.demographics import AGE_BANDS, GENDERS, is_plausible_age
+from caseloom.functions.demographics import GENDERS, age_group, is_plausible_age
 from caseloom.functions.parsing import parse_age, parse_date
 from caseloom.operators.cleaning import drop_null_key
+from caseloom.operators.span import calendar
 from caseloom.operators.validation import require_columns
 from caseloom.schema import BATCH_DATE, RECORD_COLUMNS
 
@@ -91,63 +88,44 @@ def batch_quality_drift(
     A shift is the total variation distance: the share of records that would have to change class
     to give the earlier mix. A day without records, or one shifted beyond ``max_shift``, alerts.
     """
-    age, gender = F.col("age"), F.col("gender")
-    # Each list leaves out one class, which holds whatever the others do not.
-    classes = {
-        "age": [age.isNull(), *(band.holds(age) for band in AGE_BANDS)],
-        "gender": [gender == value for value in GENDERS],
-    }
-    counts = {"records": F.count("*")}
-    for trait, members in classes.items():
-        sizes = [F.count_if(member) for member in members]
-        sizes.append(F.count("*") - reduce(add, sizes))
-        counts |= {f"{trait}_{place}": size for place, size in enumerate(sizes)}
-    daily = records.groupBy(BATCH_DATE).agg(*(size.alias(name) for name, size in counts.items()))
-
-    # Each day's counts go to the day itself and to the baselines of the days that follow.
-    lag = F.col("lag")
-    pooled = (
-        daily.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(baseline_days))))
-        .groupBy(F.date_add(BATCH_DATE, lag).alias(BATCH_DATE))
-        .agg(
-            *(sum_where(lag == 0, name).alias(name) for name in counts),
-            *(sum_where(lag > 0, name).alias(f"earlier_{name}") for name in counts),
-        )
+    age, gender, lag = F.col("age"), F.col("gender"), F.col("lag")
+    daily = records.groupBy(
+        BATCH_DATE,
+        F.when(age.isNotNull(), age_group(age)).alias("age"),
+        F.when(gender.isin(*GENDERS), gender).alias("gender"),
+    ).agg(F.count("*").alias("records"))
+    # Each day's counts go to the day itself and to the baselines of the days that follow. They are
+    # whole numbers up to the last division, so that a shift right on the limit is not over it.
+    sizes = (
+        daily.unpivot([BATCH_DATE, "records"], ["age", "gender"], "trait", "class")
+        .withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(baseline_days))))
+        .groupBy(F.date_add(BATCH_DATE, lag).alias(BATCH_DATE), "trait", "class")
+        .agg(sum_where(lag == 0).alias("own"), sum_where(lag > 0).alias("earlier"))
     )
+    mix = Window.partitionBy(BATCH_DATE, "trait")
+    own, earlier = (F.col(name).cast("decimal(18,0)") for name in ("own", "earlier"))
+    gap = F.abs(own * F.sum("earlier").over(mix) - earlier * F.sum("own").over(mix))
 
     def shift(trait: str) -> Column:
-        # Whole numbers up to the last division, so that a shift right on the limit is not over it.
-        now, earlier = (F.col(name).cast("decimal(17,0)") for name in ("records", "earlier_records"))
-        gaps = [
-            F.abs(
-                F.col(name).cast("decimal(17,0)") * earlier
-                - F.col(f"earlier_{name}").cast("decimal(17,0)") * now
-            )
-            for name in counts
-            if name.startswith(f"{trait}_")
-        ]
-        return F.try_divide(reduce(add, gaps).cast("double"), (now * earlier * 2).cast("double"))
-
-    size = F.coalesce("records", F.lit(0))
+        def total(name: str) -> Column:
+            return F.sum(F.when(F.col("trait") == trait, F.col(name))).cast("double")
+
+        return F.try_divide(total("gap"), 2 * total("own") * total("earlier"))
+
     largest = F.coalesce(F.greatest("age_shift", "gender_shift"), F.lit(0.0))
     return (
         calendar(records)
-        .join(pooled, BATCH_DATE, "left")
-        .select(
-            BATCH_DATE,
-            size.alias("records"),
-            *(shift(trait).alias(f"{trait}_shift") for trait in classes),
+        .join(sizes.withColumn("gap", gap), BATCH_DATE, "left")
+        .groupBy(BATCH_DATE)
+        .agg(
+            sum_where(F.col("trait") == "age", "own").alias("records"),
+            shift("age").alias("age_shift"),
+            shift("gender").alias("gender_shift"),
         )
         .withColumn("alert", (F.col("records") == 0) | (largest > max_shift))
     )
 
 
-def calendar(records: DataFrame) -> DataFrame:
-    """Every day from the first batch to the last, also those without a file."""
-    span = records.agg(F.min(BATCH_DATE).alias("first"), F.max(BATCH_DATE).alias("last"))
-    return span.select(each_day(F.col("first"), F.col("last")).alias(BATCH_DATE))
-
-
 def reporting_delay_profile(records: DataFrame) -> DataFrame:
     """For each diagnosis date, how many days its records took to reach a file.
 
@@ -162,9 +140,9 @@ def reporting_delay_profile(records: DataFrame) -> DataFrame:
     )
     timely = F.when(delay >= 0, size)
     same_date = Window.partitionBy("diagnosis_date")
-    reached = F.sum(timely).over(same_date.orderBy(delay)) * 100 >= F.sum(timely).over(same_date) * 95
+    so_far, in_all = F.sum(timely).over(same_date.orderBy(delay)), F.sum(timely).over(same_date)
     return (
-        delays.withColumn("reached", reached)
+        delays.withColumn("reached", so_far * 100 >= in_all * 95)
         .groupBy("diagnosis_date")
         .agg(
             F.sum(size).alias("records"),

@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseloom.functions.counting import commonest
 from caseloom.functions.demographics import FEMALE, MALE
 from caseloom.functions.text import fold_case, tidy
 from caseloom.operators.quality import with_listed_description
+from caseloom.schema import BATCH_DATE
 from caseloom.sources.scratch import materialize
 
 # The ways in which each gender is written, once tidied.
@@ -23,11 +25,6 @@ def standardize_records(records: DataFrame, codes: DataFrame) -> DataFrame:
 
     A record without a code gets one if its description names exactly one listed disease.
     """
-    unambiguous = (
-        codes.groupBy(tidy(F.col("diagnosis_description")).alias("name"))
-        .agg(F.count("*").alias("namesakes"), F.min("diagnosis_code").alias("named_code"))
-        .where(F.col("namesakes") == 1)
-    )
     code = F.col("diagnosis_code")
     tidied = records.withColumns(
         {
@@ -38,7 +35,7 @@ def standardize_records(records: DataFrame, codes: DataFrame) -> DataFrame:
     )
     coded = (
         tidied.withColumn("name", F.when(code.isNull(), tidy(F.col("diagnosis_description"))))
-        .join(unambiguous, "name", "left")
+        .join(_codes_by_name(codes), "name", "left")
         .withColumn("diagnosis_code", F.coalesce(code, "named_code"))
     )
     description = F.coalesce("listed_description", "diagnosis_description")
@@ -49,6 +46,48 @@ def standardize_records(records: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
+def unlisted_codes(records: DataFrame, codes: DataFrame) -> DataFrame:
+    """The codes in use that the disease list lacks, as a work list for whoever maintains it.
+
+    ``suggested_code`` is the listed code that one is a spelling of, or else the only one that its
+    usual description names. A code without a suggestion may be a new disease.
+    """
+    code, description = F.col("diagnosis_code"), F.col("diagnosis_description")
+    uses = (
+        records.where(code.isNotNull())
+        .join(codes, "diagnosis_code", "left_anti")
+        .groupBy(code, description)
+        .agg(
+            F.count("*").alias("records"),
+            F.count(description).alias("described"),
+            F.min(BATCH_DATE).alias("first_file_date"),
+            F.max(BATCH_DATE).alias("last_file_date"),
+        )
+        .groupBy(code)
+        .agg(
+            F.sum("records").alias("records"),
+            F.min("first_file_date").alias("first_file_date"),
+            F.max("last_file_date").alias("last_file_date"),
+            commonest(description, "described").alias("usual_description"),
+        )
+    )
+    listed = codes.select(code.alias("spelled_code"))
+    return (
+        uses.join(listed, tidy(code) == F.col("spelled_code"), "left")
+        .join(_codes_by_name(codes), tidy(F.col("usual_description")) == F.col("name"), "left")
+        .select(*uses.columns, F.coalesce("spelled_code", "named_code").alias("suggested_code"))
+    )
+
+
+def _codes_by_name(codes: DataFrame) -> DataFrame:
+    """Each tidied ``name`` that exactly one listed code has, with that ``named_code``."""
+    return (
+        codes.groupBy(tidy(F.col("diagnosis_description")).alias("name"))
+        .agg(F.count("*").alias("namesakes"), F.min("diagnosis_code").alias("named_code"))
+        .where(F.col("namesakes") == 1)
+    )
+
+
 def match_misspelled_descriptions(
     records: DataFrame, codes: DataFrame, max_distance: int = 2
 ) -> DataFrame:

@@ -3,13 +3,13 @@
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseloom.functions.dates import each_day, week_start
 from caseloom.operators.cleaning import drop_null_key
 from caseloom.operators.patients import dated_diagnoses
-from caseloom.schema import BATCH_DATE
+from caseloom.operators.span import file_span
 from caseloom.sources.scratch import materialize
 
 WEEKDAYS = range(1, 8)
@@ -27,12 +27,6 @@ def daily_cases(records: DataFrame) -> DataFrame:
     )
 
 
-def _file_span(records: DataFrame) -> tuple[Column, Column]:
-    """The first and the last batch date, as a subquery that Spark runs once."""
-    span = records.agg(F.array(F.min(BATCH_DATE), F.max(BATCH_DATE))).scalar()
-    return span[0], span[1]
-
-
 def weekday_effect_test(records: DataFrame, limit: float = CHI_SQUARE_LIMIT) -> DataFrame:
     """Whether each code is spread over the weekdays differently from all codes together.
 
@@ -119,7 +113,7 @@ def daily_case_trend(records: DataFrame, codes: DataFrame) -> DataFrame:
     The seven-day average and its growth also count cases dated before the first file; the running
     total starts with it.
     """
-    first, last = _file_span(records)
+    first, last = file_span(records)
     days = (
         codes.select("diagnosis_code", first.alias("first"), last.alias("last"))
         .withColumn("case_date", each_day(F.date_sub("first", 13), F.col("last")))
@@ -150,7 +144,7 @@ def case_spike_alerts(records: DataFrame, weeks: int = 4, min_score: float = 4.0
     The score is the excess in standard deviations of a Poisson count, steadied by adding one to
     the variance. Days are tested once ``weeks`` of files lie behind them.
     """
-    first, last = _file_span(records)
+    first, last = file_span(records)
     day = F.col("diagnosis_date")
     weeks_before = (
         Window.partitionBy("diagnosis_code", F.dayofweek(day))

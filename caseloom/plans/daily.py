@@ -163,7 +163,8 @@ def run_daily(
 def read_completed(store: Store, name: str) -> DataFrame:
     """One of the job's tables, without the days that were rejected or are still being written."""
     completed, table = store.table(LEDGER).revisions(), store.table(name)
-    return table.read({day: number for day, number in table.revisions().items() if day in completed})
+    stored = table.revisions()
+    return table.read({day: stored[day] for day in stored if day in completed})
 
 
 def reconcile(store: Store, attempts: Iterable[Attempt]) -> DataFrame:

@@ -11,7 +11,7 @@ from caseloom.sources.tables import read_batches
 def approx_patients_per_disease(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store a sketch per day and disease, and estimate distinct patients from the sketches alone."""
+    """Store a sketch per day and disease, and estimate distinct patients from those alone."""
     sketches = open_store(spark, output).table("patient_sketches")
     sketches.append(cluster_summaries(estimates.patient_sketches(read_batches(spark, data_dir))))
     return estimates.monthly_patients(sketches.read())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.operators import resends
+from caseloom.operators.cleaning import clean_records
 from caseloom.operators.validation import conform_types
 from caseloom.plans.history import History
 from caseloom.schema import BATCH_DATE, RECORD_COLUMNS
@@ -32,8 +33,8 @@ def export_daily_csv(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def write_daily_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write a mock feed with the real daily volumes; return the number of records in each file."""
-    records = _exported(generate_diagnoses(spark, data_dir), output)
+    """Clean ``intake_rows`` and pass them on as daily files; return each file's size as read."""
+    records = _exported(clean_records(read_batches(spark, data_dir, "intake_rows")), output)
     return records.groupBy(BATCH_DATE).agg(F.count("*").alias("records"))
 
 

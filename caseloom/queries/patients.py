@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseloom.operators import linkage, patients
-from caseloom.sources.tables import read_batches, with_file_date
+from caseloom.operators import disclosure, follow_up, linkage, patients
+from caseloom.operators.cleaning import clean_records
+from caseloom.sources.tables import read_batches, read_codes, with_file_date
 
 
 def patient_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +30,24 @@ def senior_follow_up_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's visits for one disease, joined into episodes."""
     return patients.care_episodes(read_batches(spark, data_dir))
+
+
+def time_to_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon each disease's patients are back for it, allowing for those seen only lately."""
+    return follow_up.time_to_return(read_batches(spark, data_dir))
+
+
+def patient_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each week's new patients who are seen in each later week."""
+    return follow_up.patient_cohort_retention(read_batches(spark, data_dir))
+
+
+def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's records can be told apart by age, gender and disease alone."""
+    return disclosure.reidentification_risk(clean_records(read_batches(spark, data_dir)))
+
+
+def publishable_age_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per disease and age group, without the figures that would expose a few patients."""
+    cleaned = clean_records(read_batches(spark, data_dir))
+    return disclosure.publishable_age_counts(cleaned, read_codes(spark, data_dir))

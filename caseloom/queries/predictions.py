@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseloom.models import age_imputation, coding, forecast, return_risk, risk_factors, segments
+from caseloom.models import (
+    age_imputation,
+    coding,
+    forecast,
+    nowcast,
+    return_risk,
+    risk_factors,
+    segments,
+)
 from caseloom.sources.tables import read_batches, read_codes, with_file_date
 
 
@@ -27,7 +35,12 @@ def senior_return_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last week's daily cases of each listed disease, as forecast and as they were."""
     week = forecast.case_forecast(read_batches(spark, data_dir), read_codes(spark, data_dir))
-    return week.drop("expected_cases")
+    return week.select("diagnosis_code", "case_date", "actual_cases", "baseline", "forecast")
+
+
+def nowcast_recent_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last two weeks' daily cases of each listed disease, corrected for late reports."""
+    return nowcast.nowcast_recent_cases(read_batches(spark, data_dir), read_codes(spark, data_dir))
 
 
 def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:

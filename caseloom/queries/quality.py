@@ -31,12 +31,17 @@ def standardize_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_misspelled_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nearest listed disease name, within two edits, for each description that is not listed."""
+    """The nearest listed disease name, within two edits, for each unlisted description."""
     return spelling.match_misspelled_descriptions(
         read_batches(spark, data_dir), read_codes(spark, data_dir)
     )
 
 
+def unlisted_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codes in use that are not listed, with the listed code that each probably means."""
+    return spelling.unlisted_codes(read_batches(spark, data_dir), read_codes(spark, data_dir))
+
+
 def reporting_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each day's diagnoses reach the files."""
     return quality.reporting_delay_profile(read_batches(spark, data_dir))

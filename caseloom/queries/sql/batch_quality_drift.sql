@@ -12,7 +12,8 @@ sizes AS (
 ),
 gaps AS (
     SELECT day, trait, own,
-           abs(own / nullif(sum(own) OVER mix, 0) - earlier / nullif(sum(earlier) OVER mix, 0)) AS gap
+           abs(own / nullif(sum(own) OVER mix, 0) - earlier / nullif(sum(earlier) OVER mix, 0))
+               AS gap
     FROM sizes
     WINDOW mix AS (PARTITION BY day, trait)
 )

@@ -3,7 +3,8 @@ SELECT diagnosis_code, day AS case_date,
        coalesce(sum(n) FILTER (day - diagnosis_date BETWEEN 0 AND 6), 0) / 7 AS average_7d,
        coalesce(sum(n) FILTER (day - diagnosis_date BETWEEN 0 AND 6), 0)
            / sum(n) FILTER (day - diagnosis_date BETWEEN 7 AND 13) AS growth,
-       coalesce(sum(n) FILTER (diagnosis_date BETWEEN first_day AND day), 0)::BIGINT AS running_cases
+       coalesce(sum(n) FILTER (diagnosis_date BETWEEN first_day AND day), 0)::BIGINT
+           AS running_cases
 FROM diagnosis_codes
 CROSS JOIN (SELECT day, min(day) OVER () AS first_day FROM ($_calendar))
 LEFT JOIN ($_daily_cases) USING (diagnosis_code)

@@ -1,7 +1,8 @@
 WITH counts AS (
     SELECT diagnosis_code, count(*) FILTER (gender = 'M') AS male_rows,
            count(*) FILTER (gender = 'F') AS female_rows,
-           nullif(sum(male_rows) OVER (), 0) AS males, nullif(sum(female_rows) OVER (), 0) AS females,
+           nullif(sum(male_rows) OVER (), 0) AS males,
+           nullif(sum(female_rows) OVER (), 0) AS females,
            (male_rows + female_rows) / (males + females) AS p
     FROM diagnoses
     WHERE patient_id IS NOT NULL AND diagnosis_code IS NOT NULL AND gender IN ('M', 'F')

@@ -1,7 +1,8 @@
 WITH patients AS (
     SELECT patient_id, count(*) AS records, count(*) FILTER (gender = 'M') AS male_rows,
            count(*) FILTER (gender = 'F') AS female_rows,
-           min(year(file_date) - age) AS min_birth_year, max(year(file_date) - age) AS max_birth_year
+           min(year(file_date) - age) AS min_birth_year,
+           max(year(file_date) - age) AS max_birth_year
     FROM diagnoses
     WHERE patient_id IS NOT NULL
     GROUP BY patient_id

@@ -15,7 +15,8 @@ unambiguous AS (
 SELECT id AS patient_id, age,
        CASE WHEN sex IN ('M', 'MALE') THEN 'M' WHEN sex IN ('F', 'FEMALE') THEN 'F' END AS gender,
        coalesce(code, named_code) AS diagnosis_code,
-       coalesce(listed.diagnosis_description, tidied.diagnosis_description) AS diagnosis_description,
+       coalesce(listed.diagnosis_description, tidied.diagnosis_description)
+           AS diagnosis_description,
        diagnosis_date, file_date
 FROM tidied
 LEFT JOIN unambiguous USING (name)

@@ -11,5 +11,6 @@ WITH ranked AS (
 )
 SELECT now.*, coalesce(earlier.cases, 0) AS previous_cases, earlier.place AS previous_place
 FROM ranked now
-LEFT JOIN ranked earlier ON earlier.disease = now.disease AND earlier.week_start = now.week_start - 7
+LEFT JOIN ranked earlier
+    ON earlier.disease = now.disease AND earlier.week_start = now.week_start - 7
 WHERE now.place <= 10

@@ -1 +1,4 @@
-SELECT file_date AS batch_date, count(*) AS records FROM diagnoses GROUP BY ALL
+SELECT diagnosis_date AS batch_date, count(*) AS records
+FROM ($clean_records)
+WHERE diagnosis_date IS NOT NULL
+GROUP BY diagnosis_date

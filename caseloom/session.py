@@ -24,6 +24,7 @@ SETTINGS = {
 
 # One machine reads small files from a local disk, where opening and listing cost next to nothing.
 LOCAL_SETTINGS = {
+    "spark.driver.memory": "4g",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.files.openCostInBytes": "256k",

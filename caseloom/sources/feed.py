@@ -157,7 +157,7 @@ class Feed:
         )
 
     def read_lines(self, files: Iterable[FeedFile]) -> DataFrame:
-        """``file_name``, the ``piece`` that a line stands in, and the ``line``, headers included."""
+        """Every ``line``, headers included, with its ``file_name`` and ``piece``."""
         scans = [literal_rows(self.spark, [], "file_name string, piece string, line string")]
         for in_pieces, paths in _paths_by(files, lambda file: file.in_pieces).items():
             lines = self.spark.read.text(paths)

@@ -40,6 +40,8 @@ class FileSystem:
 
     def entries(self, folder: str) -> Iterator[Entry]:
         """What ``folder`` holds, apart from the names that Spark treats as hidden."""
+        if not self.exists(folder):
+            raise FileNotFoundError(f"there is no folder {folder}")
         for status in self._fs.listStatus(self._path(folder)):
             name = status.getPath().getName()
             if not name.startswith(("_", ".")):

@@ -2,12 +2,12 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.functions.demographics import GENDERS
 from caseloom.operators.expansion import repeat_rows
-from caseloom.schema import BATCH_DATE, RECORD_COLUMNS
+from caseloom.schema import BATCH_DATE
 from caseloom.sources.literal import literal_rows
 
 # The ages and the default diseases of mock patients.
@@ -45,24 +45,27 @@ def _generate(volumes: dict[date, int], codes: DataFrame, seed: int) -> DataFram
     for day, volume in sorted(volumes.items()):
         days.append((day, volume, earlier))
         earlier += volume
-    diseases = codes.count()
-    if earlier and not diseases:
+    if earlier and codes.isEmpty():
         raise ValueError("mock records need at least one disease to draw from")
+    # The disease list does not grow with the records, so every task can be given all of it.
+    listed = F.collect_list(F.struct("diagnosis_code", "diagnosis_description"))
+    diseases = codes.agg(F.sort_array(listed)).scalar()
 
     plan = literal_rows(codes.sparkSession, days, "diagnosis_date date, volume long, earlier long")
     number = F.col("earlier") + F.col("place")
 
-    def draw(field: str, choices: int) -> Column:
-        return F.pmod(F.xxhash64(F.lit(seed), F.lit(field), number), max(choices, 1)).cast("int")
+    def draw(field: str, choices: Column) -> Column:
+        place = F.pmod(F.xxhash64(F.lit(seed), F.lit(field), number), F.size(choices))
+        return F.get(choices, place.cast("int")).alias(field)
 
-    patients = repeat_rows(plan, "volume", "place").select(
-        F.concat(F.lit("P"), number.cast("string")).alias("patient_id"),
-        (YOUNGEST + draw("age", OLDEST - YOUNGEST + 1)).alias("age"),
-        F.get(F.lit(list(GENDERS)), draw("gender", len(GENDERS))).alias("gender"),
-        draw("disease", diseases).alias("disease_no"),
-        "diagnosis_date",
+    return (
+        repeat_rows(plan, "volume", "place")
+        .select(
+            F.concat(F.lit("P"), number.cast("string")).alias("patient_id"),
+            draw("age", F.sequence(F.lit(YOUNGEST), F.lit(OLDEST))),
+            draw("gender", F.lit(list(GENDERS))),
+            draw("disease", diseases),
+            "diagnosis_date",
+        )
+        .select("patient_id", "age", "gender", "disease.*", "diagnosis_date")
     )
-    # The disease list does not grow with the records, so one task can number it.
-    by_code = Window.orderBy("diagnosis_code")
-    numbered = codes.withColumn("disease_no", F.row_number().over(by_code) - 1)
-    return patients.join(numbered, "disease_no", "left").select(*RECORD_COLUMNS)

@@ -34,7 +34,8 @@ ODD_AGES = [None, None, None, -1, 0, 29, 30, 59, 60, 70, 71, 120, 121, 1984, 2**
 ODD_DATES = [None, None, date(1970, 1, 1), date(1, 1, 1), date(1582, 10, 10), date(9999, 12, 20)]
 AGE_TEXTS = [
     *(None, "", " ", "41.7", "-0.5", " +041 ", "41.", ".5", "4 1", "1e2", "NaN", "４２", "41\n"),
-    *("\t41", "2147483647.9", "2147483648", "-2147483648", "0" * 30 + "7", "9" * 40, "120.9", "0x1"),
+    *("\t41", "2147483647.9", "2147483648", "-2147483648", "0" * 30 + "7", "9" * 40, "120.9"),
+    "0x1",
 ]
 DATE_TEXTS = [
     *(None, "", "2024-02-30", "2023-02-29", " 2024-02-29 ", "2024-2-9", "2024-02", "20240229"),
@@ -51,6 +52,7 @@ RECORD = [
     ("diagnosis_date", pa.date32()),
 ]
 FILE_DATE = ("file_date", pa.date32())
+RESENT_AT = ("resent_at", pa.timestamp("us"))
 
 
 def write_table(folder: Path, name: str, columns: list[tuple], rows: list) -> None:
@@ -109,6 +111,6 @@ def write_awkward_tables(folder: Path, rows: int = 3000, seed: int = 1) -> str:
     text_record = [(name, TEXT) for name, _ in RECORD]
     write_table(folder, "diagnoses", [*RECORD, FILE_DATE], diagnoses)
     write_table(folder, "intake_rows", [*text_record, ("note", TEXT), FILE_DATE], intake)
-    write_table(folder, "resent_rows", [*RECORD, FILE_DATE, ("resent_at", pa.timestamp("us"))], resent)
+    write_table(folder, "resent_rows", [*RECORD, FILE_DATE, RESENT_AT], resent)
     write_table(folder, "diagnosis_codes", RECORD[3:5], list(CODES.items()))
     return str(folder)

@@ -10,8 +10,7 @@ from tests.awkward_tables import write_awkward_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.driver.memory": "4g", "spark.sql.shuffle.partitions": "4"}
-    session = build_session(os.cpu_count(), settings)
+    session = build_session(os.cpu_count(), {"spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -25,7 +25,7 @@ def day(number: int) -> date:
 
 
 def record(patient="P1", age=40, gender="F", code="A10", name="Asthma", on=0, filed=None) -> tuple:
-    """A typed record, diagnosed on day number ``on`` and filed that day unless ``filed`` is given."""
+    """A typed record, diagnosed on day number ``on``, and by default filed that day."""
     diagnosed = None if on is None else day(on)
     return patient, age, gender, code, name, diagnosed, day((on or 0) if filed is None else filed)
 
@@ -88,7 +88,8 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
 
 def stored_files(folder: str | Path) -> dict[str, int]:
     """Every file under ``folder`` with the time it was written."""
-    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+    files = (path for path in Path(folder).rglob("*") if path.is_file())
+    return {str(path): path.stat().st_mtime_ns for path in files}
 
 
 def final_plan(frame: DataFrame) -> str:

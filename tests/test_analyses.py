@@ -34,7 +34,8 @@ def ordered(frame):
 
 
 def test_gender_ratio(clinic):
-    assert rows_of(analyses.gender_ratio(clinic)) == [("C345", 1.17), ("D123", 0.67), ("H234", 1.44)]
+    ratios = dict(analyses.gender_ratio(clinic).collect())
+    assert ratios == {"C345": 1.17, "D123": 0.67, "H234": 1.44}
 
 
 def test_ratio_rounds_half_up_and_needs_both_genders(spark):

@@ -67,7 +67,8 @@ def test_only_plain_numbers_are_ages(spark, ansi):
 def test_only_real_iso_dates_are_dates(spark):
     readable = {" 2024-02-29 ": date(2024, 2, 29), "9999-12-31": date.max}
     unreadable = ["2023-02-29", "2024-2-9", "2024-02", "2024-02-29 10:00", "0000-01-01", "today"]
-    assert parsed(spark, parse_date, [*readable, *unreadable]) == readable | dict.fromkeys(unreadable)
+    dates = parsed(spark, parse_date, [*readable, *unreadable])
+    assert dates == readable | dict.fromkeys(unreadable)
 
 
 def test_all_missing_columns_are_named(raw):

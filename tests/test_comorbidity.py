@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from datetime import date
 from fractions import Fraction
 from itertools import combinations, permutations
 
@@ -25,15 +26,16 @@ def visits():
         for patient in range(150)
         for code in chance.choices([*CODES, None], range(16, 0, -1), k=chance.randrange(1, 8))
     ]
-    placeholders = [record(name, code=code, on=on) for name in ("P0", "", None) for on, code in enumerate(CODES)]
-    return rows + placeholders * 3
+    for placeholder in ("P0", "", None):
+        rows += [record(placeholder, code=code, on=on) for on, code in enumerate(CODES)] * 3
+    return rows
 
 
 def onsets(visits, dated=False):
     first = defaultdict(dict)
     for patient, _, _, code, _, diagnosed, _ in visits:
         if patient is not None and code is not None and (diagnosed or not dated):
-            first[patient][code] = diagnosed and dated and min(diagnosed, first[patient].get(code, diagnosed))
+            first[patient][code] = min(diagnosed or date.max, first[patient].get(code, date.max))
     return list(first.values())
 
 
@@ -91,7 +93,10 @@ def test_frequent_sets(spark, visits, blocking, share, enough):
 def test_a_link_needs_a_tenth_of_the_patients_and_chains_make_clusters(spark):
     groups = {"AB": 5, "A": 40, "BC": 5, "DE": 5, "D": 46, "FG": 4}
     rows = [
-        record(f"{codes}{n}", code=code) for codes in groups for n in range(groups[codes]) for code in codes
+        record(f"{codes}{n}", code=code)
+        for codes, patients in groups.items()
+        for n in range(patients)
+        for code in codes
     ]
     assert rows_of(comorbidity.comorbidity_clusters(records(spark, rows))) == [
         ("A", "A", 3, 1),
@@ -104,7 +109,8 @@ def test_a_link_needs_a_tenth_of_the_patients_and_chains_make_clusters(spark):
 def test_long_chains_and_stars_are_single_components(spark):
     chain = [(n, n + 1) for n in range(700)]
     star = [(1000, n) for n in range(1001, 1300)]
-    edges = literal_rows(spark, [*chain, *star, (2001, 2000), (2000, 2001), (3000, 3000)], "a int, b int")
+    loops = [(2001, 2000), (2000, 2001), (3000, 3000)]
+    edges = literal_rows(spark, chain + star + loops, "a int, b int")
     members = defaultdict(set)
     for node, component in connected_components(edges).collect():
         members[component].add(node)

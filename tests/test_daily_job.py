@@ -6,14 +6,26 @@ import pytest
 
 from caseloom.operators.validation import MissingColumnsError
 from caseloom.plans import results
-from caseloom.plans.daily import LEDGER, REJECTED_FILES, DailyJob, read_completed, reconcile, run_daily
+from caseloom.plans.daily import (
+    LEDGER,
+    REJECTED_FILES,
+    DailyJob,
+    read_completed,
+    reconcile,
+    run_daily,
+)
 from caseloom.sources.documents import DocumentTarget
 from caseloom.sources.feed import Feed, MissingFileError
 from caseloom.sources.files import FileSystem
 from caseloom.sources.store import Store
 from tests.support import deliver, rows_of, stored_files
 
-TABLES = [results.RAW_ARCHIVE, results.CLEANING_REPORT, *results.DAILY_ANALYSES, results.WEEKDAY_TREND]
+TABLES = [
+    results.RAW_ARCHIVE,
+    results.CLEANING_REPORT,
+    *results.DAILY_ANALYSES,
+    results.WEEKDAY_TREND,
+]
 FEB_28, FEB_29, MAR_1, MAR_2, MAR_3 = (
     date(2024, month, number) for month, number in [(2, 28), (2, 29), (3, 1), (3, 2), (3, 3)]
 )

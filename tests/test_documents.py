@@ -69,5 +69,6 @@ def test_ids_tell_nulls_and_maps_apart(spark):
 def test_many_copies_of_a_row_are_made_by_many_tasks(spark):
     counts = literal_rows(spark, [("a", 1001), ("b", 0), ("c", 1)], "name string, copies long")
     copies = repeat_rows(counts, "copies", "copy", rows_per_chunk=100)
-    assert rows_of(copies, "name", "copy") == in_order([("c", 1), *(("a", n + 1) for n in range(1001))])
+    expected = [("c", 1), *(("a", number) for number in range(1, 1002))]
+    assert rows_of(copies, "name", "copy") == in_order(expected)
     assert copies.where("name = 'a'").selectExpr("spark_partition_id()").distinct().count() > 1

@@ -29,7 +29,7 @@ def is_close(estimate, exact, share=0.05, slack=2):
 def test_patients_per_disease(spark, data_dir):
     exact = by_key(run_sql(expected_sql("_monthly_patients"), data_dir).fetchall())
     found = by_key(estimates.approx_patients_per_disease(spark, data_dir).collect())
-    assert {key: row[0] for key, row in found.items()} == {key: row[0] for key, row in exact.items()}
+    assert {key: found[key][0] for key in found} == {key: exact[key][0] for key in exact}
     assert sum(is_close(found[key][1], exact[key][1]) for key in exact) >= 0.95 * len(exact)
     assert all(is_close(found[key][1], exact[key][1], 0.15, 5) for key in exact)
 
@@ -55,9 +55,9 @@ def assert_finds_the_frequent_ids(found, counts):
 
 
 def test_frequent_patients(spark, data_dir):
-    counts = run_sql("SELECT patient_id, count(*) FROM diagnoses WHERE patient_id NOTNULL GROUP BY 1", data_dir)
+    ids = run_sql("SELECT patient_id FROM diagnoses WHERE patient_id NOTNULL", data_dir).fetchall()
     found = estimates.approx_frequent_patients(spark, data_dir).collect()
-    assert_finds_the_frequent_ids(found, dict(counts.fetchall()))
+    assert_finds_the_frequent_ids(found, Counter(patient for (patient,) in ids))
 
 
 @pytest.mark.parametrize("partitions", [1, 300])
@@ -96,8 +96,8 @@ def test_the_sample_depends_on_the_seed_and_not_on_the_order(spark):
 def test_every_subset_is_equally_likely_copies_included(spark):
     strata, urn = 6000, "aaabbc"
     rows = spark.range(strata).select("id", F.explode(F.lit(list(urn))).alias("ball"))
-    draws = stratified_sample(rows, "id", size=2).groupBy("id").agg(F.sort_array(F.collect_list("ball")))
-    drawn = Counter(tuple(balls) for _, balls in draws.collect())
+    draws = stratified_sample(rows, "id", size=2).groupBy("id").agg(F.collect_list("ball"))
+    drawn = Counter(tuple(sorted(balls)) for _, balls in draws.collect())
     odds = Counter(combinations(urn, 2))
     assert drawn.keys() == odds.keys()
     for pair, ways in odds.items():

@@ -37,8 +37,9 @@ def read_all(spark, folder, *columns):
 
 def test_only_exact_names_of_real_days_are_daily_files():
     assert day_of("health_data_20240229.csv") == date(2024, 2, 29)
-    strays = ["health_data_20230229.csv", "health_data_20240229.csv.tmp", "Health_data_20240229.csv"]
-    assert not any(map(day_of, [*strays, "health_data_2024229.csv", "health_data_20240229.csv\n"]))
+    assert day_of("Health_data_20240229.csv") is None
+    for ending in ("20230229.csv", "20240229.csv.tmp", "2024229.csv", "20240229.csv\n"):
+        assert day_of(f"health_data_{ending}") is None
 
 
 def test_a_day_is_read_with_its_own_columns(spark, feed_dir):
@@ -56,7 +57,7 @@ def test_each_file_is_read_by_its_own_header(spark, feed_dir):
     deliver(feed_dir, day(0), LINE)
     deliver(feed_dir, day(1), "F,P2,ward 3,52", header="gender,patient_id,ward,age")
     deliver(feed_dir, day(2), "P3,P4", header="Patient_ID,patient_id")
-    deliver(feed_dir, day(3), "P5,x", header='﻿"patient_id",')
+    deliver(feed_dir, day(3), "P5,x", header='\ufeff"patient_id",')
     assert read_all(spark, feed_dir, "patient_id", "age", "gender", "extra_cells") == [
         ("P1", "41", "F", None),
         ("P2", "52", "F", {"ward": "ward 3"}),
@@ -152,12 +153,18 @@ def test_one_odd_cell_decides_a_type(spark, feed_dir):
     deliver(feed_dir, "types.csv", *lines, header=",".join(columns))
     deliver(feed_dir, "types.tmp", LINE)
     found = infer_column_types(Feed(spark, str(feed_dir)))
-    assert rows_of(found, "column_no", "filled_cells", "inferred_type") == list(
-        zip(range(1, 8), [2, 2, 2, 1, 2, 2, 0], ["int", "bigint", "double", "date", *["string"] * 3])
-    )
+    assert rows_of(found, "column_no", "filled_cells", "inferred_type") == [
+        (1, 2, "int"),
+        (2, 2, "bigint"),
+        (3, 2, "double"),
+        (4, 1, "date"),
+        (5, 2, "string"),
+        (6, 2, "string"),
+        (7, 0, "string"),
+    ]
 
 
-TEXTS = st.none() | st.text(' ,"\\#\n\r\t\0a0é😀﻿', max_size=6)
+TEXTS = st.none() | st.text(' ,"\\#\n\r\t\0a0é😀\ufeff', max_size=6)
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck), derandomize=True)
@@ -204,5 +211,6 @@ def test_a_mock_feed_has_the_real_volumes_however_they_are_split(spark):
     real = records(spark, [record(None, on=None, filed=n) for n in (5, 0, 5, 5)])
     codes = code_list(spark, {"A10": "Asthma", "B20": "Migraine"})
     mock = rows_of(mimic_volumes(real, codes))
-    assert [(row[0], row[-1]) for row in mock] == [("P1", day(0)), *((f"P{n}", day(5)) for n in (2, 3, 4))]
+    days = {row[0]: row[-1] for row in mock}
+    assert days == {"P1": day(0), "P2": day(5), "P3": day(5), "P4": day(5)} and len(mock) == 4
     assert mock == rows_of(mimic_volumes(real.repartition(3), codes.orderBy(codes[0].desc())))

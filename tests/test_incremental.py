@@ -72,7 +72,7 @@ def test_the_register_keeps_the_latest_known_values(spark, store):
     loads = [
         [record("P1", 70, "F", on=0), record("P2", None, "U", on=0), record(None, on=0)],
         [record("P1", -5, "M", on=1), record("P1", 59, "M", on=1), record("P3", 60, "M", on=1)],
-        [record("P1", None, "f", on=2), record("P3", None, "M", on=2), record("P3", None, "F", on=2)],
+        [record("P1", None, "f", on=2), *(record("P3", None, gender, on=2) for gender in "MF")],
     ]
     for load in loads:
         register.upsert(records(spark, load))
@@ -97,6 +97,7 @@ def test_every_record_is_either_accepted_or_quarantined(spark, awkward_dir, stor
     raw = read_batches(spark, awkward_dir, "intake_rows")
     for _ in range(2):
         quarantine_bad_records(raw, read_codes(spark, awkward_dir), store)
-    accepted, quarantined = (rows_of(store.table(t).read(), *raw.columns) for t in (ACCEPTED, QUARANTINED))
+    accepted = rows_of(store.table(ACCEPTED).read(), *raw.columns)
+    quarantined = rows_of(store.table(QUARANTINED).read(), *raw.columns)
     assert accepted and quarantined and not set(accepted) & set(quarantined)
     assert in_order(accepted + quarantined) == rows_of(raw)

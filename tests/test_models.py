@@ -15,6 +15,7 @@ from caseloom.models.age_imputation import learned_age_imputation
 from caseloom.models.anomalies import unusual_record_scores
 from caseloom.models.coding import code_from_description
 from caseloom.models.forecast import case_forecast
+from caseloom.models.nowcast import nowcast_recent_cases
 from caseloom.models.return_risk import senior_return_risk
 from caseloom.models.risk_factors import disease_risk_factors
 from caseloom.models.segments import patient_segments
@@ -35,7 +36,7 @@ class Tables:
 
     def changed_after(self, cutoff, **columns):
         late = F.col("batch_date") > cutoff
-        changes = {name: F.when(late, value).otherwise(F.col(name)) for name, value in columns.items()}
+        changes = {c: F.when(late, value).otherwise(F.col(c)) for c, value in columns.items()}
         return self.records.withColumns(changes).repartition(3)
 
 
@@ -124,8 +125,9 @@ def test_ids_that_say_nothing_about_age_are_not_believed(spark):
     rows = records(
         spark,
         [
-            record(f"P{chance.randrange(1500)}", 20 + 40 * (n % 2) + chance.randrange(21), code="AB"[n % 2], on=n % 21)
-            for n in range(3000)
+            record(f"P{chance.randrange(1500)}", chance.choice(ages), code=code, on=n % 21)
+            for n in range(1500)
+            for code, ages in (("A10", range(20, 41)), ("B20", range(60, 81)))
         ],
     )
     error, baseline = age_errors(rows.collect(), learned_age_imputation(rows).collect(), day(13))
@@ -134,8 +136,8 @@ def test_ids_that_say_nothing_about_age_are_not_believed(spark):
 
 def area_under_curve(scores, outcomes):
     ranks, outcomes = pd.Series(scores).rank(), np.array(outcomes)
-    positives = outcomes.sum()
-    return (ranks[outcomes].sum() - positives * (positives + 1) / 2) / (positives * (~outcomes).sum())
+    positives, negatives = outcomes.sum(), (~outcomes).sum()
+    return (ranks[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
 def test_return_risk_ranks_as_well_as_the_number_of_visits(tables):
@@ -162,10 +164,15 @@ def test_the_forecast_beats_the_mean_of_four_weeks(tables):
     cutoff = tables.cutoff(7)
     cases = [row for row in tables.rows if row.patient_id is not None]
     actual = Counter((row.diagnosis_code, row.diagnosis_date) for row in cases)
-    known = Counter((row.diagnosis_code, row.diagnosis_date) for row in cases if row.batch_date <= cutoff)
+    filed = [row for row in cases if row.batch_date <= cutoff]
+    known = Counter((row.diagnosis_code, row.diagnosis_date) for row in filed)
+
+    def baseline(code, on):
+        return sum(known[code, on - timedelta(weeks=weeks)] for weeks in (1, 2, 3, 4)) / 4
+
     week = case_forecast(tables.records, tables.codes).collect()
     assert in_order(row[:4] for row in week) == in_order(
-        (code, on, actual[code, on], sum(known[code, on - timedelta(7 * n)] for n in (1, 2, 3, 4)) / 4)
+        (code, on, actual[code, on], baseline(code, on))
         for code in tables.listed
         for on in (cutoff + timedelta(ahead) for ahead in range(1, 8))
     )
@@ -177,17 +184,40 @@ def test_the_forecast_beats_the_mean_of_four_weeks(tables):
     assert rows_of(blind.drop("actual_cases")) == in_order(row[:2] + row[3:] for row in week)
 
 
-def test_the_forecast_allows_for_late_reports_and_a_missed_file(spark):
-    rows = [
-        record(on=on, filed=on + delay)
-        for on in range(63)
+def half_reported_late(days, code="A10", growth=1.0):
+    """A hundred cases a day and twenty on Sundays, of which half are filed three days later."""
+    return [
+        record(code=code, on=on, filed=on + delay)
+        for on in range(days)
         for delay in (0, 3)
-        for _ in range(10 if on % 7 == 6 else 50)
-        if on + delay < 63 and on != 44
+        for _ in range(round((10 if on % 7 == 6 else 50) * growth ** (on / 7)))
+        if on + delay < days
+    ]
+
+
+def test_the_forecast_follows_growth_and_not_a_missed_file_or_a_burst(spark):
+    rows = half_reported_late(63) + half_reported_late(63, "B20", growth=1.1)
+    rows = [row for row in rows if row[-1] != day(44)] + [record(on=37)] * 20_000
+    codes = code_list(spark, {"A10": "Asthma", "B20": "Flu"})
+    for row in case_forecast(records(spark, rows), codes).collect():
+        assert row.forecast == pytest.approx(row.actual_cases, rel=0.1)
+
+
+def test_without_a_holdout_the_forecast_is_for_the_week_to_come(spark):
+    history, codes = records(spark, half_reported_late(21)), code_list(spark, {"A10": "Asthma"})
+    week = case_forecast(history, codes, holdout_days=0).collect()
+    assert {row.case_date: row.forecast for row in week} == {
+        day(21 + ahead): cases for ahead, cases in enumerate([100, 100, 100, 100, 50, 50, 10])
+    }
+
+
+def test_the_nowcast_restores_the_reports_that_are_still_to_come(spark):
+    history, codes = records(spark, half_reported_late(26)), code_list(spark, {"A10": "Asthma"})
+    recent = nowcast_recent_cases(history, codes, days=4).drop("diagnosis_code")
+    assert rows_of(recent) == [
+        (day(22), 100, 1.0, 100.0),
+        *((day(on), 50, 0.5, 100.0) for on in (23, 24, 25)),
     ]
-    week = case_forecast(records(spark, rows), code_list(spark, {"A10": "Asthma"}))
-    for on, forecast in rows_of(week, "case_date", "forecast"):
-        assert forecast == pytest.approx(20 if on.weekday() == 6 else 100, rel=0.15)
 
 
 def test_segments_are_tight_and_repeatable(tables):
@@ -215,7 +245,9 @@ def test_segments_are_tight_and_repeatable(tables):
     assert rows_of(patient_segments(tables.records.repartition(7))) == segmented
 
 
-@pytest.mark.parametrize("ages, expected", [([40, 40, 80], [0, 0, 1]), ([1, 2, 3, 4, 5, 99], range(6))])
+@pytest.mark.parametrize(
+    "ages, expected", [([40, 40, 80], [0, 0, 1]), ([1, 2, 3, 4, 5, 99], range(6))]
+)
 def test_few_distinct_patients_each_get_a_segment(spark, ages, expected):
     rows = records(spark, [record(f"P{n}", age) for n, age in enumerate(ages)])
     assert rows_of(patient_segments(rows), "age", "segment") == list(zip(ages, expected))
@@ -262,8 +294,8 @@ def test_typos_and_long_remarks_do_not_hide_the_name(spark):
 
 def test_planted_errors_get_the_highest_scores(spark):
     chance, rows = random.Random(0), []
-    for patient in range(600):
-        code, ages = [("CHILD", range(10)), ("WOMEN", range(20, 70)), ("ANY", range(90))][patient % 3]
+    diseases = [("CHILD", range(10)), ("WOMEN", range(20, 70)), ("ANY", range(90))]
+    for patient, (code, ages) in enumerate(diseases * 200):
         age, gender = chance.choice(ages), "F" if code == "WOMEN" else chance.choice("MF")
         rows += [record(f"P{patient}", age + on // 3, gender, code, on=on) for on in range(4)]
     rows += [record("P0x", n % 90, "MF"[n % 2], "ANY") for n in range(1200)]

@@ -1,5 +1,8 @@
 """The ready-made queries against their plain SQL statements."""
 
+import re
+from functools import cache
+
 import pytest
 
 from caseloom.cli import named_queries
@@ -9,16 +12,28 @@ from tests.support import assert_matches_sql
 QUERIES = named_queries()
 
 
+@pytest.fixture(scope="module")
+def run(spark):
+    """Runs a query once for all the tests that look at its result."""
+    return cache(lambda name, data_dir: QUERIES[name](spark, data_dir))
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", stated_queries())
-def test_query_returns_what_its_statement_does(spark, request, name, tables):
+def test_query_returns_what_its_statement_does(run, request, name, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), expected_sql(name), data_dir)
+    assert_matches_sql(run(name, data_dir), expected_sql(name), data_dir)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_query_pairs_all_rows_or_sends_them_to_python_one_by_one(run, awkward_dir, name):
+    plan = run(name, awkward_dir)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+def test_empty_tables_give_no_rows(run, empty_dir, name):
+    result = run(name, empty_dir)
     # A forecast has a row for each listed disease, whether or not anyone had it.
     if name == "case_forecast":
         result = result.where("actual_cases + baseline + forecast != 0")

@@ -18,7 +18,8 @@ def edit_distance(one, other):
     for row, letter in enumerate(one, 1):
         current = [row]
         for column, candidate in enumerate(other):
-            current.append(min(above[column] + (letter != candidate), above[column + 1] + 1, current[-1] + 1))
+            replaced = above[column] + (letter != candidate)
+            current.append(min(replaced, above[column + 1] + 1, current[-1] + 1))
         above = current
     return above[-1]
 
@@ -42,8 +43,8 @@ def test_no_match_within_the_distance_is_missed(spark, limit):
     texts = ["".join(letters) for size in range(5) for letters in product("aB😀", repeat=size)]
     for name, _ in product(sorted(names), range(25)):
         for _ in range(chance.randrange(limit + 2)):
-            place = chance.randrange(len(name) + 1)
-            name = name[:place] + chance.choice(["", "a", "É", "😀"]) + name[place + chance.randrange(2) :]
+            place, added = chance.randrange(len(name) + 1), chance.choice(["", "a", "É", "😀"])
+            name = name[:place] + added + name[place + chance.randrange(2) :]
         texts.append(name)
     rows = records(spark, [record(name=text) for text in [*texts, None]])
     codes = code_list(spark, {f"C{n}": name for n, name in enumerate([*names, min(names)])})
@@ -53,10 +54,10 @@ def test_no_match_within_the_distance_is_missed(spark, limit):
 
 
 def test_matches_in_the_awkward_tables(spark, awkward_dir):
-    counts = run_sql("SELECT diagnosis_description, count(*) FROM diagnoses GROUP BY 1", awkward_dir)
+    texts = run_sql("SELECT diagnosis_description FROM diagnoses", awkward_dir).fetchall()
     names = run_sql("SELECT diagnosis_description FROM diagnosis_codes", awkward_dir).fetchall()
     assert rows_of(quality.match_misspelled_descriptions(spark, awkward_dir)) == in_order(
-        nearest_by_brute_force(dict(counts.fetchall()), {name for (name,) in names})
+        nearest_by_brute_force(Counter(text for (text,) in texts), {name for (name,) in names})
     )
 
 

@@ -116,8 +116,8 @@ def test_a_result_is_replaced_only_on_request(spark, store):
 
 
 def test_the_archive_takes_any_columns(spark, store):
-    raw = literal_rows(spark, [("007", 41, "b", None)], "patient_id string, Age int, `a.b` string, c int")
-    archive_raw(raw, store, day(0))
+    columns = "patient_id string, Age int, `a.b` string, c int"
+    archive_raw(literal_rows(spark, [("007", 41, "b", None)], columns), store, day(0))
     archived = flatten_archive(store.table(RAW_ARCHIVE).read())
     assert rows_of(archived) == [(day(0), "007", *[None] * 5, "Age=41|a.b=b")]
 

@@ -117,7 +117,10 @@ def test_only_an_alert_restarts_the_wait(store, run):
     )
     assert rows_of(job.read()) == in_order(
         [
-            *(("P1", day(on), no, 61 if no == 1 else 60) for no, on in enumerate((0, 30, 60, 95), 1)),
+            ("P1", day(0), 1, 61),
+            ("P1", day(30), 2, 60),
+            ("P1", day(60), 3, 60),
+            ("P1", day(95), 4, 60),
             ("P2", day(89), 1, 99),
         ]
     )
