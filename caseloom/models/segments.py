@@ -1,7 +1,7 @@
 """Segments of patients by age, use of care and number of diseases."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from caseloom.functions.counting import repeatable_sum
@@ -14,7 +14,9 @@ TRAITS = ("age", "visit_days", "diseases")
 # Twenty years of age weigh as much as coming e times as often.
 YEARS_PER_UNIT = 20
 
-SEED_POINTS = 50_000
+# The width of the cells in which starting centres are looked for. Two of the three axes are
+# logarithms, so there are a few thousand cells however many patients there are.
+CELL_WIDTH = 0.2
 RESTARTS = 8
 MAX_PASSES = 100
 # The search ends once no centre moves further than this in a pass.
@@ -25,20 +27,20 @@ def patient_segments(records: DataFrame, segments: int = 6, seed: int = 0) -> Da
     """Each patient's highest plausible age, visit days, diseases and k-means ``segment``.
 
     Segments are numbered from the youngest centre to the oldest. Patients with equal traits are
-    one weighted point. The commonest points give the starting centres, the best of several tries,
+    one weighted point. A coarse histogram gives the starting centres, the best of several tries,
     and passes over all the points then settle them. MLlib's k-means cannot be given a start, and
     its result changes with the partitioning of its input.
     """
     patients = materialize(_patient_traits(records))
     points = materialize(patients.groupBy(*TRAITS).agg(F.count("*").alias("patients")))
-    commonest = points.orderBy(F.desc("patients"), *TRAITS).limit(SEED_POINTS)
-    *axes, weights = commonest.select(*_coordinates(), "patients").toArrow().columns
-    if not len(weights):
+    if not (segments := min(segments, points.count())):
         return patients.withColumn("segment", F.lit(0))
 
-    centres = _starting_centres(np.column_stack(axes), weights.to_numpy(), segments, seed)
+    centres = _starting_centres(*_histogram(points, min_cells=segments), segments, seed)
     for _ in range(MAX_PASSES):
-        moved = _segment_means(points, centres)
+        moved = centres.copy()
+        for segment, _, *mean in _group_means(points, _nearest(centres)):
+            moved[segment] = mean
         if np.abs(moved - centres).max() <= SETTLED:
             break
         centres = moved
@@ -81,20 +83,25 @@ def _nearest(centres: np.ndarray) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _segment_means(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """One pass of Lloyd's method."""
+def _group_means(points: DataFrame, group: Column) -> list[Row]:
+    """Each group with its number of patients and their mean point."""
     weight = F.col("patients")
     means = [repeatable_sum(axis * weight) / F.sum(weight) for axis in _coordinates()]
-    moved = centres.copy()
-    for segment, *mean in points.groupBy(_nearest(centres)).agg(*means).collect():
-        moved[segment] = mean
-    return moved
+    return sorted(points.groupBy(group).agg(F.sum(weight), *means).collect())
+
+
+def _histogram(points: DataFrame, min_cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """The mean point and the weight of each occupied cell, in a grid just fine enough."""
+    width, cells = CELL_WIDTH, []
+    while len(cells) < min_cells:
+        cells = _group_means(points, F.array(*(F.floor(axis / width) for axis in _coordinates())))
+        width /= 2
+    table = np.array([cell[1:] for cell in cells], float)
+    return table[:, 1:], table[:, 0]
 
 
 def _starting_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """The best of several k-means++ runs on a bounded number of weighted points."""
-    if len(points) <= k:
-        return points
+    """The best of several k-means++ runs on the cells of a histogram."""
     random = np.random.default_rng(seed)
 
     def distances(centres: np.ndarray) -> np.ndarray:

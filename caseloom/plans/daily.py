@@ -154,10 +154,15 @@ def _revisions(files: Iterable[FeedFile]) -> dict[date, int]:
 
 
 def run_daily(
-    spark: SparkSession, root: str, output: str, start: date, mirror: DocumentTarget | None = None
+    spark: SparkSession,
+    root: str,
+    target: Store | str,
+    start: date,
+    mirror: DocumentTarget | None = None,
 ) -> date:
-    """Load the next day from the feed folder ``root`` into ``output``; return that day."""
-    return DailyJob(Feed(spark, root), Store(spark, output), mirror).run(start)
+    """Load the next day from the feed folder ``root`` into a store or folder; return that day."""
+    store = Store(spark, target) if isinstance(target, str) else target
+    return DailyJob(Feed(spark, root), store, mirror).run(start)
 
 
 def read_completed(store: Store, name: str) -> DataFrame:

@@ -5,7 +5,10 @@ SELECT diagnosis_code, day AS case_date,
            / sum(n) FILTER (day - diagnosis_date BETWEEN 7 AND 13) AS growth,
        coalesce(sum(n) FILTER (diagnosis_date BETWEEN first_day AND day), 0)::BIGINT
            AS running_cases
-FROM diagnosis_codes
-CROSS JOIN (SELECT day, min(day) OVER () AS first_day FROM ($_calendar))
+FROM (
+    SELECT diagnosis_code, unnest((SELECT list(day) FROM ($_calendar))) AS day,
+           (SELECT min(file_date) FROM diagnoses) AS first_day
+    FROM diagnosis_codes
+)
 LEFT JOIN ($_daily_cases) USING (diagnosis_code)
 GROUP BY diagnosis_code, day

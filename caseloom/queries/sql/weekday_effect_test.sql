@@ -6,8 +6,12 @@ WITH used AS (
 cells AS (
     SELECT diagnosis_code, weekday, cases, total, coalesce(seen, 0) AS observed,
            cases * total / (SELECT count(*) FROM used) AS expected
-    FROM (SELECT diagnosis_code, count(*) AS cases FROM used GROUP BY ALL)
-    CROSS JOIN (SELECT weekday, count(*) AS total FROM used GROUP BY ALL)
+    FROM (
+        SELECT diagnosis_code, count(*) AS cases, unnest(range(1, 8)) AS weekday
+        FROM used
+        GROUP BY diagnosis_code
+    )
+    JOIN (SELECT weekday, count(*) AS total FROM used GROUP BY ALL) USING (weekday)
     LEFT JOIN (SELECT *, count(*) AS seen FROM used GROUP BY ALL) USING (diagnosis_code, weekday)
 )
 SELECT diagnosis_code, cases, sum(pow(observed - expected, 2) / expected) AS chi_square,

@@ -17,6 +17,9 @@ from caseloom.sources.store import Store
 # ``DataStreamWriter.trigger`` may be given instead, such as {"processingTime": "1 minute"}.
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
+# By default Spark overlooks a new file that was last modified a week before the newest one.
+ARRIVALS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 def stream_deliveries(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     """The Parquet files that arrive under ``inbox``, as a stream.
@@ -24,8 +27,7 @@ def stream_deliveries(spark: SparkSession, inbox: str, schema: StructType) -> Da
     A delivery of several files should be renamed into the inbox as one folder, so that it is never
     divided between micro-batches.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    return reader.parquet(literal_path(inbox))
+    return spark.readStream.schema(schema).options(**ARRIVALS).parquet(literal_path(inbox))
 
 
 def start_stream(

@@ -15,7 +15,7 @@ from caseloom.schema import BATCH_DATE
 from caseloom.sources.feed import Feed, FeedFile, describe_files
 from caseloom.sources.files import literal_path
 from caseloom.sources.store import Store
-from caseloom.streaming.base import UNTIL_CAUGHT_UP, start_stream
+from caseloom.streaming.base import ARRIVALS, UNTIL_CAUGHT_UP, start_stream
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -42,7 +42,7 @@ class FileIngestStream:
         landed = (
             self.feed.spark.readStream.format("binaryFile")
             .schema(FILE_SCHEMA)
-            .option("recursiveFileLookup", "true")
+            .options(**ARRIVALS)
             .load(literal_path(self.feed.root))
         )
         inside = F.substr("path", F.lit(len(self.feed.root) + 2))

@@ -51,10 +51,12 @@ def deliver_again(feed_dir, name, *lines):
     os.utime(path, (path.stat().st_mtime + 60,) * 2)
 
 
-def test_one_run_stores_seven_tables(spark, feed_dir, store):
+@pytest.mark.parametrize("format", ["parquet", "json"])
+def test_one_run_stores_seven_tables(spark, feed_dir, tmp_path, format):
+    store = Store(spark, str(tmp_path / "store"), format)
     deliver(feed_dir, FEB_28, *LINES)
     deliver(feed_dir, "later.csv", "Gout,2024-03-03", header="diagnosis_description,diagnosis_date")
-    assert run_daily(spark, str(feed_dir), store.root, FEB_28) == FEB_28
+    assert run_daily(spark, str(feed_dir), store, FEB_28) == FEB_28
 
     stored = {name: rows_of(store.table(name).read().drop("batch_date")) for name in TABLES}
     assert len(stored.pop(results.RAW_ARCHIVE)) == 4

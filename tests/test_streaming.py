@@ -1,5 +1,6 @@
 """The streaming jobs. Each one is stopped after every delivery and started afresh for the next."""
 
+import os
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
@@ -171,7 +172,8 @@ def test_files_are_loaded_once_whenever_they_land(spark, feed_dir, store):
     finish(job.start())
 
     reordered = "age,diagnosis_date,gender,diagnosis_code,diagnosis_description,patient_id"
-    deliver(feed_dir, day(0), "old,,F,A10,Asthma,P4", "30,,F,A10,Asthma,", header=reordered)
+    late = deliver(feed_dir, day(0), "old,,F,A10,Asthma,P4", "30,,F,A10,Asthma,", header=reordered)
+    os.utime(late, (late.stat().st_mtime - timedelta(days=30).total_seconds(),) * 2)
     deliver(feed_dir, day(1), "P5", header="patient_id")
     deliver(feed_dir, day(2), header=None)
     finish(job.start())
