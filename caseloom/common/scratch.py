@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseloom.sources.files import FileSystem, literal_path
+from caseloom.common.files import FileSystem, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseloom.common.scratch import materialize
 from caseloom.functions.demographics import GENDERS, OLDEST_PLAUSIBLE_AGE, is_plausible_age
 from caseloom.models.holdout import hold_out_last
 from caseloom.operators.cleaning import median_of_counts
 from caseloom.operators.patients import patient_profiles
 from caseloom.schema import BATCH_DATE
-from caseloom.sources.scratch import materialize
 
 # A disease gets a median for each gender only where that rests on this many records.
 MIN_RECORDS_PER_GENDER = 50

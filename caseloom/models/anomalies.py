@@ -6,10 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseloom.concurrency import run_concurrently
+from caseloom.common.concurrency import run_concurrently
+from caseloom.common.scratch import materialize
 from caseloom.functions.demographics import GENDERS, MALE, OLDEST_PLAUSIBLE_AGE, birth_year
 from caseloom.schema import BATCH_DATE
-from caseloom.sources.scratch import materialize
 
 
 class Peers(NamedTuple):

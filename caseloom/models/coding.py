@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseloom.common.scratch import materialize
 from caseloom.functions.counting import commonest
 from caseloom.models.holdout import hold_out_last
 from caseloom.schema import BATCH_DATE
-from caseloom.sources.scratch import materialize
 
 GRAM_LENGTH = 3
 

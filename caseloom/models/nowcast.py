@@ -6,10 +6,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseloom.common.scratch import materialize
 from caseloom.models.holdout import hold_out_last
 from caseloom.operators.patients import dated_diagnoses
 from caseloom.schema import BATCH_DATE
-from caseloom.sources.scratch import materialize
 
 # Reporting is judged on this many days, and a later report is not waited for.
 HISTORY_DAYS = 56

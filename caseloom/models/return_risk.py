@@ -6,12 +6,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseloom.common.scratch import materialize
 from caseloom.functions.demographics import OLDEST_PLAUSIBLE_AGE, SENIOR_AGE, is_senior
 from caseloom.models.holdout import hold_out_last
 from caseloom.models.logistic import fit_logistic
 from caseloom.operators.cleaning import drop_null_key
 from caseloom.schema import BATCH_DATE
-from caseloom.sources.scratch import materialize
 
 # What is assumed before any data is seen: the odds of a return follow the rate of visits, and
 # absence and age matter little. Each weight has a mean and a precision.

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from caseloom.common.scratch import materialize
 from caseloom.functions.demographics import GENDERS, MALE, OLDEST_PLAUSIBLE_AGE, is_plausible_age
 from caseloom.models.logistic import fit_logistic
 from caseloom.operators.cleaning import drop_null_key
-from caseloom.sources.scratch import materialize
 
 # The base odds are those of a woman of this age.
 BASE_AGE = 50

@@ -4,11 +4,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from caseloom.common.scratch import materialize
 from caseloom.functions.counting import repeatable_sum
 from caseloom.functions.demographics import is_plausible_age
 from caseloom.operators.cleaning import drop_null_key
 from caseloom.schema import BATCH_DATE
-from caseloom.sources.scratch import materialize
 
 TRAITS = ("age", "visit_days", "diseases")
 # Twenty years of age weigh as much as coming e times as often.

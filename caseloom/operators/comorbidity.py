@@ -8,11 +8,11 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseloom.common.scratch import materialize
 from caseloom.operators.cleaning import drop_null_key
 from caseloom.operators.cooccurrence import Blocking, DiseaseMatrix
 from caseloom.operators.graph import connected_components
 from caseloom.operators.patients import dated_diagnoses
-from caseloom.sources.scratch import materialize
 
 # Fewer patients than this are too few to report.
 MIN_PATIENTS = 5

@@ -1,8 +1,9 @@
-"""Count the patients that diseases have in common, without listing the pairs of any patient.
+"""Count the patients that diseases have in common, without a row per patient and pair.
 
 A placeholder id has nearly every code, so joining the records to themselves would explode. These
 counts are products of the patient-by-code matrix instead. Spark cuts the matrix into blocks of
-bounded size, each task multiplies one block with numpy, and Spark adds up the partial counts.
+bounded size, each task multiplies one block with numpy, and Spark adds up the partial counts. A
+task returns at most one count per pair of its own codes, however many patients it holds.
 """
 
 from dataclasses import dataclass
@@ -119,8 +120,8 @@ def _multiply_tile(tile: pa.Table, max_gap: int | None) -> pa.Table:
     patient, code, block, onset = patient[order], code[order], block[order], onset[order]
     is_diagonal = tile["block"][0] == tile["other_block"][0]
 
-    # Each step compares every row with the one that many places on, and forgets the rows that
-    # have run out of partners, so the work follows the non-zero cells rather than the matrix.
+    # A sparse product: each step compares every row with the one that many places on, and forgets
+    # the rows whose patient has run out of codes.
     patients = np.zeros(len(names) ** 2, np.int64)
     days = np.zeros_like(patients)
     first, step = np.arange(len(patient)), 1

@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.sources.scratch import materialize
+from caseloom.common.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseloom.common.scratch import materialize
 from caseloom.functions.text import tidy
 from caseloom.operators.patients import patient_profiles
 from caseloom.operators.spelling import standard_gender
-from caseloom.sources.scratch import materialize
 
 # An id is a P and a number. Senders also leave out the P and pad the number with zeros.
 NUMBERED_ID = r"\AP?0*([0-9]+)\z"

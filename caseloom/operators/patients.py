@@ -7,7 +7,7 @@ records to a patient's distinct days or codes before anything is grouped by pati
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseloom.functions.counting import highest_by
+from caseloom.common.scratch import materialize
 from caseloom.functions.demographics import (
     FEMALE,
     MALE,
@@ -19,7 +19,6 @@ from caseloom.operators.cleaning import batch_medians, drop_null_key
 from caseloom.operators.layout import join_by_day
 from caseloom.operators.span import file_span
 from caseloom.schema import BATCH_DATE
-from caseloom.sources.scratch import materialize
 
 
 def dated_diagnoses(records: DataFrame) -> DataFrame:
@@ -74,16 +73,16 @@ def patient_profiles(records: DataFrame) -> DataFrame:
     aged = F.when(F.col("birth_year").isNotNull(), F.col("records"))
     by_patient = Window.partitionBy("patient_id")
     nearby = F.sum(aged).over(by_patient.orderBy("birth_year").rangeBetween(-1, 1))
+    by_support = by_patient.orderBy(F.desc("agreeing"), F.desc(aged), F.desc("birth_year"))
     supported = years.withColumn("agreeing", nearby).withColumn(
-        "rank", -F.rank().over(by_patient.orderBy(F.desc("agreeing"), F.desc(aged)))
+        "likeliest_year", F.first("birth_year").over(by_support)
     )
-    _, likeliest_year = highest_by(F.col("rank"), F.col("birth_year"))
     lead = F.sum("male_lead")
     first_aged, last_aged = (F.when(aged.isNotNull(), F.col(c)) for c in ("first_day", "last_day"))
     return supported.groupBy("patient_id").agg(
         F.sum("records").alias("records"),
         F.when(lead > 0, MALE).when(lead < 0, FEMALE).alias("gender"),
-        likeliest_year.alias("birth_year"),
+        F.max("likeliest_year").alias("birth_year"),
         F.coalesce(F.max("agreeing") * 2 > F.sum(aged), F.lit(True)).alias("consistent"),
         F.coalesce(F.min(first_aged) < F.max(last_aged), F.lit(False)).alias("returned"),
     )

@@ -6,12 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseloom.common.literal import literal_rows
 from caseloom.functions.counting import sum_where
 from caseloom.functions.demographics import SENIOR_AGE
 from caseloom.operators.cleaning import median_of_counts
 from caseloom.operators.validation import conform_types
 from caseloom.schema import BATCH_DATE, RECORD_COLUMNS, batch_keys
-from caseloom.sources.literal import literal_rows
 
 # A record that comes twice may be two visits; from three copies on it is reported.
 MIN_COPIES = 3

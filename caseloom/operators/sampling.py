@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseloom.sources.scratch import materialize
+from caseloom.common.scratch import materialize
 
 BUCKETS = 512
 UNIFORM_STEPS = 2**53

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseloom.common.scratch import materialize
 from caseloom.functions.counting import commonest
 from caseloom.functions.demographics import FEMALE, MALE
 from caseloom.functions.text import fold_case, tidy
 from caseloom.operators.quality import with_listed_description
 from caseloom.schema import BATCH_DATE
-from caseloom.sources.scratch import materialize
 
 # The ways in which each gender is written, once tidied.
 GENDER_SPELLINGS = {MALE: ("M", "MALE"), FEMALE: ("F", "FEMALE")}

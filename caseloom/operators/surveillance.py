@@ -6,11 +6,11 @@ from operator import add
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseloom.common.scratch import materialize
 from caseloom.functions.dates import each_day, week_start
 from caseloom.operators.cleaning import drop_null_key
 from caseloom.operators.patients import dated_diagnoses
 from caseloom.operators.span import file_span
-from caseloom.sources.scratch import materialize
 
 WEEKDAYS = range(1, 8)
 

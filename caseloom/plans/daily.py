@@ -10,7 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseloom.concurrency import run_concurrently
+from caseloom.common.concurrency import run_concurrently
+from caseloom.common.literal import literal_rows
 from caseloom.operators.analyses import order_trend
 from caseloom.operators.cleaning import clean_records
 from caseloom.operators.profiling import cleaning_report
@@ -20,7 +21,6 @@ from caseloom.plans.trend import FeedTrend
 from caseloom.schema import BATCH_DATE
 from caseloom.sources.documents import DocumentTarget
 from caseloom.sources.feed import Feed, FeedFile, MissingFileError, describe_files
-from caseloom.sources.literal import literal_rows
 from caseloom.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -146,7 +146,7 @@ class DailyJob:
 
     def _copy_to_mirror(self, name: str, revisions: Mapping[date, int]) -> None:
         if self.mirror and revisions:
-            self.mirror.publish(self.store.table(name).read(revisions), name)
+            self.mirror.publish(self.store.table(name).read(revisions), name, revisions)
 
 
 def _revisions(files: Iterable[FeedFile]) -> dict[date, int]:
@@ -166,8 +166,11 @@ def run_daily(
 
 
 def read_completed(store: Store, name: str) -> DataFrame:
-    """One of the job's tables, without the days that were rejected or are still being written."""
+    """One of the job's tables as the ledger has it: nothing rejected, and nothing half written."""
     completed, table = store.table(LEDGER).revisions(), store.table(name)
+    if name != results.WEEKDAY_TREND:
+        return table.read(completed)
+    # The trend's revisions follow the whole feed rather than the day's file.
     stored = table.revisions()
     return table.read({day: stored[day] for day in stored if day in completed})
 

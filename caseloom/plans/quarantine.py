@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.concurrency import run_concurrently
+from caseloom.common.concurrency import run_concurrently
 from caseloom.operators.layout import cluster_records
 from caseloom.operators.quality import broken_rules
 from caseloom.sources.store import Store

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseloom.common.scratch import scratch_folder
 from caseloom.operators import resends
 from caseloom.operators.cleaning import clean_records
 from caseloom.operators.validation import conform_types
@@ -10,7 +11,6 @@ from caseloom.plans.history import History
 from caseloom.schema import BATCH_DATE, RECORD_COLUMNS
 from caseloom.sources import export
 from caseloom.sources.feed import Feed
-from caseloom.sources.scratch import scratch_folder
 from caseloom.sources.store import open_store
 from caseloom.sources.synthetic import mimic_volumes
 from caseloom.sources.tables import read_batches, read_codes

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,16 +28,23 @@ class DocumentTarget:
     format: str = "json"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def publish(self, rows: DataFrame, collection: str) -> None:
+    def publish(
+        self, rows: DataFrame, collection: str, revisions: Mapping[date, int] | None = None
+    ) -> None:
         """Append whole batches to a collection, each document tagged with its batch date.
 
-        A retry adds nothing. A folder skips the batches that it has; a database is sent the same
-        ``_id`` values again, so a connector that upserts, as MongoDB's does, replaces like by like.
+        A retry adds nothing. A folder skips the batches that it has, unless ``revisions`` names a
+        later one. A database is sent the same ``_id`` values again, so a connector that upserts, as
+        MongoDB's does, replaces like by like.
         """
         if self.format in FILE_FORMATS:
             # Spark leaves a partition column out of the files, so the folders get a copy of it.
-            filed = rows.withColumn("batch", F.col(BATCH_DATE))
-            self._folder(rows.sparkSession, collection).append(cluster_records(filed, "batch"))
+            filed = cluster_records(rows.withColumn("batch", F.col(BATCH_DATE)), "batch")
+            folder = self._folder(rows.sparkSession, collection)
+            if revisions is None:
+                folder.append(filed)
+            else:
+                folder.write(filed, revisions)
         else:
             writer = with_document_ids(rows).write.format(self.format).mode("append")
             writer.options(**self._connector_options(collection)).save()

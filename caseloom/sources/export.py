@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseloom.common.files import FileSystem
 from caseloom.operators.layout import cluster_records
 from caseloom.operators.validation import conform_types
 from caseloom.schema import RECORD_COLUMNS
 from caseloom.sources.feed import CSV_DIALECT, Feed, daily_file_name
-from caseloom.sources.files import FileSystem
 
 # A file whose cells hold line breaks cannot be split when it is read, so the pieces are kept small.
 RECORDS_PER_PIECE = 2_000_000

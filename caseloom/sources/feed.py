@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from caseloom.common.files import FileSystem, literal_path
+from caseloom.common.literal import literal_rows
 from caseloom.operators.validation import conform_types, missing_columns
 from caseloom.schema import BATCH_DATE, RECORD_COLUMNS, batch_keys
-from caseloom.sources.files import FileSystem, literal_path
-from caseloom.sources.literal import literal_rows
 
 # A daily file is named health_data_<yyyyMMdd>.csv.
 DAILY_PREFIX = "health_data_"

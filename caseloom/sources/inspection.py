@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseloom.common.literal import literal_rows
 from caseloom.functions.counting import sum_where
 from caseloom.functions.parsing import DECIMAL_NUMBER, WHOLE_NUMBER, exact_date
 from caseloom.schema import BATCH_DATE
 from caseloom.sources.feed import Feed
-from caseloom.sources.literal import literal_rows
 
 MILLISECONDS_PER_DAY = 86_400_000
 

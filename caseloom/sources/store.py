@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from caseloom.common.files import FileSystem, literal_path
+from caseloom.common.literal import literal_rows
+from caseloom.common.scratch import scratch_folder
 from caseloom.schema import BATCH_DATE
-from caseloom.sources.files import FileSystem, literal_path
-from caseloom.sources.literal import literal_rows
-from caseloom.sources.scratch import scratch_folder
 
 Batch = date | str
 

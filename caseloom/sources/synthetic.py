@@ -5,10 +5,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseloom.common.literal import literal_rows
 from caseloom.functions.demographics import GENDERS
 from caseloom.operators.expansion import repeat_rows
 from caseloom.schema import BATCH_DATE
-from caseloom.sources.literal import literal_rows
 
 # The ages and the default diseases of mock patients.
 YOUNGEST, OLDEST = 30, 70

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from caseloom.sources.files import literal_path
+from caseloom.common.files import literal_path
 from caseloom.sources.store import Store
 
 # Work through what has arrived and then stop, which suits a scheduled job. Any other arguments of

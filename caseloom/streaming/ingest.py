@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from caseloom.concurrency import run_concurrently
+from caseloom.common.concurrency import run_concurrently
+from caseloom.common.files import literal_path
 from caseloom.functions.demographics import is_senior
 from caseloom.operators.cleaning import clean_records
 from caseloom.schema import BATCH_DATE
 from caseloom.sources.feed import Feed, FeedFile, describe_files
-from caseloom.sources.files import literal_path
 from caseloom.sources.store import Store
 from caseloom.streaming.base import ARRIVALS, UNTIL_CAUGHT_UP, start_stream
 

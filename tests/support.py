@@ -9,8 +9,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from caseloom.common.literal import literal_rows
 from caseloom.sources.feed import daily_file_name
-from caseloom.sources.literal import literal_rows
 
 HEADER = "patient_id,age,gender,diagnosis_code,diagnosis_description,diagnosis_date"
 RECORDS = (

@@ -4,11 +4,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from caseloom.common.literal import literal_rows
 from caseloom.functions.parsing import parse_age, parse_date
 from caseloom.operators import analyses, cleaning, profiling
 from caseloom.operators.validation import MissingColumnsError, conform_types, require_columns
 from caseloom.schema import RECORD_COLUMNS, RECORD_SCHEMA
-from caseloom.sources.literal import literal_rows
 from tests.support import HEADER, day, in_order, record, records, rows_of, settings
 
 # A made-up batch with one example of each kind of dirt.

@@ -8,10 +8,10 @@ from itertools import combinations, permutations
 
 import pytest
 
+from caseloom.common.literal import literal_rows
 from caseloom.operators import comorbidity
 from caseloom.operators.cooccurrence import Blocking
 from caseloom.operators.graph import connected_components
-from caseloom.sources.literal import literal_rows
 from tests.support import assert_same_rows, record, records, rows_of
 
 CODES = [*"ABCDEFGHIJ", "", " A", "é", "😀", "�"]

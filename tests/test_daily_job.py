@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from caseloom.common.files import FileSystem
 from caseloom.operators.validation import MissingColumnsError
 from caseloom.plans import results
 from caseloom.plans.daily import (
@@ -16,9 +17,8 @@ from caseloom.plans.daily import (
 )
 from caseloom.sources.documents import DocumentTarget
 from caseloom.sources.feed import Feed, MissingFileError
-from caseloom.sources.files import FileSystem
 from caseloom.sources.store import Store
-from tests.support import deliver, rows_of, stored_files
+from tests.support import HEADER, deliver, rows_of, stored_files
 
 TABLES = [
     results.RAW_ARCHIVE,
@@ -46,8 +46,8 @@ def contents(store):
     return {name: rows_of(store.table(name).read()) for name in TABLES}
 
 
-def deliver_again(feed_dir, name, *lines):
-    path = deliver(feed_dir, name, *lines)
+def deliver_again(feed_dir, name, *lines, header=HEADER):
+    path = deliver(feed_dir, name, *lines, header=header)
     os.utime(path, (path.stat().st_mtime + 60,) * 2)
 
 
@@ -190,9 +190,21 @@ def test_backfill_takes_up_a_file_that_was_sent_again(job, feed_dir):
     assert rows_of(reconcile(job.store, job.backfill())) == [(FEB_28, "done", *[1] * 7)]
 
 
-def test_every_table_is_mirrored_as_documents(spark, feed_dir, store, tmp_path):
+def test_a_rejected_resend_does_not_disturb_a_completed_day(job, feed_dir):
     deliver(feed_dir, FEB_28, *LINES)
+    job.backfill()
+    completed = contents(job.store)
+    deliver_again(feed_dir, FEB_28, "P1", header="patient_id")
+    job.backfill()
+    assert {name: rows_of(read_completed(job.store, name)) for name in TABLES} == completed
+
+
+def test_every_table_is_mirrored_as_documents(spark, feed_dir, store, tmp_path):
     mirror = DocumentTarget(str(tmp_path / "documents"))
+    deliver(feed_dir, FEB_28, "P1", header="patient_id")
+    with pytest.raises(MissingColumnsError):
+        run_daily(spark, str(feed_dir), store.root, FEB_28, mirror)
+    deliver_again(feed_dir, FEB_28, *LINES)
     run_daily(spark, str(feed_dir), store.root, FEB_28, mirror)
     assert sorted(path.name for path in Path(mirror.location).iterdir()) == sorted(TABLES)
     assert {name: rows_of(mirror.read(spark, name)) for name in TABLES} == contents(store)

@@ -3,9 +3,9 @@ from pathlib import Path
 
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
+from caseloom.common.literal import literal_rows
 from caseloom.operators.expansion import repeat_rows
 from caseloom.sources.documents import DocumentTarget, with_document_ids
-from caseloom.sources.literal import literal_rows
 from tests.support import day, in_order, record, records, rows_of, stored_files
 
 ROWS = [record(), record(), record("", None, None, " a ", 'say "é😀"\n'), record(on=1)]

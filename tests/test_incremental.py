@@ -5,12 +5,12 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from caseloom.common.literal import literal_rows
 from caseloom.operators.analyses import weekday_trend
 from caseloom.plans.history import History
 from caseloom.plans.quarantine import ACCEPTED, QUARANTINED, quarantine_bad_records
 from caseloom.plans.register import PatientRegister
 from caseloom.plans.trend import RunningTrend
-from caseloom.sources.literal import literal_rows
 from caseloom.sources.store import Store
 from caseloom.sources.tables import read_batches, read_codes
 from tests.support import RECORDS, day, in_order, record, records, rows_of, stored_files

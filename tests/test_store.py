@@ -6,10 +6,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from caseloom.common import scratch
+from caseloom.common.literal import literal_rows
 from caseloom.operators import analyses, profiling
 from caseloom.plans.results import RAW_ARCHIVE, archive_raw, flatten_archive, write_result
-from caseloom.sources import scratch
-from caseloom.sources.literal import literal_rows
 from caseloom.sources.store import Store
 from tests.support import day, record, records, rows_of, settings, stored_files
 
