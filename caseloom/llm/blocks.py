@@ -1,12 +1,14 @@
 """Running numpy on Arrow columns, one block of bounded size at a time."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -50,6 +52,19 @@ def text_function(kernel: Callable[..., pa.Array], result: str) -> Callable[...,
     return F.arrow_udf(by_blocks, result_type).asNondeterministic()
 
 
+class _ByValue:
+    def __init__(self, value: object):
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size along with its classes, which executors may not have."""
+    return spark.sparkContext.broadcast(_ByValue(model))
+
+
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
 

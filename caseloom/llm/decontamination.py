@@ -27,6 +27,7 @@ from caseloom.llm.blocks import (
     lists_of,
     positions_in,
     ranges,
+    share,
     slices,
     struct_of,
     text_blocks,
@@ -65,14 +66,14 @@ def find_contamination(
     """
     if window < 1 or shingle < 1 or not 0 < containment <= 1:
         raise ValueError("window and shingle must be positive, and containment in (0, 1]")
-    context, texts = documents.sparkSession.sparkContext, documents.select("text")
+    spark, texts = documents.sparkSession, documents.select("text")
     marked = documents.withColumns(
         {"hit_spans": F.lit(None).cast(SPANS), "item_ids": F.array().cast("array<string>")}
     )
     for number, items in enumerate(_shards(benchmark, shard_bytes)):
         windows = ItemWindows(items, window, min(shingle, window))
         index = PrefixIndex(windows, _frequencies(texts, windows), containment)
-        probe = text_function(partial(_probe, context.broadcast(index)), FINDINGS)
+        probe = text_function(partial(_probe, share(spark, index)), FINDINGS)
         # Storing between shards keeps each task to one index.
         marked, earlier = store(marked) if number else marked, private_name()
         marked = (
@@ -161,7 +162,7 @@ class ItemWindows:
 
 def _frequencies(texts: DataFrame, windows: ItemWindows) -> np.ndarray:
     """How often each of the items' shingles occurs in all the texts."""
-    shared = texts.sparkSession.sparkContext.broadcast(windows.shingles)
+    shared = share(texts.sparkSession, windows.shingles)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(shared.value.hashes), np.int64)

@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.llm.blocks import changes, lists_of, struct_of, text_blocks, text_function
+from caseloom.llm.blocks import changes, lists_of, share, struct_of, text_blocks, text_function
 from caseloom.llm.frames import store
 from caseloom.llm.lattice import Lattice
 from caseloom.llm.words import Words
@@ -102,7 +102,7 @@ def score_likelihood(documents: DataFrame, model: LanguageModel) -> DataFrame:
     table = model.word_counts.where(is_frequent).toArrow()
     words = table["word"].combine_chunks()
     frequent = FrequentWords(words, table["n"].to_numpy(), model.lattice.log_probabilities(words))
-    shared = documents.sparkSession.sparkContext.broadcast((model.lattice, frequent))
+    shared = share(documents.sparkSession, (model.lattice, frequent))
 
     look_up = text_function(
         partial(_look_up, shared),
@@ -158,7 +158,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _expected_uses(counts: DataFrame, lattice: Lattice) -> np.ndarray:
-    shared = counts.sparkSession.sparkContext.broadcast(lattice)
+    shared = share(counts.sparkSession, lattice)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(len(shared.value.weights))

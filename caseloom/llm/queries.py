@@ -17,13 +17,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseloom.llm.chat import format_chats
 from caseloom.llm.decontamination import find_contamination
-from caseloom.llm.frames import in_fold
+from caseloom.llm.extraction import extract_main_text
+from caseloom.llm.frames import in_fold, store
 from caseloom.llm.lattice import read_piece_scores
 from caseloom.llm.likelihood import learn_language_model, score_likelihood
 from caseloom.llm.mixing import mixing_rates, with_copies
+from caseloom.llm.quality import judge_quality, rule_statistics
 from caseloom.llm.simhash import near_duplicate_classes
 from caseloom.llm.substrings import remove_repeats
+from caseloom.llm.token_counts import length_histogram, read_ranks
 from caseloom.llm.toxicity import learn_toxicity, score_toxicity
 from caseloom.sources.tables import read_table
 
@@ -92,8 +96,38 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the documents that pass the fixed rules and that an isolation forest finds ordinary."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    statistics = store(rule_statistics(documents.select("doc_id", "text")).drop("text"))
+    return judge_quality(statistics, labels).select(
+        "doc_id",
+        *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "anomaly_score"),
+    )
+
+
 def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose fingerprints are linked by three or fewer differing bits."""
     documents = read_table(spark, data_dir, "documents")
     classes = near_duplicate_classes(documents, shingle=3, max_distance=3)
     return classes.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
+def token_length_histogram(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Count the documents of each encoded length, with the totals if that were the context limit."""
+    ranks = read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
+    return length_histogram(read_table(spark, data_dir, "documents"), ranks)
+
+
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render the conversations that are not mere snapshots of longer ones."""
+    return format_chats(read_table(spark, data_dir, "conversations"))

@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.llm.blocks import changes, lists_of, positions_in, text_blocks, text_function
+from caseloom.llm.blocks import changes, lists_of, positions_in, share, text_blocks, text_function
 from caseloom.llm.frames import store, text_digest
 from caseloom.llm.words import NOT_ALPHANUMERIC, Words
 
@@ -32,7 +32,7 @@ ROW_BITS = 16
 # A feature is used if toxic texts have it this many times as often as all texts do, ...
 MIN_LIFT = 2.0
 # ... and chance explains that badly, by a Poisson log-likelihood ratio.
-MIN_EVIDENCE = 3.0
+MIN_EVIDENCE = 7.0
 
 
 class ToxicityModel(NamedTuple):
@@ -55,12 +55,13 @@ class Examples(NamedTuple):
     columns: np.ndarray
     shares: np.ndarray
 
-    def margins(self, parameters: np.ndarray) -> np.ndarray:
-        return parameters[-1] + np.bincount(self.rows, parameters[self.columns], len(self.shares))
-
-    def gradient(self, slopes: np.ndarray, size: int) -> np.ndarray:
-        slopes = slopes * self.shares
-        return np.append(np.bincount(self.columns, slopes[self.rows], size - 1), slopes.sum())
+    def risk(self, parameters: np.ndarray, label: int) -> tuple[float, np.ndarray]:
+        """The mean loss if all examples had this label, and its gradient."""
+        sums = np.bincount(self.rows, parameters[self.columns], len(self.shares))
+        scores = _sigmoid(parameters[-1] + sums)
+        slopes = 2 * (scores - label) * scores * (1 - scores) * self.shares
+        by_feature = np.bincount(self.columns, slopes[self.rows], len(parameters) - 1)
+        return self.shares @ (scores - label) ** 2, np.append(by_feature, slopes.sum())
 
 
 def learn_toxicity(
@@ -121,7 +122,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     A score depends on the whole text and on nothing else. A null or empty text gets the score of
     a text without any telling word.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = share(documents.sparkSession, model)
     score = text_function(lambda texts: pa.array(shared.value.scores(texts)), "double")
     scored = documents.withColumn("score", score("text"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -134,9 +135,12 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 
 
 def fit_non_negative_risk(
-    toxic: Examples, unlabelled: Examples, prior: float, size: int, penalty: float, steps: int = 800
+    toxic: Examples, unlabelled: Examples, prior: float, size: int, penalty: float, steps: int = 500
 ) -> np.ndarray:
-    """``size`` weights of zero or more, then the bias, that minimise the corrected logistic risk.
+    """``size`` weights of zero or more, then the bias, that minimise the corrected risk.
+
+    The loss is the squared error of the predicted probability. It is bounded, so a few examples
+    cannot outweigh the rest, and it is least where the probabilities are true.
 
     The steps are Adam's. While the estimated loss on clean text is negative, they raise it
     instead. ``penalty`` is charged per unit of weight, which leaves most weights at zero.
@@ -145,12 +149,9 @@ def fit_non_negative_risk(
     charge = np.append(np.full(size, penalty), 0.0)
     mean, square = np.zeros((2, size + 1))
     for step in range(1, steps + 1):
-        on_toxic, on_all = toxic.margins(parameters), unlabelled.margins(parameters)
-        clean_risk = unlabelled.shares @ np.logaddexp(0, on_all)
-        clean_risk -= prior * toxic.shares @ np.logaddexp(0, on_toxic)
-        clean_slope = unlabelled.gradient(_sigmoid(on_all), size + 1)
-        clean_slope -= prior * toxic.gradient(_sigmoid(on_toxic), size + 1)
-        toxic_slope = -prior * toxic.gradient(_sigmoid(-on_toxic), size + 1)
+        all_as_clean, toxic_as_clean = unlabelled.risk(parameters, 0), toxic.risk(parameters, 0)
+        clean_risk, clean_slope = (a - prior * b for a, b in zip(all_as_clean, toxic_as_clean))
+        toxic_slope = prior * toxic.risk(parameters, 1)[1]
         gradient = charge + (toxic_slope + clean_slope if clean_risk >= 0 else -clean_slope)
 
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
@@ -209,7 +210,7 @@ def _telling_features(
     commonest = tally(toxic, _count_all).where("n > 1").orderBy(F.desc("n"), "feature")
     candidates, in_toxic = arrays(commonest.limit(max_candidates))
     # The toxic texts are part of the corpus, so every candidate is counted there too.
-    shared = corpus.sparkSession.sparkContext.broadcast(candidates)
+    shared = share(corpus.sparkSession, candidates)
     _, in_corpus = arrays(tally(corpus, partial(_count_known, shared)))
     shared.unpersist()
 
