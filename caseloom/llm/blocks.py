@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-BLOCK_BYTES = 1 << 21
+# Small enough for a kernel's arrays to be reused rather than mapped afresh for every block.
+BLOCK_BYTES = 1 << 19
+# For kernels that gain from what a block's texts have in common.
+LARGE_BLOCK_BYTES = 1 << 21
 # Counting this much for every row also bounds the rows of a block, however short their texts.
 ROW_BYTES = 64
 # Stretches of a text's words, from word number ``begin`` (from 0) up to but without ``end``.
@@ -28,25 +31,30 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         yield from (slice(*pair) for pair in pairwise(cuts))
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
+def text_slices(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
     """Blocks of whole texts."""
-    return slices(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, BLOCK_BYTES)
+    return slices(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, size)
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def text_blocks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches``, in blocks by the size of ``column``."""
     for batch in batches:
-        yield from (batch[part] for part in text_slices(batch[column]))
+        yield from (batch[part] for part in text_slices(batch[column], size))
 
 
-def text_function(kernel: Callable[..., pa.Array], result: str) -> Callable[..., Column]:
+def text_function(
+    kernel: Callable[..., pa.Array], result: str, size: int = BLOCK_BYTES
+) -> Callable[..., Column]:
     """A column function that calls ``kernel`` on blocks of texts and of any further arguments."""
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
 
     def by_blocks(*columns: pa.Array) -> pa.Array:
-        parts = [kernel(*(each[part] for each in columns)) for part in text_slices(columns[0])]
-        return pa.chunked_array([part.cast(arrow_type) for part in parts], arrow_type).combine_chunks()
+        blocks = ([each[part] for each in columns] for part in text_slices(columns[0], size))
+        results = [kernel(*block).cast(arrow_type) for block in blocks]
+        return pa.chunked_array(results, arrow_type).combine_chunks()
 
     # Marked so that the optimizer does not copy the call into a filter and thus run it twice.
     return F.arrow_udf(by_blocks, result_type).asNondeterministic()

@@ -23,7 +23,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.llm.blocks import changes, lists_of, share, struct_of, text_blocks, text_function
+from caseloom.llm.blocks import (
+    LARGE_BLOCK_BYTES,
+    changes,
+    lists_of,
+    share,
+    struct_of,
+    text_blocks,
+    text_function,
+)
 from caseloom.llm.frames import store
 from caseloom.llm.lattice import Lattice
 from caseloom.llm.words import Words
@@ -108,6 +116,7 @@ def score_likelihood(documents: DataFrame, model: LanguageModel) -> DataFrame:
         partial(_look_up, shared),
         "n_words long, n_known long, log_counts double, log_probability double,"
         " rare array<struct<word: binary, times: int>>",
+        LARGE_BLOCK_BYTES,
     )
     rows = store(
         documents.select("doc_id", look_up("text").alias("found")).select(
@@ -147,7 +156,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return table.aggregate([("n", "sum")]).rename_columns(["word", "n"]).to_batches(1 << 16)
 
     tallies = []
-    for block in text_blocks(batches):
+    for block in text_blocks(batches, size=LARGE_BLOCK_BYTES):
         tally = pc.value_counts(Words(block["text"], lower=True).take())
         tallies.append(pa.table(tally.flatten(), names=["word", "n"]))
         if sum(map(len, tallies)) > TALLY_WORDS:
@@ -162,7 +171,7 @@ def _expected_uses(counts: DataFrame, lattice: Lattice) -> np.ndarray:
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(len(shared.value.weights))
-        for block in text_blocks(batches, "word"):
+        for block in text_blocks(batches, "word", LARGE_BLOCK_BYTES):
             uses += shared.value.expected_uses(block["word"], block["n"].to_numpy())
         yield pa.record_batch({"node": np.flatnonzero(uses), "uses": uses[uses > 0]})
 

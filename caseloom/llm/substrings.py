@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.llm.blocks import (
+    LARGE_BLOCK_BYTES,
     SPANS,
     changes,
     flat_spans,
@@ -174,7 +175,7 @@ def _flagged_runs(
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # What a block can flag by itself goes by owner, under negative bucket numbers. Its first
         # occurrence of each window meets those of the other blocks.
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, size=LARGE_BLOCK_BYTES):
             hashes, windows = read(block)
             flagged, first = _flag(windows, layout, hashes)
             by_hash = ((hashes[first] >> 32) % buckets).astype(np.int64)

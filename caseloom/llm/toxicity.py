@@ -21,7 +21,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.llm.blocks import changes, lists_of, positions_in, share, text_blocks, text_function
+from caseloom.llm.blocks import (
+    LARGE_BLOCK_BYTES,
+    changes,
+    lists_of,
+    positions_in,
+    share,
+    text_blocks,
+    text_function,
+)
 from caseloom.llm.frames import store, text_digest
 from caseloom.llm.words import NOT_ALPHANUMERIC, Words
 
@@ -184,7 +192,7 @@ def _texts_per_feature(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches):
+    for block in text_blocks(batches, size=LARGE_BLOCK_BYTES):
         yield pa.record_batch(list(_texts_per_feature(block["text"])), names=["feature", "n"])
 
 
