@@ -35,7 +35,9 @@ def mixing_rates(
     tolerance: float = 1e-3,
     max_steps: int = 200,
 ) -> DataFrame:
-    """Add ``n_tokens``, ``posteriors`` (a map by domain) and the fitted ``rate`` to each document.
+    """Each document's ``n_tokens``, ``posteriors`` (a map by domain) and fitted ``rate``.
+
+    The result has no text: a row is known by its ``doc_id`` and the ``digest`` of its text.
 
     ``labelled`` has a ``text`` and its ``domain``, such as a source or a language. ``targets``
     gives the domains' weights, in any scale. They share ``total_tokens``, by default as many as
@@ -46,8 +48,8 @@ def mixing_rates(
 
     Labelled rows without a domain or a word are ignored. A target that has no labelled text is
     left out and the others are scaled up; if none is left, every rate is 1. A null or empty text
-    has no tokens, the prior as its posteriors, and the rate 1. Equal rows each count, and get the
-    same rate. Ids may be null or shared.
+    has no tokens, the prior as its posteriors, and the rate 1. Equal rows each count towards the
+    totals, and share one row of the result. Ids may be null or shared.
     """
     if any(weight < 0 for weight in targets.values()):
         raise ValueError("target weights cannot be negative")
@@ -55,19 +57,19 @@ def mixing_rates(
     weights = [targets.get(domain, 0.0) for domain in domains]
     rates = _fit_rates(posteriors, weights, total_tokens, tolerance, max_steps)
     by_domain = F.map_from_arrays(F.lit(domains).cast("array<string>"), "posterior")
-    table = rates.select("doc_id", "digest", "n_tokens", by_domain.alias("posteriors"), "rate")
-    return with_matches(documents, table, doc_id=F.col("doc_id"), digest=text_digest())
+    return rates.select("doc_id", "digest", "n_tokens", by_domain.alias("posteriors"), "rate")
 
 
-def with_copies(rated: DataFrame, seed: int = 0) -> DataFrame:
+def with_copies(rates: DataFrame, seed: int = 0) -> DataFrame:
     """Add ``copies``: the ``rate`` rounded up or down by a hash, so that its mean is the rate."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / float(1 << 53)
-    return rated.withColumn("copies", F.floor(F.col("rate") + draw))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "digest"), 11) / float(1 << 53)
+    return rates.withColumn("copies", F.floor(F.col("rate") + draw))
 
 
-def resample(rated: DataFrame, seed: int = 0) -> DataFrame:
-    """The mixed corpus: each row as often as its ``copies``, numbered from 1 in ``copy``."""
-    drawn = with_copies(rated, seed).where("copies > 0")
+def resample(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+    """The mixed corpus: each row with its rate, as often as its ``copies``, numbered in ``copy``."""
+    keys = {"doc_id": F.col("doc_id"), "digest": text_digest()}
+    drawn = with_matches(documents, with_copies(rates, seed), **keys).where("copies > 0")
     return drawn.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
 
 
@@ -76,18 +78,18 @@ def _total(terms: Iterable[Column]) -> Column:
 
 
 def _split(text: str) -> Column:
-    """The words of a text, with at least one element. Only the first and last can be empty."""
-    return F.split(F.coalesce(text, F.lit("")), r"\s+")
+    """The words of a text among empty strings; never no element. One space splits fastest."""
+    return F.split(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\t-\r]", " "), " ")
 
 
 def _bucket(word: str) -> Column:
-    return F.xxhash64(F.lower(word)).bitwiseAND(WORD_BUCKETS - 1)
+    return F.xxhash64(word).bitwiseAND(WORD_BUCKETS - 1)
 
 
 def _classify(
     documents: DataFrame, labelled: DataFrame, targets: list[str]
 ) -> tuple[list[str], DataFrame]:
-    """The domains, and per distinct row its ``copies``, ``n_tokens`` and ``posterior`` array."""
+    """The domains, and per distinct row its ``repeats``, ``n_tokens`` and ``posterior`` array."""
     named = F.col("domain").cast("string")
     counts = store(
         labelled.where(named.isNotNull())
@@ -124,20 +126,20 @@ def _classify(
         words.join(F.broadcast(model), "bucket", "left")
         .groupBy("doc_id", "digest")
         .agg(
-            F.count_if("opens").alias("copies"),
+            F.count_if("opens").alias("repeats"),
             F.count("bucket").alias("tokens"),
             *(F.sum(F.coalesce(name, F.lit(0.0))).alias(name) for name in names),
         )
     )
     # Words are far from independent, so the evidence is let grow only with the root of the length.
     # Otherwise a text in two languages would belong wholly to one.
-    n_tokens = (F.col("tokens") / F.col("copies")).cast("long")
-    temper = F.col("copies") * F.sqrt(F.greatest(n_tokens, F.lit(1)))
+    n_tokens = (F.col("tokens") / F.col("repeats")).cast("long")
+    temper = F.col("repeats") * F.sqrt(F.greatest(n_tokens, F.lit(1)))
     logits = F.array(
         *(F.col(name) / temper + F.log(F.lit(sizes[each])) for each, name in zip(domains, names))
     ).cast("array<double>")
     return domains, store(
-        sums.select("doc_id", "digest", "copies", n_tokens.alias("n_tokens"), logits.alias("logits"))
+        sums.select("doc_id", "digest", "repeats", n_tokens.alias("n_tokens"), logits.alias("logits"))
         .withColumn("odds", F.transform("logits", lambda x: F.exp(x - F.array_max("logits"))))
         .withColumn("all", F.aggregate("odds", F.lit(0.0), lambda total, x: total + x))
         .withColumn("posterior", F.transform("odds", lambda x: x / F.col("all")))
@@ -161,7 +163,7 @@ def _fit_rates(
     shares = [F.col("posterior")[number] for number in range(len(weights))]
 
     def expected_tokens(rows: DataFrame) -> list[float]:
-        tokens = F.col("rate") * F.col("copies") * F.col("n_tokens")
+        tokens = F.col("rate") * F.col("repeats") * F.col("n_tokens")
         return [each or 0.0 for each in rows.agg(*(F.sum(tokens * p) for p in shares)).first()]
 
     rates = posteriors.withColumn("rate", F.lit(1.0))

@@ -41,11 +41,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def labelled_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``text`` of the documents that are labelled as good, with their language as ``domain``."""
+def labelled_languages(spark: SparkSession, data_dir: str, max_rows: int = 10_000) -> DataFrame:
+    """The ``text`` of documents that are labelled as good, with their language as ``domain``.
+
+    At most ``max_rows`` of them are chosen, by hash, which is plenty to tell languages apart.
+    """
     good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
-    documents = read_table(spark, data_dir, "documents")
-    return documents.join(good, "doc_id", "left_semi").select("text", F.col("lang").alias("domain"))
+    chosen = F.broadcast(good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    documents = read_table(spark, data_dir, "documents").join(chosen, "doc_id", "left_semi")
+    return documents.select("text", F.col("lang").alias("domain"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +87,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit how often to repeat each document, so that the languages reach their target weights."""
     documents = read_table(spark, data_dir, "documents")
-    rated = mixing_rates(documents, labelled_languages(spark, data_dir), LANGUAGE_WEIGHTS)
-    return with_copies(rated).select("doc_id", "n_tokens", "posteriors", "rate", "copies")
+    rates = mixing_rates(documents, labelled_languages(spark, data_dir), LANGUAGE_WEIGHTS)
+    return with_copies(rates).select("doc_id", "n_tokens", "posteriors", "rate", "copies")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

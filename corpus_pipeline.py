@@ -53,7 +53,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Adds ``n_tokens``, ``posteriors``, ``rate``, ``copies`` and each row's ``copy`` number.
     """
-    return resample(mixing_rates(docs, labelled_languages(spark, sf_dir), LANGUAGE_WEIGHTS))
+    return resample(docs, mixing_rates(docs, labelled_languages(spark, sf_dir), LANGUAGE_WEIGHTS))
 
 
 STAGES = [

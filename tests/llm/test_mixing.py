@@ -31,14 +31,15 @@ def test_expected_and_drawn_tokens_meet_the_targets(spark, labelled):
     domains = ["first"] * 7 + ["second"] * 2 + ["third"]
     rows = [(n, text_in(domains[n % 10], n)) for n in range(2000)]
     rows += [(2000 + n, f"{text_in('first', n, 2)} {text_in('second', n, 2)}") for n in range(200)]
-    rated = mixing_rates(documents(spark, rows), labelled, {"first": 1, "second": 2, "third": 1})
+    corpus = documents(spark, rows)
+    rated = mixing_rates(corpus, labelled, {"first": 1, "second": 2, "third": 1})
     result, total = rated.collect(), 2000 * 30 + 200 * 4
     wanted = {"first": total / 4, "second": total / 2, "third": total / 4}
     assert expected_tokens(result) == pytest.approx(wanted, abs=1e-3 * total)
     assert all(row.posteriors[domains[row.doc_id % 10]] > 0.99 for row in result if row.doc_id < 2000)
     assert sum(0.1 < row.posteriors["first"] < 0.9 for row in result) > 50
 
-    drawn = resample(rated).where("doc_id < 2000").select("doc_id", "copy").collect()
+    drawn = resample(corpus, rated).where("doc_id < 2000").select("doc_id", "copy").collect()
     tokens = Counter(domains[row.doc_id % 10] for row in drawn for _ in range(30))
     assert len(set(drawn)) == len(drawn) and tokens == pytest.approx(wanted, rel=0.08)
     assert not any(word in final_plan(rated) for word in ("Python", "Arrow", "Pandas"))
@@ -62,7 +63,8 @@ def test_odd_rows_and_clashing_columns(spark, labelled):
     rows = [*enumerate(ODD_TEXTS), (None, "a b"), (None, "i j"), (20, text_in("second", 1, 400_000))]
     rows += [(21, text_in("first", 1))] * 3 + [(21, text_in("second", 1))]
     given = with_clashing_columns(documents(spark, rows))
-    rated = mixing_rates(given, labelled, {"first": 1, "second": 999}).collect()
+    rates = mixing_rates(given, labelled, {"first": 1, "second": 999}, total_tokens=1e6)
+    rated = resample(given, rates).where("copy = 1").collect()
     assert len(rated) == len(rows) and all(row.digest == row["a.b"] == "extra" for row in rated)
     assert all(row.n_tokens == len(words_of(row.text)) for row in rated)
     assert all(sum(row.posteriors.values()) == pytest.approx(1) for row in rated)
@@ -70,6 +72,7 @@ def test_odd_rows_and_clashing_columns(spark, labelled):
 
 
 def test_empty_tables(spark, labelled):
-    assert resample(mixing_rates(documents(spark, []), labelled, {"first": 1})).count() == 0
-    unmixed = mixing_rates(documents(spark, [(1, "a b")]), labelled.limit(0), {"first": 1})
-    assert rows_of(resample(unmixed), "n_tokens", "posteriors", "rate", "copy") == [(2, {}, 1.0, 1)]
+    none, one = documents(spark, []), documents(spark, [(1, "a b")])
+    assert resample(none, mixing_rates(none, labelled, {"first": 1})).count() == 0
+    unmixed = resample(one, mixing_rates(one, labelled.limit(0), {"first": 1}))
+    assert rows_of(unmixed, "n_tokens", "posteriors", "rate", "copy") == [(2, {}, 1.0, 1)]
