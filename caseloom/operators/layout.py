@@ -2,14 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from caseloom.schema import BATCH_DATE
 
 ROWS_PER_WRITER = 250_000
-MAX_WRITERS = 32
+# Consecutive rows of an input partition that share a salt, as a power of two.
+SALT_RUN_BITS = 10
+
+
+def row_salt() -> Column:
+    """A number for each short run of input rows, the same when a lost task reads them again."""
+    return F.shiftright(F.monotonically_increasing_id(), SALT_RUN_BITS)
+
+
+def fixed_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions. Naming it keeps Spark from merging them.
+
+    Spark merges by compressed size, and copies compress to almost nothing.
+    """
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def join_by_day(
@@ -36,14 +50,15 @@ def cluster_records(
 
     Spark splits by compressed size, and so overlooks a day that is large with copies. The days are
     therefore counted first, which reads one column, and a large day is salted over several writers.
-    The salt is the number of the input partition, which is the same when a lost task is repeated.
     ``sized_like`` is counted in place of records that would be costly to compute twice.
     """
-    writers = F.least(F.ceil(F.count("*") / ROWS_PER_WRITER), F.lit(MAX_WRITERS))
+    writers = F.ceil(F.count("*") / ROWS_PER_WRITER)
+    writer = F.pmod("salt", F.coalesce("writers", F.lit(1))).cast("int")
     counted = records if sized_like is None else sized_like
     return (
         join_by_day(records, counted.groupBy(day).agg(writers.alias("writers")), [day])
-        .withColumn("writer", F.spark_partition_id() % F.col("writers"))
-        .hint("rebalance", day, "writer")
+        .withColumn("salt", F.xxhash64(row_salt()))
+        # A day's writers take consecutive partitions, so no two of them need share one.
+        .repartitionById(fixed_partitions(records), F.pmod(F.hash(day), 2**30) + writer)
         .select(*records.columns)
     )

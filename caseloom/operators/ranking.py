@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseloom.operators.layout import fixed_partitions, row_salt
 from caseloom.schema import batch_keys
 
 
@@ -26,11 +27,13 @@ def order_batches(rows: DataFrame, *order: Column | str) -> DataFrame:
 def order_repeated_rows(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Like :func:`order_batches`, for rows that may have any number of identical copies.
 
-    A sort sends equal keys to one task. The number of the input partition as a last key lets it
-    cut a run of copies into ranges, and is the same again when a lost task is repeated.
+    A sort sends equal keys to one task. A salt as the last key lets it cut a run of copies into
+    ranges, which are as many as the session has shuffle partitions and hold equal numbers of rows.
     """
+    keys = [*batch_keys(rows), *order, *rows.columns]
     return (
-        rows.withColumn("input_partition", F.spark_partition_id())
-        .transform(order_batches, *order)
-        .drop("input_partition")
+        rows.withColumn("salt", row_salt())
+        .repartitionByRange(fixed_partitions(rows), *keys, "salt")
+        .drop("salt")
+        .sortWithinPartitions(*keys)
     )

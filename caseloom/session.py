@@ -9,6 +9,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join partition even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Salts follow the order of a task's rows. Should that differ when a lost task is repeated, the
+    # tasks that read its first output are repeated too.
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
     # Each day's run makes the same few hundred classes, more than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -18,8 +21,6 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No job holds rows back for the watermark, so old state can wait for the next delivery.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 # One machine reads small files from a local disk, where opening and listing cost next to nothing.

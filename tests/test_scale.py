@@ -15,7 +15,6 @@ from tests.support import day, final_plan, rows_of, settings
 
 ROWS = 90_000
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture
@@ -58,15 +57,24 @@ def test_a_count_reads_only_its_own_columns(spark, awkward_dir):
 
 def test_a_large_day_has_several_writers(spark, lopsided, monkeypatch):
     monkeypatch.setattr(layout, "ROWS_PER_WRITER", 5_000)
-    with settings(spark, UNMERGED | {"spark.sql.shuffle.partitions": "64"}):
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
         assert largest_task(layout.cluster_records(lopsided)) < ROWS / 5
 
 
-def test_sorting_splits_a_run_of_copies(spark, lopsided, tmp_path):
-    with settings(spark, UNMERGED | {"spark.sql.shuffle.partitions": "16"}):
-        analyses.senior_flag(lopsided).write.parquet(str(tmp_path / "flags"))
+def test_a_day_in_one_input_partition_has_as_many_writers_as_it_needs(spark, lopsided, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_WRITER", 2_000)
+    one_day = lopsided.withColumn("batch_date", F.lit(day(0))).coalesce(1)
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        writers = layout.cluster_records(one_day).groupBy(F.spark_partition_id()).count()
+        assert writers.count() > 32
+
+
+@pytest.mark.parametrize("inputs", [1, 12])
+def test_sorting_splits_a_run_of_copies(spark, lopsided, tmp_path, inputs):
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        analyses.senior_flag(lopsided.coalesce(inputs)).write.parquet(str(tmp_path / "flags"))
     sizes = spark.read.parquet(str(tmp_path / "flags")).groupBy("_metadata.file_name").count()
-    assert sizes.agg(F.max("count")).first()[0] < ROWS / 6
+    assert sizes.agg(F.max("count")).first()[0] < 2 * ROWS / 16
 
 
 def test_a_hot_patient_is_split_when_the_other_side_is_too_large_to_broadcast(spark, lopsided):
@@ -94,10 +102,9 @@ def test_salted_rows_are_neither_lost_nor_doubled_when_a_shuffle_is_redone(
     monkeypatch.setattr(layout, "ROWS_PER_WRITER", 5_000)
     environment = spark.sparkContext._jsc.sc().env()
     seen = Counter()
-    with settings(spark, UNMERGED):
-        for number, row in enumerate(spread(lopsided).toLocalIterator()):
-            seen[row.patient_id] += 1
-            if number % 20_000 == 0:
-                # Spark forgets every shuffle output, as if its executor had been lost.
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for number, row in enumerate(spread(lopsided).toLocalIterator()):
+        seen[row.patient_id] += 1
+        if number % 20_000 == 0:
+            # Spark forgets every shuffle output, as if its executor had been lost.
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     assert seen == Counter(lopsided.toArrow()["patient_id"].to_pylist())
