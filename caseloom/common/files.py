@@ -18,6 +18,15 @@ class Entry(NamedTuple):
     modified: int
 
 
+# What Hadoop and this library leave in a folder for their own use.
+HOUSEKEEPING = re.compile(r"_(staging-\w+|exports|temporary|SUCCESS)|\..*\.crc")
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark passes over a file of this name."""
+    return name.startswith(("_", "."))
+
+
 def literal_path(path: str) -> str:
     """Escape ``path`` for Spark's readers, which take every path as a glob pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -39,16 +48,27 @@ class FileSystem:
         return self._fs.exists(self._path(path))
 
     def entries(self, folder: str) -> Iterator[Entry]:
-        """What ``folder`` holds, apart from the names that Spark treats as hidden."""
+        """What ``folder`` holds, hidden names included, apart from housekeeping."""
         if not self.exists(folder):
             raise FileNotFoundError(f"there is no folder {folder}")
         for status in self._fs.listStatus(self._path(folder)):
             name = status.getPath().getName()
-            if not name.startswith(("_", ".")):
+            if not HOUSEKEEPING.fullmatch(name):
                 yield Entry(
                     name, status.isDirectory(), status.getLen(), status.getModificationTime()
                 )
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
+    def copy(self, path: str, target: str) -> None:
+        """Copy a file to ``target``, which may be on another file system."""
+        destination, settings = self._path(target), self._fs.getConf()
+        other = destination.getFileSystem(settings)
+        tools = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        tools.copy(self._fs, self._path(path), other, destination, False, settings)
+
     def find(self, folder: str, pattern: str) -> list[str]:
         """The paths that match the glob ``pattern``, relative to ``folder``."""
         depth = pattern.count("/") + 1

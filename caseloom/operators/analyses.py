@@ -1,15 +1,16 @@
 """The daily analyses: gender ratios, common diseases, age groups, seniors and weekdays.
 
 All of them count records, not patients. Text is compared exactly, and null is a group of its own.
-Given many batches, each gives one result per batch.
+Given many batches, each gives one result per batch. Where there is a ``weight``, it names a column
+that says how many records a row stands for.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.functions.counting import null_if_zero
+from caseloom.functions.counting import null_if_zero, sum_where
 from caseloom.functions.demographics import (
     AGE_BANDS,
     FEMALE,
@@ -24,36 +25,46 @@ from caseloom.operators.ranking import order_batches, order_repeated_rows, top_p
 from caseloom.schema import BATCH_DATE, batch_keys
 
 
-def gender_counts(records: DataFrame, male: str = MALE, female: str = FEMALE) -> DataFrame:
+def _count(weight: str | None, where: Column | None = None) -> Column:
+    where = F.lit(True) if where is None else where
+    return sum_where(where, weight) if weight else F.count_if(where)
+
+
+def gender_counts(
+    records: DataFrame, male: str = MALE, female: str = FEMALE, weight: str | None = None
+) -> DataFrame:
     """Records per diagnosis code and gender as a cross table, with null in its empty cells."""
-    males = F.count_if(F.col("gender") == male)
-    females = F.count_if(F.col("gender") == female)
+    males, females = (_count(weight, F.col("gender") == gender) for gender in (male, female))
     return records.groupBy(*batch_keys(records), "diagnosis_code").agg(
         null_if_zero(males).alias("male_rows"),
         null_if_zero(females).alias("female_rows"),
-        null_if_zero(F.count("*") - males - females).alias("other_rows"),
+        null_if_zero(_count(weight) - males - females).alias("other_rows"),
     )
 
 
 def gender_ratio(
-    records: DataFrame, numerator: str = MALE, denominator: str = FEMALE, scale: int = 2
+    records: DataFrame,
+    numerator: str = MALE,
+    denominator: str = FEMALE,
+    scale: int = 2,
+    weight: str | None = None,
 ) -> DataFrame:
     """Male records per female record for each code; null if either gender has none."""
     ratio = F.round(F.col("male_rows") / F.col("female_rows"), scale)
-    return gender_counts(records, numerator, denominator).select(
+    return gender_counts(records, numerator, denominator, weight).select(
         *batch_keys(records), "diagnosis_code", ratio.alias("ratio")
     )
 
 
-def count_diseases(records: DataFrame) -> DataFrame:
+def count_diseases(records: DataFrame, weight: str | None = None) -> DataFrame:
     """The ``count`` of records for each description, called ``disease``, in no particular order."""
     disease = F.col("diagnosis_description").alias("disease")
-    return records.groupBy(*batch_keys(records), disease).count()
+    return records.groupBy(*batch_keys(records), disease).agg(_count(weight).alias("count"))
 
 
-def disease_frequency(records: DataFrame) -> DataFrame:
+def disease_frequency(records: DataFrame, weight: str | None = None) -> DataFrame:
     """The number of records of every disease, commonest first."""
-    return order_batches(count_diseases(records), F.desc("count"))
+    return order_batches(count_diseases(records, weight), F.desc("count"))
 
 
 def top_diseases(records: DataFrame, k: int = 3) -> DataFrame:
@@ -78,11 +89,14 @@ def age_bands(
 
 
 def age_distribution(
-    records: DataFrame, bands: Sequence[AgeBand] = AGE_BANDS, other: str = OTHER_AGES
+    records: DataFrame,
+    bands: Sequence[AgeBand] = AGE_BANDS,
+    other: str = OTHER_AGES,
+    weight: str | None = None,
 ) -> DataFrame:
     """Records per age group and disease, by age group and then commonest first."""
     groups = [*batch_keys(records), "age_group", "diagnosis_description", "diagnosis_code"]
-    counts = age_bands(records, bands, other).groupBy(*groups).count()
+    counts = age_bands(records, bands, other).groupBy(*groups).agg(_count(weight).alias("count"))
     return order_batches(counts, "age_group", F.desc("count"))
 
 

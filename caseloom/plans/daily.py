@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from caseloom.common.concurrency import run_concurrently
 from caseloom.common.literal import literal_rows
 from caseloom.operators.analyses import order_trend
-from caseloom.operators.cleaning import clean_records
 from caseloom.operators.profiling import cleaning_report
 from caseloom.operators.validation import MissingColumnsError
 from caseloom.plans import results
 from caseloom.plans.trend import FeedTrend
 from caseloom.schema import BATCH_DATE
+from caseloom.sources.deliveries import register
 from caseloom.sources.documents import DocumentTarget
 from caseloom.sources.feed import Feed, FeedFile, MissingFileError, describe_files
 from caseloom.sources.store import Store
@@ -62,24 +62,25 @@ class DailyJob:
         Raises :class:`MissingFileError` if the day has no file, and :class:`MissingColumnsError`,
         after archiving it, if the file lacks a mandatory column. No error moves the cursor.
         """
-        file = self.feed.daily_file(self.cursor(start))
-        self._archive([file])
-        if file.missing_columns:
-            raise MissingColumnsError(file.missing_columns, file.name)
-        self._analyse([file], trend_day=file.day)
-        self._complete([file])
-        return file.day
+        day = self.cursor(start)
+        self._load(day, self._list())
+        return day
 
     def catch_up(self, start: date) -> list[Attempt]:
-        """Run day after day until a file is missing or rejected; that day is the last attempt."""
-        attempts = []
+        """Run day after day until a file is missing or rejected; that day is the last attempt.
+
+        The feed is listed once, so a file that lands meanwhile is left to the next run.
+        """
+        day, listing, attempts = self.cursor(start), self._list(), []
         while True:
             try:
-                attempts.append(Attempt(self.run(start), DONE))
+                self._load(day, listing)
             except (MissingFileError, MissingColumnsError) as error:
                 log.warning("stopped: %s", error)
                 status = MISSING if isinstance(error, MissingFileError) else REJECTED
-                return [*attempts, Attempt(self.cursor(start), status, str(error))]
+                return [*attempts, Attempt(day, status, str(error))]
+            attempts.append(Attempt(day, DONE))
+            day += timedelta(days=1)
 
     def backfill(self) -> list[Attempt]:
         """Load every delivered day, past gaps and rejected files, in one Spark job per table.
@@ -87,7 +88,8 @@ class DailyJob:
         Days that are complete stay as they are, unless their file has been delivered again. The
         trend is stored once, under the last accepted day.
         """
-        files = self.feed.daily_files()
+        listing = self._list()
+        files = [file for file in listing if file.day]
         accepted = [file for file in files if file.accepted]
         rejected = [file for file in files if not file.accepted]
         incomplete = self.store.table(LEDGER).missing(_revisions(accepted))
@@ -96,7 +98,7 @@ class DailyJob:
         self._archive(pending + rejected)
         rejections = describe_files(self.feed.spark, rejected)
         self.store.table(REJECTED_FILES).write(rejections, _revisions(rejected))
-        self._analyse(pending, trend_day=accepted[-1].day if accepted else None)
+        self._analyse(pending, listing, trend_day=accepted[-1].day if accepted else None)
         self._complete(pending)
 
         attempts = [Attempt(file.day, DONE) for file in accepted]
@@ -106,31 +108,44 @@ class DailyJob:
             attempts.append(Attempt(file.day, REJECTED, str(error)))
         return sorted(attempts)
 
+    def _list(self) -> list[FeedFile]:
+        return register(self.feed.csv_files(), self.store)
+
+    def _load(self, day: date, listing: Sequence[FeedFile]) -> None:
+        file = self.feed.daily_file(day, listing)
+        self._archive([file])
+        if file.missing_columns:
+            raise MissingColumnsError(file.missing_columns, file.name)
+        self._analyse([file], listing, trend_day=day)
+        self._complete([file])
+
     def _archive(self, files: Sequence[FeedFile]) -> None:
         results.archive_files(self.feed, files, self.store)
         self._copy_to_mirror(results.RAW_ARCHIVE, _revisions(files))
 
-    def _analyse(self, files: Sequence[FeedFile], trend_day: date | None) -> None:
-        # The archive is columnar, so each table reads only what it needs and nothing is cached.
-        revisions = _revisions(files)
+    def _analyse(
+        self, files: Sequence[FeedFile], listing: Sequence[FeedFile], trend_day: date | None
+    ) -> None:
+        # The archive is columnar, so each pass reads only what it needs and nothing is cached.
+        spark, revisions = self.feed.spark, _revisions(files)
         raw = self.store.table(results.RAW_ARCHIVE).read(revisions)
-        cleaned = clean_records(raw)
 
         def store_report() -> None:
             report = cleaning_report(raw, expected=revisions)
             self._write(results.CLEANING_REPORT, report, revisions)
 
-        def store_analysis(name: str) -> None:
-            self._write(name, results.DAILY_ANALYSES[name](cleaned), revisions)
+        def store_analyses() -> None:
+            tables = results.daily_analyses(raw).items()
+            run_concurrently(spark, (partial(self._write, *table, revisions) for table in tables))
 
-        steps = [store_report, *(partial(store_analysis, name) for name in results.DAILY_ANALYSES)]
+        steps = [store_analyses, store_report]
         if trend_day is not None:
-            steps.append(partial(self._store_trend, trend_day))
-        run_concurrently(self.feed.spark, steps)
+            steps.append(partial(self._store_trend, trend_day, listing))
+        run_concurrently(spark, steps)
 
-    def _store_trend(self, day: date) -> None:
+    def _store_trend(self, day: date, listing: Sequence[FeedFile]) -> None:
         trend = FeedTrend(self.feed, self.store)
-        version = trend.refresh()
+        version = trend.refresh(listing)
         dated = trend.read().select(F.lit(day).alias(BATCH_DATE), "*")
         self._write(results.WEEKDAY_TREND, order_trend(dated), {day: version})
 

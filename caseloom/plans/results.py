@@ -6,9 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseloom.common.scratch import materialize
 from caseloom.operators import analyses
+from caseloom.operators.cleaning import drop_null_key, median_of_counts
 from caseloom.operators.layout import cluster_summaries
+from caseloom.operators.validation import conform_types
 from caseloom.schema import BATCH_DATE, RECORD_COLUMNS
+from caseloom.sources.deliveries import register
 from caseloom.sources.feed import EXTRA_CELLS, Feed, FeedFile, as_text_records
 from caseloom.sources.store import FIRST_REVISION, Store
 
@@ -22,12 +26,31 @@ SENIOR_FLAGS = "senior_citizen_flag_data"
 WEEKDAY_TREND = "disease_trend_over_the_week_data"
 
 # The tables that are computed from a day's cleaned records.
-DAILY_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
-    GENDER_RATIO: lambda cleaned: cluster_summaries(analyses.gender_ratio(cleaned)),
+SUMMARIES: dict[str, Callable[..., DataFrame]] = {
+    GENDER_RATIO: lambda *rows, **how: cluster_summaries(analyses.gender_ratio(*rows, **how)),
     DISEASE_COUNTS: analyses.disease_frequency,
     AGE_GROUPS: analyses.age_distribution,
-    SENIOR_FLAGS: analyses.senior_flag,
 }
+DAILY_ANALYSES = SUMMARIES | {SENIOR_FLAGS: analyses.senior_flag}
+
+
+def daily_analyses(raw: DataFrame) -> dict[str, DataFrame]:
+    """All of ``DAILY_ANALYSES`` for raw batches, with their common work done once.
+
+    One pass reduces the records to counts. Those give each day's median age and, with the ages
+    filled, the three summaries. No analysis reads the diagnosis date, so that is not filled.
+    """
+    records = drop_null_key(conform_types(raw))
+    kinds = (BATCH_DATE, "diagnosis_code", "diagnosis_description", "gender", "age")
+    counts = materialize(records.groupBy(*kinds).agg(F.count("*").alias("records")))
+    medians = counts.groupBy(BATCH_DATE).agg(median_of_counts("age").cast("int")).collect()
+    by_day = F.create_map(*(F.lit(value) for pair in medians for value in pair))
+    age = F.coalesce("age", F.try_element_at(by_day.cast("map<date, int>"), BATCH_DATE))
+    summaries = {
+        name: summary(counts.withColumn("age", age), weight="records")
+        for name, summary in SUMMARIES.items()
+    }
+    return summaries | {SENIOR_FLAGS: analyses.senior_flag(records.withColumn("age", age))}
 
 
 def write_result(
@@ -66,7 +89,7 @@ def archive_files(feed: Feed, files: Iterable[FeedFile], store: Store) -> DataFr
 
     A file is read once; it is archived again only if it has been delivered again since.
     """
-    by_day = {file.day: file for file in files}
+    by_day = {file.day: file for file in register(files, store)}
     revisions = {day: file.revision for day, file in by_day.items()}
     archive = store.table(RAW_ARCHIVE)
     new = archive.missing(revisions)

@@ -1,6 +1,6 @@
 """The weekday trend, kept current without reading the history again."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,8 @@ from caseloom.operators.resends import winning_resends
 from caseloom.operators.validation import conform_types
 from caseloom.plans.history import resend_revisions
 from caseloom.schema import BATCH_DATE
-from caseloom.sources.feed import Feed
+from caseloom.sources.deliveries import register
+from caseloom.sources.feed import Feed, FeedFile
 from caseloom.sources.store import Batch, Store
 
 
@@ -71,10 +72,17 @@ class FeedTrend(RunningTrend):
         super().__init__(store, "file_name")
         self.feed = feed
 
-    def refresh(self) -> int:
-        """Follow the files that came, changed or went, and return the version of the totals."""
-        files = self.feed.csv_files()
+    def refresh(self, listing: Iterable[FeedFile] | None = None) -> int:
+        """Follow the files that came, changed or went, and return the version of the totals.
+
+        ``listing`` saves listing the feed again.
+        """
+        listing = self.feed.files() if listing is None else listing
+        files = register((file for file in listing if file.is_csv), self.counts.store)
         revisions = {file.name: file.revision for file in files}
+        version = self.totals.latest()
+        if version is not None and self.totals.note(version) == revisions:
+            return version
         uncounted = self.counts.missing(revisions)
         raw = self.feed.read_records(file for file in files if file.name in uncounted)
         self.counts.write(self._count(conform_types(raw, keep=[self.key])), uncounted)

@@ -39,12 +39,13 @@ class DocumentTarget:
         """
         if self.format in FILE_FORMATS:
             # Spark leaves a partition column out of the files, so the folders get a copy of it.
-            filed = cluster_records(rows.withColumn("batch", F.col(BATCH_DATE)), "batch")
+            tagged = rows.withColumn("batch", F.col(BATCH_DATE))
             folder = self._folder(rows.sparkSession, collection)
-            if revisions is None:
-                folder.append(filed)
-            else:
-                folder.write(filed, revisions)
+            folder.declare(tagged.schema)
+            if revisions is not None:
+                folder.write(cluster_records(tagged, "batch"), revisions)
+            elif folder.lacks_any(tagged):
+                folder.append(cluster_records(tagged, "batch"))
         else:
             writer = with_document_ids(rows).write.format(self.format).mode("append")
             writer.options(**self._connector_options(collection)).save()

@@ -1,6 +1,8 @@
 """Write records as daily CSV files, in the form in which the feed delivers them."""
 
+import json
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,34 +10,108 @@ from pyspark.sql import functions as F
 from caseloom.common.files import FileSystem
 from caseloom.operators.layout import cluster_records
 from caseloom.operators.validation import conform_types
-from caseloom.schema import RECORD_COLUMNS
-from caseloom.sources.feed import CSV_DIALECT, Feed, daily_file_name
+from caseloom.schema import RECORD_COLUMNS, batch_keys
+from caseloom.sources.feed import CSV_DIALECT, MULTILINE_MARK, Feed, daily_file_name
 
 # A file whose cells hold line breaks cannot be split when it is read, so the pieces are kept small.
 RECORDS_PER_PIECE = 2_000_000
+# The loads that have been exported, each a folder with a note and the pieces not yet in place.
+JOURNAL = "_exports"
+NOTE = "_load.json"
+
+
+class Part(NamedTuple):
+    """What one batch has for one diagnosis date."""
+
+    batch: str | None
+    day: date
+    checksum: int
+    multiline: bool
 
 
 def write_daily_csv(records: DataFrame, root: str) -> list[date]:
-    """Export the dated records into one headered file per diagnosis date; return the new days.
+    """Export the dated records into one headered file per diagnosis date; return the days written.
 
-    Each file is a folder of pieces that appears whole. A day that ``root`` already has is left
-    alone, because it may have been loaded: exporting again after a failure adds what is missing.
+    Each file is a folder of pieces. Late records become further pieces of a day that is there
+    already, so exporting batch after batch gives what one export of all would. A batch that has
+    been exported is passed over, and one that comes again with other rows is an error. Records
+    without a batch date are a single batch, known by its content.
+
+    A load is committed by one rename and then moved into place. After a failure, the next export
+    finishes the move, so no row is lost or doubled.
     """
-    spark = records.sparkSession
-    files = FileSystem(spark, root)
+    spark, day = records.sparkSession, F.col("diagnosis_date")
+    files, journal = FileSystem(spark, root), f"{root}/{JOURNAL}"
+    files.make_folder(journal)
+    loads = [path.partition("/")[0] for path in files.find(journal, f"*/{NOTE}")]
+    exported, written = {}, set()
+    for load in loads:
+        exported |= json.loads(files.first_line(f"{journal}/{load}/{NOTE}"))
+        written |= _move_into_place(files, f"{journal}/{load}", root)
+
+    keys = batch_keys(records)
+    batch = (F.col(*keys) if keys else F.lit(None)).cast("string")
+    dated = conform_types(records).where(day.isNotNull())
+    dated = dated.select(*RECORD_COLUMNS, day.alias("day"), batch.alias("batch"))
+    parts = _summarize(dated)
+    new = _new_batches(parts, exported)
+    if not (parts := [part for part in parts if part.batch in new]):
+        return sorted(written)
+    whole = {file.day for file in Feed(spark, root).daily_files() if not file.in_pieces}
+    if taken := whole & {part.day for part in parts}:
+        raise FileExistsError(f"{daily_file_name(min(taken))} is not a folder that can take pieces")
+
+    is_new = F.col("batch").isin(*(new.keys() - {None})) | (F.col("batch").isNull() & (None in new))
     with files.staging(root) as staging:
-        delivered = [file.day for file in Feed(spark, root).daily_files()]
-        day = F.col("diagnosis_date")
-        new = (
-            conform_types(records)
-            .where(day.isNotNull() & ~day.isin(*delivered))
-            .select(*RECORD_COLUMNS, day.alias("day"))
-        )
-        cluster_records(new, "day").write.partitionBy("day").options(
+        cluster_records(dated.where(is_new).drop("batch"), "day").write.partitionBy("day").options(
             **CSV_DIALECT, lineSep="\n", maxRecordsPerFile=RECORDS_PER_PIECE
-        ).csv(f"{staging}/rows")
-        staged = files.find(f"{staging}/rows", "day=*")
-        days = [date.fromisoformat(folder.removeprefix("day=")) for folder in staged]
-        for folder, exported in zip(staged, days):
-            files.publish(f"{staging}/rows/{folder}", f"{root}/{daily_file_name(exported)}")
+        ).csv(f"{staging}/load")
+        for marked in {part.day for part in parts if part.multiline}:
+            files.write_text(f"{staging}/load/day={marked}/{MULTILINE_MARK}", "")
+        files.write_text(f"{staging}/load/{NOTE}", json.dumps(dict(new.values())))
+        files.publish(f"{staging}/load", committed := f"{journal}/{len(loads):08}")
+    return sorted(written | _move_into_place(files, committed, root))
+
+
+def _summarize(dated: DataFrame) -> list[Part]:
+    """One part for each batch and day, which the calendar bounds."""
+    cells = [F.col(name).cast("string") for name in RECORD_COLUMNS]
+    # The null flags keep a value that moves to another column from hashing alike.
+    row_hash = F.xxhash64(*RECORD_COLUMNS, *(cell.isNull() for cell in cells))
+    text = F.concat_ws("", *(name for name, kind in dated.dtypes if kind == "string"))
+    sums = dated.groupBy("batch", "day").agg(
+        F.sum(row_hash.cast("decimal(20, 0)")), F.max(text.contains("\n") | text.contains("\r"))
+    )
+    return [Part(batch, day, int(total), breaks) for batch, day, total, breaks in sums.collect()]
+
+
+def _new_batches(parts: list[Part], exported: dict[str, int]) -> dict[str | None, tuple[str, int]]:
+    """The batches that are not in the journal, each with its name and checksum there."""
+    checksums, new = {}, {}
+    for part in parts:
+        checksums[part.batch] = checksums.get(part.batch, 0) + part.checksum
+    for batch, checksum in checksums.items():
+        name = batch or f"undated {checksum}"
+        if name not in exported:
+            new[batch] = name, checksum
+        elif exported[name] != checksum:
+            raise ValueError(f"the batch of {batch} has been exported with other rows")
+    return new
+
+
+def _move_into_place(files: FileSystem, load: str, root: str) -> set[date]:
+    """Move what is left of a committed load into its days. A new day appears whole."""
+    days = set()
+    for folder in files.find(load, "day=*"):
+        day = date.fromisoformat(folder.removeprefix("day="))
+        source, target = f"{load}/{folder}", f"{root}/{daily_file_name(day)}"
+        if not files.exists(target):
+            files.publish(source, target)
+            days.add(day)
+            continue
+        # The mark sorts first, and so is in place before the pieces that need it.
+        for entry in sorted(files.entries(source)):
+            if entry.name != MULTILINE_MARK or not files.exists(f"{target}/{MULTILINE_MARK}"):
+                files.publish(f"{source}/{entry.name}", f"{target}/{entry.name}")
+                days.add(day)
     return days

@@ -6,6 +6,7 @@ archived. A large file may be a folder of pieces, each of which starts with the
 """
 
 import csv
+import hashlib
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
@@ -17,8 +18,9 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from caseloom.common.files import FileSystem, literal_path
+from caseloom.common.files import Entry, FileSystem, is_hidden, literal_path
 from caseloom.common.literal import literal_rows
+from caseloom.common.scratch import scratch_folder
 from caseloom.operators.validation import conform_types, missing_columns
 from caseloom.schema import BATCH_DATE, RECORD_COLUMNS, batch_keys
 
@@ -36,6 +38,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A folder of pieces that holds a file of this name may have line breaks inside its quoted cells.
+MULTILINE_MARK = "_multiline"
+
 EXTRA_CELLS = "extra_cells"
 Header = tuple[str, ...]
 
@@ -59,29 +64,72 @@ def day_of(file_name: str) -> date | None:
 
 @dataclass(frozen=True)
 class FeedFile:
-    """A delivered file. Its ``revision``, the time it was last modified, tells resends apart."""
+    """A delivered file. ``revision`` numbers its deliveries, once a store has registered it."""
+
+    entry: Entry
+    feed: "Feed" = field(repr=False, compare=False)
+    revision: int | None = None
+
+    @property
+    def name(self) -> str:
+        return self.entry.name
 
-    name: str
-    path: str
-    in_pieces: bool
-    is_empty: bool
-    revision: int
-    files: FileSystem = field(repr=False, compare=False)
+    @property
+    def path(self) -> str:
+        return f"{self.feed.root}/{self.name}"
+
+    @property
+    def in_pieces(self) -> bool:
+        return self.entry.is_folder
+
+    @property
+    def is_empty(self) -> bool:
+        return not self.in_pieces and not self.entry.size
 
     @property
     def day(self) -> date | None:
         return day_of(self.name)
 
+    @property
+    def is_csv(self) -> bool:
+        return self.name.endswith("csv")
+
+    @cached_property
+    def contents(self) -> list[Entry]:
+        """The pieces and marks of a folder, or else the file itself."""
+        return sorted(self.feed.system.entries(self.path)) if self.in_pieces else [self.entry]
+
+    @property
+    def fingerprint(self) -> str:
+        """Changes if any piece comes, goes, or changes its size or time in either direction."""
+        return hashlib.sha256(repr(list(map(tuple, self.contents))).encode()).hexdigest()
+
+    @property
+    def multiline(self) -> bool:
+        return self.feed.multiline or any(entry.name == MULTILINE_MARK for entry in self.contents)
+
+    @cached_property
+    def source(self) -> tuple[str, bool]:
+        """The path by which Spark can read the file, and whether that is a folder of pieces.
+
+        Spark passes over a hidden file but reads a hidden folder, so the file is copied into one.
+        """
+        if self.in_pieces or not is_hidden(self.name):
+            return literal_path(self.path), self.in_pieces
+        folder = f"{scratch_folder(self.feed.spark, 'hidden')}/{self.name}"
+        self.feed.system.copy(self.path, f"{folder}/piece.csv")
+        return literal_path(folder), True
+
     @cached_property
     def header(self) -> Header:
         """The column names; none if the file is empty or starts with a blank line."""
         path = self.path
         if self.in_pieces:
-            piece = next((entry for entry in self.files.entries(path) if entry.size), None)
-            if piece is None:
+            filled = (entry for entry in self.contents if entry.size and not is_hidden(entry.name))
+            if (piece := next(filled, None)) is None:
                 return ()
             path = f"{path}/{piece.name}"
-        line = self.files.first_line(path)
+        line = self.feed.system.first_line(path)
         return tuple(next(csv.reader([line]))) if line.strip(" ") else ()
 
     @property
@@ -101,39 +149,31 @@ class FeedFile:
 class Feed:
     """The files in ``root``.
 
-    ``multiline`` allows line breaks inside quoted cells. It is off by default because Spark then
-    has to read each file or piece in a single task.
+    ``multiline`` allows line breaks inside the quoted cells of every file, and not only of those
+    that are marked for it. It is off by default because Spark then has to read each file or piece
+    in a single task.
     """
 
     def __init__(self, spark: SparkSession, root: str, multiline: bool = False):
         self.spark = spark
         self.multiline = multiline
-        self._files = FileSystem(spark, root)
-        self.root = self._files.qualified(root)
+        self.system = FileSystem(spark, root)
+        self.root = self.system.qualified(root)
 
     def files(self) -> list[FeedFile]:
         """Everything that has been delivered, by name."""
-        return [
-            FeedFile(
-                name=entry.name,
-                path=f"{self.root}/{entry.name}",
-                in_pieces=entry.is_folder,
-                is_empty=not entry.is_folder and not entry.size,
-                revision=entry.modified,
-                files=self._files,
-            )
-            for entry in sorted(self._files.entries(self.root))
-        ]
+        return [FeedFile(entry, self) for entry in sorted(self.system.entries(self.root))]
 
     def csv_files(self) -> list[FeedFile]:
-        return [file for file in self.files() if file.name.endswith("csv")]
+        return [file for file in self.files() if file.is_csv]
 
     def daily_files(self, through: date | None = None) -> list[FeedFile]:
         """The daily files in date order, up to and including the day ``through``."""
         return [file for file in self.files() if file.day and file.day <= (through or date.max)]
 
-    def daily_file(self, day: date) -> FeedFile:
-        for file in self.files():
+    def daily_file(self, day: date, listing: Iterable[FeedFile] | None = None) -> FeedFile:
+        """The file of ``day``, looked for in ``listing`` if the feed has been listed already."""
+        for file in self.files() if listing is None else listing:
             if file.day == day:
                 return file
         raise MissingFileError(f"{self.root} has no file {daily_file_name(day)}")
@@ -159,44 +199,45 @@ class Feed:
     def read_lines(self, files: Iterable[FeedFile]) -> DataFrame:
         """Every ``line``, headers included, with its ``file_name`` and ``piece``."""
         scans = [literal_rows(self.spark, [], "file_name string, piece string, line string")]
-        for in_pieces, paths in _paths_by(files, lambda file: file.in_pieces).items():
+        for in_pieces, paths in _paths_by(files, lambda file: file.source[1]).items():
             lines = self.spark.read.text(paths)
             scans.append(lines.select(_file_name(paths, in_pieces), "_metadata.file_name", "value"))
         return reduce(DataFrame.union, scans)
 
     def read_as_delivered(self, file: FeedFile, infer: bool = False) -> DataFrame:
         """One file under its own column names: as text, or with the types that Spark infers."""
-        if infer and file.header:
-            return self._reader().csv(literal_path(file.path), inferSchema=True)
         if not file.header:
             return self.spark.range(0).select()
-        return self._read_csv(file.header, [literal_path(file.path)]).toDF(*file.header)
+        path, _ = file.source
+        if infer:
+            return self._reader(file.multiline).csv(path, inferSchema=True)
+        return self._read_csv(file.header, [path], file.multiline).toDF(*file.header)
 
     def _scan(
         self, files: Iterable[FeedFile], project: Callable[[Header, list[Column]], list[Column]]
     ) -> DataFrame:
         scans = []
-        layouts = _paths_by(files, lambda file: (file.header, file.in_pieces))
-        for (header, in_pieces), paths in layouts.items():
+        layouts = _paths_by(files, lambda file: (file.header, file.source[1], file.multiline))
+        for (header, in_pieces, multiline), paths in layouts.items():
             places = [f"cell_{place}" for place in range(len(header))]
-            rows = self._read_csv(header, paths).toDF(*places)
+            rows = self._read_csv(header, paths, multiline).toDF(*places)
             cells = [F.col(place) for place in places]
             scans.append(rows.select(_file_name(paths, in_pieces), *project(header, cells)))
         if not scans:
             return literal_rows(self.spark, [], "file_name string").select("*", *project((), []))
         return reduce(DataFrame.union, scans)
 
-    def _reader(self) -> DataFrameReader:
+    def _reader(self, multiline: bool) -> DataFrameReader:
         reader = self.spark.read.options(**CSV_DIALECT)
-        return reader.options(multiLine="true", lineSep="\n") if self.multiline else reader
+        return reader.options(multiLine="true", lineSep="\n") if multiline else reader
 
-    def _read_csv(self, header: Header, paths: list[str]) -> DataFrame:
+    def _read_csv(self, header: Header, paths: list[str], multiline: bool) -> DataFrame:
         # Spark checks every piece against the header, so that a reordered piece fails instead of
         # swapping values. It cannot do so for names that are empty or differ only in case.
         checkable = all(header) and len({name.lower() for name in header}) == len(header)
         names = header if checkable else [f"cell_{place}" for place in range(len(header))]
         schema = StructType([StructField(name, StringType()) for name in names])
-        return self._reader().csv(paths, schema=schema, enforceSchema=not checkable)
+        return self._reader(multiline).csv(paths, schema=schema, enforceSchema=not checkable)
 
 
 def _paths_by(files: Iterable[FeedFile], layout: Callable[[FeedFile], object]) -> dict:
@@ -204,7 +245,7 @@ def _paths_by(files: Iterable[FeedFile], layout: Callable[[FeedFile], object]) -
     groups = defaultdict(list)
     for file in files:
         if file.header:
-            groups[layout(file)].append(literal_path(file.path))
+            groups[layout(file)].append(file.source[0])
     return groups
 
 

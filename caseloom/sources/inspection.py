@@ -32,7 +32,7 @@ def check_feed(feed: Feed, arrivals: DataFrame | None = None) -> DataFrame:
                 ",".join(file.extra_columns),
                 file.accepted,
                 len(file.header),
-                file.revision // MILLISECONDS_PER_DAY,
+                file.entry.modified // MILLISECONDS_PER_DAY,
             )
             for file in files
         ],

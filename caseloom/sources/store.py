@@ -13,7 +13,7 @@ from functools import cached_property
 from typing import Any
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -108,18 +108,27 @@ class BatchTable(_Table):
 
     def missing(self, revisions: Mapping[Batch, int]) -> dict[Batch, int]:
         """Those of ``revisions`` that have not been stored."""
-        return dict(sorted(revisions.items() - self._stored()))
+        return {
+            batch: revision
+            for batch, revision in sorted(revisions.items())
+            if not self.files.exists(f"{self.path}/{self._folder(batch, revision)}")
+        }
 
     def superseded(self) -> list[str]:
         """The folders that a later revision has replaced, for a retention policy to act on."""
         stale = sorted(self._stored() - self.revisions().items())
         return [f"{self.path}/{self._folder(batch, revision)}" for batch, revision in stale]
 
+    def lacks_any(self, rows: DataFrame) -> bool:
+        """Whether the table is empty or ``rows`` have a new batch; cheaper than a vain write."""
+        stored = self.revisions()
+        return not stored or not rows.where(self._is_new(stored)).isEmpty()
+
     def append(self, rows: DataFrame) -> list[Batch]:
         """Add the batches of ``rows`` that are not stored yet, and return them."""
         self.declare(rows.schema)
         if stored := self.revisions():
-            rows = rows.where(F.col(self.key).isNull() | ~F.col(self.key).isin(*stored))
+            rows = rows.where(self._is_new(stored))
         with self.files.staging(self.path) as staging:
             staged = self._stage(rows, staging)
             for batch, folder in staged.items():
@@ -150,6 +159,9 @@ class BatchTable(_Table):
         folders = (self._folder(batch, revision) for batch, revision in chosen.items())
         return self._load(folders, self.schema).select(*self.schema.fieldNames())
 
+    def _is_new(self, stored: Iterable[Batch]) -> Column:
+        return F.col(self.key).isNull() | ~F.col(self.key).isin(*stored)
+
     def _stage(self, rows: DataFrame, staging: str) -> dict[Batch, str]:
         self._writer(rows).partitionBy(self.key).save(f"{staging}/rows")
         folders = self.files.find(f"{staging}/rows", f"{self.key}=*")
@@ -210,12 +222,17 @@ class VersionedTable(_Table):
 
     def snapshot(self) -> DataFrame:
         """The rows of the last version."""
-        return self._read(self.versions()[-1:]).drop("version")
+        return self.read(self.versions()[-1:]).drop("version")
 
     def increments(self, before: int | None = None) -> DataFrame:
         """The rows of all versions, or of those below ``before``, with a ``version`` column."""
-        return self._read(v for v in self.versions() if before is None or v < before)
+        return self.read(v for v in self.versions() if before is None or v < before)
+
+    def size(self, version: int) -> int:
+        """The bytes that a version takes."""
+        return self.files.size(f"{self.path}/version={version}")
 
-    def _read(self, versions: Iterable[int]) -> DataFrame:
+    def read(self, versions: Iterable[int]) -> DataFrame:
+        """The rows of the given versions, with a ``version`` column."""
         schema = StructType(self.schema.fields[:]).add("version", "long")
         return self._load((f"version={version}" for version in versions), schema)

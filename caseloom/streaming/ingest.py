@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caseloom.common.concurrency import run_concurrently
-from caseloom.common.files import literal_path
+from caseloom.common.files import is_hidden, literal_path
 from caseloom.functions.demographics import is_senior
 from caseloom.operators.cleaning import clean_records
 from caseloom.schema import BATCH_DATE
+from caseloom.sources.deliveries import register
 from caseloom.sources.feed import Feed, FeedFile, describe_files
 from caseloom.sources.store import Store
 from caseloom.streaming.base import ARRIVALS, UNTIL_CAUGHT_UP, start_stream
@@ -69,8 +70,13 @@ class FileIngestStream:
 
     def _load(self, names: DataFrame, _number: int) -> None:
         announced = {name for (name,) in names.distinct().collect()}
-        # Spark does not announce files without content.
-        self._store([file for file in self.feed.files() if file.name in announced or file.is_empty])
+        # Spark does not announce hidden files, nor files without content.
+        landed = (
+            file
+            for file in self.feed.files()
+            if file.name in announced or file.is_empty or is_hidden(file.name)
+        )
+        self._store(register(landed, self.store, self.CLEANED))
 
     def _store(self, landed: list[FeedFile]) -> None:
         accepted = [file for file in landed if file.accepted]

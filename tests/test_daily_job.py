@@ -102,7 +102,7 @@ def test_a_rejected_file_is_archived_and_can_be_sent_again(job, feed_dir):
     with pytest.raises(MissingColumnsError, match="health_data_20240228.csv lacks .* age, gender"):
         job.run(FEB_28)
     assert job.cursor(FEB_28) == FEB_28
-    assert os.listdir(job.store.root) == [results.RAW_ARCHIVE]
+    assert sorted(os.listdir(job.store.root)) == ["_deliveries", results.RAW_ARCHIVE]
     assert read_completed(job.store, results.RAW_ARCHIVE).count() == 0
 
     deliver_again(feed_dir, FEB_28, *LINES)
@@ -146,9 +146,9 @@ def test_the_trend_follows_the_feed_and_reads_each_file_once(job, feed_dir):
     withdrawn = deliver(feed_dir, "withdrawn.csv", LINES[3])
     job.run(FEB_28)
 
-    # The first file is emptied behind the job's back, so its count must come from the store.
+    # The first file is blanked behind the job's back, so its count must come from the store.
     stamp = first.stat().st_mtime_ns
-    deliver(feed_dir, FEB_28)
+    deliver(feed_dir, FEB_28, " " * len(LINES[0]))
     os.utime(first, ns=(stamp, stamp))
     withdrawn.unlink()
     deliver_again(feed_dir, "changed.csv", LINES[2])

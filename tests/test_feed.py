@@ -173,7 +173,7 @@ def test_any_text_survives_an_export(spark, tmp_path_factory, texts):
     folder = str(tmp_path_factory.mktemp("export"))
     rows = [record(a, None, b, c, d, on=n % 2) for n, (a, b, c, d) in enumerate(texts)]
     write_daily_csv(records(spark, rows), folder)
-    feed = Feed(spark, folder, multiline=True)
+    feed = Feed(spark, folder)
     read_back = conform_types(feed.read_days(feed.daily_files()))
     expected = [(row[-1], *(value or None for value in row[:-1])) for row in rows]
     assert rows_of(read_back) == in_order(expected)
