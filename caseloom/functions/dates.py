@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECONDS_PER_DAY = 86_400
-
 
 def week_start(day: Column) -> Column:
     """The Monday on or before ``day``."""
@@ -15,8 +13,3 @@ def each_day(first: Column, last: Column) -> Column:
     """One row for every day from ``first`` through ``last``; none if that span is empty."""
     numbers = F.when(first <= last, F.sequence(F.unix_date(first), F.unix_date(last)))
     return F.explode(F.transform(numbers, F.date_from_unix_date))
-
-
-def event_time(day: Column) -> Column:
-    """Midnight UTC of ``day``, because a watermark needs a timestamp."""
-    return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY)

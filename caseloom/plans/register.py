@@ -9,37 +9,37 @@ from caseloom.functions.counting import highest_by
 from caseloom.functions.demographics import FEMALE, GENDERS, MALE, senior_label
 from caseloom.operators.cleaning import drop_null_key
 from caseloom.schema import BATCH_DATE
+from caseloom.sources.increments import MergedTable
 from caseloom.sources.store import Store
 
 
 class PatientRegister:
     """When each patient was seen and how often, with their latest known age and gender.
 
-    Every load gives a new snapshot, merged from the last one and that load alone. A snapshot
-    notes the days that it includes, so a day that comes twice counts once. It also keeps the days
-    on which age and gender were recorded, so days may come in any order.
+    A load writes only what it says about its own patients, and reading merges that with the rest.
+    The register notes the days that it includes, so a day that comes twice counts once. It also
+    keeps the days on which age and gender were recorded, so days may come in any order.
     """
 
     def __init__(self, store: Store, name: str = "patient_register"):
-        self.table = store.versioned(name)
+        self.table = MergedTable(store, name, _merge)
 
     def upsert(self, records: DataFrame) -> list[date]:
         """Apply a load of whole batches, and return the days that were new."""
-        version = self.table.latest()
-        applied = [] if version is None else self.table.note(version)
+        version = self.table.changes.latest()
+        applied = [] if version is None else self.table.changes.note(version)
         days = [day for (day,) in records.select(BATCH_DATE).distinct().collect()]
         new_days = sorted(day for day in days if day.isoformat() not in applied)
         if version is not None and not new_days:
             return []
 
         entries = _as_entries(drop_null_key(records).where(F.col(BATCH_DATE).isin(new_days)))
-        if version is not None:
-            entries = entries.unionByName(self.table.snapshot().select(*entries.columns))
-        self.table.append(_merge(entries), note=sorted([*applied, *map(date.isoformat, new_days)]))
+        included = sorted([*applied, *map(date.isoformat, new_days)])
+        self.table.write(_merge(entries), 0 if version is None else version + 1, included)
         return new_days
 
     def read(self) -> DataFrame:
-        return self.table.snapshot().drop("age_as_of", "gender_as_of")
+        return self.table.read().drop("age_as_of", "gender_as_of")
 
 
 def _as_entries(records: DataFrame) -> DataFrame:

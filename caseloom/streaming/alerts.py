@@ -5,68 +5,66 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from caseloom.functions.demographics import is_senior
 from caseloom.operators.cleaning import drop_null_key
 from caseloom.schema import BATCH_DATE
-from caseloom.streaming.base import StreamJob, start_stream
-
-
-def next_alerts(records: DataFrame, earlier: DataFrame, quiet_days: int) -> DataFrame:
-    """The alerts that ``records`` raise after the ``earlier`` ones.
-
-    Whether a day alerts depends on the alerts before it, so each patient's days are walked in
-    order. They are reduced to one per calendar day first, whatever the number of records.
-    """
-    days = (
-        drop_null_key(records)
-        .where(is_senior(F.col("age")))
-        .groupBy("patient_id", F.col(BATCH_DATE).alias("alert_date"))
-        .agg(F.max("age").alias("age"))
-        .groupBy("patient_id")
-        .agg(F.sort_array(F.collect_list(F.struct("alert_date", "age"))).alias("days"))
-    )
-    standing = earlier.groupBy("patient_id").agg(
-        F.max("alert_date").alias("last_alert"), F.max("alert_no").alias("alerts")
-    )
-
-    def keep_if_due(raised: Column, day: Column) -> Column:
-        last = F.coalesce(F.try_element_at(raised, F.lit(-1))["alert_date"], "last_alert")
-        is_due = last.isNull() | (F.datediff(day["alert_date"], last) >= quiet_days)
-        return F.when(is_due, F.concat(raised, F.array(day))).otherwise(raised)
-
-    none_yet = F.array().cast("array<struct<alert_date: date, age: int>>")
-    raised = F.posexplode(F.aggregate("days", none_yet, keep_if_due)).alias("place", "day")
-    alert_no = F.coalesce("alerts", F.lit(0)) + F.col("place") + 1
-    return (
-        days.join(standing, "patient_id", "left")
-        .select("patient_id", "alerts", raised)
-        .select("patient_id", "day.alert_date", alert_no.alias("alert_no"), "day.age")
-    )
+from caseloom.streaming.base import StreamJob
 
 
 @dataclass(kw_only=True)
 class SeniorAlertStream(StreamJob):
     """Alerts when a senior appears, at most once in ``quiet_days``, from days in date order.
 
-    The stored alerts are the job's only state. A custom state function would be handed all of a
-    placeholder id's records in one Python task, because a stream cannot aggregate ahead of one.
+    The state store keeps each senior's distinct days and ages, and a micro-batch touches only the
+    patients that it names. It is an aggregation rather than a custom state function, which would be
+    handed all of a placeholder id's records in one Python task.
     """
 
     TABLE = "streamed_senior_alerts"
-    COLUMNS = "patient_id string, alert_date date, alert_no int, age int"
 
     quiet_days: int = 30
 
     def start(self, records: DataFrame) -> list[StreamingQuery]:
-        self.store.versioned(self.TABLE).declare(StructType.fromDDL(self.COLUMNS))
-        needed = records.select("patient_id", "age", BATCH_DATE)
-        return [start_stream(needed, self.store, self.TABLE, self._raise_alerts, self.trigger)]
+        # Visits sort by arrival, then by day, then oldest first. In a stream the current time is
+        # that of the micro-batch, and is the same on a replay.
+        visit = F.struct(
+            F.current_timestamp().alias("seen_at"),
+            F.col(BATCH_DATE).alias("alert_date"),
+            (-F.col("age")).alias("youth"),
+        )
+        visits = (
+            drop_null_key(records)
+            .where(is_senior(F.col("age")))
+            .select("patient_id", visit.alias("visit"))
+            .groupBy("patient_id")
+            .agg(F.sort_array(F.collect_set("visit")).alias("visits"))
+        )
+        alerts = (
+            visits.select(
+                "patient_id",
+                F.element_at("visits", -1)["seen_at"].alias("now"),
+                F.posexplode(self._alerts(F.col("visits"))).alias("place", "alert"),
+            )
+            .where("alert.seen_at = now")
+            .select(
+                "patient_id",
+                "alert.alert_date",
+                (F.col("place") + 1).alias("alert_no"),
+                (-F.col("alert.youth")).alias("age"),
+            )
+        )
+        return [self._store_changes(alerts, self.TABLE)]
 
     def read(self) -> DataFrame:
         return self._all_rows(self.TABLE)
 
-    def _raise_alerts(self, records: DataFrame, number: int) -> None:
-        table = self.store.versioned(self.TABLE)
-        table.write(next_alerts(records, table.increments(before=number), self.quiet_days), number)
+    def _alerts(self, visits: Column) -> Column:
+        """The visits that alert. Whether one does depends on the alerts before it."""
+
+        def keep_if_due(raised: Column, visit: Column) -> Column:
+            waited = F.datediff(visit["alert_date"], F.element_at(raised, -1)["alert_date"])
+            is_due = waited >= max(self.quiet_days, 1)
+            return F.when(is_due, F.concat(raised, F.array(visit))).otherwise(raised)
+
+        return F.aggregate(visits, F.slice(visits, 1, 1), keep_if_due)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from caseloom.common.files import literal_path
+from caseloom.sources.increments import MergedTable
 from caseloom.sources.store import Store
 
 # Work through what has arrived and then stop, which suits a scheduled job. Any other arguments of
@@ -69,9 +70,10 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last stored micro-batch."""
 
-    def _store_changes(self, rows: DataFrame, name: str) -> StreamingQuery:
-        table = self.store.versioned(name)
-        table.declare(rows.schema)
+    def _store_changes(self, rows: DataFrame, name: str, *keys: str) -> StreamingQuery:
+        """Store each micro-batch's rows. With ``keys``, a row replaces earlier ones of its key."""
+        self.store.versioned(name).declare(rows.schema)
+        table = self._keyed(name, *keys) if keys else self.store.versioned(name)
 
         def write(changes: DataFrame, number: int) -> None:
             if not table.write(changes, number):
@@ -83,8 +85,11 @@ class StreamJob(ABC):
     def _all_rows(self, name: str) -> DataFrame:
         return self.store.versioned(name).increments().drop("version")
 
-    def _latest_rows(self, name: str, *keys: str) -> DataFrame:
-        """The last stored change of each key."""
-        changes = self.store.versioned(name).increments()
-        values = [column for column in changes.columns if column not in (*keys, "version")]
-        return changes.groupBy(*keys).agg(*(F.max_by(v, "version").alias(v) for v in values))
+    def _keyed(self, name: str, *keys: str) -> MergedTable:
+        """A table that reads as the last stored change of each key."""
+
+        def latest(changes: DataFrame) -> DataFrame:
+            values = [column for column in changes.columns if column not in (*keys, "version")]
+            return changes.groupBy(*keys).agg(*(F.max_by(v, "version").alias(v) for v in values))
+
+        return MergedTable(self.store, name, latest)

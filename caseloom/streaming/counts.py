@@ -12,48 +12,53 @@ from caseloom.operators.quality import with_listed_description
 from caseloom.operators.validation import conform_types
 from caseloom.schema import BATCH_DATE
 from caseloom.streaming.base import StreamJob
-from caseloom.streaming.lateness import Lateness
+from caseloom.streaming.lateness import is_timely
 
 
 class WeekdayTrendStream(StreamJob):
     """Records per disease and weekday. No record is too late, and deliveries come in any order."""
 
     TABLE = "streamed_weekday_trend"
+    KEYS = ("diagnosis_description", "dayofweek")
 
     def start(self, records: DataFrame) -> list[StreamingQuery]:
-        return [self._store_changes(count_weekdays(records), self.TABLE)]
+        return [self._store_changes(count_weekdays(records), self.TABLE, *self.KEYS)]
 
     def read(self) -> DataFrame:
-        return self._latest_rows(self.TABLE, "diagnosis_description", "dayofweek")
+        return self._keyed(self.TABLE, *self.KEYS).read()
 
 
 @dataclass(kw_only=True)
 class DailyCasesStream(StreamJob):
-    """Cases per diagnosis date and code. Records that come too late are stored apart."""
+    """Cases per diagnosis date and code. Records that are too late for their file are stored apart.
+
+    The state is one row for each day and code, so it needs no watermark, and a file is counted
+    however long after its day it comes.
+    """
 
     TABLE = "streamed_daily_cases"
     SET_ASIDE = "streamed_daily_cases_set_aside"
+    KEYS = ("diagnosis_date", "diagnosis_code")
 
-    lateness: Lateness = Lateness(record_days=7)
+    late_days: int = 7
 
     def start(self, records: DataFrame) -> list[StreamingQuery]:
-        known = drop_null_key(records)
+        known, timely = drop_null_key(records), is_timely(self.late_days)
         counts = (
-            self.lateness.admit(known)
-            .groupBy("event_time", "diagnosis_date", "diagnosis_code")
+            known.where(timely)
+            .groupBy(*self.KEYS)
             .agg(
                 F.count("*").alias("cases"),
                 F.count_if(F.col(BATCH_DATE) > F.col("diagnosis_date")).alias("late_cases"),
             )
-            .drop("event_time")
         )
         return [
-            self._store_changes(counts, self.TABLE),
-            self._store_changes(known.where(~self.lateness.is_timely()), self.SET_ASIDE),
+            self._store_changes(counts, self.TABLE, *self.KEYS),
+            self._store_changes(known.where(~timely), self.SET_ASIDE),
         ]
 
     def read(self) -> DataFrame:
-        return self._latest_rows(self.TABLE, "diagnosis_date", "diagnosis_code")
+        return self._keyed(self.TABLE, *self.KEYS).read()
 
     def read_set_aside(self) -> DataFrame:
         return self._all_rows(self.SET_ASIDE)
@@ -85,7 +90,7 @@ class QualityMonitor(StreamJob):
             .agg(F.count("*").alias("records"), *faults)
             .withColumn("alert", F.greatest(*null_in) * self.one_in > F.col("records"))
         )
-        return [self._store_changes(counts, self.TABLE)]
+        return [self._store_changes(counts, self.TABLE, BATCH_DATE)]
 
     def read(self) -> DataFrame:
-        return self._latest_rows(self.TABLE, BATCH_DATE)
+        return self._keyed(self.TABLE, BATCH_DATE).read()

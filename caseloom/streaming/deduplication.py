@@ -6,45 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from caseloom.common.scratch import materialize
 from caseloom.schema import BATCH_DATE, RECORD_COLUMNS
-from caseloom.streaming.base import StreamJob
-from caseloom.streaming.lateness import Lateness
+from caseloom.sources.increments import DatedTable
+from caseloom.streaming.base import StreamJob, start_stream
+from caseloom.streaming.lateness import is_timely
 
 
 @dataclass(kw_only=True)
 class DeduplicationStream(StreamJob):
     """Appends each distinct record when it first comes, with its ``first_file_date``.
 
-    Records without a patient, and those that come too late, are stored apart. That bounds how long
-    a record has to be remembered.
-
-    This is an aggregation rather than ``dropDuplicates``, which would shuffle all the copies of a
-    record to one task and keep any one of them instead of the earliest.
+    Records without a patient, and those over ``late_days`` older than their file, are stored apart.
+    So a micro-batch can repeat only records of the few days that it spans, and is compared with
+    just those in the stored result. A watermark would forget them, and lose a file that comes late.
     """
 
     TABLE = "streamed_distinct_records"
     SET_ASIDE = "streamed_distinct_records_set_aside"
 
-    lateness: Lateness = Lateness(record_days=30)
+    late_days: int = 30
 
     def start(self, records: DataFrame) -> list[StreamingQuery]:
-        has_patient = F.col("patient_id").isNotNull()
-        new_records = (
-            self.lateness.admit(records.where(has_patient))
-            # In a stream the current time is that of the micro-batch, and is the same on a replay.
-            .withColumn("seen_at", F.current_timestamp())
-            .groupBy("event_time", *RECORD_COLUMNS)
-            .agg(
-                F.min(BATCH_DATE).alias("first_file_date"),
-                (F.min("seen_at") == F.max("seen_at")).alias("is_new"),
-            )
-            .where("is_new")
-            .select(*RECORD_COLUMNS, "first_file_date")
+        takes_part = F.col("patient_id").isNotNull() & is_timely(self.late_days)
+        timely = records.where(takes_part).select(
+            *RECORD_COLUMNS, F.col(BATCH_DATE).alias("first_file_date")
         )
-        set_aside = records.where(~(has_patient & self.lateness.is_timely()))
+        self.store.versioned(self.TABLE).declare(timely.schema)
         return [
-            self._store_changes(new_records, self.TABLE),
-            self._store_changes(set_aside, self.SET_ASIDE),
+            start_stream(timely, self.store, self.TABLE, self._pass_on, self.trigger),
+            self._store_changes(records.where(~takes_part), self.SET_ASIDE),
         ]
 
     def read(self) -> DataFrame:
@@ -52,3 +43,13 @@ class DeduplicationStream(StreamJob):
 
     def read_set_aside(self) -> DataFrame:
         return self._all_rows(self.SET_ASIDE)
+
+    def _pass_on(self, records: DataFrame, number: int) -> None:
+        table = DatedTable(self.store, self.TABLE, "diagnosis_date")
+        first = F.min("first_file_date").alias("first_file_date")
+        new = materialize(records.groupBy(*RECORD_COLUMNS).agg(first))
+        if span := table.span_of(new):
+            stored = table.between(*span, before=number)
+            same = [new[name].eqNullSafe(stored[name]) for name in RECORD_COLUMNS]
+            new = new.join(stored, same, "left_anti")
+        table.write(new, number, span)

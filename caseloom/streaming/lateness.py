@@ -1,37 +1,12 @@
-"""How late a record may be, which bounds the state that a stream has to keep."""
+"""How late a record may be in its file. How late the file itself comes never matters."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caseloom.functions.dates import event_time
 from caseloom.schema import BATCH_DATE
 
 
-@dataclass(frozen=True)
-class Lateness:
-    """A record may trail its file's day by ``record_days``, and a file the latest by ``file_days``.
-
-    Spark discards the rows of a file that comes later still once their days are closed, and counts
-    them as ``numRowsDroppedByWatermark``. Such a file is for the batch jobs.
-    """
-
-    record_days: int
-    file_days: int = 7
-
-    def is_timely(self) -> Column:
-        """Whether a record is dated, and neither after its file nor too long before; never null."""
-        delay = F.datediff(BATCH_DATE, "diagnosis_date")
-        return delay.isNotNull() & delay.between(0, self.record_days)
-
-    def admit(self, records: DataFrame) -> DataFrame:
-        """The timely records, with a watermark on their ``event_time``.
-
-        The others never reach the watermark, so a date in the far future cannot close open days.
-        """
-        return (
-            records.where(self.is_timely())
-            .withColumn("event_time", event_time(F.col("diagnosis_date")))
-            .withWatermark("event_time", f"{self.record_days + self.file_days + 1} days")
-        )
+def is_timely(days: int) -> Column:
+    """Whether a record is dated on its file's day or up to ``days`` before; never null."""
+    delay = F.datediff(BATCH_DATE, "diagnosis_date")
+    return delay.isNotNull() & delay.between(0, days)

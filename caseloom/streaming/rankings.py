@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from caseloom.common.scratch import materialize
 from caseloom.functions.dates import each_day
 from caseloom.operators.ranking import top_per_group
 from caseloom.schema import BATCH_DATE
+from caseloom.sources.increments import DatedTable
 from caseloom.streaming.base import StreamJob, start_stream
 
 
@@ -24,6 +26,7 @@ class TopDiseasesStream(StreamJob):
 
     COUNTS = "streamed_disease_counts"
     TABLE = "streamed_top_diseases"
+    KEYS = ("window_end", "place")
     COLUMNS = "window_end date, place int, disease string, count long"
 
     window_days: int = 7
@@ -40,28 +43,27 @@ class TopDiseasesStream(StreamJob):
         return [start_stream(cases, self.store, self.TABLE, self._update, self.trigger)]
 
     def read(self) -> DataFrame:
-        return self._latest_rows(self.TABLE, "window_end", "place")
+        return self._keyed(self.TABLE, *self.KEYS).read()
 
     def _update(self, cases: DataFrame, number: int) -> None:
-        table = self.store.versioned(self.COUNTS)
+        counts = DatedTable(self.store, self.COUNTS, BATCH_DATE)
         daily = cases.groupBy(BATCH_DATE, "disease").agg(F.count_if("is_case").alias("count"))
-        table.write(daily, number)
+        daily = materialize(daily)
+        span, ends = counts.span_of(daily), [last for _, last in counts.spans(number).values()]
+        counts.write(daily, number, span)
+        if span:
+            # Days without a file have windows too, so the ranking goes on from where it had ended.
+            first = min(span[0], max(ends) + timedelta(days=1)) if ends else span[0]
+            last = min(max([span[1], *ends]), span[1] + timedelta(self.window_days - 1))
+            recent = counts.between(first - timedelta(self.window_days - 1), last, number + 1)
+            self._keyed(self.TABLE, *self.KEYS).write(self._rank(recent, first, last), number)
 
-        counts, day, is_new = table.increments(), F.col(BATCH_DATE), F.col("version") == number
-        first_new, last_before, last = counts.agg(
-            F.min(F.when(is_new, day)), F.max(F.when(~is_new, day)), F.max(day)
-        ).first()
-        # Days without a file have windows too, so the ranking goes on from where it had ended.
-        resumed = last_before + timedelta(days=1) if last_before else None
-        first = min((day for day in (first_new, resumed) if day), default=date.max)
-        self.store.versioned(self.TABLE).write(self._rank(counts, first, last), number)
-
-    def _rank(self, counts: DataFrame, first: date, last: date | None) -> DataFrame:
+    def _rank(self, counts: DataFrame, first: date, last: date) -> DataFrame:
         """The places of the windows that end from ``first`` through ``last``."""
         day, reach = F.col(BATCH_DATE), self.window_days - 1
         ends = each_day(F.greatest(day, F.lit(first)), F.least(F.date_add(day, reach), F.lit(last)))
         windows = (
-            counts.where((day >= F.date_sub(F.lit(first), reach)) & (F.col("count") > 0))
+            counts.where(F.col("count") > 0)
             .withColumn("window_end", ends)
             .groupBy("window_end", "disease")
             .agg(F.sum("count").alias("count"))

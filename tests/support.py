@@ -1,6 +1,7 @@
 """Building inputs and comparing results. All patients and diseases in the tests are made up."""
 
 import math
+import re
 from collections.abc import Iterable
 from contextlib import contextmanager
 from datetime import date, timedelta
@@ -98,6 +99,38 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+class Executions:
+    """What Spark runs from now on, stored results and micro-batches included."""
+
+    def __init__(self, spark: SparkSession):
+        self._context = spark.sparkContext._jsc.sc()
+        self._store = spark._jsparkSession.sharedState().statusStore()
+        self._last = -1
+        self._last = max((each.executionId() for each in self._new(limit=1)), default=-1)
+
+    def _new(self, limit: int | None = None) -> list:
+        self._context.listenerBus().waitUntilEmpty()
+        executions, new = self._store.executionsList(), []
+        for place in range(executions.size())[::-1][:limit]:
+            if (execution := executions.apply(place)).executionId() <= self._last:
+                break
+            new.append(execution)
+        return new
+
+    def plans(self) -> list[str]:
+        return [execution.physicalPlanDescription() for execution in self._new()]
+
+    def total(self, metric: str) -> int:
+        """The sum of a counter, such as "shuffle records written", over all plans."""
+        values = {}
+        for execution in self._new():
+            shown = self._store.executionMetrics(execution.executionId()).mkString("\n")
+            counted = dict(re.findall(r"^(\d+) -> ([\d,]+)$", shown, re.MULTILINE))
+            ids = re.findall(rf"\({metric},(\d+),", execution.metrics().mkString())
+            values |= {each: int(counted.get(each, "0").replace(",", "")) for each in ids}
+        return sum(values.values())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     before = {key: spark.conf.get(key) for key in values}

@@ -16,7 +16,7 @@ from caseloom.streaming.counts import DailyCasesStream, QualityMonitor, WeekdayT
 from caseloom.streaming.deduplication import DeduplicationStream
 from caseloom.streaming.ingest import FileIngestStream
 from caseloom.streaming.rankings import TopDiseasesStream
-from tests.support import code_list, day, deliver, in_order, record, records, rows_of
+from tests.support import Executions, code_list, day, deliver, in_order, record, records, rows_of
 
 
 def finish(queries):
@@ -93,16 +93,37 @@ def test_each_record_is_passed_on_once_with_its_first_file(store, run):
     assert rows_of(job.read_set_aside()) == in_order(strays)
 
 
-def test_a_file_may_trail_later_ones_by_a_week(store, run):
-    job = DailyCasesStream(store)
-    run(job, [record(on=14)], [record(on=14)], [record(on=0, filed=7)])
-    assert rows_of(job.read()) == [(day(0), "A10", 1, 1), (day(14), "A10", 2, 0)]
+@pytest.mark.parametrize("job_type", [DailyCasesStream, DeduplicationStream])
+def test_no_row_of_a_file_sixty_days_out_of_order_is_lost(store, run, job_type):
+    late = [record("P2", on=0), record("P3", on=0, filed=7), record("P4", on=-50, filed=0)]
+    job = job_type(store)
+    run(job, [record(on=60)], [record(on=61)], [record(on=62)], late)
+    result = job.read()
+    passed_on = result.agg(
+        F.sum("cases")
+    ).first()[0] if "cases" in result.columns else result.count()
+    assert (passed_on, rows_of(job.read_set_aside())) == (5, late[2:])
 
 
-def test_old_records_leave_the_state(store, run):
-    deliveries = [[record(f"P{n}", on=on) for n in range(50)] for on in (0, 100, 200)]
-    counting, _ = run(DeduplicationStream(store), *deliveries)
-    assert counting.lastProgress.stateOperators[0].numRowsRemoved == 50
+def test_a_file_that_comes_again_long_after_passes_nothing_on_twice(store, run):
+    job = DeduplicationStream(store)
+    run(job, [record(on=0)], [record(on=100)], [record(on=200)], [record(on=0, filed=1)])
+    assert rows_of(job.read()) == [record(on=on) for on in (0, 100, 200)]
+
+
+@pytest.mark.parametrize("job_type", [SeniorAlertStream, TopDiseasesStream, DeduplicationStream])
+def test_the_work_of_a_delivery_does_not_grow_with_the_history(spark, store, tmp_path, job_type):
+    inbox, job, work = str(tmp_path / "inbox"), job_type(store), []
+    for number in range(6):
+        rows = [record(f"P{number}-{n}", 70, name=f"D{n}", on=40 * number) for n in range(40)]
+        delivery = records(spark, rows).coalesce(1)
+        delivery.write.parquet(f"{inbox}/delivery-{number}")
+        executions = Executions(spark)
+        query, *_ = finish(job.start(stream_deliveries(spark, inbox, delivery.schema)))
+        in_state = sum(state.numRowsUpdated for state in query.lastProgress.stateOperators)
+        moved = executions.total("shuffle records written") + in_state
+        work.append((moved, executions.total("number of files read")))
+    assert min(work[1]) > 0 and all(now <= 1.2 * then for now, then in zip(work[-1], work[1]))
 
 
 def test_only_an_alert_restarts_the_wait(store, run):
