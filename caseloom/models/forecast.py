@@ -8,16 +8,13 @@ from pyspark.sql import functions as F
 from caseloom.functions.counting import sum_where
 from caseloom.models import nowcast
 from caseloom.models.holdout import hold_out_last
+from caseloom.models.nowcast import HALF_LIFE, WEEK
 
-WEEK = 7
 BASELINE_WEEKS = 4
 
-# The days of the history and of the week to forecast, numbered from the cutoff.
-DAYS = np.arange(1 - nowcast.HISTORY_DAYS, WEEK + 1)
-PAST, FUTURE = DAYS <= 0, DAYS > 0
+# A series has the days of the history and then the week to forecast.
+PAST, FUTURE = slice(None, -WEEK), slice(-WEEK, None)
 
-# The weight of a day in the fit halves in this many days.
-HALF_LIFE = 14
 # How far a disease is expected to differ from all together, on a log scale: in its level, in its
 # growth per week and on each weekday.
 SPREADS = np.array([10.0, 0.04, *[0.12] * WEEK])
@@ -41,23 +38,26 @@ def case_forecast(records: DataFrame, codes: DataFrame, holdout_days: int = WEEK
     four weeks before, for comparison.
     """
     first_day, cutoff = hold_out_last(records, holdout_days)
-    reports = nowcast.count_reports(records, codes, cutoff, days_ahead=WEEK)
+    # The history is the whole span of the files, in whole weeks. Days count from the cutoff.
+    span = WEEK * max((cutoff - first_day).days // WEEK + 1, BASELINE_WEEKS)
+    numbers = np.arange(1 - span, WEEK + 1)
+    reports = nowcast.count_reports(records, codes, cutoff, span, days_ahead=WEEK)
     is_known = F.col("delay").isNotNull()
-    has_files = DAYS >= (first_day - cutoff).days
+    has_files = numbers >= (first_day - cutoff).days
     learnable = reports.where(is_known & F.col("day").between((first_day - cutoff).days, 0))
-    volumes = _usual_volumes(nowcast.reporting_triangle(learnable), has_files)
+    volumes = _usual_volumes(nowcast.reporting_triangle(learnable), numbers, has_files)
 
     def forecast_disease(days: pa.Table) -> pa.Table:
-        known, actual = np.zeros((2, len(DAYS)), np.int64)
-        places = days["day"].to_numpy() - DAYS[0]
+        known, actual = np.zeros((2, len(numbers)), np.int64)
+        places = days["day"].to_numpy() - numbers[0]
         known[places], actual[places] = days["known"].to_numpy(), days["actual"].to_numpy()
         return pa.table(
             {
                 "diagnosis_code": pa.repeat(days["diagnosis_code"][0], WEEK),
-                "case_date": np.datetime64(cutoff) + DAYS[FUTURE],
+                "case_date": np.datetime64(cutoff) + numbers[FUTURE],
                 "actual_cases": actual[FUTURE],
                 "baseline": known[PAST].reshape(-1, WEEK)[-BASELINE_WEEKS:].mean(axis=0),
-                "expected_cases": _expected_cases(known[PAST], volumes),
+                "expected_cases": _expected_cases(known[PAST], numbers, volumes),
             }
         )
 
@@ -80,34 +80,38 @@ def _poisson_median(mean: Column) -> Column:
     return F.when(mean < np.log(2), 0).otherwise(F.floor(mean + 1 / 3)).cast("double")
 
 
-def _usual_volumes(triangle: np.ndarray, has_files: np.ndarray) -> np.ndarray:
-    """The cases of all codes that an ordinary day has reported, for each of ``DAYS``.
+def _usual_volumes(
+    triangle: nowcast.Triangle, days: np.ndarray, has_files: np.ndarray
+) -> np.ndarray:
+    """The cases of all codes that an ordinary day has reported, for each of ``days``.
 
     Medians and capped weights keep a missed file or a burst of records from steering it.
     """
-    reported = triangle.sum(axis=1)
+    span = len(days[PAST])
+    reported = triangle.by_day(span)
     if not reported.any():
-        return np.zeros(len(DAYS))
+        return np.zeros(len(days))
     cap = 2 * np.median(reported[reported > 0])
-    shares = nowcast.completeness(triangle * (cap / np.maximum(reported, cap))[:, None])
+    weights = (cap / np.maximum(reported, cap))[span - 1 - triangle.old]
+    shares = triangle._replace(cases=triangle.cases * weights).completeness(span)
     weeks = np.ma.array(reported / shares, mask=~has_files[PAST]).reshape(-1, WEEK)
 
     ratios = np.ma.masked_equal(weeks[1:] / weeks[:-1], 0)[-BASELINE_WEEKS:].compressed()
-    growth = (np.median(ratios) if ratios.size else 1.0) ** (DAYS / WEEK)
+    growth = (np.median(ratios) if ratios.size else 1.0) ** (days / WEEK)
     rhythm = np.ma.median(weeks / growth[PAST].reshape(-1, WEEK), axis=0)
     # Every weekday keeps some volume, so that a disease can still be found to occur on it.
     rhythm = np.maximum(rhythm.filled(rhythm.mean()), cap / 100)
-    return np.resize(rhythm, len(DAYS)) * growth * np.append(shares, shares[-WEEK:]) * has_files
+    return np.resize(rhythm, len(days)) * growth * np.append(shares, shares[-WEEK:]) * has_files
 
 
-def _expected_cases(cases: np.ndarray, volumes: np.ndarray) -> np.ndarray:
+def _expected_cases(cases: np.ndarray, days: np.ndarray, volumes: np.ndarray) -> np.ndarray:
     """A Poisson regression of one disease's share of the volume on time and weekday."""
     seen = volumes[PAST] > 0
     if not cases[seen].any():
         return np.zeros(WEEK)
-    features = np.column_stack([np.ones(len(DAYS)), DAYS / WEEK, np.eye(WEEK)[DAYS % WEEK]])
+    features = np.column_stack([np.ones(len(days)), days / WEEK, np.eye(WEEK)[days % WEEK]])
     past, cases, volume = features[PAST][seen], cases[seen], volumes[PAST][seen]
-    recency = 0.5 ** (-DAYS[PAST][seen] / HALF_LIFE)
+    recency = 0.5 ** (-days[PAST][seen] / HALF_LIFE)
 
     start = np.zeros(len(SPREADS))
     start[0] = np.log(np.median(((cases + 0.1) / volume)[-BASELINE_WEEKS * WEEK :]))

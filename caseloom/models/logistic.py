@@ -4,6 +4,8 @@ The models here have a few discrete features. Spark reduces any number of record
 combination of features, which carries all that the likelihood depends on.
 """
 
+import warnings
+
 import numpy as np
 
 MAX_STEPS = 200
@@ -41,5 +43,6 @@ def fit_logistic(
             step /= 2
         coefficients = coefficients + step
         if np.abs(step).max() < TOLERANCE:
-            break
+            return coefficients
+    warnings.warn(f"the fit did not converge in {MAX_STEPS} steps", RuntimeWarning, stacklevel=2)
     return coefficients

@@ -1,24 +1,48 @@
 """Correct the latest days' counts for the reports that are still on their way."""
 
 from datetime import date
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.common.scratch import materialize
+from caseloom.functions.counting import sum_where
 from caseloom.models.holdout import hold_out_last
 from caseloom.operators.patients import dated_diagnoses
 from caseloom.schema import BATCH_DATE
 
-# Reporting is judged on this many days, and a later report is not waited for.
-HISTORY_DAYS = 56
+WEEK = 7
+# A day's weight in a disease's usual rate halves in this many days.
+HALF_LIFE = 14
+
+
+class Triangle(NamedTuple):
+    """All codes' ``cases`` by how ``old`` their day is and by reporting ``delay``, where any."""
+
+    old: np.ndarray
+    delay: np.ndarray
+    cases: np.ndarray
+
+    def by_day(self, span: int) -> np.ndarray:
+        """The cases reported for each of the last ``span`` days, oldest first."""
+        return np.bincount(self.old, self.cases, span)[::-1]
+
+    def completeness(self, span: int) -> np.ndarray:
+        """The share of each such day's cases that is in by now, by the chain-ladder method."""
+        arriving = np.bincount(self.delay, self.cases, span)
+        # For each delay: the cases that came sooner, on the days that are old enough to tell.
+        before = np.append(0, np.cumsum(arriving - self.by_day(span)[::-1])[:-1])
+        growth = 1 + np.divide(arriving, before, out=np.zeros(span), where=before > 1e-6)
+        reached = growth.cumprod()
+        return (reached / reached[-1])[::-1]
 
 
 def count_reports(
-    records: DataFrame, codes: DataFrame, today: date, days_ahead: int = 0
+    records: DataFrame, codes: DataFrame, today: date, span: int, days_ahead: int = 0
 ) -> DataFrame:
-    """The recent cases of listed codes, as ``records`` by ``day`` and reporting ``delay``.
+    """The cases of listed codes in ``span`` days, as ``records`` by ``day`` and ``delay``.
 
     Days are numbered from ``today``, which is 0. Cases that only a later file brings have no delay.
     """
@@ -28,51 +52,59 @@ def count_reports(
         dated_diagnoses(records)
         .join(codes, "diagnosis_code", "left_semi")
         .withColumn("day", F.datediff("diagnosis_date", F.lit(today)))
-        .where(day.between(1 - HISTORY_DAYS, days_ahead))
+        .where(day.between(1 - span, days_ahead))
         .groupBy("diagnosis_code", day, F.when(F.col(BATCH_DATE) <= today, delay).alias("delay"))
         .agg(F.count("*").alias("records"))
     )
 
 
-def reporting_triangle(reports: DataFrame) -> np.ndarray:
-    """All codes' cases as a square of ``HISTORY_DAYS``: by day, oldest first, and by delay."""
-    triangle = np.zeros((HISTORY_DAYS, HISTORY_DAYS))
-    for day, delay, cases in reports.groupBy("day", "delay").agg(F.sum("records")).collect():
-        triangle[day + HISTORY_DAYS - 1, delay] = cases
-    return triangle
-
-
-def completeness(triangle: np.ndarray) -> np.ndarray:
-    """The share of each day's cases that is in by now, by the chain-ladder method."""
-    so_far = triangle.cumsum(axis=1)
-    growth = np.ones(HISTORY_DAYS)
-    for delay in range(1, HISTORY_DAYS):
-        old_enough = so_far[: HISTORY_DAYS - delay]
-        if before := old_enough[:, delay - 1].sum():
-            growth[delay] = old_enough[:, delay].sum() / before
-    reached = growth.cumprod()
-    return (reached / reached[-1])[::-1]
+def reporting_triangle(reports: DataFrame) -> Triangle:
+    cells = reports.groupBy(-F.col("day"), "delay").agg(F.sum("records")).collect()
+    return Triangle(*np.array(cells, np.int64).reshape(-1, 3).T)
 
 
 def nowcast_recent_cases(records: DataFrame, codes: DataFrame, days: int = 14) -> DataFrame:
-    """Each listed code's cases on the last ``days`` days: ``reported`` so far, and ``expected``.
+    """Each listed code's cases on each of the last ``days`` days: ``reported``, and ``expected``.
 
     Without this, late reports make every disease look as if it had just begun to decline. How far
-    the counts of earlier days went on growing says how complete the recent ones are.
+    the counts of earlier days went on growing, over the whole span of the files, gives each day's
+    ``completeness``. What is still to come is that part of the code's usual cases for the weekday,
+    so a day without a report yet expects some too. Days before the first file are left out.
     """
     first_day, today = hold_out_last(records, 0)
-    day = F.col("day")
-    reports = count_reports(records, codes, today).where(day >= (first_day - today).days)
-    shares = completeness(reporting_triangle(reports))
+    span, day = (today - first_day).days + 1, F.col("day")
+    reports = count_reports(records, codes, today, span)
+    triangle = reporting_triangle(reports)
+    shares, reported = triangle.completeness(span), triangle.by_day(span)
+
+    weekdays, recency = np.arange(span) % WEEK, 0.5 ** (np.arange(span)[::-1] / HALF_LIFE)
+    usual = np.bincount(weekdays, recency * reported) / np.bincount(weekdays, recency * shares)
+    # Each day's outstanding cases, per unit of a code's recency-weighted reports.
+    outstanding = usual[weekdays] * (1 - shares) / max(recency @ reported, 1e-300)
+
+    shown = min(days, span) if not records.isEmpty() else 0
+    numbers = list(range(1 - shown, 1))
+    calendar = F.arrays_zip(
+        F.lit(numbers).cast("array<int>").alias("day"),
+        F.lit(shares[span - shown :].tolist()).cast("array<double>").alias("completeness"),
+        F.lit(outstanding[span - shown :].tolist()).cast("array<double>").alias("outstanding"),
+    )
+    weights = reports.groupBy("diagnosis_code").agg(
+        F.sum(F.col("records") * F.pow(0.5, -day / HALF_LIFE)).alias("weight")
+    )
+    to_come = F.col("outstanding") * F.coalesce("weight", F.lit(0.0))
     return (
-        reports.where(day > -days)
-        .groupBy("diagnosis_code", day)
-        .agg(F.sum("records").alias("reported"))
+        codes.select("diagnosis_code")
+        .join(weights, "diagnosis_code", "left")
+        .select("diagnosis_code", "weight", F.inline(calendar))
+        .join(reports, ["diagnosis_code", "day"], "left")
+        .groupBy("diagnosis_code", "day", "completeness", to_come.alias("to_come"))
+        .agg(sum_where(F.lit(True)).alias("reported"))
         .select(
             "diagnosis_code",
             F.date_add(F.lit(today), day).alias("case_date"),
             "reported",
-            F.get(F.lit(shares.tolist()), day + HISTORY_DAYS - 1).alias("completeness"),
+            "completeness",
+            (F.col("reported") + F.col("to_come")).alias("expected"),
         )
-        .withColumn("expected", F.col("reported") / F.col("completeness"))
     )

@@ -1,5 +1,7 @@
 """Segments of patients by age, use of care and number of diseases."""
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -10,6 +12,8 @@ from caseloom.functions.demographics import is_plausible_age
 from caseloom.operators.cleaning import drop_null_key
 from caseloom.schema import BATCH_DATE
 
+log = logging.getLogger(__name__)
+
 TRAITS = ("age", "visit_days", "diseases")
 # Twenty years of age weigh as much as coming e times as often.
 YEARS_PER_UNIT = 20
@@ -44,6 +48,8 @@ def patient_segments(records: DataFrame, segments: int = 6, seed: int = 0) -> Da
         if np.abs(moved - centres).max() <= SETTLED:
             break
         centres = moved
+    else:
+        log.warning("the segments had not settled after %d passes", MAX_PASSES)
     return patients.withColumn("segment", _nearest(np.array(sorted(centres.tolist()))))
 
 

@@ -220,6 +220,31 @@ def test_the_nowcast_restores_the_reports_that_are_still_to_come(spark):
     ]
 
 
+def test_the_nowcast_waits_for_reports_of_any_delay_and_covers_days_without_one(spark):
+    rows = [record(on=on) for on in range(100)] + [record(on=on, filed=on + 60) for on in range(40)]
+    rows += [record(code="B20", on=on, filed=on + delay) for on in range(30) for delay in (0, 60)]
+    codes = code_list(spark, {"A10": "Asthma", "B20": "Migraine", "C30": "Gout"})
+    recent = nowcast_recent_cases(records(spark, rows), codes, days=3).collect()
+    assert len(recent) == 9 and all(row.completeness == pytest.approx(0.5) for row in recent)
+    assert {row.diagnosis_code for row in recent if row.expected > row.reported} == {"A10", "B20"}
+
+
+def test_the_nowcast_is_closer_than_the_raw_counts_to_what_later_files_bring(spark, sample_dir):
+    history, codes = read_batches(spark, sample_dir), read_codes(spark, sample_dir)
+    today = history.agg(F.date_sub(F.max("batch_date"), 28)).first()[0]
+    recent = nowcast_recent_cases(history.where(F.col("batch_date") <= today), codes)
+    assert recent.count() == 14 * codes.count()
+    final = (
+        history.where("patient_id is not null")
+        .groupBy("diagnosis_code", F.col("diagnosis_date").alias("case_date"))
+        .count()
+    )
+    compared = recent.join(final, ["diagnosis_code", "case_date"], "left").fillna(0, "count")
+    errors = (F.sum((F.col(guess) - F.col("count")) ** 2) for guess in ("expected", "reported"))
+    corrected, raw = compared.agg(*errors).first()
+    assert corrected < 0.7 * raw
+
+
 def test_segments_are_tight_and_repeatable(tables):
     seen = defaultdict(list)
     for row in tables.rows:
