@@ -17,20 +17,21 @@ def canonical_id(patient_id: Column) -> Column:
     return F.regexp_replace(tidy(patient_id), NUMBERED_ID, "P$1")
 
 
-def link_duplicate_patients(records: DataFrame, rare_share: float = 0.01) -> DataFrame:
+def link_duplicate_patients(records: DataFrame, max_chance: float = 0.002) -> DataFrame:
     """One row per id, with the ``person_id`` to count it under and the ``link`` that says why.
 
     ``own``: the id stands for itself. ``spelling``: it is another way of writing the person's id,
     and neither gender nor birth year speaks against that. ``typo``: it is one slip away from the
-    person's id, with strong evidence. ``shared``: its records belong to different people, so it is
-    linked to nothing. Merging two people is worse than missing a link, and the rules lean that way.
+    person's id, and a stranger would match so well with a chance of at most ``max_chance``.
+    ``shared``: its records belong to different people, so it is linked to nothing. Merging two
+    people is worse than missing a link, and the rules lean that way.
     """
     standard = records.withColumn("gender", standard_gender(F.col("gender")))
     profiles = materialize(
         patient_profiles(standard).withColumn("canonical", canonical_id(F.col("patient_id")))
     )
     mains = materialize(_main_spellings(profiles))
-    typos = _typos(records, mains, rare_share)
+    typos = _typos(records, mains, max_chance)
 
     main = F.col("main")
     contradicts = (F.col("gender") != main["gender"]) | (
@@ -73,42 +74,72 @@ def _main_spellings(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _typos(records: DataFrame, mains: DataFrame, rare_share: float) -> DataFrame:
+def _typos(records: DataFrame, mains: DataFrame, max_chance: float) -> DataFrame:
     """The ``canonical`` ids that are slips of the pen, with the ``meant_id``.
 
-    Ids are dense, so most have a real neighbour of the same age and gender. An id is taken for a
-    typo only if it never came back, also shares a rare disease with a patient who did, and has
-    just one such neighbour. Neighbours meet on what is left of an id without one character, so
-    only a few ids per character of length can meet on one key.
+    A candidate never came back, and is one slip from a patient of its gender and age who did.
+    Where ids are dense most have such a neighbour, so the pair is scored by the chance of a
+    coincidence: the number of neighbours, times the share of people of that gender and age, times
+    the share who have each disease that the two have in common. A common disease thus counts for
+    less than a rare one, but it counts. An id is linked if just one neighbour is unlikely enough.
+
+    Neighbours meet on what is left of an id without one character, so only a few ids per character
+    of length can meet on one key.
     """
-    diseases = materialize(records.select("patient_id", "diagnosis_code").dropna().distinct())
-    people = mains.agg(F.count("*")).scalar()
-    rare_codes = materialize(
-        diseases.groupBy("diagnosis_code").count().where(F.col("count") <= people * rare_share)
+    id_text, people = F.col("canonical"), max(mains.count(), 1)
+    diseases = materialize(
+        records.select(canonical_id(F.col("patient_id")).alias("canonical"), "diagnosis_code")
+        .dropna()
+        .distinct()
+    )
+    prevalence = materialize(
+        diseases.groupBy("diagnosis_code").agg(F.log(F.count("*") / people).alias("log_share"))
+    )
+    numbered = mains.where(F.col("main.consistent") & id_text.rlike(NUMBERED_ID)).select(
+        id_text, "main.patient_id", "main.gender", "main.birth_year", "main.returned"
+    )
+    close_years = F.sequence(F.col("birth_year") - 1, F.col("birth_year") + 1)
+    peers = materialize(
+        numbered.select("gender", F.explode(close_years).alias("birth_year"))
+        .groupBy("gender", "birth_year")
+        .agg((F.count("*") / people).alias("peer_share"))
     )
-    id_text = F.col("canonical")
     without = F.transform(
         F.sequence(F.lit(2), F.length(id_text) + 1),
         lambda place: F.overlay(id_text, F.lit(""), place, F.lit(1)),
     )
-    keyed = (
-        diseases.join(rare_codes, "diagnosis_code", "left_semi")
-        .select(canonical_id(F.col("patient_id")).alias("canonical"), "diagnosis_code")
-        .join(mains.where(F.col("main.consistent") & id_text.rlike(NUMBERED_ID)), "canonical")
-        .select(id_text, "diagnosis_code", "main.*", F.explode(without).alias("remainder"))
+    keyed = numbered.withColumn("remainder", F.explode(F.array_distinct(without)))
+    regulars = (
+        keyed.where("returned")
+        .groupBy("remainder")
+        .agg(F.collect_list(F.struct(*numbered.columns)).alias("near"))
     )
-    keys = ["remainder", "diagnosis_code", "gender"]
-    regulars = keyed.where("returned").select(
-        *keys,
-        id_text.alias("meant"),
-        F.col("patient_id").alias("meant_id"),
-        F.col("birth_year").alias("meant_birth_year"),
+    meant = F.col("meant")
+    pairs = materialize(
+        keyed.where(~F.col("returned"))
+        .join(regulars, "remainder")
+        .groupBy("canonical", "gender", "birth_year")
+        .agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
+        .withColumn("neighbours", F.size("near"))
+        .withColumn("meant", F.explode("near"))
+        .where(meant["gender"] == F.col("gender"))
+        .where(F.abs(meant["birth_year"] - F.col("birth_year")) <= 1)
+        .where(_one_slip_apart(id_text, meant["canonical"]))
+        .join(peers, ["gender", "birth_year"])
+        .select(
+            id_text,
+            meant["canonical"].alias("meant"),
+            meant["patient_id"].alias("meant_id"),
+            (F.col("neighbours") * F.col("peer_share")).alias("by_chance"),
+        )
     )
     return (
-        keyed.where(~F.col("returned"))
-        .join(regulars, keys)
-        .where(F.abs(F.col("birth_year") - F.col("meant_birth_year")) <= 1)
-        .where(_one_slip_apart(id_text, F.col("meant")))
+        pairs.join(diseases, "canonical")
+        .join(diseases.toDF("meant", "diagnosis_code"), ["meant", "diagnosis_code"], "left_semi")
+        .join(prevalence, "diagnosis_code")
+        .groupBy(*pairs.columns)
+        .agg(F.exp(F.sum("log_share")).alias("same_diseases"))
+        .where(F.col("by_chance") * F.col("same_diseases") <= max_chance)
         .groupBy("canonical")
         .agg(F.min("meant_id").alias("meant_id"), F.max("meant_id").alias("last_id"))
         .where(F.col("meant_id") == F.col("last_id"))

@@ -1,15 +1,17 @@
 """Spelling repairs and patient links. The misspelled names and ids are made up for the tests."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import product
 from string import ascii_lowercase, ascii_uppercase
 
 import pytest
+from pyspark.sql import functions as F
 
 from caseloom.operators.linkage import link_duplicate_patients
 from caseloom.operators.spelling import match_misspelled_descriptions, standardize_records
 from caseloom.queries import patients, quality
+from caseloom.sources.tables import read_batches
 from tests.support import code_list, in_order, record, records, rows_of, run_sql
 
 
@@ -104,6 +106,43 @@ def test_ids_are_linked_only_on_evidence(spark):
     assert (links["P0"], links["P77702"]) == (("P0", "shared"), ("P77702", "own"))
 
 
+def planted_typos(spark, sample_dir, spacing):
+    """Precision, recall, and recall on common diseases, with ids ``spacing`` apart."""
+    number = F.regexp_extract("patient_id", r"^P([1-9][0-9]*)$", 1).try_cast("long")
+    history = read_batches(spark, sample_dir).where(number.isNotNull())
+    spread = number * spacing + F.pmod(F.xxhash64(number), spacing)
+    history = history.withColumn("patient_id", F.concat(F.lit("P"), spread))
+    by_patient = defaultdict(list)
+    for row in sorted(history.dropna().collect()):
+        by_patient[row.patient_id].append(row)
+    ids = {patient for (patient,) in history.select("patient_id").distinct().collect()}
+    having = Counter(
+        code for rows in by_patient.values() for code in {r.diagnosis_code for r in rows}
+    )
+
+    chance, meant, rows = random.Random(5), {}, []
+    regulars = [p for p, visits in by_patient.items() if len({r.batch_date for r in visits}) > 1]
+    for patient in chance.sample(regulars, 400):
+        at, visit = chance.randrange(2, len(patient) + 1), chance.choice(by_patient[patient])
+        typo = patient[:at] + chance.choice("0123456789") + patient[at + chance.randrange(2) :]
+        if typo not in ids and typo not in meant:
+            meant[typo] = patient, having[visit.diagnosis_code] > len(by_patient) / 100
+            rows.append((typo, *visit[1:]))
+    linked = link_duplicate_patients(history.union(records(spark, rows))).where("link = 'typo'")
+    found = {row.patient_id: row.person_id for row in linked.collect()}
+    right = [
+        is_common for typo, (patient, is_common) in meant.items() if found.get(typo) == patient
+    ]
+    common = sum(is_common for _, is_common in meant.values())
+    return len(right) / len(found), len(right) / len(meant), sum(right) / common
+
+
+@pytest.mark.parametrize("spacing, least", [(1, (0.98, 0.5, 0.3)), (1000, (0.98, 0.65, 0.5))])
+def test_planted_typos_are_found_on_common_diseases_too(spark, sample_dir, spacing, least):
+    measured = planted_typos(spark, sample_dir, spacing)
+    assert all(value >= bound for value, bound in zip(measured, least)), measured
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_every_id_gets_one_person_who_stands_for_themselves(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
