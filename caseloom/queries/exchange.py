@@ -1,10 +1,12 @@
 """Records on their way in and out: corrections, CSV exports and mock feeds."""
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.common.scratch import scratch_folder
-from caseloom.operators import resends
+from caseloom.operators import extract, resends
 from caseloom.operators.cleaning import clean_records
 from caseloom.operators.validation import conform_types
 from caseloom.plans.history import History
@@ -21,7 +23,7 @@ def _exported(records: DataFrame, output: str | None) -> DataFrame:
     spark = records.sparkSession
     folder = output or scratch_folder(spark, "export")
     export.write_daily_csv(records, folder)
-    feed = Feed(spark, folder, multiline=True)
+    feed = Feed(spark, folder)
     return conform_types(feed.read_days(feed.daily_files()))
 
 
@@ -38,6 +40,16 @@ def write_daily_csv(spark: SparkSession, data_dir: str, output: str | None = Non
     return records.groupBy(BATCH_DATE).agg(F.count("*").alias("records"))
 
 
+def deidentified_extract(
+    spark: SparkSession, data_dir: str, output: str | None = None, secret: bytes | None = None
+) -> DataFrame:
+    """Store an extract for outside analysts; without a secret, under pseudonyms used only once."""
+    history, codes = read_batches(spark, data_dir), read_codes(spark, data_dir)
+    table = open_store(spark, output).versioned("deidentified_extract")
+    table.append(extract.deidentified_extract(history, codes, secret or secrets.token_bytes()))
+    return table.snapshot()
+
+
 def generate_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeatable mock records, as many for each day as ``diagnoses`` has."""
     return mimic_volumes(read_batches(spark, data_dir), read_codes(spark, data_dir))
