@@ -7,33 +7,45 @@ import pytest
 
 from caseloom.cli import named_queries
 from caseloom.queries.expected import expected_sql, stated_queries
-from tests.support import assert_matches_sql
+from tests.support import Executions, assert_matches_sql
 
 QUERIES = named_queries()
 
 
 @pytest.fixture(scope="module")
 def run(spark):
-    """Runs a query once for all the tests that look at its result."""
-    return cache(lambda name, data_dir: QUERIES[name](spark, data_dir))
+    """Runs a query once, for its result and for every plan behind that result."""
+
+    @cache
+    def result_and_plans(name, data_dir):
+        executions = Executions(spark)
+        result = QUERIES[name](spark, data_dir)
+        return result, [*executions.plans(), result._jdf.queryExecution().executedPlan().toString()]
+
+    return result_and_plans
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", stated_queries())
 def test_query_returns_what_its_statement_does(run, request, name, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(run(name, data_dir), expected_sql(name), data_dir)
+    assert_matches_sql(run(name, data_dir)[0], expected_sql(name), data_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_no_query_pairs_all_rows_or_sends_them_to_python_one_by_one(run, awkward_dir, name):
-    plan = run(name, awkward_dir)._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    for plan in run(name, awkward_dir)[1]:
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+
+
+def test_the_plans_behind_a_stored_result_are_seen(run, awkward_dir):
+    *behind, last = run("gender_ratio", awkward_dir)[1]
+    assert "Aggregate" not in last and any("Aggregate" in plan for plan in behind)
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_no_rows(run, empty_dir, name):
-    result = run(name, empty_dir)
+    result, _ = run(name, empty_dir)
     # A forecast has a row for each listed disease, whether or not anyone had it.
     if name == "case_forecast":
         result = result.where("actual_cases + baseline + forecast != 0")
