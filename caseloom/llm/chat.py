@@ -2,7 +2,7 @@
 
 A service that logs the whole conversation at every request stores its first turn many times. Each
 conversation gets a rolling hash after every turn. If its last hash is an earlier hash of another
-conversation, it is a snapshot of that one, and an anti-join drops it. Only what is left is rendered.
+conversation, it is a snapshot of that one, and an anti-join drops it. What is left is rendered.
 
 Everything runs as DataFrame expressions; no task runs Python. Turns are handled in parts of a
 bounded number, so that not even a conversation with a third of all turns is gathered in one place.
@@ -22,7 +22,7 @@ HALVES = ("high", "low")
 
 
 class Template(NamedTuple):
-    """A turn is rendered as ``before_role``, its role, ``before_text``, its text, ``after_text``."""
+    """A turn becomes ``before_role``, its role, ``before_text``, its text and ``after_text``."""
 
     before_role: str
     before_text: str
@@ -52,6 +52,7 @@ def format_chats(
     """
     rows = _in_blocks(turns, turns_per_part)
     turn = F.struct("number", "digest", "role", "text")
+    rendered = F.transform("turns", lambda each: _render(each, template))
     return (
         rows.join(_maximal_parts(rows), ["conv_id", "block"])
         .groupBy("conv_id", "block", "part")
@@ -60,7 +61,7 @@ def format_chats(
             "conv_id",
             "part",
             F.size("turns").alias("n_turns"),
-            F.array_join(F.transform("turns", lambda each: _render(each, template)), "").alias("text"),
+            F.array_join(rendered, "").alias("text"),
             _spans(F.col("turns"), template).alias("spans"),
         )
     )
@@ -139,4 +140,5 @@ def _spans(turns: Column, template: Template) -> Column:
         end = begin + F.length(turn["text"])
         return F.array_append(spans, F.struct(turn["role"], begin.alias("begin"), end.alias("end")))
 
-    return F.aggregate(turns, F.array().cast("array<struct<role: string, begin: int, end: int>>"), add)
+    none_yet = F.array().cast("array<struct<role: string, begin: int, end: int>>")
+    return F.aggregate(turns, none_yet, add)

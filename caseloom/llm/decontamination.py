@@ -88,7 +88,8 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
     """The rows that ``find_contamination`` finds clean, unchanged."""
     row = private_name()
     rows = documents.select(F.struct("*").alias(row), "text")
-    return find_contamination(rows, benchmark, **options).where("not contaminated").select(f"{row}.*")
+    marked = find_contamination(rows, benchmark, **options)
+    return marked.where("not contaminated").select(f"{row}.*")
 
 
 def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
@@ -197,7 +198,9 @@ class PrefixIndex:
         postings = np.hstack(postings)
         shingles, self.window_of, self.offset_of = postings[:, np.argsort(postings[0])]
         opens = changes(shingles)
-        self.prefixes = ShingleSet(windows.shingles.hashes[shingles[opens]], windows.shingles.lengths)
+        self.prefixes = ShingleSet(
+            windows.shingles.hashes[shingles[opens]], windows.shingles.lengths
+        )
         self.bounds = np.append(np.flatnonzero(opens), len(shingles))
 
     def occurrences(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -223,7 +226,8 @@ class PrefixIndex:
         equal = np.ones((len(windows), items.window), bool)
         equal[rows, offsets] = pc.equal(words.take(starts[rows] + offsets), wanted).to_numpy(False)
         whole = np.lib.stride_tricks.sliding_window_view(equal, items.shingle, axis=1).all(axis=2)
-        return (whole & (np.arange(whole.shape[1]) < items.shingle_counts[windows, None])).sum(axis=1)
+        exists = np.arange(whole.shape[1]) < items.shingle_counts[windows, None]
+        return (whole & exists).sum(axis=1)
 
 
 def _probe(shared: Broadcast, texts: pa.Array, earlier_spans: pa.ListArray) -> pa.StructArray:

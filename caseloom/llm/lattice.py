@@ -67,7 +67,7 @@ class Lattice:
         return result
 
     def expected_uses(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
-        """How often each node is a piece, in expectation, when each word occurs ``counts`` times."""
+        """How often each node is expected to be a piece, if words occur ``counts`` times."""
         data, starts, sizes = _spaced(words)
         parts = -(-sizes // LEARNING_BYTES)
         skipped = ranges(np.zeros_like(parts), parts) * LEARNING_BYTES

@@ -67,7 +67,7 @@ def with_copies(rates: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def resample(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
-    """The mixed corpus: each row with its rate, as often as its ``copies``, numbered in ``copy``."""
+    """The mixed corpus: each row and its rate, as often as its ``copies``, numbered in ``copy``."""
     keys = {"doc_id": F.col("doc_id"), "digest": text_digest()}
     drawn = with_matches(documents, with_copies(rates, seed), **keys).where("copies > 0")
     return drawn.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
@@ -109,9 +109,8 @@ def _classify(
         return F.log((seen + SMOOTHING) / (sizes[domain] + SMOOTHING * WORD_BUCKETS))
 
     names = [f"domain{number}" for number in range(len(domains))]
-    model = counts.groupBy("bucket").agg(
-        F.count("*").alias("domains"), *(likelihood(each).alias(n) for each, n in zip(domains, names))
-    )
+    likelihoods = (likelihood(domain).alias(name) for domain, name in zip(domains, names))
+    model = counts.groupBy("bucket").agg(F.count("*").alias("domains"), *likelihoods)
     words = (
         documents.select("doc_id", text_digest().alias("digest"), _split("text").alias("words"))
         .select("doc_id", "digest", F.posexplode("words").alias("position", "word"))
@@ -139,11 +138,11 @@ def _classify(
         *(F.col(name) / temper + F.log(F.lit(sizes[each])) for each, name in zip(domains, names))
     ).cast("array<double>")
     return domains, store(
-        sums.select("doc_id", "digest", "repeats", n_tokens.alias("n_tokens"), logits.alias("logits"))
+        sums.withColumns({"n_tokens": n_tokens, "logits": logits})
         .withColumn("odds", F.transform("logits", lambda x: F.exp(x - F.array_max("logits"))))
         .withColumn("all", F.aggregate("odds", F.lit(0.0), lambda total, x: total + x))
         .withColumn("posterior", F.transform("odds", lambda x: x / F.col("all")))
-        .drop("logits", "odds", "all")
+        .select("doc_id", "digest", "repeats", "n_tokens", "posterior")
     )
 
 
@@ -178,7 +177,9 @@ def _fit_rates(
         if max(map(abs, errors)) <= allowed:
             return rates
         # A domain of which the corpus has less than one token counts as if it had one.
-        gradient = _total(p * (error / max(has, 1.0)) for p, error, has in zip(shares, errors, supply))
+        gradient = _total(
+            p * (error / max(has, 1.0)) for p, error, has in zip(shares, errors, supply)
+        )
         moved = F.greatest(F.col("rate") - gradient * F.signum("n_tokens"), F.lit(0.0))
         rates = rates.withColumn("rate", moved)
         if step % STEPS_PER_TABLE == 0:

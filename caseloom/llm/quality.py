@@ -75,8 +75,9 @@ def judge_quality(
     """
     passing = statistics.where("not base_failed")
     draw = F.xxhash64(F.lit(seed), "doc_id", *STATISTICS).alias("draw")
-    sample = passing.select(draw, _shares().alias("shares")).orderBy("draw").limit(trees * tree_rows)
-    forest = grow_forest(_matrix(sample.toArrow()["shares"].combine_chunks()), trees, tree_rows, seed)
+    drawn = passing.select(draw, _shares().alias("shares")).orderBy("draw").limit(trees * tree_rows)
+    sample = _matrix(drawn.toArrow()["shares"].combine_chunks())
+    forest = grow_forest(sample, trees, tree_rows, seed)
 
     shared = share(statistics.sparkSession, forest)
     score = F.arrow_udf(lambda rows: pa.array(shared.value.scores(_matrix(rows))), "double")

@@ -67,7 +67,8 @@ def lattice_likelihoods(
     """Give every document's probability under a subword model, with a seventh held out."""
     documents, held_out = read_table(spark, data_dir, "documents"), in_fold(7, 2)
     piece_scores = read_piece_scores(tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
-    scored = score_likelihood(documents, learn_language_model(documents.where(~held_out), piece_scores))
+    model = learn_language_model(documents.where(~held_out), piece_scores)
+    scored = score_likelihood(documents, model)
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
 
 
@@ -127,7 +128,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_length_histogram(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Count the documents of each encoded length, with the totals if that were the context limit."""
+    """Count the documents of each encoded length, with the totals under that context limit."""
     ranks = read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
     return length_histogram(read_table(spark, data_dir, "documents"), ranks)
 

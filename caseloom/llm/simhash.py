@@ -227,11 +227,10 @@ def _fingerprints(shingle: int, texts: pa.Array) -> pa.Array:
     # A tally of each byte's values per text is cheaper than counting all 64 bits of every hash.
     owners, rows = words.owner[firsts], len(texts)
     bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
-    ones = np.hstack(
-        [
-            np.bincount(owners * 256 + values, minlength=rows * 256).reshape(rows, 256) @ (1.0 * bits)
-            for values in hashes.view(np.uint8).reshape(-1, 8).T
-        ]
+    tallies = (
+        np.bincount(owners * 256 + values, minlength=rows * 256).reshape(rows, 256)
+        for values in hashes.view(np.uint8).reshape(-1, 8).T
     )
+    ones = np.hstack([tally @ bits.astype(float) for tally in tallies])
     majority = 2 * ones > np.bincount(owners, minlength=rows)[:, None]
     return pa.array(np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel())

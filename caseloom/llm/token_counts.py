@@ -123,7 +123,9 @@ class TokenCounter:
         self._words = self._encoding(SPLIT_PATTERN)
 
     def _encoding(self, pattern: str) -> tiktoken.Encoding:
-        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "ranks", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={}
+        )
 
     def count(self, text: str) -> int:
         if len(text) < LONG_GAP:

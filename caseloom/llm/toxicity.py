@@ -108,8 +108,8 @@ def learn_toxicity(
         raise ValueError("prior must be in (0, 1]")
 
     chosen = verdicts.where("toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_toxic)
-    toxic = store(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi"))
     corpus, size = documents.select("doc_id", "text"), documents.count()
+    toxic = store(corpus.join(F.broadcast(chosen), "doc_id", "left_semi"))
     features = _telling_features(toxic, corpus, size, max_candidates, max_features)
 
     sample = corpus.where(F.pmod(F.xxhash64("doc_id", text_digest()), size) < max_unlabelled)
@@ -179,7 +179,8 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     keys = [words.hashes().view(np.int64) << ROW_BITS | words.owner]
     for size in STEM_BYTES:
         # Inverted, so that a beginning is not the same feature as a whole word of those letters.
-        keys.append((~words.hashes(size).view(np.int64) << ROW_BITS | words.owner)[words.sizes >= size])
+        stems = ~words.hashes(size).view(np.int64)
+        keys.append((stems << ROW_BITS | words.owner)[words.sizes >= size])
     keys = np.sort(np.concatenate(keys))
     keys = keys[changes(keys)]
     return keys >> ROW_BITS, keys & ((1 << ROW_BITS) - 1)

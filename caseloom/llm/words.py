@@ -131,7 +131,9 @@ class Words:
     def covered_by(self, begins: np.ndarray, ends: np.ndarray, owners: np.ndarray) -> np.ndarray:
         """Which words lie in any of the spans, whose bounds count from their own text's start."""
         first, count = self.first[owners], self.counts[owners]
-        return covered(len(self), first + np.minimum(begins, count), first + np.minimum(ends, count))
+        return covered(
+            len(self), first + np.minimum(begins, count), first + np.minimum(ends, count)
+        )
 
     def spans_of(self, marked: np.ndarray) -> pa.ListArray:
         """For each text, its runs of marked words."""

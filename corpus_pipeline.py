@@ -44,7 +44,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words, or a shorter item, with the benchmark."""
+    """Drop the documents that hold ten consecutive words of an item, or a whole shorter one."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 

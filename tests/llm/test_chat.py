@@ -13,7 +13,9 @@ PLAIN = Template("[", "]", ";")
 
 
 def turns(spark, rows):
-    return literal_rows(spark, rows, "conv_id long, turn long, role string, text string").repartition(3)
+    return literal_rows(
+        spark, rows, "conv_id long, turn long, role string, text string"
+    ).repartition(3)
 
 
 @pytest.mark.parametrize("turns_per_part", [1024, 3])
@@ -48,11 +50,17 @@ def test_spans_point_at_each_turn_s_own_text(spark):
 
 
 def test_nulls_repeats_ties_and_clashing_columns(spark):
-    rows = [(1, 0, None, None), (1, 0, None, None), (1, None, "user", "last"), (None, 0, "user", "lost")]
+    rows = [
+        (1, 0, None, None), (1, 0, None, None), (1, None, "user", "last"), (None, 0, "user", "lost")
+    ]
     rows += [(2, 5, "unknown", ""), (3, 0, "ab", "c"), (4, 0, "a", "bc")]
     rows += [(5, 0, "u", "x"), (5, 0, "u", "y"), (6, 0, "u", "y"), (6, 0, "u", "x")]
-    found = rows_of(format_chats(with_clashing_columns(turns(spark, rows)), PLAIN), "conv_id", "part", "text")
-    assert found[:4] == [(1, 0, "[unknown];"), (1, 1, "[user]last;"), (3, 0, "[ab]c;"), (4, 0, "[a]bc;")]
+    found = rows_of(
+        format_chats(with_clashing_columns(turns(spark, rows)), PLAIN), "conv_id", "part", "text"
+    )
+    assert found[:4] == [
+        (1, 0, "[unknown];"), (1, 1, "[user]last;"), (3, 0, "[ab]c;"), (4, 0, "[a]bc;")
+    ]
     assert found[4:] in ([(5, 0, "[u]x;[u]y;")], [(5, 0, "[u]y;[u]x;")])
 
 

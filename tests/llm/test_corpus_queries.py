@@ -39,7 +39,9 @@ def test_held_out_labels_are_not_learned_from(spark, sample_dir, tmp_path):
 def test_quality_verdicts_agree_with_the_labels(spark, sample_dir):
     judged = queries.quality_verdicts(spark, sample_dir).where("not base_failed")
     labelled = judged.join(read_table(spark, sample_dir, "labels"), "doc_id")
-    assert labelled.agg(F.avg((F.col("kept") == (F.col("quality") == 1)).cast("int"))).first()[0] > 0.95
+    assert labelled.agg(
+        F.avg((F.col("kept") == (F.col("quality") == 1)).cast("int"))
+    ).first()[0] > 0.95
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +56,9 @@ def planted_dir(spark, tmp_path_factory):
     rows = [(n, text, languages.get(n, ["en"])[0], "web", len(text)) for n, text in texts.items()]
     tables = {
         "documents": (rows, DOCUMENTS),
-        "labels": ([(n, 1, int(n % 10 == 0)) for n in range(300)], "doc_id long, quality int, toxic int"),
+        "labels": (
+            [(n, 1, int(n % 10 == 0)) for n in range(300)], "doc_id long, quality int, toxic int"
+        ),
         "benchmark": ([(1, item)], "item_id long, text string"),
     }
     for name, table in tables.items():
@@ -82,8 +86,12 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, planted_di
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_empty_tables_odd_rows_and_clashing_columns(spark, planted_dir, name, stage):
     assert stage(spark, literal_rows(spark, [], DOCUMENTS), planted_dir).count() == 0
-    rows = [(None, "no id"), (1, None), (2, prose(5000, 30)), (2, prose(5000, 30)), (3, "x" * 99_999)]
-    given = with_clashing_columns(documents(spark, rows)).withColumn("n_chars", F.lit(None).cast("long"))
+    rows = [
+        (None, "no id"), (1, None), (2, prose(5000, 30)), (2, prose(5000, 30)), (3, "x" * 99_999)
+    ]
+    given = with_clashing_columns(documents(spark, rows)).withColumn(
+        "n_chars", F.lit(None).cast("long")
+    )
     kept = stage(spark, given, planted_dir)
     if name == "mixing":
         assert set(rows_of(kept, "doc_id", "text")) <= set(rows)

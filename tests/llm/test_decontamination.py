@@ -31,7 +31,9 @@ def brute_force(text, items, containment):
         for window in (item[i : i + 10] for i in range(max(len(item) - 9, bool(item)))):
             offsets, size = range(max(len(window) - 2, 1)), min(len(window), 3)
             for start in range(len(words) - len(window) + 1):
-                same = sum(words[start + o : start + o + size] == window[o : o + size] for o in offsets)
+                same = sum(
+                    words[start + o : start + o + size] == window[o : o + size] for o in offsets
+                )
                 if same >= math.ceil(containment * len(offsets)):
                     hit.update(range(start, start + len(window)))
                     found.add(item_id)
@@ -42,13 +44,17 @@ def brute_force(text, items, containment):
 def test_hits_are_those_of_trying_every_window_everywhere(spark, containment, shard_bytes):
     chance = random.Random(3)
     items = [(n, prose(n, size, vocabulary=40)) for n, size in enumerate([25, 25, 10, 9, 4, 12], 6)]
-    items += [items[0], (100, items[1][1]), (None, "no id"), (1, None), (2, "?!"), (3, "ONE"), (4, "É ß")]
+    items += [
+        items[0], (100, items[1][1]), (None, "no id"), (1, None), (2, "?!"), (3, "ONE"), (4, "É ß")
+    ]
     texts = [*ODD_TEXTS, "has no-id", "é ß"]
     for seed in range(40):
         words = chance.choice(items[:6])[1].split()[chance.choice([0, 0, 1, 5]) :]
         if words and seed % 3 == 0:
             words[chance.randrange(len(words))] = "changed"
-        texts.append(f"{prose(seed, seed % 4)} {chance.choice([' ', ', ', '_']).join(words).title()}")
+        texts.append(
+            f"{prose(seed, seed % 4)} {chance.choice([' ', ', ', '_']).join(words).title()}"
+        )
     found = find_contamination(
         documents(spark, enumerate(texts)),
         benchmark(spark, items),
@@ -75,7 +81,9 @@ def test_no_occurrence_reaches_from_one_text_into_the_next(spark):
 
 def test_clean_rows_stay_unchanged_whatever_their_ids_and_columns(spark):
     item = "q r s t u v w x y z"
-    rows = [(1, "clean"), (1, "clean"), (1, item), (None, None), (None, item), (2, prose(1, 600_000))]
+    rows = [
+        (1, "clean"), (1, "clean"), (1, item), (None, None), (None, item), (2, prose(1, 600_000))
+    ]
     given = with_clashing_columns(documents(spark, [*rows, (3, f"{rows[-1][1]} {item}")]))
     kept = drop_contaminated(given, benchmark(spark, [(1, item)]))
     assert kept.columns == given.columns

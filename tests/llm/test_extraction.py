@@ -14,26 +14,39 @@ from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import in_order, rows_of
 
 # Made-up pages.
-ONE, TWO, THREE, NOISE = (prose(seed, size) for seed, size in enumerate((60, 40, 50, 25)))
+ONE, TWO, NOISE = (prose(seed, size) for seed, size in enumerate((60, 40, 25)))
 LINKS = "".join(f"<li><a href='/{n}'>Link {n}</a>" for n in range(8))
 BODY = f"<p>{ONE}</p><p>Short.</p><h2>Part</h2><p>{TWO}"
 ARTICLE = f"Title {ONE} Short. Part {TWO}"
+MENU = f"<ul>{LINKS}</ul>"
 PAGES = {
-    "semantic tags": f"<header><h1>Site</h1><p>{NOISE}</header><nav><ul>{LINKS}</ul></nav><main><article>"
-    f"<header><h1>Title</h1></header>{BODY}<aside>{NOISE}</aside><footer>{NOISE}</footer></article>"
-    f"<section id=comments><article><p>{NOISE * 9}</article></section></main><footer>{NOISE}</footer>",
-    "named divs": f"<div class='cookie-notice'>{NOISE}</div><div class='page with-sidebar'><div id=story>"
-    f"<h1>Title</h1>{BODY}<div class=adSlot>{NOISE}</div></div><div class=sidebar><p>{NOISE * 9}</div></div>",
-    "unnamed divs": f"<div><ul>{LINKS}</ul></div><div><p>{NOISE}</p><a href=/>More</a></div><div>"
-    f"<h1>Title</h1>{BODY}</div><div><div><b>Ann</b><p>{NOISE}</p></div><div><b>Bo</b><p>{NOISE}</div></div>",
-    "title outside": f"<ul>{LINKS}</ul><div><h1>Title</h1><div>{BODY}</div></div><div><a href=/>Top</a></div>",
-    "divs as paragraphs": f"<div><ul>{LINKS}</ul></div><div><h1>Title</h1><div>{ONE}</div><div>Short.</div>"
-    f"<h2>Part</h2><div>{TWO}</div></div><div>Imprint</div>",
-    "table": f"<table><tr><td><ul>{LINKS}</ul><td><h1>Title</h1>{BODY}<tr><td>Imprint</table>",
-    "unseen parts": f"<head><title>Other</title><style>p{{}}</style><script>a='</p>'+'{NOISE}'</script></head>"
-    f"<article><h1>Title</h1><!-- {NOISE} --><form><p>{NOISE}<input></form><p hidden>{NOISE}</p>{BODY}"
-    f"<ul>{LINKS}</ul></article><div class=",
+    "semantic tags": f"""
+        <header><h1>Site</h1><p>{NOISE}</header><nav>{MENU}</nav>
+        <main><article><header><h1>Title</h1></header>{BODY}
+        <aside>{NOISE}</aside><footer>{NOISE}</footer></article>
+        <section id=comments><article><p>{NOISE * 9}</article></section></main>
+        <footer>{NOISE}</footer>""",
+    "named divs": f"""
+        <div class='cookie-notice'>{NOISE}</div><div class='page with-sidebar'>
+        <div id=story><h1>Title</h1>{BODY}<div class=adSlot>{NOISE}</div></div>
+        <div class=sidebar><p>{NOISE * 9}</div></div>""",
+    "unnamed divs": f"""
+        <div>{MENU}</div><div><p>{NOISE}</p><a href=/>More</a></div><div><h1>Title</h1>{BODY}</div>
+        <div><div><b>Ann</b><p>{NOISE}</p></div><div><b>Bo</b><p>{NOISE}</div></div>""",
+    "title outside": f"""
+        {MENU}<div><h1>Title</h1><div>{BODY}</div></div><div><a href=/>Top</a></div>""",
+    "divs as paragraphs": f"""
+        <div>{MENU}</div><div><h1>Title</h1><div>{ONE}</div><div>Short.</div>
+        <h2>Part</h2><div>{TWO}</div></div><div>Imprint</div>""",
+    "table": f"<table><tr><td>{MENU}<td><h1>Title</h1>{BODY}<tr><td>Imprint</table>",
+    "unseen parts": f"""
+        <head><title>Other</title><style>p{{}}</style><script>a='</p>'+'{NOISE}'</script></head>
+        <article><h1>Title</h1><!-- {NOISE} --><form><p>{NOISE}<input></form>
+        <p hidden>{NOISE}</p>{BODY}{MENU}</article><div class=""",
 }
+TAGS = "p div a li td html svg article nav script h1 b".split()
+FRAGMENTS = [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")]
+FRAGMENTS += ["<a href=x>", "<!", "<!--", "<", ">", "&", "&#", "x", " y"]
 
 
 @pytest.mark.parametrize("layout", PAGES)
@@ -44,7 +57,10 @@ def test_only_the_article_is_left(layout):
 @pytest.mark.parametrize(
     "page, text",
     [
-        ("<p> a\n\t b&amp;c &lt;p&gt; &#233;&#x1F600;<br>d<b>e</b> <a href=/>f</a>", "a b&c <p> é😀 de f"),
+        (
+            "<p> a\n\t b&amp;c &lt;p&gt; &#233;&#x1F600;<br>d<b>e</b> <a href=/>f</a>",
+            "a b&c <p> é😀 de f",
+        ),
         ("bare text & 1 < 2", "bare text & 1 < 2"),
         (f"<p>a &#{'9' * 5000}; <![odd]> b", "a � b"),
         (f"<nav>{LINKS}</nav><footer>{NOISE}</footer>", ""),
@@ -57,8 +73,7 @@ def test_text_is_decoded_and_spaced(page, text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a href=x> </a> <li> <td> </html> <html> <svg> </svg>"
-    " <article> </article> <nav> <script> </script> <h1> <b> </b> <! <!-- < > & &# x y".split(" "))))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_is_too_broken(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())
@@ -73,7 +88,9 @@ def test_smoothing_and_the_threshold():
 def test_odd_rows_and_clashing_columns(spark):
     long = prose(1, 600_000)
     rows = [(1, None), (1, ""), (None, "<p>é😀"), (None, "<p>é😀"), (2, f"<p>{long}</p>")]
-    pages = literal_rows(spark, (row + ("old",) for row in rows), "page_id long, html string, text string")
+    pages = literal_rows(
+        spark, (row + ("old",) for row in rows), "page_id long, html string, text string"
+    )
     expected = [(1, "", 0), (1, "", 0), (None, "é😀", 2), (None, "é😀", 2), (2, long, len(long))]
     found = extract_main_text(with_clashing_columns(pages))
     assert rows_of(found, "page_id", "text", "n_chars") == in_order(expected)
@@ -85,5 +102,7 @@ def test_the_sample_pages_give_their_article_element(spark, sample_dir):
         inner = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
 
-    expected = {row.page_id: article(row.html) for row in read_table(spark, sample_dir, "pages").collect()}
+    expected = {
+        row.page_id: article(row.html) for row in read_table(spark, sample_dir, "pages").collect()
+    }
     assert dict(page_texts(spark, sample_dir).select("page_id", "text").collect()) == expected

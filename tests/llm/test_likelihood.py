@@ -73,7 +73,9 @@ def test_scores_equal_those_of_counting_and_enumerating(spark, monkeypatch, freq
         base = sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in tokens)
         score = stay.log_probabilities(pa.array(tokens[:-1] or ["a"]))[: len(tokens) - 1].sum()
         known = sum(token in counts for token in tokens)
-        expected.append((doc_id, len(tokens), known, total, base, float(score + math.log(end)) / math.log(10)))
+        expected.append(
+            (doc_id, len(tokens), known, total, base, float(score + math.log(end)) / math.log(10))
+        )
     scored = score_likelihood(with_clashing_columns(documents(spark, rows)), model)
     assert_same_rows(scored.drop("perplexity").collect(), expected)
 

@@ -36,7 +36,9 @@ def test_expected_and_drawn_tokens_meet_the_targets(spark, labelled):
     result, total = rated.collect(), 2000 * 30 + 200 * 4
     wanted = {"first": total / 4, "second": total / 2, "third": total / 4}
     assert expected_tokens(result) == pytest.approx(wanted, abs=1e-3 * total)
-    assert all(row.posteriors[domains[row.doc_id % 10]] > 0.99 for row in result if row.doc_id < 2000)
+    assert all(
+        row.posteriors[domains[row.doc_id % 10]] > 0.99 for row in result if row.doc_id < 2000
+    )
     assert sum(0.1 < row.posteriors["first"] < 0.9 for row in result) > 50
 
     drawn = resample(corpus, rated).where("doc_id < 2000").select("doc_id", "copy").collect()
@@ -60,7 +62,9 @@ def test_a_target_that_no_document_can_meet_is_reported(spark, labelled, caplog)
 
 
 def test_odd_rows_and_clashing_columns(spark, labelled):
-    rows = [*enumerate(ODD_TEXTS), (None, "a b"), (None, "i j"), (20, text_in("second", 1, 400_000))]
+    rows = [
+        *enumerate(ODD_TEXTS), (None, "a b"), (None, "i j"), (20, text_in("second", 1, 400_000))
+    ]
     rows += [(21, text_in("first", 1))] * 3 + [(21, text_in("second", 1))]
     given = with_clashing_columns(documents(spark, rows))
     rates = mixing_rates(given, labelled, {"first": 1, "second": 999}, total_tokens=1e6)

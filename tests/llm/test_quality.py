@@ -46,7 +46,9 @@ def test_the_forest_isolates_an_outlier_and_gives_equal_rows_one_half():
 
 def test_junk_that_passes_the_rules_is_rejected_on_unlabelled_rows(spark):
     # Deliberately corrupted text: every tenth document is junk of one of three kinds.
-    spoil = [str.upper, lambda text: text.replace(" ", " | "), lambda text: text.replace(" ", "#$ ")]
+    spoil = [
+        str.upper, lambda text: text.replace(" ", " | "), lambda text: text.replace(" ", "#$ ")
+    ]
     texts = [prose(n, 100 + n % 300) for n in range(900)]
     rows = [(n, spoil[n % 3](text) if n % 10 == 0 else text) for n, text in enumerate(texts)]
     known = [(n, int(n % 10 != 0)) for n in range(400)] + [(1, 1), (2, None), (None, 0), (10**9, 0)]

@@ -6,7 +6,12 @@ import pytest
 import xxhash
 
 from caseloom.common.literal import literal_rows
-from caseloom.llm.simhash import drop_near_duplicates, near_duplicate_classes, near_links, near_pairs
+from caseloom.llm.simhash import (
+    drop_near_duplicates,
+    near_duplicate_classes,
+    near_links,
+    near_pairs,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import in_order, rows_of
 
@@ -31,7 +36,10 @@ def smallest_reachable(nodes, links):
 def clustered(seed, centres, members, flips):
     chance = random.Random(seed)
     bases = [0, ALL_BITS, *(chance.getrandbits(64) for _ in range(centres))]
-    noise = [sum(1 << b for b in chance.sample(range(64), chance.randrange(flips))) for _ in range(members)]
+    noise = [
+        sum(1 << b for b in chance.sample(range(64), chance.randrange(flips)))
+        for _ in range(members)
+    ]
     return sorted({base ^ each for base in bases for each in noise})
 
 

@@ -37,7 +37,9 @@ def test_the_words_removed_are_those_of_a_search_over_all_windows(
     for seed in range(60):
         start = chance.randrange(45)
         part = passage[start : start + chance.randrange(15, 30)]
-        texts.append(f"{prose(seed, 30, vocabulary=4)}\n{chance.choice(' \t').join(part)} tail{seed}")
+        texts.append(
+            f"{prose(seed, 30, vocabulary=4)}\n{chance.choice(' \t').join(part)} tail{seed}"
+        )
     rows = list(zip(chance.sample(range(-(2**62), 2**62, 2**50), len(texts)), texts))
     cleaned = remove_repeats(documents(spark, rows), window, seed_length)
     assert outcome(cleaned) == brute_force(rows, window)

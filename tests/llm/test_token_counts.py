@@ -24,13 +24,19 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def encode(ranks):
-    return tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode
+    return tiktoken.Encoding(
+        "", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    ).encode
 
 
 def test_the_histogram_answers_as_the_lengths_themselves_do(spark, ranks, encode):
-    texts = [*ODD_TEXTS, "<|endoftext|>", prose(1, 600_000), *(prose(n % 40, n % 40) for n in range(89))]
+    texts = [
+        *ODD_TEXTS, "<|endoftext|>", prose(1, 600_000), *(prose(n % 40, n % 40) for n in range(89))
+    ]
     lengths = sorted(len(encode(text or "")) for text in texts)
-    histogram = length_histogram(with_clashing_columns(documents(spark, ((None, t) for t in texts))), ranks)
+    histogram = length_histogram(
+        with_clashing_columns(documents(spark, ((None, t) for t in texts))), ranks
+    )
 
     def kept(limit):
         return sum(min(length, limit) for length in lengths)
@@ -49,7 +55,10 @@ def test_the_histogram_answers_as_the_lengths_themselves_do(spark, ranks, encode
     )
     assert_same_rows(
         length_quantiles(histogram, [0, 0.07, 0.5, 0.99, 1]).collect(),
-        [(p / 100, lengths[max(math.ceil(p * len(lengths) / 100) - 1, 0)]) for p in (0, 7, 50, 99, 100)],
+        [
+            (p / 100, lengths[max(math.ceil(p * len(lengths) / 100) - 1, 0)])
+            for p in (0, 7, 50, 99, 100)
+        ],
     )
 
 

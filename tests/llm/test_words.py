@@ -23,7 +23,9 @@ def test_windows_have_equal_hashes_exactly_if_they_have_equal_words(texts, lengt
 
 
 def test_long_words_that_differ_anywhere_have_different_hashes():
-    variants = ["x" * at + "y" + "x" * (size - at - 1) for size in range(1, 70) for at in range(size)]
+    variants = [
+        "x" * at + "y" + "x" * (size - at - 1) for size in range(1, 70) for at in range(size)
+    ]
     hashes = Words(pa.array([" ".join(variants * 2)])).hashes()
     assert len(set(hashes)) == len(variants)
 
