@@ -12,6 +12,8 @@ from caseloom.common.scratch import materialize
 STORING_SETTINGS = {
     # A stored result no longer needs the shuffles that led to it.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Smaller batches need less memory on both sides of a Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Tasks pre-aggregate block by block. Should a repeated task see its rows in another order, the
     # tasks that read its first output are repeated too.
     "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",

@@ -4,14 +4,14 @@ A window of words can repeat only if both its halves do. So all short windows ar
 and only the stretches of text in which they repeat go on to be counted at twice the length. After
 the first level, the work is in proportion to the repeated text and not to the corpus.
 
-At each level, windows are dealt into buckets by their hash and travel as arrays, one row for each
+At each level, windows are dealt into buckets by their hash and travel packed, one row for each
 block of text and bucket. A block sends each distinct window once, so a passage that a third of the
 corpus shares fills no bucket. The levels that only narrow the search compare short hashes: a
 collision there adds a candidate and cannot lose one. The level that decides compares 128 bits.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -26,13 +26,14 @@ from caseloom.llm.blocks import (
     changes,
     flat_spans,
     last_of_runs,
+    ranges,
     span_lists,
     struct_of,
     text_blocks,
     text_function,
 )
 from caseloom.llm.frames import store, text_digest, with_fields, with_matches
-from caseloom.llm.words import Words, covered, mix, pieces
+from caseloom.llm.words import Words, mix, pieces
 
 # The bytes of text whose windows make one bucket, which a task holds in memory.
 BUCKET_BYTES = 1 << 23
@@ -100,21 +101,22 @@ class Layout:
     ``ordered``, only the later occurrences of a repeated window are flagged, and otherwise all.
     """
 
-    def __init__(self, names: dict[str, str], owners: list[str], ordered: bool):
+    def __init__(self, names: dict[str, type], owners: list[str], ordered: bool):
         self.names, self.owners, self.ordered = list(names), owners, ordered
         self.places = [*owners, "position"]
-        places = {**dict.fromkeys(owners, "long"), "position": "int"}
-        self.window_schema = _array_columns(names | places)
-        self.flag_schema = _array_columns(places)
+        self.types = names | dict.fromkeys(owners, np.int64) | {"position": np.int32}
         self.run_schema = ", ".join([*(f"{name} long" for name in owners), f"spans {SPANS}"])
 
+    def gather(self, bucket: pa.Table) -> Columns:
+        """The columns of all the rows that ``_deal`` made for one bucket."""
+        return {
+            name: np.frombuffer(b"".join(bucket[name].to_pylist()), self.types[name])
+            for name in bucket.column_names[1:]
+        }
 
-def _array_columns(types: dict[str, str]) -> str:
-    return ", ".join(["bucket long", *(f"{name} array<{kind}>" for name, kind in types.items())])
 
-
-NARROWING = Layout({"check": "int"}, ["stretch"], ordered=False)
-EXACT = Layout({"high": "long", "low": "long"}, ["doc_id", "digest"], ordered=True)
+NARROWING = Layout({"check": np.int32}, ["stretch"], ordered=False)
+EXACT = Layout({"high": np.int64, "low": np.int64}, ["doc_id", "digest"], ordered=True)
 
 
 def _whole_texts(documents: DataFrame) -> DataFrame:
@@ -128,7 +130,7 @@ def _whole_texts(documents: DataFrame) -> DataFrame:
 
 
 def _narrow(stretches: DataFrame, length: int, at_least: int) -> DataFrame:
-    """The parts of ``stretches``, of ``at_least`` words, in which all windows of a length repeat."""
+    """The parts of ``stretches``, of ``at_least`` words, in which every window repeats."""
     runs = _flagged_runs(stretches, partial(_hashed_windows, length), NARROWING, length, at_least)
     parts = stretches.join(store(runs), "stretch").mapInArrow(
         _cut_out, "doc_id long, digest long, start int, text string"
@@ -180,25 +182,25 @@ def _flagged_runs(
             flagged, first = _flag(windows, layout, hashes)
             by_hash = ((hashes[first] >> 32) % buckets).astype(np.int64)
             yield _deal(_rows(windows, first), by_hash)
-            known = _rows(windows, flagged) | {
-                name: np.zeros(flagged.sum(), windows[name].dtype) for name in layout.names
-            }
-            yield _deal(known, -1 - by_owner(known))
+            known = _rows({name: windows[name] for name in layout.places}, flagged)
+            dealt = _deal(known, -1 - by_owner(known))
+            nameless = dict.fromkeys(layout.names, pa.repeat(b"", len(dealt)))
+            yield pa.record_batch({"bucket": dealt[0], **nameless, **{n: dealt[n] for n in known}})
 
     def compare(bucket: pa.Table) -> pa.Table:
-        windows = _gather(bucket)
+        windows = layout.gather(bucket)
         if bucket["bucket"][0].as_py() >= 0:
             windows = _rows(windows, _flag(windows, layout, windows[layout.names[0]])[0])
         places = {name: windows[name] for name in layout.places}
         return pa.table(_deal(places, by_owner(places)))
 
     def join_up(bucket: pa.Table) -> pa.Table:
-        return _runs(_gather(bucket), layout, length, at_least)
+        return _runs(layout.gather(bucket), layout, length, at_least)
 
     return (
-        stretches.mapInArrow(send, layout.window_schema)
+        stretches.mapInArrow(send, _dealt_schema(layout.types))
         .groupBy("bucket")
-        .applyInArrow(compare, layout.flag_schema)
+        .applyInArrow(compare, _dealt_schema(layout.places))
         .groupBy("bucket")
         .applyInArrow(join_up, layout.run_schema)
     )
@@ -206,13 +208,15 @@ def _flagged_runs(
 
 def _flag(windows: Columns, layout: Layout, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which windows are flagged as repeats, and which stands for each distinct window."""
-    flagged, first = np.empty((2, len(hashes)), bool)
+    flagged, first = np.zeros(len(hashes), bool), np.ones(len(hashes), bool)
+    order = np.argsort(hashes)
+    opens = changes(hashes[order])
     if not layout.ordered:
-        order = np.argsort(hashes)
-        opens = changes(hashes[order])
         flagged[order], first[order] = ~(opens & last_of_runs(opens)), opens
         return flagged, first
-    order = np.lexsort([windows[name] for name in reversed(layout.names + layout.places)])
+    # Only windows that share their hash need the slower sort by all columns.
+    order = order[~(opens & last_of_runs(opens))]
+    order = order[np.lexsort([windows[name][order] for name in reversed(layout.types)])]
     opens = changes(*(windows[name][order] for name in layout.names))
     # Rows that came twice put a window at the same place twice, which is not later.
     moves = np.cumsum(changes(*(windows[name][order] for name in layout.places)))
@@ -237,22 +241,19 @@ def _rows(columns: Columns, chosen: np.ndarray) -> Columns:
     return {name: values[chosen] for name, values in columns.items()}
 
 
+def _dealt_schema(names: Iterable[str]) -> str:
+    return ", ".join(["bucket long", *(f"{name} binary" for name in names)])
+
+
 def _deal(columns: Columns, buckets: np.ndarray) -> pa.RecordBatch:
-    """One row for each bucket, with that bucket's part of every column as an array."""
+    """One row for each bucket, with its part of every column as bytes, which Spark copies whole."""
     lowest = buckets.min(initial=0)
     compact = (buckets - lowest).astype(np.min_scalar_type(buckets.max(initial=0) - lowest))
     order = np.argsort(compact, kind="stable")
     opens = np.flatnonzero(changes(compact[order]))
-    offsets = np.append(opens, len(order)).astype(np.int32)
-    arrays = {name: pa.ListArray.from_arrays(offsets, each[order]) for name, each in columns.items()}
-    return pa.record_batch({"bucket": buckets[order[opens]], **arrays})
-
-
-def _gather(bucket: pa.Table) -> Columns:
-    return {
-        name: np.concatenate([chunk.flatten().to_numpy() for chunk in bucket[name].chunks])
-        for name in bucket.column_names[1:]
-    }
+    offsets = np.append(opens, len(order))
+    parts = {name: pieces(each[order], offsets * each.itemsize) for name, each in columns.items()}
+    return pa.record_batch({"bucket": buckets[order[opens]], **parts})
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -279,9 +280,10 @@ def _without_spans(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
     removed = words.covered_by(*flat_spans(spans))
     text_ends = words.bounds[1:] - 1
     gone = np.flatnonzero(removed)
-    upto = np.minimum(np.append(words.starts, len(words.data))[gone + 1], text_ends[words.owner[gone]])
-    kept = ~covered(len(words.data), words.starts[gone], upto)
-    kept[text_ends] = False
+    next_starts = np.append(words.starts, len(words.data))[gone + 1]
+    upto = np.minimum(next_starts, text_ends[words.owner[gone]])
+    kept = np.ones(len(words.data), bool)
+    kept[ranges(words.starts[gone], upto - words.starts[gone])] = kept[text_ends] = False
     lost = np.bincount(words.owner[gone], upto - words.starts[gone], len(texts)).astype(np.int64)
     offsets = np.append(0, np.cumsum(np.diff(words.bounds) - 1 - lost))
     rest = pieces(np.frombuffer(words.data, np.uint8)[kept], offsets).view(pa.string())
