@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from caseloom.llm.blocks import changes, last_of_runs, share, struct_of, text_function
 from caseloom.llm.frames import with_fields
+from caseloom.llm.sampling import hash_sample
 from caseloom.llm.words import Words, byte_flags, covered, mix, pieces
 
 MIN_WORDS = 50
@@ -67,16 +68,15 @@ def judge_quality(
     A row is kept if it passes the fixed rules and scores under the threshold. Each tree is grown
     on ``tree_rows`` rows that pass them, drawn by hash. The threshold is the one that misjudges
     the fewest of all the rows that pass and that ``labels`` (``doc_id``, ``quality``) marks as
-    good (1) or bad (0). ``statistics`` is read three times, so it should be a stored table.
+    good (1) or bad (0). ``statistics`` is read several times, so it should be a stored table.
 
     The score is null for a row that fails. Null labels and labels without a row are ignored, and
     repeated ones each count. Unless both kinds of label are there, the threshold is 0.6. Rows with
     equal statistics get equal scores; if all are equal, the score is 0.5.
     """
     passing = statistics.where("not base_failed")
-    draw = F.xxhash64(F.lit(seed), "doc_id", *STATISTICS).alias("draw")
-    drawn = passing.select(draw, _shares().alias("shares")).orderBy("draw").limit(trees * tree_rows)
-    sample = _matrix(drawn.toArrow()["shares"].combine_chunks())
+    drawn = hash_sample(passing, trees * tree_rows, "doc_id", *STATISTICS, seed=seed)
+    sample = _matrix(drawn.select(_shares()).toArrow()[0].combine_chunks())
     forest = grow_forest(sample, trees, tree_rows, seed)
 
     shared = share(statistics.sparkSession, forest)
@@ -146,7 +146,11 @@ def _usual_length(rows: int) -> float:
 
 
 def _shares() -> Column:
-    """What the forest sees. All are ratios, so that a text is not odd for its length."""
+    """What the forest sees. All are ratios, so that a text is not odd for its length.
+
+    A forest takes whatever is rare for a fault, and a repeated line is rare but harmless. So lines
+    count only beyond the share of repeats that the fixed rule allows for words.
+    """
 
     def ratio(part: str, whole: str) -> Column:
         return F.col(part) / F.greatest(whole, F.lit(1))
@@ -156,8 +160,7 @@ def _shares() -> Column:
         ratio("n_symbols", "word_chars"),
         ratio("n_capitals", "word_chars"),
         ratio("n_punctuation", "word_chars"),
-        ratio("n_dup_lines", "n_lines"),
-        ratio("n_repeat_words", "n_words"),
+        F.greatest(ratio("n_dup_lines", "n_lines"), F.lit(MAX_REPEAT_PERCENT / 100)),
     )
 
 

@@ -25,6 +25,7 @@ from caseloom.llm.lattice import read_piece_scores
 from caseloom.llm.likelihood import learn_language_model, score_likelihood
 from caseloom.llm.mixing import mixing_rates, with_copies
 from caseloom.llm.quality import judge_quality, rule_statistics
+from caseloom.llm.sampling import hash_sample
 from caseloom.llm.simhash import near_duplicate_classes
 from caseloom.llm.substrings import remove_repeats
 from caseloom.llm.token_counts import length_histogram, read_ranks
@@ -47,7 +48,7 @@ def labelled_languages(spark: SparkSession, data_dir: str, max_rows: int = 10_00
     At most ``max_rows`` of them are chosen, by hash, which is plenty to tell languages apart.
     """
     good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
-    chosen = F.broadcast(good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    chosen = F.broadcast(hash_sample(good, max_rows, "doc_id"))
     documents = read_table(spark, data_dir, "documents").join(chosen, "doc_id", "left_semi")
     return documents.select("text", F.col("lang").alias("domain"))
 

@@ -31,6 +31,7 @@ from caseloom.llm.blocks import (
     text_function,
 )
 from caseloom.llm.frames import store, text_digest
+from caseloom.llm.sampling import hash_sample
 from caseloom.llm.words import NOT_ALPHANUMERIC, Words
 
 # Word beginnings of so many bytes stand for a word's inflected forms.
@@ -86,8 +87,8 @@ def learn_toxicity(
     All ``documents`` serve as unlabelled text. Rows labelled 0 only help to estimate ``prior``,
     the toxic share of the corpus; give it if the labels are not a fair sample.
 
-    At most ``max_toxic`` toxic and ``max_unlabelled`` unlabelled documents, chosen by hash, enter
-    the fit. The ``max_candidates`` commonest features of the former are counted over all
+    At most ``max_toxic`` toxic and about ``max_unlabelled`` unlabelled documents, chosen by hash,
+    enter the fit. The ``max_candidates`` commonest features of the former are counted over all
     documents, and the ``max_features`` that are most clearly overrepresented are weighted.
 
     Null labels and labels without a document are ignored, and an id with conflicting labels is
@@ -107,7 +108,7 @@ def learn_toxicity(
     if not 0 < prior <= 1:
         raise ValueError("prior must be in (0, 1]")
 
-    chosen = verdicts.where("toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_toxic)
+    chosen = hash_sample(verdicts.where("toxic"), max_toxic, "doc_id")
     corpus, size = documents.select("doc_id", "text"), documents.count()
     toxic = store(corpus.join(F.broadcast(chosen), "doc_id", "left_semi"))
     features = _telling_features(toxic, corpus, size, max_candidates, max_features)

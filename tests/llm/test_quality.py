@@ -55,7 +55,15 @@ def test_junk_that_passes_the_rules_is_rejected_on_unlabelled_rows(spark):
     statistics = store(rule_statistics(documents(spark, [*rows, (901, None)])))
     judged = judge_quality(statistics, labels(spark, "quality", known))
     assert judged.where("doc_id between 400 and 900 and kept = (doc_id % 10 = 0)").count() <= 10
-    assert rows_of(judged.where("base_failed"), "anomaly_score", "kept") == [(None, False)]
+    assert rows_of(judged.where("doc_id = 901"), "anomaly_score", "kept") == [(None, False)]
+
+
+def test_one_repeated_line_is_harmless_and_many_are_not(spark):
+    rows = [(n, prose(n, 200)) for n in range(200)]
+    rows += [(200, f"bad\n{prose(0, 200)}\nbad"), (201, prose(0, 200) + "\nbad" * 20)]
+    statistics = store(rule_statistics(documents(spark, rows)))
+    judged = judge_quality(statistics, labels(spark, "quality", [])).where("doc_id >= 200")
+    assert rows_of(judged, "doc_id", "kept") == [(200, True), (201, False)]
 
 
 @pytest.mark.parametrize("copies", [0, 1, 3])
