@@ -58,6 +58,10 @@ HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 # A line with this share of its text in links is a link, not a sentence that has some.
 LINK_SHARE = 0.8
+# An element that holds the title, or begins within so many lines of it, counts this many times.
+TITLE_REACH = 3
+TITLE_WEIGHT = 4
+WHOLE_PAGE = {"html", "body"}
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -88,9 +92,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     smoothed = smooth(np.log1p(ratios), sigma)
     dense = (smoothed >= two_means_threshold(smoothed)) & (ratios > 0)
     chosen = [lines[number] for number in np.flatnonzero(dense if dense.any() else ratios)]
-    first, last = _region(chosen, lines)
-    region = [line for line in lines[first:last] if not line.furniture]
-    return " ".join(line.text for line in region if not line.is_link)
+    return " ".join(line.text for line in _region(chosen, lines) if not line.is_link)
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -148,7 +150,7 @@ class LineReader(HTMLParser):
         self.parts, self.linked, self.tags = [], 0, 0
 
     def read(self, html: str) -> list[Line]:
-        self.feed(OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("﻿")))
+        self.feed(OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
         # What is left now is text, or markup that the end of the page cut off.
         if not re.match(r"<[a-zA-Z/!?]", self.rawdata):
             self.close()
@@ -179,7 +181,7 @@ class LineReader(HTMLParser):
         element.in_link |= tag == "a" and "href" in named
         element.suspect = tag in FURNITURE_TAGS or bool(named) and _sounds_like_furniture(named)
         hidden = "hidden" in named or HIDDEN_STYLE.search(named.get("style") or "")
-        element.unseen |= tag not in ("html", "body") and bool(hidden)
+        element.unseen |= tag not in WHOLE_PAGE and bool(hidden)
         element.unseen |= element.suspect and tag not in BLOCKS and tag not in ("a", "code")
         self.elements.append(element)
         self.open[tag] += 1
@@ -236,37 +238,43 @@ def _sounds_like_furniture(attributes: dict[str, str | None]) -> bool:
 
 def _is_furniture(element: Element) -> bool:
     """Names mislead on what wraps the article, as "with-sidebar" does, and on its own header."""
-    if not element.suspect or element.tag in ("html", "body", "main") or element.has_main:
+    if not element.suspect or element.tag in WHOLE_PAGE | {"main"} or element.has_main:
         return False
     if element.has_title and (element.article or element.tag in ("div", "section", "form")):
         return not (element.article or element.has_prose and element.last - element.first > 3)
     return not (element.tag in HEADINGS and element.article)
 
 
-def _region(dense: list[Line], lines: list[Line]) -> tuple[int, int]:
-    """The range of lines of the article that has the most of the dense text."""
+def _region(dense: list[Line], lines: list[Line]) -> list[Line]:
+    """The lines of the article that has the most of the dense text, with its title."""
     votes = Counter()
     for line in dense:
         votes[line.block.article or _holder(line.block.container)] += line.plain
-    best = max(votes, key=votes.get)
+
+    def title_before(element: Element) -> list[Line]:
+        above = lines[max(element.first - TITLE_REACH, 0) : element.first]
+        return [line for line in above if line.block.tag == "h1" and not line.furniture][-1:]
+
+    def weight(element: Element) -> int:
+        has_title = element.tag not in WHOLE_PAGE and element.has_title or title_before(element)
+        return votes[element] * (TITLE_WEIGHT if has_title else 1)
+
+    best = max(votes, key=weight)
     while best.article and best.article.parent.article:
         best = best.article.parent.article
-    if best.article:
-        return best.first, best.last
-
-    # Without an <article>, a text may come in several like parts, under a title outside them.
-    parts = [
-        element
-        for element in votes
-        if (element.parent, element.tag, element.kind) == (best.parent, best.tag, best.kind)
-        and (element is best or element.kind or element.tag == "section")
-    ]
-    first, last = min(part.first for part in parts), max(part.last for part in parts)
+    # Without an <article>, a text may come in several like parts.
+    in_parts = not best.article and (best.kind or best.tag == "section")
+    alike = (best.parent, best.tag, best.kind)
+    parts = [best, *(e for e in votes if in_parts and (e.parent, e.tag, e.kind) == alike)]
+    opening = min(parts, key=lambda part: part.first)
+    held = lines[opening.first : max(part.last for part in parts)]
     if not any(part.has_title for part in parts):
-        for number in reversed(range(max(first - 3, 0), first)):
-            if lines[number].block.tag == "h1" and not lines[number].furniture:
-                return number, last
-    return first, last
+        return title_before(opening) + [line for line in held if not line.furniture]
+    # The title stays even if its wrapping is called a header, unless that is the page's own.
+    is_story = best.tag not in WHOLE_PAGE and not any(
+        line.block.tag == "h1" and not line.furniture for line in held
+    )
+    return [line for line in held if not line.furniture or is_story and line.block.tag == "h1"]
 
 
 def _holder(container: Element) -> Element:

@@ -33,6 +33,11 @@ PAGES = {
     "unnamed divs": f"""
         <div>{MENU}</div><div><p>{NOISE}</p><a href=/>More</a></div><div><h1>Title</h1>{BODY}</div>
         <div><div><b>Ann</b><p>{NOISE}</p></div><div><b>Bo</b><p>{NOISE}</div></div>""",
+    "long unnamed comments": f"""
+        <div>{MENU}</div><div><h1>Title</h1>{BODY}</div><div>{f"<p>{NOISE * 2}</p>" * 5}</div>""",
+    "title in a header": f"""
+        <div id=top><h1><a href=/>Site</a></h1>{MENU}</div>
+        <div><div class=post-header><h1>Title</h1>By Ann</div>{BODY}</div>""",
     "title outside": f"""
         {MENU}<div><h1>Title</h1><div>{BODY}</div></div><div><a href=/>Top</a></div>""",
     "divs as paragraphs": f"""
