@@ -125,7 +125,7 @@ def score_likelihood(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
     rare = (
         rows.select("row", F.inline("rare"))
-        .join(model.word_counts.where(~is_frequent).hint("shuffle_hash"), "word")
+        .join(model.word_counts.where(~is_frequent), "word")
         .groupBy("row")
         .agg(
             F.sum("times").alias("rare_known"),

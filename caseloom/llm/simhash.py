@@ -131,21 +131,23 @@ def near_links(
     crowd = fingerprints.select(
         "fingerprint", F.lit(0).alias("cell"), F.col("fingerprint").alias("free")
     )
-    link = partial(_link_cells, mix(np.arange(1, pivots + 1, dtype=np.uint64) * GOLDEN_RATIO))
+    references = mix(np.arange(1, pivots + 1, dtype=np.uint64) * GOLDEN_RATIO)
     forests = []
     while True:
         members = crowd.select("fingerprint", F.inline(_cells(free_bits, blocks)))
         free_bits -= free_bits // blocks
-        # With too few bits left to cut, a cell has room for no more than this anyway.
-        limit = cell_limit if free_bits >= blocks else 1 << free_bits
-        crowded = store(members.groupBy("cell").count().where(F.col("count") > limit).drop("count"))
+        sizes = members.groupBy("cell").count()
+        crowded = store(sizes.where(F.col("count") > cell_limit).select("cell"))
+        # With too few bits left to cut, a cell has room for only a few fingerprints anyway.
         last = free_bits < blocks or crowded.isEmpty()
         fitting = members if last else store(members.join(crowded, "cell", "left_anti"))
         cells = fitting.groupBy("cell").agg(F.collect_list("fingerprint").alias("members"))
         forests.append(
             cells.where(F.size("members") > 1)
             .select("members")
-            .mapInArrow(partial(link, max_distance), "fingerprint long, root long")
+            .mapInArrow(
+                partial(_link_cells, references, max_distance), "fingerprint long, root long"
+            )
         )
         if last:
             return store(reduce(DataFrame.union, forests).distinct())
