@@ -64,29 +64,35 @@ class DiseaseMatrix:
         )
 
     def count_sets(self, candidates: DataFrame, candidate_count: int) -> DataFrame:
-        """The ``patients`` who have all the codes of a candidate row, where there are any."""
+        """The ``patients`` who have all the codes of a candidate row, where there are any.
+
+        Candidates that fit into one task are broadcast. More are dealt out in chunks of that size.
+        """
         codes = candidates.columns
+        schema = ", ".join([*(f"{code} string" for code in codes), "patients long"])
         chunks = max(1, ceil(candidate_count / self.blocking.candidates))
         task = (F.col("chunk") * self.shards + F.col("shard")).alias("task")
-        cells = (
+        cells = _by_task(
             self.cells.withColumn("shard", _bucket(self.shards, "patient_id"))
             .withColumn("chunk", _each_of(chunks))
-            .select(task, "patient_id", "diagnosis_code")
-        )
-        wanted = (
-            candidates.repartition(min(self.shards, max(candidate_count, 1)))
-            .withColumn("chunk", _bucket(chunks, *codes))
-            .withColumn("shard", _each_of(self.shards))
-            .select(task, *codes)
+            .select(task, "patient_id", "diagnosis_code"),
+            self.shards * chunks,
         )
-        partial_counts = (
-            _by_task(cells, self.shards * chunks)
-            .cogroup(_by_task(wanted, self.shards * chunks))
-            .applyInArrow(
-                lambda shard, sets: _intersect_sets(shard, sets.select(codes)),
-                ", ".join([*(f"{code} string" for code in codes), "patients long"]),
+        if chunks == 1:
+            shared = candidates.sparkSession.sparkContext.broadcast(candidates.toArrow())
+            partial_counts = cells.applyInArrow(
+                lambda shard: _intersect_sets(shard, shared.value), schema
+            )
+        else:
+            wanted = (
+                candidates.repartition(min(self.shards, candidate_count))
+                .withColumn("chunk", _bucket(chunks, *codes))
+                .withColumn("shard", _each_of(self.shards))
+                .select(task, *codes)
+            )
+            partial_counts = cells.cogroup(_by_task(wanted, self.shards * chunks)).applyInArrow(
+                lambda shard, sets: _intersect_sets(shard, sets.select(codes)), schema
             )
-        )
         return partial_counts.groupBy(*codes).agg(F.sum("patients").alias("patients"))
 
 
