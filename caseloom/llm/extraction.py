@@ -48,9 +48,9 @@ FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 FURNITURE_WORDS = set(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment"
     " comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus"
-    " footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager"
+    " foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager"
     " pagination popup promo recommended related replies reply share sharing sidebar signup social"
-    " sponsor sponsored subscribe teaser toolbar widget".split()
+    " sponsor sponsored subscribe teaser toolbar topbar widget".split()
 )
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -60,7 +60,7 @@ OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 LINK_SHARE = 0.8
 # An element that holds the title, or begins within so many lines of it, counts this many times.
 TITLE_REACH = 3
-TITLE_WEIGHT = 4
+TITLE_WEIGHT = 10
 WHOLE_PAGE = {"html", "body"}
 
 
@@ -247,17 +247,24 @@ def _is_furniture(element: Element) -> bool:
 
 def _region(dense: list[Line], lines: list[Line]) -> list[Line]:
     """The lines of the article that has the most of the dense text, with its title."""
+    titles = [line for line in lines if line.block.tag == "h1" and line.plain]
+    titled = {_holder(line) for line in titles if line.block.container.parent}
+    # Under a title, even text that is too short for the upper cluster speaks for its element.
+    sparse = (line for line in lines if not line.furniture and _holder(line) in titled)
     votes = Counter()
-    for line in dense:
-        votes[line.block.article or _holder(line.block.container)] += line.plain
+    for line in dict.fromkeys([*dense, *sparse]):
+        votes[_holder(line)] += line.plain
 
     def title_before(element: Element) -> list[Line]:
         above = lines[max(element.first - TITLE_REACH, 0) : element.first]
         return [line for line in above if line.block.tag == "h1" and not line.furniture][-1:]
 
     def weight(element: Element) -> int:
-        has_title = element.tag not in WHOLE_PAGE and element.has_title or title_before(element)
-        return votes[element] * (TITLE_WEIGHT if has_title else 1)
+        under_title = element in titled or any(
+            _holder(title).last >= element.last for title in title_before(element)
+        )
+        favoured = under_title and element.tag not in WHOLE_PAGE
+        return votes[element] * (TITLE_WEIGHT if favoured else 1)
 
     best = max(votes, key=weight)
     while best.article and best.article.parent.article:
@@ -277,8 +284,9 @@ def _region(dense: list[Line], lines: list[Line]) -> list[Line]:
     return [line for line in held if not line.furniture or is_story and line.block.tag == "h1"]
 
 
-def _holder(container: Element) -> Element:
-    """The container, or the first one around it that is more than the wrapping of one line."""
-    while container.parent and container.last - container.first < 2:
+def _holder(line: Line) -> Element:
+    """The line's <article>, or else the first container around it that holds other lines too."""
+    container = line.block.article or line.block.container
+    while not container.article and container.parent and container.last - container.first < 2:
         container = container.parent.container
     return container

@@ -59,6 +59,11 @@ def test_only_the_article_is_left(layout):
     assert main_text(PAGES[layout]) == ARTICLE
 
 
+def test_a_short_article_beats_a_longer_column_beside_it():
+    page = f"<table><tr><td>{MENU}<td><h1>Title</h1><p>{NOISE}<td><p>{ONE}<tr><td>{TWO}</table>"
+    assert main_text(page) == f"Title {NOISE}"
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
