@@ -13,7 +13,7 @@ from caseloom.llm.words import concatenated
 ROOT = 1
 WORD_START = "▁"
 # Bytes of words that are worked on side by side.
-CHUNK_BYTES = 1 << 18
+CHUNK_BYTES = 1 << 17
 # Learning keeps a word's whole lattice in memory, so it takes a longer word in parts of this size.
 LEARNING_BYTES = 1 << 10
 # Merge ranks become probabilities by the Zipf-Mandelbrot law 1 / (rank + this).

@@ -40,7 +40,7 @@ from caseloom.llm.words import Words
 FREQUENT_WORDS = 1 << 21
 FREQUENT_WORD_BYTES = 32
 # Distinct words that a task counts in memory before it passes them on.
-TALLY_WORDS = 1 << 20
+TALLY_WORDS = 1 << 19
 # The given scores weigh as much as this many pieces of training text.
 PRIOR_PIECES = 10_000
 
@@ -161,9 +161,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies.append(pa.table(tally.flatten(), names=["word", "n"]))
         if sum(map(len, tallies)) > TALLY_WORDS:
             yield from merged(tallies)
-            tallies = []
+            tallies.clear()
     if tallies:
         yield from merged(tallies)
+        tallies.clear()
+    # The worker goes on to score texts, and Arrow would keep what the tallies took.
+    pa.default_memory_pool().release_unused()
 
 
 def _expected_uses(counts: DataFrame, lattice: Lattice) -> np.ndarray:
