@@ -105,6 +105,7 @@ def nowcast_recent_cases(records: DataFrame, codes: DataFrame, days: int = 14) -
             F.date_add(F.lit(today), day).alias("case_date"),
             "reported",
             "completeness",
-            (F.col("reported") + F.col("to_come")).alias("expected"),
+            # The last digits of a sum of doubles depend on the order of its rows.
+            F.round(F.col("reported") + F.col("to_come"), 12).alias("expected"),
         )
     )
