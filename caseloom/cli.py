@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseloom.operators.validation import MissingColumnsError
 from caseloom.plans.daily import REJECTED, Attempt, DailyJob, reconcile
+from caseloom.plans.erasure import erase_patients
 from caseloom.queries import (
     daily,
     epidemiology,
@@ -47,7 +48,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if a file was rejected or is missing."""
+    """Run a command. The exit status is 1 for a rejected or missing file, or an open erasure."""
     args = _parser().parse_args(argv)
     if args.command is None:
         for name, query in named_queries().items():
@@ -93,6 +94,16 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     return _report(job, job.backfill())
 
 
+def _erase(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Erase patients from the stored tables, and name the old folders that you must remove."""
+    patients = spark.read.text(args.ids).where("value != ''").toDF("patient_id")
+    erased, left = erase_patients(Store(spark, args.output), patients, _feed(spark, args))
+    print(f"{sum(erased.values())} records of {len(erased)} days have been erased so far")
+    if left:
+        print("remove these superseded folders to complete the erasure:", *left, sep="\n")
+    return int(bool(left))
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> int:
     """Clean and store daily files as they land."""
     trigger = {"processingTime": args.every} if args.every else UNTIL_CAUGHT_UP
@@ -160,6 +171,9 @@ def _parser() -> argparse.ArgumentParser:
 
     add("backfill", _backfill, feed, output, mirror)
 
+    options = add("erase", _erase, feed, output)
+    options.add_argument("--ids", required=True, help="a text file with one patient id a line")
+
     options = add("watch", _watch, feed, output)
     options.add_argument("--every", metavar="INTERVAL", help="keep looking, e.g. '1 minute'")
 

@@ -39,6 +39,7 @@ class FileSystem:
         self._jvm = spark._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._published: set[str] = set()
 
     def qualified(self, path: str) -> str:
         """``path`` in the absolute form, with its scheme, in which Spark reports it."""
@@ -101,6 +102,14 @@ class FileSystem:
         self._fs.mkdirs(target.getParent())
         if not self._fs.rename(self._path(staged), target):
             raise OSError(f"could not rename {staged} to {path}")
+        self._published.add(path)
+
+    def withdraw(self, path: str) -> bool:
+        """Remove ``path`` if this very object published it, and leave anything else alone."""
+        if path not in self._published:
+            return False
+        self._published.remove(path)
+        return self._fs.delete(self._path(path), True)
 
     @contextmanager
     def staging(self, parent: str) -> Iterator[str]:

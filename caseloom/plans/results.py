@@ -12,6 +12,7 @@ from caseloom.operators.cleaning import drop_null_key, median_of_counts
 from caseloom.operators.layout import cluster_summaries
 from caseloom.operators.validation import conform_types
 from caseloom.schema import BATCH_DATE, RECORD_COLUMNS
+from caseloom.sources.blocklist import Blocklist
 from caseloom.sources.deliveries import register
 from caseloom.sources.feed import EXTRA_CELLS, Feed, FeedFile, as_text_records
 from caseloom.sources.store import FIRST_REVISION, Store
@@ -54,18 +55,24 @@ def daily_analyses(raw: DataFrame) -> dict[str, DataFrame]:
 
 
 def write_result(
-    rows: DataFrame, store: Store, name: str, batch_date: date | None = None, mode: str = "append"
+    rows: DataFrame,
+    store: Store,
+    name: str,
+    batch_date: date | None = None,
+    mode: str = "append",
+    screen: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> list[date]:
     """Store a result by batch date, and return the days that were written.
 
     ``rows`` either carry their batch dates or all belong to ``batch_date``. The mode ``append``
     skips the days that the table has, which makes a retry harmless; ``replace`` supersedes them.
+    Only rows that pass ``screen`` are stored, and a day is superseded even if none of them does.
     """
     if mode not in ("append", "replace"):
         raise ValueError(f"mode must be 'append' or 'replace', not {mode!r}")
     table = store.table(name)
     if batch_date is None and mode == "append":
-        return table.append(rows)
+        return table.append(screen(rows))
 
     if batch_date is None:
         days = [day for (day,) in rows.select(BATCH_DATE).distinct().collect()]
@@ -74,26 +81,29 @@ def write_result(
         rows = rows.drop(BATCH_DATE).select(F.lit(batch_date).alias(BATCH_DATE), "*")
     stored = table.revisions()
     wanted = [day for day in days if mode == "replace" or day not in stored]
-    return table.write(rows, {day: stored.get(day, FIRST_REVISION - 1) + 1 for day in wanted})
+    revisions = {day: stored.get(day, FIRST_REVISION - 1) + 1 for day in wanted}
+    return table.write(screen(rows), revisions)
 
 
 def archive_raw(
     raw: DataFrame, store: Store, batch_date: date | None = None, mode: str = "append"
 ) -> list[date]:
-    """Archive records as text, whatever columns they have or lack."""
-    return write_result(as_text_records(raw), store, RAW_ARCHIVE, batch_date, mode)
+    """Archive records as text, whatever columns they have or lack, but none of erased patients."""
+    screen = Blocklist(store).screen
+    return write_result(as_text_records(raw), store, RAW_ARCHIVE, batch_date, mode, screen)
 
 
 def archive_files(feed: Feed, files: Iterable[FeedFile], store: Store) -> DataFrame:
     """Archive daily files untouched, valid or not, and return their archived records.
 
-    A file is read once; it is archived again only if it has been delivered again since.
+    A file is read once; it is archived again only if it has been delivered again since. The
+    records of erased patients are left out.
     """
     by_day = {file.day: file for file in register(files, store)}
     revisions = {day: file.revision for day, file in by_day.items()}
     archive = store.table(RAW_ARCHIVE)
     new = archive.missing(revisions)
-    archive.write(feed.read_days(by_day[day] for day in new), new)
+    archive.write(Blocklist(store).screen(feed.read_days(by_day[day] for day in new)), new)
     return archive.read(revisions)
 
 

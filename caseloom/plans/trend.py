@@ -11,6 +11,7 @@ from caseloom.operators.resends import winning_resends
 from caseloom.operators.validation import conform_types
 from caseloom.plans.history import resend_revisions
 from caseloom.schema import BATCH_DATE
+from caseloom.sources.blocklist import Blocklist
 from caseloom.sources.deliveries import register
 from caseloom.sources.feed import Feed, FeedFile
 from caseloom.sources.store import Batch, Store
@@ -36,12 +37,21 @@ class RunningTrend:
 
     def merge_resends(self, resends: DataFrame) -> int:
         """Let each day's last correction take the place of what was counted for that day."""
-        self.counts.write(self._count(winning_resends(resends)), resend_revisions(resends))
+        return self.recount(winning_resends(resends), resend_revisions(resends))
+
+    def recount(self, records: DataFrame, revisions: Mapping[Batch, int]) -> int:
+        """Count the named batches under the given revisions, in place of any lower ones."""
+        self.counts.write(self._count(records), revisions)
         return self._update_totals(self.counts.revisions())
 
     def read(self) -> DataFrame:
         return self.totals.snapshot()
 
+    def superseded(self) -> list[str]:
+        """The folders of the counts and totals that later ones have replaced."""
+        totals = [f"{self.totals.path}/version={each}" for each in self.totals.versions()[:-1]]
+        return self.counts.superseded() + totals
+
     def _count(self, records: DataFrame) -> DataFrame:
         return cluster_summaries(count_weekdays(records, self.key), self.key)
 
@@ -66,7 +76,10 @@ class RunningTrend:
 
 
 class FeedTrend(RunningTrend):
-    """The trend over every CSV file of a feed, uncleaned, whatever day the file is named for."""
+    """The trend over every CSV file of a feed, uncleaned, whatever day the file is named for.
+
+    Only the records of erased patients are left out.
+    """
 
     def __init__(self, feed: Feed, store: Store):
         super().__init__(store, "file_name")
@@ -85,6 +98,7 @@ class FeedTrend(RunningTrend):
             return version
         uncounted = self.counts.missing(revisions)
         raw = self.feed.read_records(file for file in files if file.name in uncounted)
+        raw = Blocklist(self.counts.store).screen(raw)
         self.counts.write(self._count(conform_types(raw, keep=[self.key])), uncounted)
         return self._update_totals(revisions)
 

@@ -1,7 +1,7 @@
 """Numbering the deliveries of each file, so that a correction supersedes what came before it."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 
 from caseloom.sources.feed import FeedFile
@@ -18,11 +18,7 @@ def register(files: Iterable[FeedFile], store: Store, job: str = "daily") -> lis
     files = list(files)
     if all(file.revision is not None for file in files):
         return files
-    folder = f"{store.root}/_deliveries/{job}"
-    numbers = (int(name.partition(".")[0]) for name in store.files.find(folder, "*.json"))
-    last = max(numbers, default=0)
-    known = json.loads(store.files.first_line(f"{folder}/{last}.json")) if last else {}
-
+    known, next_entry = _journal(store, job)
     changed = {}
     for file in files:
         fingerprint, revision = known.get(file.name, (None, -1))
@@ -30,5 +26,24 @@ def register(files: Iterable[FeedFile], store: Store, job: str = "daily") -> lis
             changed[file.name] = file.fingerprint, max(revision + 1, file.entry.modified)
     if changed:
         known |= changed
-        store.files.write_text(f"{folder}/{last + 1}.json", json.dumps(known))
+        store.files.write_text(next_entry, json.dumps(known))
     return [replace(file, revision=known[file.name][1]) for file in files]
+
+
+def reissue(lowest: Mapping[str, int], store: Store, job: str = "daily") -> None:
+    """Count the named files as delivered again, each under at least the given revision."""
+    known, next_entry = _journal(store, job)
+    for name, number in lowest.items():
+        fingerprint, revision = known.get(name, (None, -1))
+        known[name] = fingerprint, max(revision + 1, number)
+    if lowest:
+        store.files.write_text(next_entry, json.dumps(known))
+
+
+def _journal(store: Store, job: str) -> tuple[dict, str]:
+    """Each name's fingerprint and revision, and the path for the next change to them."""
+    folder = f"{store.root}/_deliveries/{job}"
+    numbers = (int(name.partition(".")[0]) for name in store.files.find(folder, "*.json"))
+    last = max(numbers, default=0)
+    known = json.loads(store.files.first_line(f"{folder}/{last}.json")) if last else {}
+    return known, f"{folder}/{last + 1}.json"

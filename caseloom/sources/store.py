@@ -1,8 +1,8 @@
 """Stored tables that a job can write again after any failure without doubling rows.
 
 Spark writes into a hidden staging folder, and each finished part is then renamed into place. A
-part that is already there is not written again, and nothing that was published is ever changed or
-removed. This needs one writer per table and a file system that renames folders atomically.
+part that is already there is not written again, and nothing that was published is ever changed.
+This needs one writer per table and a file system that renames folders atomically.
 """
 
 import json
@@ -114,10 +114,14 @@ class BatchTable(_Table):
             if not self.files.exists(f"{self.path}/{self._folder(batch, revision)}")
         }
 
-    def superseded(self) -> list[str]:
-        """The folders that a later revision has replaced, for a retention policy to act on."""
-        stale = sorted(self._stored() - self.revisions().items())
-        return [f"{self.path}/{self._folder(batch, revision)}" for batch, revision in stale]
+    def superseded(self, by: Mapping[Batch, int] | None = None) -> list[str]:
+        """The folders below the current or given revisions, for a retention policy to act on."""
+        by = self.revisions() if by is None else by
+        return [
+            f"{self.path}/{self._folder(batch, revision)}"
+            for batch, revision in sorted(self._stored())
+            if revision < by.get(batch, revision)
+        ]
 
     def lacks_any(self, rows: DataFrame) -> bool:
         """Whether the table is empty or ``rows`` have a new batch; cheaper than a vain write."""
@@ -147,10 +151,9 @@ class BatchTable(_Table):
             staged = self._stage(rows.where(F.col(self.key).isin(*pending)), staging)
             for batch, revision in pending.items():
                 target = f"{self.path}/{self._folder(batch, revision)}"
-                if batch in staged:
-                    self.files.publish(staged[batch], target)
-                else:
-                    self.files.make_folder(target)
+                if batch not in staged:
+                    self.files.make_folder(f"{staging}/empty")
+                self.files.publish(staged.get(batch, f"{staging}/empty"), target)
         return list(pending)
 
     def read(self, revisions: Mapping[Batch, int] | None = None) -> DataFrame:
@@ -159,6 +162,11 @@ class BatchTable(_Table):
         folders = (self._folder(batch, revision) for batch, revision in chosen.items())
         return self._load(folders, self.schema).select(*self.schema.fieldNames())
 
+    def read_all(self) -> DataFrame:
+        """The rows of every stored revision, superseded ones included, with their ``revision``."""
+        schema = StructType(self.schema.fields[:]).add("revision", "long")
+        return self._load((self._folder(*each) for each in sorted(self._stored())), schema)
+
     def _is_new(self, stored: Iterable[Batch]) -> Column:
         return F.col(self.key).isNull() | ~F.col(self.key).isin(*stored)
 
