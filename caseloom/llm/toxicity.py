@@ -6,8 +6,9 @@ on unlabelled text minus the prior's share of the loss on toxic text. A flexible
 estimate below zero by memorising its examples, so it is held at zero (Kiryo, Niu, du Plessis and
 Sugiyama, "Positive-unlabeled learning with non-negative risk estimator", 2017).
 
-The features are whether a text has a word, or a word with a given beginning. They do not fade with
-the length of the text, so one insult in a long document counts in full.
+The features are whether a text has a word, or a word with a given beginning, and whether it has it
+again: a harmless word may begin like an insult, but seldom do two. They do not fade with the length
+of the text, so one insult in a long document counts in full.
 """
 
 import math
@@ -38,6 +39,8 @@ from caseloom.llm.words import NOT_ALPHANUMERIC, Words
 STEM_BYTES = (4, 5, 6)
 # A feature is the upper part of a hash. The lower part has room for a row number of the block.
 ROW_BITS = 16
+# Flipping this bit of a feature gives the feature of having it twice or more.
+AGAIN = 1 << ROW_BITS
 # A feature is used if toxic texts have it this many times as often as all texts do, ...
 MIN_LIFT = 2.0
 # ... and chance explains that badly, by a Poisson log-likelihood ratio.
@@ -183,7 +186,9 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         stems = ~words.hashes(size).view(np.int64)
         keys.append((stems << ROW_BITS | words.owner)[words.sizes >= size])
     keys = np.sort(np.concatenate(keys))
-    keys = keys[changes(keys)]
+    first = changes(keys)
+    second = keys[1:][first[:-1] & ~first[1:]]
+    keys = np.sort(np.concatenate([keys[first], second ^ AGAIN]), kind="stable")
     return keys >> ROW_BITS, keys & ((1 << ROW_BITS) - 1)
 
 
