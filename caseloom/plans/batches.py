@@ -23,8 +23,10 @@ def load_batches(records: DataFrame, store: Store, mode: str = "append") -> None
 
     ``mode`` is that of ``write_result``. Whatever a failed load left unwritten is made up for.
     """
-    results.archive_raw(cluster_records(require_columns(records)), store, mode=mode)
     archive, trend = store.table(results.RAW_ARCHIVE), RunningTrend(store)
+    # Stored days are left out here, because Spark moves no filter below the salted shuffle.
+    wanted = archive.new_rows(records) if mode == "append" else records
+    results.archive_raw(cluster_records(require_columns(wanted)), store, mode=mode)
     revisions = archive.revisions()
     # The trend is written last, so a day that it has counted has all its other tables.
     pending = trend.counts.missing(revisions)

@@ -106,5 +106,6 @@ class FeedTrend(RunningTrend):
 def recount_trend(feed: Feed, store: Store, name: str = "weekday_trend") -> DataFrame:
     """Count the trend afresh from every CSV file of a feed, store it and return it."""
     table = store.versioned(name)
-    table.append(weekday_trend(conform_types(feed.read_records(feed.csv_files()))))
+    raw = Blocklist(store).screen(feed.read_records(feed.csv_files()))
+    table.append(weekday_trend(conform_types(raw)))
     return table.snapshot()

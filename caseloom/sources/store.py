@@ -128,13 +128,16 @@ class BatchTable(_Table):
         stored = self.revisions()
         return not stored or not rows.where(self._is_new(stored)).isEmpty()
 
+    def new_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows of the batches that are not stored yet."""
+        stored = self.revisions()
+        return rows.where(self._is_new(stored)) if stored else rows
+
     def append(self, rows: DataFrame) -> list[Batch]:
         """Add the batches of ``rows`` that are not stored yet, and return them."""
         self.declare(rows.schema)
-        if stored := self.revisions():
-            rows = rows.where(self._is_new(stored))
         with self.files.staging(self.path) as staging:
-            staged = self._stage(rows, staging)
+            staged = self._stage(self.new_rows(rows), staging)
             for batch, folder in staged.items():
                 self.files.publish(folder, f"{self.path}/{self._folder(batch, FIRST_REVISION)}")
         return sorted(staged)

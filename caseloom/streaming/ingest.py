@@ -13,6 +13,7 @@ from caseloom.common.files import is_hidden, literal_path
 from caseloom.functions.demographics import is_senior
 from caseloom.operators.cleaning import clean_records
 from caseloom.schema import BATCH_DATE
+from caseloom.sources.blocklist import Blocklist
 from caseloom.sources.deliveries import register
 from caseloom.sources.feed import Feed, FeedFile, describe_files
 from caseloom.sources.store import Store
@@ -27,6 +28,7 @@ class FileIngestStream:
     A CSV stream would force one header on all files, and could divide a file between micro-batches
     although its median needs all of it. So the stream carries only the paths of new files, and each
     micro-batch reads those files whole, by their own headers. Files must land whole, by a rename.
+    The records of patients who were erased before a file lands are left out.
     """
 
     CLEANED = "cleaned_records"
@@ -83,7 +85,7 @@ class FileIngestStream:
         others = [file for file in landed if not file.accepted]
         store_cleaned = partial(
             self.store.table(self.CLEANED).write,
-            clean_records(self.feed.read_days(accepted)),
+            clean_records(Blocklist(self.store).screen(self.feed.read_days(accepted))),
             {file.day: file.revision for file in accepted},
         )
         record_others = partial(

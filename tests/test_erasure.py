@@ -8,8 +8,10 @@ from caseloom.plans import erasure, results
 from caseloom.plans.batches import load_batches
 from caseloom.plans.daily import DailyJob, read_completed
 from caseloom.plans.erasure import DERIVED_TABLES, erase_patients
+from caseloom.plans.trend import recount_trend
 from caseloom.sources.feed import Feed
 from caseloom.sources.store import Store
+from caseloom.streaming.ingest import FileIngestStream
 from tests.support import day, deliver, record, records, rows_of, stored_files
 
 TABLES = [results.RAW_ARCHIVE, *DERIVED_TABLES, results.WEEKDAY_TREND]
@@ -95,9 +97,16 @@ def test_a_feed_is_erased_without_deleting_what_earlier_runs_wrote(spark, feed_d
     assert rows_of(read_completed(store, results.SENIOR_FLAGS), "patient_id") == [("P2",)] * 2
 
 
-def test_patients_can_be_kept_out_before_anything_is_loaded(spark, store):
+def test_patients_can_be_kept_out_before_anything_is_loaded(spark, feed_dir, store):
     assert erase_patients(store, ids(spark, None)) == ({}, [])
     assert erase_patients(store, ids(spark, "P1", " ")) == ({}, [])
     results.archive_raw(records(spark, ERASED + KEPT), store)
     archived = store.table(results.RAW_ARCHIVE).read()
     assert set(rows_of(archived, "patient_id")) == {row[:1] for row in KEPT}
+
+    deliver(feed_dir, day(0), "P1,80,M,B20,Gout,2024-01-01", "P2,30,F,A10,Asthma,2024-01-01")
+    stream = FileIngestStream(Feed(spark, str(feed_dir)), store)
+    for query in stream.start():
+        query.awaitTermination()
+    assert rows_of(stream.read(), "patient_id") == [("P2",)]
+    assert rows_of(recount_trend(stream.feed, store)) == [("Asthma", 2, 1)]
