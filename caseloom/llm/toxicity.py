@@ -83,25 +83,27 @@ def learn_toxicity(
     max_toxic: int = 20_000,
     max_unlabelled: int = 50_000,
     max_candidates: int = 100_000,
-    max_features: int = 1_000,
 ) -> ToxicityModel:
     """Train on the documents that ``labels`` (``doc_id``, ``toxic``) confirms as toxic.
 
-    All ``documents`` serve as unlabelled text. Rows labelled 0 only help to estimate ``prior``,
-    the toxic share of the corpus; give it if the labels are not a fair sample.
+    All ``documents`` serve as unlabelled text, and a text counts once however often it is copied.
+    Rows labelled 0 only help to estimate ``prior``, the toxic share of the distinct texts; give it
+    if the labels are not a fair sample.
 
-    At most ``max_toxic`` toxic and about ``max_unlabelled`` unlabelled documents, chosen by hash,
+    At most ``max_toxic`` toxic and about ``max_unlabelled`` unlabelled texts, chosen by hash,
     enter the fit. The ``max_candidates`` commonest features of the former are counted over all
-    documents, and the ``max_features`` that are most clearly overrepresented are weighted.
+    texts, and every one that is clearly overrepresented may get a weight.
 
-    Null labels and labels without a document are ignored, and an id with conflicting labels is
+    Null labels and labels without a document are ignored, and a text with conflicting labels is
     toxic. With no toxic example, the model scores every text 0.
     """
+    corpus = documents.select("doc_id", "text", text_digest().alias("digest"))
     verdicts = store(
         labels.where("toxic is not null")
-        .select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic"))
-        .join(documents.select("doc_id"), "doc_id", "left_semi")
         .groupBy("doc_id")
+        .agg(F.max(F.col("toxic").cast("int") == 1).alias("toxic"))
+        .join(corpus.select("doc_id", "digest"), "doc_id")
+        .groupBy("digest")
         .agg(F.max("toxic").alias("toxic"))
     )
     labelled, confirmed = verdicts.agg(F.count("*"), F.count_if("toxic")).first()
@@ -111,12 +113,12 @@ def learn_toxicity(
     if not 0 < prior <= 1:
         raise ValueError("prior must be in (0, 1]")
 
-    chosen = hash_sample(verdicts.where("toxic"), max_toxic, "doc_id")
-    corpus, size = documents.select("doc_id", "text"), documents.count()
-    toxic = store(corpus.join(F.broadcast(chosen), "doc_id", "left_semi"))
-    features = _telling_features(toxic, corpus, size, max_candidates, max_features)
+    chosen = F.broadcast(hash_sample(verdicts.where("toxic"), max_toxic, "digest"))
+    toxic = store(corpus.join(chosen, "digest", "left_semi").select("text").distinct())
+    size = corpus.select("digest").distinct().count()
+    features = _telling_features(toxic, corpus.select("text").distinct(), size, max_candidates)
 
-    sample = corpus.where(F.pmod(F.xxhash64("doc_id", text_digest()), size) < max_unlabelled)
+    sample = corpus.where(F.pmod("digest", size) < max_unlabelled)
     parameters = fit_non_negative_risk(
         _examples(toxic, features, max_toxic),
         _examples(sample, features, max_unlabelled),
@@ -213,7 +215,7 @@ def _count_known(known: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def _telling_features(
-    toxic: DataFrame, corpus: DataFrame, size: int, max_candidates: int, max_features: int
+    toxic: DataFrame, corpus: DataFrame, size: int, max_candidates: int
 ) -> np.ndarray:
     def tally(texts: DataFrame, counter) -> DataFrame:
         counts = texts.select("text").mapInArrow(counter, "feature long, n long")
@@ -231,9 +233,7 @@ def _telling_features(
 
     expected = in_corpus * toxic.count() / size
     evidence = in_toxic * np.log(in_toxic / expected) - (in_toxic - expected)
-    telling = np.flatnonzero((in_toxic >= MIN_LIFT * expected) & (evidence >= MIN_EVIDENCE))
-    best = telling[np.argsort(-evidence[telling], kind="stable")[:max_features]]
-    return candidates[np.sort(best)]
+    return candidates[(in_toxic >= MIN_LIFT * expected) & (evidence >= MIN_EVIDENCE)]
 
 
 def _examples(documents: DataFrame, features: np.ndarray, limit: int) -> Examples:
@@ -243,7 +243,8 @@ def _examples(documents: DataFrame, features: np.ndarray, limit: int) -> Example
         order = np.argsort(rows[found], kind="stable")
         return lists_of(columns[order], rows[found][order], len(texts))
 
-    sets = documents.select(text_function(columns_of, "array<int>")("text").alias("columns"))
+    columns = text_function(columns_of, "array<int>")("text").alias("columns")
+    sets = documents.select(text_digest(), columns).distinct()
     table = sets.groupBy("columns").count().orderBy(F.xxhash64("columns")).limit(limit).toArrow()
     lists, counts = table["columns"].combine_chunks(), table["count"].to_numpy()
     rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
