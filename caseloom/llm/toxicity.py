@@ -13,12 +13,10 @@ of the text, so one insult in a long document counts in full.
 
 import math
 from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,7 +80,6 @@ def learn_toxicity(
     prior: float | None = None,
     max_toxic: int = 20_000,
     max_unlabelled: int = 50_000,
-    max_candidates: int = 100_000,
 ) -> ToxicityModel:
     """Train on the documents that ``labels`` (``doc_id``, ``toxic``) confirms as toxic.
 
@@ -91,8 +88,8 @@ def learn_toxicity(
     if the labels are not a fair sample.
 
     At most ``max_toxic`` toxic and about ``max_unlabelled`` unlabelled texts, chosen by hash,
-    enter the fit. The ``max_candidates`` commonest features of the former are counted over all
-    texts, and every one that is clearly overrepresented may get a weight.
+    enter the fit. Every feature that two of the former share is compared with all texts, and every
+    one that is clearly overrepresented may get a weight.
 
     Null labels and labels without a document are ignored, and a text with conflicting labels is
     toxic. With no toxic example, the model scores every text 0.
@@ -116,7 +113,7 @@ def learn_toxicity(
     chosen = F.broadcast(hash_sample(verdicts.where("toxic"), max_toxic, "digest"))
     toxic = store(corpus.join(chosen, "digest", "left_semi").select("text").distinct())
     size = corpus.select("digest").distinct().count()
-    features = _telling_features(toxic, corpus.select("text").distinct(), size, max_candidates)
+    features = _telling_features(toxic, corpus.select("text").distinct(), size)
 
     sample = corpus.where(F.pmod("digest", size) < max_unlabelled)
     parameters = fit_non_negative_risk(
@@ -205,35 +202,19 @@ def _count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(_texts_per_feature(block["text"])), names=["feature", "n"])
 
 
-def _count_known(known: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros(len(known.value), np.int64)
-    for block in text_blocks(batches):
-        features, counts = _texts_per_feature(block["text"])
-        found, places = positions_in(known.value, features)
-        totals[places] += counts[found]
-    yield pa.record_batch({"feature": known.value[totals > 0], "n": totals[totals > 0]})
+def _telling_features(toxic: DataFrame, corpus: DataFrame, size: int) -> np.ndarray:
+    def tally(texts: DataFrame, name: str) -> DataFrame:
+        counts = texts.select("text").mapInArrow(_count_all, "feature long, n long")
+        return counts.groupBy("feature").agg(F.sum("n").alias(name))
 
-
-def _telling_features(
-    toxic: DataFrame, corpus: DataFrame, size: int, max_candidates: int
-) -> np.ndarray:
-    def tally(texts: DataFrame, counter) -> DataFrame:
-        counts = texts.select("text").mapInArrow(counter, "feature long, n long")
-        return counts.groupBy("feature").agg(F.sum("n").alias("n"))
-
-    def arrays(counts: DataFrame) -> list[np.ndarray]:
-        return [column.to_numpy() for column in counts.toArrow().sort_by("feature").columns]
-
-    commonest = tally(toxic, _count_all).where("n > 1").orderBy(F.desc("n"), "feature")
-    candidates, in_toxic = arrays(commonest.limit(max_candidates))
-    # The toxic texts are part of the corpus, so every candidate is counted there too.
-    shared = share(corpus.sparkSession, candidates)
-    _, in_corpus = arrays(tally(corpus, partial(_count_known, shared)))
-    shared.unpersist()
-
-    expected = in_corpus * toxic.count() / size
-    evidence = in_toxic * np.log(in_toxic / expected) - (in_toxic - expected)
-    return candidates[(in_toxic >= MIN_LIFT * expected) & (evidence >= MIN_EVIDENCE)]
+    # What a single text has says nothing of others. The toxic texts are part of the corpus, so
+    # the join loses none of their features.
+    recurring = tally(toxic, "in_toxic").where("in_toxic > 1")
+    counts = recurring.join(tally(corpus, "in_corpus"), "feature")
+    in_toxic, expected = F.col("in_toxic"), F.col("in_corpus") * toxic.count() / size
+    evidence = in_toxic * F.log(in_toxic / expected) - (in_toxic - expected)
+    telling = counts.where((in_toxic >= MIN_LIFT * expected) & (evidence >= MIN_EVIDENCE))
+    return np.sort(store(telling.select("feature")).toArrow()["feature"].to_numpy())
 
 
 def _examples(documents: DataFrame, features: np.ndarray, limit: int) -> Examples:
