@@ -13,6 +13,7 @@ of the text, so one insult in a long document counts in full.
 
 import math
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -43,6 +44,8 @@ AGAIN = 1 << ROW_BITS
 MIN_LIFT = 2.0
 # ... and chance explains that badly, by a Poisson log-likelihood ratio.
 MIN_EVIDENCE = 7.0
+# Examples of up to so many numbers are summed in memory, and larger ones by Spark, to the same sum.
+IN_MEMORY_NUMBERS = 4_000_000
 
 
 class ToxicityModel(NamedTuple):
@@ -59,7 +62,7 @@ class ToxicityModel(NamedTuple):
 
 
 class Examples(NamedTuple):
-    """A sparse 0/1 matrix of distinct feature sets, and the share of the sample that has each."""
+    """A sparse 0/1 matrix of distinct feature sets, and the share of the texts that has each."""
 
     rows: np.ndarray
     columns: np.ndarray
@@ -74,12 +77,21 @@ class Examples(NamedTuple):
         return self.shares @ (scores - label) ** 2, np.append(by_feature, slopes.sum())
 
 
+class StoredExamples(NamedTuple):
+    """Distinct feature sets as a table: their ``columns``, and the ``share`` that has each."""
+
+    table: DataFrame
+
+    def risk(self, parameters: np.ndarray, label: int) -> tuple[float, np.ndarray]:
+        """What ``Examples.risk`` gives for the whole table, in one pass over it."""
+        terms = self.table.mapInArrow(partial(_sum_risk, parameters, label), "place long, x double")
+        places, values = terms.groupBy("place").sum("x").toArrow().columns
+        sums = np.bincount(places.to_numpy(), values.to_numpy(), len(parameters) + 1)
+        return sums[0], sums[1:]
+
+
 def learn_toxicity(
-    documents: DataFrame,
-    labels: DataFrame,
-    prior: float | None = None,
-    max_toxic: int = 20_000,
-    max_unlabelled: int = 50_000,
+    documents: DataFrame, labels: DataFrame, prior: float | None = None, max_toxic: int = 20_000
 ) -> ToxicityModel:
     """Train on the documents that ``labels`` (``doc_id``, ``toxic``) confirms as toxic.
 
@@ -87,9 +99,9 @@ def learn_toxicity(
     Rows labelled 0 only help to estimate ``prior``, the toxic share of the distinct texts; give it
     if the labels are not a fair sample.
 
-    At most ``max_toxic`` toxic and about ``max_unlabelled`` unlabelled texts, chosen by hash,
-    enter the fit. Every feature that two of the former share is compared with all texts, and every
-    one that is clearly overrepresented may get a weight.
+    At most ``max_toxic`` texts, chosen by hash, serve as toxic examples. Every feature that two of
+    them share is compared with all texts, and every one that is clearly overrepresented may get a
+    weight. The loss on unlabelled text is summed over all texts.
 
     Null labels and labels without a document are ignored, and a text with conflicting labels is
     toxic. With no toxic example, the model scores every text 0.
@@ -115,10 +127,9 @@ def learn_toxicity(
     size = corpus.select("digest").distinct().count()
     features = _telling_features(toxic, corpus.select("text").distinct(), size)
 
-    sample = corpus.where(F.pmod("digest", size) < max_unlabelled)
     parameters = fit_non_negative_risk(
-        _examples(toxic, features, max_toxic),
-        _examples(sample, features, max_unlabelled),
+        _examples(toxic, features),
+        _examples(corpus, features),
         prior,
         len(features),
         penalty=0.1 * prior / min(confirmed, max_toxic),
@@ -146,7 +157,12 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 
 
 def fit_non_negative_risk(
-    toxic: Examples, unlabelled: Examples, prior: float, size: int, penalty: float, steps: int = 500
+    toxic: Examples | StoredExamples,
+    unlabelled: Examples | StoredExamples,
+    prior: float,
+    size: int,
+    penalty: float,
+    steps: int = 500,
 ) -> np.ndarray:
     """``size`` weights of zero or more, then the bias, that minimise the corrected risk.
 
@@ -217,7 +233,7 @@ def _telling_features(toxic: DataFrame, corpus: DataFrame, size: int) -> np.ndar
     return np.sort(store(telling.select("feature")).toArrow()["feature"].to_numpy())
 
 
-def _examples(documents: DataFrame, features: np.ndarray, limit: int) -> Examples:
+def _examples(documents: DataFrame, features: np.ndarray) -> Examples | StoredExamples:
     def columns_of(texts: pa.Array) -> pa.ListArray:
         present, rows = _features(texts)
         found, columns = positions_in(features, present)
@@ -225,8 +241,26 @@ def _examples(documents: DataFrame, features: np.ndarray, limit: int) -> Example
         return lists_of(columns[order], rows[found][order], len(texts))
 
     columns = text_function(columns_of, "array<int>")("text").alias("columns")
-    sets = documents.select(text_digest(), columns).distinct()
-    table = sets.groupBy("columns").count().orderBy(F.xxhash64("columns")).limit(limit).toArrow()
-    lists, counts = table["columns"].combine_chunks(), table["count"].to_numpy()
+    sets = store(documents.select(text_digest(), columns).distinct().groupBy("columns").count())
+    texts, numbers = sets.agg(F.sum("count"), F.sum(F.size("columns") + 1)).first()
+    table = sets.select("columns", (F.col("count") / texts).alias("share"))
+    if numbers > IN_MEMORY_NUMBERS:
+        return StoredExamples(table)
+    # In a fixed order, so that the sums do not depend on how the rows were partitioned.
+    lists, shares = table.orderBy("columns").toArrow().columns
+    return _as_matrix(lists.combine_chunks(), shares.combine_chunks())
+
+
+def _as_matrix(lists: pa.ListArray, shares: pa.Array) -> Examples:
     rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-    return Examples(rows, lists.flatten().to_numpy(), counts / max(counts.sum(), 1))
+    return Examples(rows, lists.flatten().to_numpy(), shares.to_numpy())
+
+
+def _sum_risk(
+    parameters: np.ndarray, label: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A task's part of the loss, at place 0, and of the gradient, at the places after it."""
+    sums = np.zeros(len(parameters) + 1)
+    for batch in batches:
+        sums += np.append(*_as_matrix(*batch.columns).risk(parameters, label))
+    yield pa.record_batch({"place": np.flatnonzero(sums), "x": sums[sums != 0]})
