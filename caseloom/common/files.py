@@ -38,7 +38,8 @@ class FileSystem:
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._fs = self._path(location).getFileSystem(self._settings)
         self._published: set[str] = set()
 
     def qualified(self, path: str) -> str:
@@ -63,12 +64,15 @@ class FileSystem:
         """The bytes in a file, or in all files under a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
-    def copy(self, path: str, target: str) -> None:
-        """Copy a file to ``target``, which may be on another file system."""
-        destination, settings = self._path(target), self._fs.getConf()
-        other = destination.getFileSystem(settings)
-        tools = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
-        tools.copy(self._fs, self._path(path), other, destination, False, settings)
+    def alias(self, path: str, inside: str) -> str:
+        """A second path to the same file, ending in ``inside``. Nothing is copied or written.
+
+        It is a mount point of Hadoop's view file system, which tasks get with their settings.
+        """
+        target = self._fs.makeQualified(self._path(path)).toUri().toString()
+        table = uuid.uuid5(uuid.NAMESPACE_URL, f"{target} {inside}").hex
+        self._settings.set(f"fs.viewfs.mounttable.{table}.link./{inside}", target)
+        return f"viewfs://{table}/{inside}"
 
     def find(self, folder: str, pattern: str) -> list[str]:
         """The paths that match the glob ``pattern``, relative to ``folder``."""

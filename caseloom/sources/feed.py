@@ -20,7 +20,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from caseloom.common.files import Entry, FileSystem, is_hidden, literal_path
 from caseloom.common.literal import literal_rows
-from caseloom.common.scratch import scratch_folder
 from caseloom.operators.validation import conform_types, missing_columns
 from caseloom.schema import BATCH_DATE, RECORD_COLUMNS, batch_keys
 
@@ -110,15 +109,14 @@ class FeedFile:
 
     @cached_property
     def source(self) -> tuple[str, bool]:
-        """The path by which Spark can read the file, and whether that is a folder of pieces.
+        """The path by which Spark can read the file, and whether it is read as a folder's pieces.
 
-        Spark passes over a hidden file but reads a hidden folder, so the file is copied into one.
+        Spark passes over a hidden file but reads one in a hidden folder, so the file gets an alias
+        in such a folder. Tasks then read its byte ranges where it lies, as with any other file.
         """
         if self.in_pieces or not is_hidden(self.name):
             return literal_path(self.path), self.in_pieces
-        folder = f"{scratch_folder(self.feed.spark, 'hidden')}/{self.name}"
-        self.feed.system.copy(self.path, f"{folder}/piece.csv")
-        return literal_path(folder), True
+        return literal_path(self.feed.system.alias(self.path, f"{self.name}/piece.csv")), True
 
     @cached_property
     def header(self) -> Header:
@@ -254,7 +252,8 @@ def _file_name(paths: Sequence[str], in_pieces: bool) -> Column:
     tail = F.substring_index("_metadata.file_path", "/", -2 if in_pieces else -1)
     name = F.substring_index(tail, "/", 1)
     # Spark reports paths in URI form. Decoding every row is worth it only if a name needs it.
-    if not all(re.fullmatch(r"[\w.-]+", path.rpartition("/")[2], re.ASCII) for path in paths):
+    endings = (part for path in paths for part in path.split("/")[-2 if in_pieces else -1 :])
+    if not all(re.fullmatch(r"[\w.-]+", part, re.ASCII) for part in endings):
         name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return name.alias("file_name")
 

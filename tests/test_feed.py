@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from caseloom.common.scratch import shared_folder
 from caseloom.operators.validation import MissingColumnsError, conform_types, require_columns
 from caseloom.sources.export import write_daily_csv
 from caseloom.sources.feed import Feed, MissingFileError, day_of, scan_csv_history, scan_daily_csv
@@ -123,6 +124,30 @@ def test_history_is_typed_and_stops_at_the_given_day(spark, feed_dir):
     assert scan_csv_history(spark, str(feed_dir), through=day(-1)).count() == 0
 
 
+def test_a_hidden_file_is_read_in_ranges_without_being_copied(spark, feed_dir):
+    ids = [f"P{n}" for n in range(40_000)]
+    deliver(feed_dir, "_backlog.csv", *(f"{each},41,F,A10,Asthma,2024-01-01" for each in ids))
+    feed, shared = Feed(spark, str(feed_dir)), shared_folder(spark).removeprefix("file:")
+    before = set(os.listdir(shared))
+    read = feed.read_records(feed.files())
+    assert rows_of(read, "file_name", "patient_id") == in_order(("_backlog.csv", n) for n in ids)
+    assert read.rdd.getNumPartitions() > 1
+    assert set(os.listdir(shared)) <= before
+
+
+def test_hidden_files_keep_their_names_types_and_quoted_line_breaks(spark, feed_dir):
+    names = [".Late.csv", "_a b+%20,[é]{1}*.csv"]
+    for name in names:
+        deliver(feed_dir, name, 'P1,41,F,A10,"two\nlines",2024-01-01')
+    deliver(feed_dir, "parts.csv/a", 'P1,41,F,A10,"two\nlines",2024-01-01')
+    feed = Feed(spark, str(feed_dir), multiline=True)
+    read = rows_of(feed.read_records(feed.files()), "file_name", "diagnosis_description")
+    assert read == in_order((name, "two\nlines") for name in [*names, "parts.csv"])
+    lines = rows_of(feed.read_lines(feed.files()), "file_name")
+    assert lines == in_order([(name,) for name in [*names, "parts.csv"]] * 3)
+    assert dict(feed.read_as_delivered(feed.files()[0], infer=True).dtypes)["age"] == "int"
+
+
 def test_check_counts_malformed_lines_and_days_late(spark, feed_dir):
     lines = [LINE, "", "P2,41", LINE + ",", 'P3,41,F,A10,"a, ""b"", c",', HEADER]
     late = deliver(feed_dir, day(0), *lines)
