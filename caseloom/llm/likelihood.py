@@ -34,13 +34,12 @@ from caseloom.llm.blocks import (
 )
 from caseloom.llm.frames import store
 from caseloom.llm.lattice import Lattice
+from caseloom.llm.vocabulary import count_words
 from caseloom.llm.words import Words
 
 # A word is frequent if it makes up one in so many tokens, so there are at most so many of them.
 FREQUENT_WORDS = 1 << 21
 FREQUENT_WORD_BYTES = 32
-# Distinct words that a task counts in memory before it passes them on.
-TALLY_WORDS = 1 << 19
 # The given scores weigh as much as this many pieces of training text.
 PRIOR_PIECES = 10_000
 
@@ -71,8 +70,7 @@ def learn_language_model(
     gives them. With no pass, or no text, they are used as they are. A null text is an empty one,
     and repeated rows each count.
     """
-    counts = documents.select("text").mapInArrow(_count_words, "word binary, n long")
-    counts = store(counts.groupBy("word").agg(F.sum("n").alias("n")))
+    counts = store(count_words(documents, lambda texts: Words(texts, lower=True).take()))
     n_words, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n_texts, lattice = documents.count(), Lattice(piece_scores)
 
@@ -150,25 +148,6 @@ def score_likelihood(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def merged(tallies: list[pa.Table]) -> list[pa.RecordBatch]:
-        table = pa.concat_tables(tallies).group_by("word", use_threads=False)
-        return table.aggregate([("n", "sum")]).rename_columns(["word", "n"]).to_batches(1 << 16)
-
-    tallies = []
-    for block in text_blocks(batches, size=LARGE_BLOCK_BYTES):
-        tally = pc.value_counts(Words(block["text"], lower=True).take())
-        tallies.append(pa.table(tally.flatten(), names=["word", "n"]))
-        if sum(map(len, tallies)) > TALLY_WORDS:
-            yield from merged(tallies)
-            tallies.clear()
-    if tallies:
-        yield from merged(tallies)
-        tallies.clear()
-    # The worker goes on to score texts, and Arrow would keep what the tallies took.
-    pa.default_memory_pool().release_unused()
-
-
 def _expected_uses(counts: DataFrame, lattice: Lattice) -> np.ndarray:
     shared = share(counts.sparkSession, lattice)
 

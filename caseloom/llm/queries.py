@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from caseloom.llm.chat import format_chats
 from caseloom.llm.decontamination import find_contamination
+from caseloom.llm.exact_copies import exact_duplicate_groups
 from caseloom.llm.extraction import extract_main_text
 from caseloom.llm.frames import in_fold, store
 from caseloom.llm.lattice import read_piece_scores
@@ -137,3 +138,9 @@ def token_length_histogram(
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render the conversations that are not mere snapshots of longer ones."""
     return format_chats(read_table(spark, data_dir, "conversations"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the texts that differ at most in the case of A-Z, and keep the latest of each."""
+    digest = F.sha2("content", 256).alias("text_sha256")
+    return exact_duplicate_groups(read_table(spark, data_dir, "documents"), digest, keep="largest")
