@@ -40,6 +40,9 @@ CSV_DIALECT = {
 # A folder of pieces that holds a file of this name may have line breaks inside its quoted cells.
 MULTILINE_MARK = "_multiline"
 
+# Spark's CSV reader passes over a line without such a character, except in multiline mode.
+VISIBLE = r"[^\x00-\x20]"
+
 EXTRA_CELLS = "extra_cells"
 Header = tuple[str, ...]
 
@@ -150,11 +153,18 @@ class Feed:
     ``multiline`` allows line breaks inside the quoted cells of every file, and not only of those
     that are marked for it. It is off by default because Spark then has to read each file or piece
     in a single task.
+
+    A line that is empty or only spaces is no record. One of tabs or other control characters is,
+    but Spark's CSV reader drops it, so a plain scan of the lines picks those up. Where senders are
+    known to write none, ``control_lines=False`` saves reading the files that second time.
     """
 
-    def __init__(self, spark: SparkSession, root: str, multiline: bool = False):
+    def __init__(
+        self, spark: SparkSession, root: str, multiline: bool = False, control_lines: bool = True
+    ):
         self.spark = spark
         self.multiline = multiline
+        self.control_lines = control_lines
         self.system = FileSystem(spark, root)
         self.root = self.system.qualified(root)
 
@@ -206,10 +216,16 @@ class Feed:
         """One file under its own column names: as text, or with the types that Spark infers."""
         if not file.header:
             return self.spark.range(0).select()
-        path, _ = file.source
+        (path, in_pieces), header = file.source, file.header
         if infer:
-            return self._reader(file.multiline).csv(path, inferSchema=True)
-        return self._read_csv(file.header, [path], file.multiline).toDF(*file.header)
+            rows = self._reader(header, file.multiline).csv(path, inferSchema=True)
+        else:
+            rows = self._read_csv(header, [path], file.multiline).toDF(*header)
+        if file.multiline or not self.control_lines or not rows.columns:
+            return rows
+        cells = _lone_cell(len(rows.columns))
+        typed = (cell.try_cast(column.dataType) for cell, column in zip(cells, rows.schema))
+        return rows.union(self._control_lines(header, [path], in_pieces).select(*typed))
 
     def _scan(
         self, files: Iterable[FeedFile], project: Callable[[Header, list[Column]], list[Column]]
@@ -221,13 +237,30 @@ class Feed:
             rows = self._read_csv(header, paths, multiline).toDF(*places)
             cells = [F.col(place) for place in places]
             scans.append(rows.select(_file_name(paths, in_pieces), *project(header, cells)))
+            if self.control_lines and not multiline:
+                lines = self._control_lines(header, paths, in_pieces)
+                scans.append(lines.select("file_name", *project(header, _lone_cell(len(header)))))
         if not scans:
             return literal_rows(self.spark, [], "file_name string").select("*", *project((), []))
         return reduce(DataFrame.union, scans)
 
-    def _reader(self, multiline: bool) -> DataFrameReader:
+    def _control_lines(self, header: Header, paths: list[str], in_pieces: bool) -> DataFrame:
+        """The ``file_name`` and ``value`` of the records that the CSV reader takes for blank."""
+        line = F.col("value")
+        # The comparison turns nearly every line away by its first byte.
+        unseen = (line < "!") & ~line.rlike(VISIBLE) & (F.trim(line) != "")
+        lines = self.spark.read.text(paths).where(unseen)
+        lines = lines.select(_file_name(paths, in_pieces), "_metadata.file_path", line)
+        if _is_visible(header):
+            return lines
+        return lines.exceptAll(lines.where(line == header[0]).distinct())
+
+    def _reader(self, header: Header, multiline: bool) -> DataFrameReader:
         reader = self.spark.read.options(**CSV_DIALECT)
-        return reader.options(multiLine="true", lineSep="\n") if multiline else reader
+        if multiline:
+            return reader.options(multiLine="true", lineSep="\n")
+        # Looking for a header that it does not see, Spark would take the first record for it.
+        return reader.option("header", _is_visible(header))
 
     def _read_csv(self, header: Header, paths: list[str], multiline: bool) -> DataFrame:
         # Spark checks every piece against the header, so that a reordered piece fails instead of
@@ -235,7 +268,17 @@ class Feed:
         checkable = all(header) and len({name.lower() for name in header}) == len(header)
         names = header if checkable else [f"cell_{place}" for place in range(len(header))]
         schema = StructType([StructField(name, StringType()) for name in names])
-        return self._reader(multiline).csv(paths, schema=schema, enforceSchema=not checkable)
+        reader = self._reader(header, multiline)
+        return reader.csv(paths, schema=schema, enforceSchema=not checkable)
+
+
+def _is_visible(header: Header) -> bool:
+    return header == ("",) or bool(re.search(VISIBLE, ",".join(header)))
+
+
+def _lone_cell(width: int) -> list[Column]:
+    """The cells of a line ``value`` that has no comma."""
+    return [F.col("value"), *[F.lit(None).cast("string")] * (width - 1)]
 
 
 def _paths_by(files: Iterable[FeedFile], layout: Callable[[FeedFile], object]) -> dict:

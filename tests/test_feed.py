@@ -81,6 +81,31 @@ def test_cells_keep_everything_but_their_quoting(spark, feed_dir):
     assert read_all(spark, feed_dir, "patient_id", "age", "gender") == in_order(lines.values())
 
 
+@pytest.mark.parametrize("name", ["health_data_20240101.csv", "health_data_20240101.csv/piece"])
+def test_a_line_of_tabs_or_control_characters_is_a_record_for_every_reader(spark, feed_dir, name):
+    unseen = ["\t", "\t", " \t\t ", "\x01", "\0\0"]
+    deliver(feed_dir, name, *unseen, "", "  ", "\tP1,41")
+    feed, expected = Feed(spark, str(feed_dir)), in_order(zip([*unseen, "\tP1"]))
+    assert rows_of(scan_csv_history(spark, feed.root), "patient_id") == expected
+    for infer in (False, True):
+        assert rows_of(scan_daily_csv(spark, feed.root, day(0), infer), "patient_id") == expected
+    assert rows_of(check_feed(feed), "records", "short_records") == [(6, 6)]
+    assert rows_of(infer_column_types(feed).where("column_no = 1"), "filled_cells") == [(6,)]
+
+    trusting = Feed(spark, feed.root, control_lines=False)
+    assert trusting.read_records(trusting.files()).count() == 1
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_tab_goes_under_the_first_name_even_if_that_is_a_tab(spark, feed_dir, multiline):
+    deliver(feed_dir, "noted.csv", "\t", "x,P1", header="note,patient_id")
+    for piece in "ab":
+        deliver(feed_dir, f"tabs.csv/{piece}", piece, "\t", header="\t")
+    feed = Feed(spark, str(feed_dir), multiline)
+    extras = [{"note": "\t"}, {"note": "x"}, *({"\t": cell} for cell in "ab\t\t")]
+    assert rows_of(feed.read_records(feed.files()), "extra_cells") == in_order(zip(extras))
+
+
 def test_files_without_a_header_have_no_records(spark, feed_dir):
     deliver(feed_dir, day(0), header=None)
     deliver(feed_dir, day(1), HEADER, LINE, header="  ")
