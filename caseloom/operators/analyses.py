@@ -100,9 +100,9 @@ def age_distribution(
     return order_batches(counts, "age_group", F.desc("count"))
 
 
-def senior_flag(records: DataFrame, threshold: int = SENIOR_AGE) -> DataFrame:
-    """Every record, oldest first, flagged ``Y`` if the patient is a senior and ``N`` if not."""
-    flagged = records.select(
+def flag_seniors(records: DataFrame, threshold: int = SENIOR_AGE) -> DataFrame:
+    """Every record flagged ``Y`` if the patient is a senior and ``N`` if not, left where it is."""
+    return records.select(
         *batch_keys(records),
         "patient_id",
         "age",
@@ -110,7 +110,15 @@ def senior_flag(records: DataFrame, threshold: int = SENIOR_AGE) -> DataFrame:
         "diagnosis_description",
         senior_label(F.col("age"), threshold).alias("senior_citizen_flag"),
     )
-    return order_repeated_rows(flagged, F.desc("age"))
+
+
+def oldest_first(flagged: DataFrame, tasks: int | None = None) -> DataFrame:
+    return order_repeated_rows(flagged, F.desc("age"), tasks=tasks)
+
+
+def senior_flag(records: DataFrame, threshold: int = SENIOR_AGE) -> DataFrame:
+    """The rows of :func:`flag_seniors`, oldest first."""
+    return oldest_first(flag_seniors(records, threshold))
 
 
 def count_weekdays(records: DataFrame, *per: str) -> DataFrame:

@@ -1,14 +1,19 @@
 """Where rows go: days together for writing, and facts about days to every executor."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from caseloom.common.literal import literal_rows
 from caseloom.schema import BATCH_DATE
 
 ROWS_PER_WRITER = 250_000
+# With less than this to do, starting a task or a shuffle takes longer than the work.
+MIN_TASK_ROWS = 25_000
+MIN_TASK_BYTES = 1 << 20
 # Consecutive rows of an input partition that share a salt, as a power of two.
 SALT_RUN_BITS = 10
 
@@ -26,6 +31,21 @@ def fixed_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame, count: int) -> int:
+    """The session's number of shuffle partitions, or fewer if ``count`` rows cannot occupy them."""
+    return min(fixed_partitions(rows), count // MIN_TASK_ROWS + 1)
+
+
+def gather_if_small(counts: DataFrame) -> DataFrame:
+    """Stored aggregates in one partition, if their files are too small to be worth a second task.
+
+    Spark then groups, sorts and writes them in one job, with no shuffle. The size is the one that
+    it checks before a broadcast. Larger tables stay as they are.
+    """
+    size = counts._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return counts.coalesce(1) if int(str(size)) <= MIN_TASK_BYTES else counts
+
+
 def join_by_day(
     records: DataFrame, facts: DataFrame, on: Sequence[str] = (BATCH_DATE,), how: str = "left"
 ) -> DataFrame:
@@ -52,11 +72,21 @@ def cluster_records(
     therefore counted first, which reads one column, and a large day is salted over several writers.
     ``sized_like`` is counted in place of records that would be costly to compute twice.
     """
-    writers = F.ceil(F.count("*") / ROWS_PER_WRITER)
-    writer = F.pmod("salt", F.coalesce("writers", F.lit(1))).cast("int")
     counted = records if sized_like is None else sized_like
+    return _deal_to_writers(records, day, counted.groupBy(day).count())
+
+
+def cluster_counted_records(records: DataFrame, day: str, sizes: Mapping[date, int]) -> DataFrame:
+    """Like :func:`cluster_records`, without its extra scan, where the days' sizes are known."""
+    counts = literal_rows(records.sparkSession, sizes.items(), f"{day} date, count long")
+    return _deal_to_writers(records, day, counts)
+
+
+def _deal_to_writers(records: DataFrame, day: str, counts: DataFrame) -> DataFrame:
+    writers = F.ceil(F.col("count") / ROWS_PER_WRITER)
+    writer = F.pmod("salt", F.coalesce("writers", F.lit(1))).cast("int")
     return (
-        join_by_day(records, counted.groupBy(day).agg(writers.alias("writers")), [day])
+        join_by_day(records, counts.select(day, writers.alias("writers")), [day])
         .withColumn("salt", F.xxhash64(row_salt()))
         # A day's writers take consecutive partitions, so no two of them need share one.
         .repartitionById(fixed_partitions(records), F.pmod(F.hash(day), 2**30) + writer)

@@ -44,18 +44,53 @@ def cleaning_report(
     A batch that lacks a column is refused, so a stored ``missing_columns`` is always empty.
     Batches named in ``expected`` get a row of zeros if they have no records.
     """
-    groups = count_copies(conform_types(raw))
-    if placeholders := [(day, 0) for day in expected]:
-        empty = literal_rows(raw.sparkSession, placeholders, f"{BATCH_DATE} date, copies long")
-        groups = groups.unionByName(empty, allowMissingColumns=True)
-    nulls = [sum_where(F.col(name).isNull(), "copies").alias(name) for name in RECORD_COLUMNS]
-    return groups.groupBy(*batch_keys(raw)).agg(
+    groups = _with_duplicates(count_copies(conform_types(raw)), min_copies)
+    return report_tallies(with_empty_batches(groups, expected))
+
+
+def tally_records(records: DataFrame, min_copies: int = MIN_COPIES) -> DataFrame:
+    """Typed records reduced to what the daily summaries tell apart.
+
+    A row has a number of ``records`` and of ``duplicate_records``, the groups of copies among them.
+    Of ``patient_id`` is left whether there is one, and of ``diagnosis_date`` its weekday, so the
+    rows do not grow with the patients or the calendar.
+    """
+    coarser = {
+        "patient_id": F.when(F.col("patient_id").isNotNull(), True),
+        "diagnosis_date": F.dayofweek("diagnosis_date"),
+    }
+    return (
+        _with_duplicates(count_copies(records), min_copies)
+        .withColumns(coarser)
+        .groupBy(*batch_keys(records), *RECORD_COLUMNS)
+        .agg(*(F.sum(name).alias(name) for name in ("records", "duplicate_records")))
+    )
+
+
+def with_empty_batches(tallies: DataFrame, days: Iterable[date]) -> DataFrame:
+    """``tallies`` and, for each of ``days``, a row that stands for no record."""
+    if not (placeholders := [(day, 0, 0) for day in days]):
+        return tallies
+    columns = f"{BATCH_DATE} date, records long, duplicate_records long"
+    empty = literal_rows(tallies.sparkSession, placeholders, columns)
+    return tallies.unionByName(empty, allowMissingColumns=True)
+
+
+def report_tallies(tallies: DataFrame) -> DataFrame:
+    """The :func:`cleaning_report` of the records that ``tallies`` stand for."""
+    nulls = [sum_where(F.col(name).isNull()).alias(name) for name in RECORD_COLUMNS]
+    return tallies.groupBy(*batch_keys(tallies)).agg(
         F.array().cast("array<string>").alias("missing_columns"),
-        F.count_if(F.col("copies") >= min_copies).alias("duplicate_records"),
+        sum_where(F.lit(True), "duplicate_records").alias("duplicate_records"),
         F.struct(*nulls).alias("columns_with_null_count"),
     )
 
 
+def _with_duplicates(copies: DataFrame, min_copies: int) -> DataFrame:
+    is_group = (F.col("copies") >= min_copies).cast("long")
+    return copies.withColumn("duplicate_records", is_group).withColumnRenamed("copies", "records")
+
+
 def flatten_report(report: DataFrame) -> DataFrame:
     """A cleaning report with plain columns, for tools that cannot show nested ones."""
     nulls = F.col("columns_with_null_count")

@@ -24,16 +24,18 @@ def order_batches(rows: DataFrame, *order: Column | str) -> DataFrame:
     return rows.orderBy(*batch_keys(rows), *order, *rows.columns)
 
 
-def order_repeated_rows(rows: DataFrame, *order: Column | str) -> DataFrame:
+def order_repeated_rows(
+    rows: DataFrame, *order: Column | str, tasks: int | None = None
+) -> DataFrame:
     """Like :func:`order_batches`, for rows that may have any number of identical copies.
 
     A sort sends equal keys to one task. A salt as the last key lets it cut a run of copies into
-    ranges, which are as many as the session has shuffle partitions and hold equal numbers of rows.
+    ranges of equally many rows, for ``tasks`` tasks or else for each shuffle partition.
     """
     keys = [*batch_keys(rows), *order, *rows.columns]
     return (
         rows.withColumn("salt", row_salt())
-        .repartitionByRange(fixed_partitions(rows), *keys, "salt")
+        .repartitionByRange(tasks or fixed_partitions(rows), *keys, "salt")
         .drop("salt")
         .sortWithinPartitions(*keys)
     )

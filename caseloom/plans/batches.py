@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from caseloom.common.concurrency import run_concurrently
 from caseloom.operators.analyses import order_trend
-from caseloom.operators.layout import cluster_records
-from caseloom.operators.profiling import cleaning_report
-from caseloom.operators.validation import conform_types, require_columns
+from caseloom.operators.layout import cluster_records, gather_if_small
+from caseloom.operators.validation import require_columns
 from caseloom.plans import results
 from caseloom.plans.trend import RunningTrend
 from caseloom.schema import BATCH_DATE
@@ -31,23 +30,22 @@ def load_batches(records: DataFrame, store: Store, mode: str = "append") -> None
     # The trend is written last, so a day that it has counted has all its other tables.
     pending = trend.counts.missing(revisions)
     if pending or not revisions:
-        store_analyses(store, pending)
-    trend.recount(conform_types(archive.read(pending)), pending)
+        trend.replace_counts(store_analyses(store, pending).weekday_counts(), pending)
+    trend.catch_up()
     store_trend(store, trend, list(revisions)[-1:])
 
 
-def store_analyses(store: Store, revisions: Mapping[date, int]) -> None:
+def store_analyses(store: Store, revisions: Mapping[date, int]) -> results.DailyResults:
     """Store the report and the analyses of archived days, under the archive's own revisions."""
-    raw = store.table(results.RAW_ARCHIVE).read(revisions)
-    tables = results.daily_analyses(raw)
-    tables[results.CLEANING_REPORT] = cleaning_report(raw, expected=revisions)
-    writes = (partial(store.table(name).write, rows, revisions) for name, rows in tables.items())
+    derived = results.DailyResults(store.table(results.RAW_ARCHIVE).read(revisions), revisions)
+    writes = (partial(derived.write, store, name, revisions) for name in results.DERIVED_TABLES)
     run_concurrently(store.spark, writes)
+    return derived
 
 
 def store_trend(store: Store, trend: RunningTrend, days: Iterable[date]) -> None:
     """Store the trend as it now stands under each of ``days``."""
     revisions = dict.fromkeys(days, trend.totals.latest())
     dates = F.array(*map(F.lit, revisions)).cast("array<date>")
-    dated = trend.read().select(F.explode(dates).alias(BATCH_DATE), "*")
+    dated = gather_if_small(trend.read()).select(F.explode(dates).alias(BATCH_DATE), "*")
     store.table(results.WEEKDAY_TREND).write(order_trend(dated), revisions)

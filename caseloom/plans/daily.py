@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial, reduce
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,9 @@ from pyspark.sql import functions as F
 
 from caseloom.common.concurrency import run_concurrently
 from caseloom.common.literal import literal_rows
-from caseloom.operators.analyses import order_trend
-from caseloom.operators.profiling import cleaning_report
 from caseloom.operators.validation import MissingColumnsError
 from caseloom.plans import results
+from caseloom.plans.batches import store_trend
 from caseloom.plans.trend import FeedTrend
 from caseloom.schema import BATCH_DATE
 from caseloom.sources.deliveries import register
@@ -30,6 +30,9 @@ REJECTED_FILES = "rejected_files"
 
 DONE, MISSING, REJECTED = "done", "missing", "rejected"
 
+# A failure while catching up leaves at most so many days to be finished by the next run.
+DAYS_AT_ONCE = 31
+
 
 class Attempt(NamedTuple):
     """How the work on one day ended."""
@@ -62,25 +65,31 @@ class DailyJob:
         Raises :class:`MissingFileError` if the day has no file, and :class:`MissingColumnsError`,
         after archiving it, if the file lacks a mandatory column. No error moves the cursor.
         """
-        day = self.cursor(start)
-        self._load(day, self._list())
+        day, listing = self.cursor(start), self._list()
+        self._load([self.feed.daily_file(day, listing)], listing)
         return day
 
-    def catch_up(self, start: date) -> list[Attempt]:
+    def catch_up(self, start: date, days_at_once: int = DAYS_AT_ONCE) -> list[Attempt]:
         """Run day after day until a file is missing or rejected; that day is the last attempt.
 
-        The feed is listed once, so a file that lands meanwhile is left to the next run.
+        Up to ``days_at_once`` days that are waiting share their Spark jobs. The tables are those of
+        as many single runs, and the days enter the ledger in order, so a stop leaves no gap. The
+        feed is listed once, so a file that lands meanwhile is left to the next run.
         """
         day, listing, attempts = self.cursor(start), self._list(), []
+        accepted = {file.day: file for file in listing if (file.day or date.min) >= day}
+        accepted = {filed: file for filed, file in accepted.items() if file.accepted}
         while True:
+            ahead = (day + timedelta(days=number) for number in range(days_at_once))
+            files = [accepted[each] for each in takewhile(accepted.__contains__, ahead)]
             try:
-                self._load(day, listing)
+                self._load(files := files or [self.feed.daily_file(day, listing)], listing)
             except (MissingFileError, MissingColumnsError) as error:
                 log.warning("stopped: %s", error)
                 status = MISSING if isinstance(error, MissingFileError) else REJECTED
                 return [*attempts, Attempt(day, status, str(error))]
-            attempts.append(Attempt(day, DONE))
-            day += timedelta(days=1)
+            attempts += [Attempt(file.day, DONE) for file in files]
+            day += timedelta(days=len(files))
 
     def backfill(self) -> list[Attempt]:
         """Load every delivered day, past gaps and rejected files, in one Spark job per table.
@@ -98,7 +107,7 @@ class DailyJob:
         self._archive(pending + rejected)
         rejections = describe_files(self.feed.spark, rejected)
         self.store.table(REJECTED_FILES).write(rejections, _revisions(rejected))
-        self._analyse(pending, listing, trend_day=accepted[-1].day if accepted else None)
+        self._analyse(pending, listing, trend_days=[file.day for file in accepted[-1:]])
         self._complete(pending)
 
         attempts = [Attempt(file.day, DONE) for file in accepted]
@@ -111,54 +120,46 @@ class DailyJob:
     def _list(self) -> list[FeedFile]:
         return register(self.feed.csv_files(), self.store)
 
-    def _load(self, day: date, listing: Sequence[FeedFile]) -> None:
-        file = self.feed.daily_file(day, listing)
-        self._archive([file])
-        if file.missing_columns:
-            raise MissingColumnsError(file.missing_columns, file.name)
-        self._analyse([file], listing, trend_day=day)
-        self._complete([file])
+    def _load(self, files: Sequence[FeedFile], listing: Sequence[FeedFile]) -> None:
+        self._archive(files)
+        for file in files:
+            if file.missing_columns:
+                raise MissingColumnsError(file.missing_columns, file.name)
+        self._analyse(files, listing, trend_days=[file.day for file in files])
+        self._complete(files)
 
     def _archive(self, files: Sequence[FeedFile]) -> None:
         results.archive_files(self.feed, files, self.store)
         self._copy_to_mirror(results.RAW_ARCHIVE, _revisions(files))
 
     def _analyse(
-        self, files: Sequence[FeedFile], listing: Sequence[FeedFile], trend_day: date | None
+        self, files: Sequence[FeedFile], listing: Sequence[FeedFile], trend_days: Sequence[date]
     ) -> None:
-        # The archive is columnar, so each pass reads only what it needs and nothing is cached.
-        spark, revisions = self.feed.spark, _revisions(files)
-        raw = self.store.table(results.RAW_ARCHIVE).read(revisions)
-
-        def store_report() -> None:
-            report = cleaning_report(raw, expected=revisions)
-            self._write(results.CLEANING_REPORT, report, revisions)
-
-        def store_analyses() -> None:
-            tables = results.daily_analyses(raw).items()
-            run_concurrently(spark, (partial(self._write, *table, revisions) for table in tables))
-
-        steps = [store_analyses, store_report]
-        if trend_day is not None:
-            steps.append(partial(self._store_trend, trend_day, listing))
-        run_concurrently(spark, steps)
-
-    def _store_trend(self, day: date, listing: Sequence[FeedFile]) -> None:
-        trend = FeedTrend(self.feed, self.store)
-        version = trend.refresh(listing)
-        dated = trend.read().select(F.lit(day).alias(BATCH_DATE), "*")
-        self._write(results.WEEKDAY_TREND, order_trend(dated), {day: version})
+        revisions, trend, derived = _revisions(files), FeedTrend(self.feed, self.store), None
+        # A first run without any day still declares the tables.
+        if files or not self.store.table(LEDGER).exists():
+            raw = self.store.table(results.RAW_ARCHIVE).read(revisions)
+            derived = results.DailyResults(raw, revisions)
+
+        def write_trend() -> None:
+            if files:
+                trend.adopt(derived.weekday_counts(), files)
+            version = trend.refresh(listing)
+            store_trend(self.store, trend, trend_days)
+            self._copy_to_mirror(results.WEEKDAY_TREND, dict.fromkeys(trend_days, version))
+
+        def write_table(name: str) -> None:
+            derived.write(self.store, name, revisions)
+            self._copy_to_mirror(name, revisions)
+
+        steps = [write_trend] if trend_days else []
+        steps += [partial(write_table, name) for name in results.DERIVED_TABLES if derived]
+        run_concurrently(self.feed.spark, steps)
 
     def _complete(self, files: Sequence[FeedFile]) -> None:
-        entries = describe_files(self.feed.spark, files).drop("missing_columns")
-        stamped = entries.withColumn("completed_at", F.current_timestamp())
-        for day in self.store.table(LEDGER).write(stamped, _revisions(files)):
+        for day in enter_in_ledger(self.store, files, _revisions(files)):
             log.info("completed %s", day)
 
-    def _write(self, name: str, rows: DataFrame, revisions: Mapping[date, int]) -> None:
-        self.store.table(name).write(rows, revisions)
-        self._copy_to_mirror(name, revisions)
-
     def _copy_to_mirror(self, name: str, revisions: Mapping[date, int]) -> None:
         if self.mirror and revisions:
             self.mirror.publish(self.store.table(name).read(revisions), name, revisions)
@@ -168,6 +169,15 @@ def _revisions(files: Iterable[FeedFile]) -> dict[date, int]:
     return {file.day: file.revision for file in files}
 
 
+def enter_in_ledger(
+    store: Store, files: Iterable[FeedFile], revisions: Mapping[date, int]
+) -> list[date]:
+    """Mark days as complete, the earliest first, and return those that were not yet."""
+    entries = describe_files(store.spark, files).drop("missing_columns")
+    stamped = entries.withColumn("completed_at", F.current_timestamp())
+    return store.table(LEDGER).write(stamped, revisions)
+
+
 def run_daily(
     spark: SparkSession,
     root: str,
@@ -184,7 +194,7 @@ def read_completed(store: Store, name: str) -> DataFrame:
     """One of the job's tables as the ledger has it: nothing rejected, and nothing half written."""
     completed, table = store.table(LEDGER).revisions(), store.table(name)
     if name != results.WEEKDAY_TREND:
-        return table.read(completed)
+        return table.read(table.revisions(up_to=completed))
     # The trend's revisions follow the whole feed rather than the day's file.
     stored = table.revisions()
     return table.read({day: stored[day] for day in stored if day in completed})

@@ -6,7 +6,7 @@ days are read, in one column, and not written. A receipt closes the request; unt
 another call takes the request up again.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from datetime import date
 from typing import NamedTuple
 
@@ -18,16 +18,16 @@ from caseloom.operators.validation import conform_types
 from caseloom.plans import results
 from caseloom.plans.batches import store_analyses, store_trend
 from caseloom.plans.daily import LEDGER
+from caseloom.plans.results import DERIVED_TABLES
 from caseloom.plans.trend import FeedTrend, RunningTrend
 from caseloom.schema import BATCH_DATE
 from caseloom.sources.blocklist import Blocklist
 from caseloom.sources.deliveries import reissue
 from caseloom.sources.feed import Feed, daily_file_name
-from caseloom.sources.store import FIRST_REVISION, BatchTable, Store
+from caseloom.sources.store import FIRST_REVISION, BatchTable, Store, next_revisions
 
 RECEIPTS = "erasures"
 RECEIPT_COLUMNS = f"{BATCH_DATE} date, erased_rows long, restated_as long"
-DERIVED_TABLES = (results.CLEANING_REPORT, *results.DAILY_ANALYSES)
 
 
 class Erasure(NamedTuple):
@@ -60,7 +60,7 @@ def erase_patients(store: Store, patients: DataFrame, feed: Feed | None = None)
     tables = [*map(store.table, (results.RAW_ARCHIVE, *DERIVED_TABLES))]
     if request != closed:
         erased = _count_matches(tables[0], blocklist, closed)
-        revisions = _next_revisions(tables if feed else [*tables, trend.counts], erased)
+        revisions = next_revisions(tables if feed else [*tables, trend.counts], erased)
         if feed:
             _reissue_files(feed, store, revisions, closed)
         _restate_days(store, revisions)
@@ -86,11 +86,6 @@ def _count_matches(archive: BatchTable, blocklist: Blocklist, after: int | None)
     return dict(counts.groupBy(BATCH_DATE).agg(F.max_by("count", "revision")).collect())
 
 
-def _next_revisions(tables: Iterable[BatchTable], days: Iterable[date]) -> dict[date, int]:
-    stored = [table.revisions() for table in tables]
-    return {day: max(each.get(day, FIRST_REVISION) for each in stored) + 1 for day in days}
-
-
 def _reissue_files(
     feed: Feed, store: Store, revisions: Mapping[date, int], after: int | None
 ) -> None:

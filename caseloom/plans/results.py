@@ -1,21 +1,21 @@
 """The tables of the daily job, and how a batch gets into them."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.common.scratch import materialize
-from caseloom.operators import analyses
+from caseloom.operators import analyses, profiling
 from caseloom.operators.cleaning import drop_null_key, median_of_counts
-from caseloom.operators.layout import cluster_summaries
+from caseloom.operators.layout import cluster_summaries, gather_if_small, tasks_for
 from caseloom.operators.validation import conform_types
 from caseloom.schema import BATCH_DATE, RECORD_COLUMNS
 from caseloom.sources.blocklist import Blocklist
 from caseloom.sources.deliveries import register
 from caseloom.sources.feed import EXTRA_CELLS, Feed, FeedFile, as_text_records
-from caseloom.sources.store import FIRST_REVISION, Store
+from caseloom.sources.store import Store, next_revisions
 
 # The names under which downstream applications find the seven tables.
 RAW_ARCHIVE = "healthcare_raw_data"
@@ -33,25 +33,54 @@ SUMMARIES: dict[str, Callable[..., DataFrame]] = {
     AGE_GROUPS: analyses.age_distribution,
 }
 DAILY_ANALYSES = SUMMARIES | {SENIOR_FLAGS: analyses.senior_flag}
+DERIVED_TABLES = (CLEANING_REPORT, *DAILY_ANALYSES)
 
 
-def daily_analyses(raw: DataFrame) -> dict[str, DataFrame]:
-    """All of ``DAILY_ANALYSES`` for raw batches, with their common work done once.
+class DailyResults:
+    """The ``DERIVED_TABLES`` of the raw batches of ``days``, with their common work done once.
 
-    One pass reduces the records to counts. Those give each day's median age and, with the ages
-    filled, the three summaries. No analysis reads the diagnosis date, so that is not filled.
+    One pass reduces the records to tallies. Those give the reports, each day's median age, the
+    three summaries and the counts by weekday. Only the senior flags read the records again. No
+    analysis reads the diagnosis date, so that is not filled.
     """
-    records = drop_null_key(conform_types(raw))
-    kinds = (BATCH_DATE, "diagnosis_code", "diagnosis_description", "gender", "age")
-    counts = materialize(records.groupBy(*kinds).agg(F.count("*").alias("records")))
-    medians = counts.groupBy(BATCH_DATE).agg(median_of_counts("age").cast("int")).collect()
-    by_day = F.create_map(*(F.lit(value) for pair in medians for value in pair))
-    age = F.coalesce("age", F.try_element_at(by_day.cast("map<date, int>"), BATCH_DATE))
-    summaries = {
-        name: summary(counts.withColumn("age", age), weight="records")
-        for name, summary in SUMMARIES.items()
-    }
-    return summaries | {SENIOR_FLAGS: analyses.senior_flag(records.withColumn("age", age))}
+
+    def __init__(self, raw: DataFrame, days: Iterable[date]):
+        self._records = conform_types(raw)
+        tallies = materialize(profiling.tally_records(self._records))
+        self._tallies = gather_if_small(profiling.with_empty_batches(tallies, days))
+
+        by_day = drop_null_key(self._tallies).groupBy(BATCH_DATE)
+        facts = by_day.agg(median_of_counts("age").cast("int"), F.sum("records")).collect()
+        self._sizes = {day: size for day, _, size in facts}
+        medians = F.create_map(*(F.lit(value) for fact in facts for value in fact[:2]))
+        self._age = F.coalesce("age", F.try_element_at(medians.cast("map<date, int>"), BATCH_DATE))
+
+    def rows(self, name: str) -> DataFrame:
+        """What the table ``name`` has for all the days."""
+        if name == CLEANING_REPORT:
+            return profiling.report_tallies(self._tallies)
+        if name == SENIOR_FLAGS:
+            return analyses.flag_seniors(self._cleaned(self._records))
+        return SUMMARIES[name](self._cleaned(self._tallies), weight="records")
+
+    def weekday_counts(self) -> DataFrame:
+        """Each day's uncleaned records, counted as ``analyses.count_weekdays`` does."""
+        weekday = F.col("diagnosis_date").alias("dayofweek")
+        kinds = self._tallies.groupBy(BATCH_DATE, "diagnosis_description", weekday)
+        return kinds.agg(F.sum("records").alias("count")).where("count > 0")
+
+    def write(self, store: Store, name: str, revisions: Mapping[date, int]) -> None:
+        """Store some of the days in the table ``name``, unless it has those revisions already."""
+        table = store.table(name)
+        pending = table.missing(revisions)
+        rows = self.rows(name).where(F.col(BATCH_DATE).isin(*pending))
+        if name == SENIOR_FLAGS:
+            count = sum(self._sizes.get(day, 0) for day in pending)
+            rows = analyses.oldest_first(rows, tasks_for(rows, count))
+        table.write(rows, pending)
+
+    def _cleaned(self, rows: DataFrame) -> DataFrame:
+        return drop_null_key(rows).withColumn("age", self._age)
 
 
 def write_result(
@@ -81,8 +110,9 @@ def write_result(
         rows = rows.drop(BATCH_DATE).select(F.lit(batch_date).alias(BATCH_DATE), "*")
     stored = table.revisions()
     wanted = [day for day in days if mode == "replace" or day not in stored]
-    revisions = {day: stored.get(day, FIRST_REVISION - 1) + 1 for day in wanted}
-    return table.write(screen(rows), revisions)
+    # The archive's numbers pass on to the tables made from it, where a repair may have used some.
+    numbered_alike = map(store.table, DERIVED_TABLES if name == RAW_ARCHIVE else ())
+    return table.write(screen(rows), next_revisions([table, *numbered_alike], wanted))
 
 
 def archive_raw(

@@ -6,17 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.operators.analyses import count_weekdays, order_trend, weekday_trend
-from caseloom.operators.layout import cluster_summaries
+from caseloom.operators.layout import cluster_summaries, gather_if_small
 from caseloom.operators.resends import winning_resends
 from caseloom.operators.validation import conform_types
 from caseloom.plans.history import resend_revisions
 from caseloom.schema import BATCH_DATE
 from caseloom.sources.blocklist import Blocklist
 from caseloom.sources.deliveries import register
-from caseloom.sources.feed import Feed, FeedFile
+from caseloom.sources.feed import DAILY_PREFIX, DAILY_SUFFIX, Feed, FeedFile
 from caseloom.sources.store import Batch, Store
 
 
+def sum_counts(counts: DataFrame) -> DataFrame:
+    """The trend that counts by disease and weekday add up to."""
+    totals = counts.groupBy("diagnosis_description", "dayofweek").agg(F.sum("count").alias("count"))
+    return order_trend(totals.where(F.col("count") > 0))
+
+
 class RunningTrend:
     """Records per disease and weekday over all batches.
 
@@ -33,7 +39,7 @@ class RunningTrend:
     def load(self, records: DataFrame) -> int:
         """Count the batches that are new, and return the version of the totals."""
         self.counts.append(self._count(records))
-        return self._update_totals(self.counts.revisions())
+        return self.catch_up()
 
     def merge_resends(self, resends: DataFrame) -> int:
         """Let each day's last correction take the place of what was counted for that day."""
@@ -41,9 +47,22 @@ class RunningTrend:
 
     def recount(self, records: DataFrame, revisions: Mapping[Batch, int]) -> int:
         """Count the named batches under the given revisions, in place of any lower ones."""
-        self.counts.write(self._count(records), revisions)
+        self.replace_counts(count_weekdays(records, self.key), revisions)
+        return self.catch_up()
+
+    def replace_counts(self, counts: DataFrame, revisions: Mapping[Batch, int]) -> None:
+        """Store batches that were counted elsewhere. The totals follow at their next update."""
+        self.counts.write(cluster_summaries(counts, self.key), revisions)
+
+    def catch_up(self) -> int:
+        """Bring the totals up to the stored counts, and return their version."""
         return self._update_totals(self.counts.revisions())
 
+    def restate(self, totals: DataFrame, lowest_version: int) -> None:
+        """Put totals that were counted afresh in place of the running ones."""
+        version = self.totals.latest()
+        self.totals.write(totals, max(version + 1, lowest_version), self.totals.note(version))
+
     def read(self) -> DataFrame:
         return self.totals.snapshot()
 
@@ -67,12 +86,7 @@ class RunningTrend:
             replaced = self.counts.read(dict(included.items() - wanted.items())).drop(self.key)
             taken_back = replaced.withColumn("count", -F.col("count"))
             changes = changes.unionByName(taken_back).unionByName(self.totals.snapshot())
-        totals = (
-            changes.groupBy("diagnosis_description", "dayofweek")
-            .agg(F.sum("count").alias("count"))
-            .where(F.col("count") > 0)
-        )
-        return self.totals.append(order_trend(totals), note=wanted)
+        return self.totals.append(sum_counts(gather_if_small(changes)), note=wanted)
 
 
 class FeedTrend(RunningTrend):
@@ -85,6 +99,13 @@ class FeedTrend(RunningTrend):
         super().__init__(store, "file_name")
         self.feed = feed
 
+    def adopt(self, counts: DataFrame, files: Iterable[FeedFile]) -> None:
+        """Take the counts of registered daily files, by batch date, to spare reading them again."""
+        digits = F.date_format(BATCH_DATE, "yyyyMMdd")
+        name = F.concat(F.lit(DAILY_PREFIX), digits, F.lit(DAILY_SUFFIX)).alias(self.key)
+        revisions = {file.name: file.revision for file in files}
+        self.replace_counts(counts.select(name, "*").drop(BATCH_DATE), revisions)
+
     def refresh(self, listing: Iterable[FeedFile] | None = None) -> int:
         """Follow the files that came, changed or went, and return the version of the totals.
 

@@ -102,9 +102,13 @@ class BatchTable(_Table):
         super().__init__(store, name)
         self.key = key
 
-    def revisions(self) -> dict[Batch, int]:
-        """The current revision of every stored batch."""
-        return dict(sorted(self._stored()))
+    def revisions(self, up_to: Mapping[Batch, int] | None = None) -> dict[Batch, int]:
+        """The highest revision of every stored batch, or of the named ones ``up_to`` a number."""
+        return {
+            batch: revision
+            for batch, revision in sorted(self._stored())
+            if up_to is None or revision <= up_to.get(batch, FIRST_REVISION - 1)
+        }
 
     def missing(self, revisions: Mapping[Batch, int]) -> dict[Batch, int]:
         """Those of ``revisions`` that have not been stored."""
@@ -195,6 +199,14 @@ class BatchTable(_Table):
         return date.fromisoformat(value) if is_dated else value
 
 
+def next_revisions(tables: Iterable[BatchTable], batches: Iterable[Batch]) -> dict[Batch, int]:
+    """For each batch, the lowest revision above all that any of ``tables`` has for it."""
+    stored = [table.revisions() for table in tables]
+    return {
+        batch: max(each.get(batch, FIRST_REVISION - 1) for each in stored) + 1 for batch in batches
+    }
+
+
 class VersionedTable(_Table):
     """A table written in numbered steps, in folders ``version=<number>``.
 

@@ -120,6 +120,9 @@ class Executions:
     def plans(self) -> list[str]:
         return [execution.physicalPlanDescription() for execution in self._new()]
 
+    def jobs(self) -> int:
+        return sum(execution.jobs().size() for execution in self._new())
+
     def total(self, metric: str) -> int:
         """The sum of a counter, such as "shuffle records written", over all plans."""
         values = {}

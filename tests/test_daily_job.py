@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from caseloom.common.files import FileSystem
+from caseloom.operators import layout
 from caseloom.operators.validation import MissingColumnsError
 from caseloom.plans import results
 from caseloom.plans.daily import (
@@ -18,7 +19,7 @@ from caseloom.plans.daily import (
 from caseloom.sources.documents import DocumentTarget
 from caseloom.sources.feed import Feed, MissingFileError
 from caseloom.sources.store import Store
-from tests.support import HEADER, deliver, rows_of, stored_files
+from tests.support import HEADER, Executions, deliver, rows_of, stored_files
 
 TABLES = [
     results.RAW_ARCHIVE,
@@ -208,3 +209,49 @@ def test_every_table_is_mirrored_as_documents(spark, feed_dir, store, tmp_path):
     run_daily(spark, str(feed_dir), store.root, FEB_28, mirror)
     assert sorted(path.name for path in Path(mirror.location).iterdir()) == sorted(TABLES)
     assert {name: rows_of(mirror.read(spark, name)) for name in TABLES} == contents(store)
+
+
+def test_a_new_day_takes_few_jobs_and_its_file_is_parsed_once(spark, job, feed_dir):
+    deliver(feed_dir, FEB_28, *LINES)
+    job.run(FEB_28)
+    deliver(feed_dir, FEB_29, *LINES)
+    executions = Executions(spark)
+    job.run(FEB_28)
+    assert executions.jobs() <= 17
+    assert sum("Scan csv" in plan for plan in executions.plans()) == 1
+
+
+def test_days_loaded_together_give_the_tables_of_single_runs(spark, job, feed_dir, tmp_path):
+    for number, filed in enumerate((FEB_28, FEB_29, MAR_1)):
+        deliver(feed_dir, filed, *LINES[number:], *[LINES[1]] * number)
+    deliver(feed_dir, MAR_2, "P1", header="patient_id")
+    deliver(feed_dir, MAR_3, *LINES)
+    executions = Executions(spark)
+    attempts = job.catch_up(FEB_28)
+    assert executions.jobs() <= 21
+
+    # Without the short cut for small tallies, too.
+    single = DailyJob(job.feed, Store(spark, str(tmp_path / "single")))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(layout, "MIN_TASK_BYTES", 0)
+        assert single.catch_up(FEB_28, days_at_once=1) == attempts
+    assert [attempt.status for attempt in attempts] == ["done"] * 3 + ["rejected"]
+    assert contents(job.store) == contents(single.store)
+
+
+def test_a_stop_among_the_ledger_entries_leaves_no_gap(job, feed_dir):
+    for filed in (FEB_28, FEB_29, MAR_1):
+        deliver(feed_dir, filed, *LINES)
+    publish = FileSystem.publish
+
+    def fail_at_the_second_day(files, staged, path):
+        if f"/{LEDGER}/batch_date={FEB_29}" in path:
+            raise OSError("the disk is gone")
+        publish(files, staged, path)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="the disk is gone"):
+        patch.setattr(FileSystem, "publish", fail_at_the_second_day)
+        job.catch_up(FEB_28)
+    assert job.cursor(FEB_28) == FEB_29
+    assert [attempt.day for attempt in job.catch_up(FEB_28)] == [FEB_29, MAR_1, MAR_2]
+    assert read_completed(job.store, results.SENIOR_FLAGS).count() == 9
