@@ -1,6 +1,8 @@
 """Write records as daily CSV files, in the form in which the feed delivers them."""
 
 import json
+from bisect import bisect_left
+from collections import Counter
 from datetime import date
 from typing import NamedTuple
 
@@ -8,16 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.common.files import FileSystem
-from caseloom.operators.layout import cluster_records
+from caseloom.functions.checksums import row_hash, sum_of_hashes
+from caseloom.operators.layout import cluster_counted_records
 from caseloom.operators.validation import conform_types
 from caseloom.schema import RECORD_COLUMNS, batch_keys
 from caseloom.sources.feed import CSV_DIALECT, MULTILINE_MARK, Feed, daily_file_name
 
 # A file whose cells hold line breaks cannot be split when it is read, so the pieces are kept small.
 RECORDS_PER_PIECE = 2_000_000
-# The loads that have been exported, each a folder with a note and the pieces not yet in place.
+# The loads that have been exported, in folders numbered from 0 without a gap. Each has a note of
+# its own batches, one of all batches so far, and the pieces that are not yet in place.
 JOURNAL = "_exports"
 NOTE = "_load.json"
+ALL_NOTES = "_loads.json"
+MAX_LOADS = 10**8
 
 
 class Part(NamedTuple):
@@ -26,6 +32,7 @@ class Part(NamedTuple):
     batch: str | None
     day: date
     checksum: int
+    records: int
     multiline: bool
 
 
@@ -38,16 +45,15 @@ def write_daily_csv(records: DataFrame, root: str) -> list[date]:
     without a batch date are a single batch, known by its content.
 
     A load is committed by one rename and then moved into place. After a failure, the next export
-    finishes the move, so no row is lost or doubled.
+    finishes the move, so no row is lost or doubled. The records are read twice: for their checksums
+    and the days' sizes, and to be written. Of the earlier loads, only the last is looked into.
     """
     spark, day = records.sparkSession, F.col("diagnosis_date")
     files, journal = FileSystem(spark, root), f"{root}/{JOURNAL}"
-    files.make_folder(journal)
-    loads = [path.partition("/")[0] for path in files.find(journal, f"*/{NOTE}")]
-    exported, written = {}, set()
-    for load in loads:
-        exported |= json.loads(files.first_line(f"{journal}/{load}/{NOTE}"))
-        written |= _move_into_place(files, f"{journal}/{load}", root)
+    loads = bisect_left(range(MAX_LOADS), True, key=lambda n: not files.exists(_load(journal, n)))
+    exported = _exported_batches(files, journal, loads)
+    # Every export finishes the one before it, so only the last can be unfinished.
+    written = _move_into_place(files, _load(journal, loads - 1), root) if loads else set()
 
     keys = batch_keys(records)
     batch = (F.col(*keys) if keys else F.lit(None)).cast("string")
@@ -62,27 +68,42 @@ def write_daily_csv(records: DataFrame, root: str) -> list[date]:
         raise FileExistsError(f"{daily_file_name(min(taken))} is not a folder that can take pieces")
 
     is_new = F.col("batch").isin(*(new.keys() - {None})) | (F.col("batch").isNull() & (None in new))
+    sizes = Counter()
+    for part in parts:
+        sizes[part.day] += part.records
+    rows = cluster_counted_records(dated.where(is_new).drop("batch"), "day", sizes)
     with files.staging(root) as staging:
-        cluster_records(dated.where(is_new).drop("batch"), "day").write.partitionBy("day").options(
-            **CSV_DIALECT, lineSep="\n", maxRecordsPerFile=RECORDS_PER_PIECE
-        ).csv(f"{staging}/load")
+        writer = rows.write.partitionBy("day").options(**CSV_DIALECT, lineSep="\n")
+        writer.option("maxRecordsPerFile", RECORDS_PER_PIECE).csv(f"{staging}/load")
         for marked in {part.day for part in parts if part.multiline}:
             files.write_text(f"{staging}/load/day={marked}/{MULTILINE_MARK}", "")
         files.write_text(f"{staging}/load/{NOTE}", json.dumps(dict(new.values())))
-        files.publish(f"{staging}/load", committed := f"{journal}/{len(loads):08}")
-    return sorted(written | _move_into_place(files, committed, root))
+        files.write_text(f"{staging}/load/{ALL_NOTES}", json.dumps(exported | dict(new.values())))
+        files.publish(f"{staging}/load", _load(journal, loads))
+    return sorted(written | _move_into_place(files, _load(journal, loads), root))
+
+
+def _load(journal: str, number: int) -> str:
+    return f"{journal}/{number:08}"
+
+
+def _exported_batches(files: FileSystem, journal: str, loads: int) -> dict[str, int]:
+    """Each exported batch's checksum, read backwards up to a load that sums up those before it."""
+    exported = {}
+    for load in (_load(journal, number) for number in reversed(range(loads))):
+        if files.exists(f"{load}/{ALL_NOTES}"):
+            return exported | json.loads(files.first_line(f"{load}/{ALL_NOTES}"))
+        exported |= json.loads(files.first_line(f"{load}/{NOTE}"))
+    return exported
 
 
 def _summarize(dated: DataFrame) -> list[Part]:
     """One part for each batch and day, which the calendar bounds."""
-    cells = [F.col(name).cast("string") for name in RECORD_COLUMNS]
-    # The null flags keep a value that moves to another column from hashing alike.
-    row_hash = F.xxhash64(*RECORD_COLUMNS, *(cell.isNull() for cell in cells))
     text = F.concat_ws("", *(name for name, kind in dated.dtypes if kind == "string"))
-    sums = dated.groupBy("batch", "day").agg(
-        F.sum(row_hash.cast("decimal(20, 0)")), F.max(text.contains("\n") | text.contains("\r"))
-    )
-    return [Part(batch, day, int(total), breaks) for batch, day, total, breaks in sums.collect()]
+    has_break = text.contains("\n") | text.contains("\r")
+    hashed = dated.withColumn("hash", row_hash([F.col(name) for name in RECORD_COLUMNS]))
+    sums = hashed.groupBy("batch", "day").agg(sum_of_hashes("hash"), F.count("*"), F.max(has_break))
+    return [Part(batch, day, int(total), *rest) for batch, day, total, *rest in sums.collect()]
 
 
 def _new_batches(parts: list[Part], exported: dict[str, int]) -> dict[str | None, tuple[str, int]]:

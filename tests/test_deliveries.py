@@ -1,17 +1,20 @@
 """Exports, corrections and odd file names: no delivered row may be lost or doubled."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from caseloom.common.files import FileSystem
+from caseloom.common.literal import literal_rows
+from caseloom.functions.checksums import sum_of_hashes
 from caseloom.plans import results
 from caseloom.plans.daily import DailyJob, read_completed, run_daily
 from caseloom.plans.register import PatientRegister
 from caseloom.plans.trend import recount_trend
 from caseloom.schema import BATCH_DATE, RECORD_COLUMNS
-from caseloom.sources.export import write_daily_csv
+from caseloom.sources.export import ALL_NOTES, write_daily_csv
 from caseloom.sources.feed import Feed, daily_file_name, scan_csv_history, scan_daily_csv
 from caseloom.sources.increments import MergedTable
 from caseloom.sources.inspection import check_feed, infer_column_types
@@ -68,6 +71,45 @@ def test_rows_that_an_export_cannot_add_are_refused_and_not_dropped(spark, feed_
         write_daily_csv(records(spark, BATCHES[1]), str(feed_dir))
 
 
+def test_an_export_scans_twice_and_looks_into_the_last_load_alone(
+    spark, feed_dir, tmp_path, monkeypatch
+):
+    for batch in BATCHES:
+        write_daily_csv(records(spark, batch), str(feed_dir))
+    records(spark, [record(on=7)]).write.parquet(str(tmp_path / "new"))
+    new, opened = spark.read.parquet(str(tmp_path / "new")), []
+
+    def watched(method):
+        def note_and_call(files, path, *more):
+            opened.extend(re.findall(r"_exports(?:/\d+)?", path))
+            return method(files, path, *more)
+
+        return note_and_call
+
+    for name in ("find", "entries", "first_line"):
+        monkeypatch.setattr(FileSystem, name, watched(getattr(FileSystem, name)))
+    executions = Executions(spark)
+    assert write_daily_csv(new, str(feed_dir)) == [day(7)]
+    assert set(opened) == {"_exports/00000002", "_exports/00000003"}
+    final_plans = (plan.split("== Initial Plan ==")[0] for plan in executions.plans())
+    assert sum(plan.count("Scan parquet") for plan in final_plans) == 2
+
+
+def test_a_journal_without_summaries_is_read_load_by_load(spark, feed_dir):
+    for batch in BATCHES[:2]:
+        write_daily_csv(records(spark, batch), str(feed_dir))
+    for summary in feed_dir.rglob(ALL_NOTES):
+        summary.unlink()
+    write_daily_csv(records(spark, sum(BATCHES, [])), str(feed_dir))
+    assert exported(spark, feed_dir) == EXPORTED
+
+
+def test_hashes_are_summed_exactly(spark):
+    values = [2**63 - 1] * 5 + [-(2**63), -1, 0x0123456789ABCDEF]
+    hashes = literal_rows(spark, zip(values), "hash long")
+    assert hashes.agg(sum_of_hashes("hash")).first()[0] == sum(values)
+
+
 def test_line_breaks_survive_the_daily_job(spark, feed_dir, store):
     write_daily_csv(records(spark, sum(BATCHES, [])), str(feed_dir))
     expected = in_order((row[0], row[4]) for row in EXPORTED if row[5] == day(0))
