@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from caseloom.operators.validation import MissingColumnsError
+from caseloom.plans.audit import FeedAudit
 from caseloom.plans.daily import REJECTED, Attempt, DailyJob, reconcile
 from caseloom.plans.erasure import erase_patients
 from caseloom.queries import (
@@ -48,7 +49,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 for a rejected or missing file, or an open erasure."""
+    """Run a command. It exits with 1 for a rejected or missing file, or other work left open."""
     args = _parser().parse_args(argv)
     if args.command is None:
         for name, query in named_queries().items():
@@ -104,6 +105,18 @@ def _erase(spark: SparkSession, args: argparse.Namespace) -> int:
     return int(bool(left))
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Compare the stored tables with what the feed's files now give."""
+    audit = FeedAudit(Store(spark, args.output), _feed(spark, args))
+    faults = [finding for finding in audit.findings if finding.is_fault]
+    for day, table, stored, missing, surplus in faults:
+        print(f"{table} {day or 'in all'}: {stored} stored, {missing} missing, {surplus} surplus")
+    if args.repair:
+        audit.repair()
+    print(f"{len(faults)} of {len(audit.findings)} {'were repaired' if args.repair else 'differ'}")
+    return int(bool(faults) and not args.repair)
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> int:
     """Clean and store daily files as they land."""
     trigger = {"processingTime": args.every} if args.every else UNTIL_CAUGHT_UP
@@ -174,6 +187,9 @@ def _parser() -> argparse.ArgumentParser:
     options = add("erase", _erase, feed, output)
     options.add_argument("--ids", required=True, help="a text file with one patient id a line")
 
+    options = add("audit", _audit, feed, output)
+    options.add_argument("--repair", action="store_true", help="store again whatever differs")
+
     options = add("watch", _watch, feed, output)
     options.add_argument("--every", metavar="INTERVAL", help="keep looking, e.g. '1 minute'")
 

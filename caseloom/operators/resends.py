@@ -18,6 +18,12 @@ def winning_resends(resends: DataFrame) -> DataFrame:
     return join_by_day(resends, last_resend_times(resends), keys, "semi").select(*resends.columns)
 
 
+def apply_resends(records: DataFrame, resends: DataFrame) -> DataFrame:
+    """``records`` with every corrected day replaced, or added, by its last correction."""
+    uncorrected = join_by_day(records, last_resend_times(resends), how="anti")
+    return uncorrected.unionByName(winning_resends(resends).select(*records.columns))
+
+
 def resent_day_diff(records: DataFrame, resends: DataFrame) -> DataFrame:
     """The records whose number of copies changes when the corrections replace their days.
 

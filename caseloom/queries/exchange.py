@@ -9,6 +9,9 @@ from caseloom.common.scratch import scratch_folder
 from caseloom.operators import extract, resends
 from caseloom.operators.cleaning import clean_records
 from caseloom.operators.validation import conform_types
+from caseloom.plans import results
+from caseloom.plans.audit import BatchAudit
+from caseloom.plans.batches import load_batches
 from caseloom.plans.history import History
 from caseloom.schema import BATCH_DATE, RECORD_COLUMNS
 from caseloom.sources import export
@@ -17,6 +20,17 @@ from caseloom.sources.store import open_store
 from caseloom.sources.synthetic import mimic_volumes
 from caseloom.sources.tables import read_batches, read_codes
 
+# What an audit's summary calls the seven tables.
+SHORT_NAMES = {
+    results.RAW_ARCHIVE: "archive",
+    results.CLEANING_REPORT: "report",
+    results.GENDER_RATIO: "ratio",
+    results.DISEASE_COUNTS: "disease",
+    results.AGE_GROUPS: "age",
+    results.SENIOR_FLAGS: "flag",
+    results.WEEKDAY_TREND: "trend",
+}
+
 
 def _exported(records: DataFrame, output: str | None) -> DataFrame:
     """Export ``records`` as a feed, and read that feed the way the daily job does."""
@@ -46,7 +60,8 @@ def deidentified_extract(
     """Store an extract for outside analysts; without a secret, under pseudonyms used only once."""
     history, codes = read_batches(spark, data_dir), read_codes(spark, data_dir)
     table = open_store(spark, output).versioned("deidentified_extract")
-    table.append(extract.deidentified_extract(history, codes, secret or secrets.token_bytes()))
+    key = secrets.token_bytes() if secret is None else secret
+    table.append(extract.deidentified_extract(history, codes, key))
     return table.snapshot()
 
 
@@ -68,3 +83,14 @@ def replace_resent_days(spark: SparkSession, data_dir: str, output: str | None =
     history.load(read_batches(spark, data_dir))
     history.merge_resends(read_batches(spark, data_dir, "resent_rows"))
     return history.read()
+
+
+def reconcile_stored_tables(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the seven tables, audit them against the corrected source, and repair what differs."""
+    records = read_batches(spark, data_dir).select(BATCH_DATE, *RECORD_COLUMNS)
+    store = open_store(spark, output)
+    load_batches(records, store)
+    source = resends.apply_resends(records, read_batches(spark, data_dir, "resent_rows"))
+    return BatchAudit(store, source).repair().replace(SHORT_NAMES, subset="table_name")

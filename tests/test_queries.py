@@ -49,7 +49,11 @@ def test_empty_tables_give_no_rows(run, empty_dir, name):
     # A forecast has a row for each listed disease, whether or not anyone had it.
     if name == "case_forecast":
         result = result.where("actual_cases + baseline + forecast != 0")
-    assert result.count() == 0
+    # An audit has a row for the trend, even an empty one.
+    if name == "reconcile_stored_tables":
+        assert result.collect() == [(None, "trend", 0, 0, 0, 0)]
+    else:
+        assert result.count() == 0
 
 
 def test_a_named_output_keeps_the_stored_table(spark, awkward_dir, tmp_path):
