@@ -109,7 +109,7 @@ class FileSystem:
         self._published.add(path)
 
     def withdraw(self, path: str) -> bool:
-        """Remove ``path`` if this very object published it, and leave anything else alone."""
+        """Remove ``path`` if this very object made it, and leave anything else alone."""
         if path not in self._published:
             return False
         self._published.remove(path)
@@ -130,4 +130,5 @@ class FileSystem:
         folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
         self.make_folder(folder)
         self._fs.deleteOnExit(self._path(folder))
+        self._published.add(folder)
         return folder

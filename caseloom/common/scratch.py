@@ -1,6 +1,9 @@
 """Intermediate tables, kept in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +11,9 @@ from caseloom.common.files import FileSystem, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The tables made within the innermost ``interim_tables``, each with the way to remove it.
+_interim: ContextVar[list[tuple[DataFrame, Callable[[], object]]]] = ContextVar("interim")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any one of them."""
@@ -35,6 +41,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     sides are shuffled afresh, which is the shape in which adaptive execution splits hot keys.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(literal_path(path))
+    files = FileSystem(spark, parent := shared_folder(spark))
+    folder = files.temporary_folder(parent, "table")
+    rows.write.parquet(f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(literal_path(f"{folder}/rows"))
+    _interim.get([]).append((table, lambda: files.withdraw(folder)))
+    return table
+
+
+@contextmanager
+def interim_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that keeps one table, and removes the others that the block has made so far.
+
+    A chain of steps thus takes the room of two of them, and not of all.
+    """
+    made = []
+
+    def keep_only(wanted: DataFrame) -> DataFrame:
+        for table, remove in made:
+            if table is not wanted:
+                remove()
+        return wanted
+
+    token = _interim.set(made)
+    try:
+        yield keep_only
+    finally:
+        _interim.reset(token)

@@ -2,12 +2,14 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables
 that ``caseloom.llm.queries`` describes. All but the last return the columns that they were given.
-What a stage does with nulls, empty texts and repeated rows is said by its operator.
+What a stage does with nulls, empty texts and repeated rows is said by its operator, and every stage
+leaves an empty table empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseloom.common.scratch import interim_tables
 from caseloom.llm.decontamination import drop_contaminated
 from caseloom.llm.frames import store
 from caseloom.llm.mixing import mixing_rates, resample
@@ -66,8 +68,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
+    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder.
+
+    Once a result is stored, the one before it and the stage's own working tables are removed.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    with interim_tables() as keep_only:
+        for _, stage in STAGES:
+            docs = keep_only(store(stage(spark, docs, sf_dir)))
     return docs
