@@ -12,12 +12,14 @@ of the text, so one insult in a long document counts in full.
 """
 
 import math
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +33,13 @@ from caseloom.llm.blocks import (
     text_function,
 )
 from caseloom.llm.frames import store, text_digest
+from caseloom.llm.near_copies import representatives, with_copy_marks
+from caseloom.llm.optimize import minimize
 from caseloom.llm.sampling import hash_sample
 from caseloom.llm.words import NOT_ALPHANUMERIC, Words
 
+# What is known of a text, in the order in which it stands for its copies.
+TOXIC, CLEAN, UNLABELLED = range(3)
 # Word beginnings of so many bytes stand for a word's inflected forms.
 STEM_BYTES = (4, 5, 6)
 # A feature is the upper part of a hash. The lower part has room for a row number of the block.
@@ -44,8 +50,14 @@ AGAIN = 1 << ROW_BITS
 MIN_LIFT = 2.0
 # ... and chance explains that badly, by a Poisson log-likelihood ratio.
 MIN_EVIDENCE = 7.0
-# Examples of up to so many numbers are summed in memory, and larger ones by Spark, to the same sum.
-IN_MEMORY_NUMBERS = 4_000_000
+# The features come from the bounded sample of toxic texts, and every task gets their weights.
+MAX_FEATURES = 1 << 19
+# The fit ends when the risk, as a share of the prior, falls by less than this.
+TOLERANCE = 1e-3
+# The corner of the risk's correction is rounded over this share of the prior.
+ROUNDING = 0.01
+# Terms are rounded to multiples of this, so that they add up exactly in any order.
+GRAIN = 2.0**-50
 
 
 class ToxicityModel(NamedTuple):
@@ -61,33 +73,12 @@ class ToxicityModel(NamedTuple):
         return _sigmoid(self.bias + np.bincount(rows[found], self.weights[columns], len(texts)))
 
 
-class Examples(NamedTuple):
-    """A sparse 0/1 matrix of distinct feature sets, and the share of the texts that has each."""
+class Risks(NamedTuple):
+    """Mean losses under several settings of the parameters: a row is a loss, then its gradient."""
 
-    rows: np.ndarray
-    columns: np.ndarray
-    shares: np.ndarray
-
-    def risk(self, parameters: np.ndarray, label: int) -> tuple[float, np.ndarray]:
-        """The mean loss if all examples had this label, and its gradient."""
-        sums = np.bincount(self.rows, parameters[self.columns], len(self.shares))
-        scores = _sigmoid(parameters[-1] + sums)
-        slopes = 2 * (scores - label) * scores * (1 - scores) * self.shares
-        by_feature = np.bincount(self.columns, slopes[self.rows], len(parameters) - 1)
-        return self.shares @ (scores - label) ** 2, np.append(by_feature, slopes.sum())
-
-
-class StoredExamples(NamedTuple):
-    """Distinct feature sets as a table: their ``columns``, and the ``share`` that has each."""
-
-    table: DataFrame
-
-    def risk(self, parameters: np.ndarray, label: int) -> tuple[float, np.ndarray]:
-        """What ``Examples.risk`` gives for the whole table, in one pass over it."""
-        terms = self.table.mapInArrow(partial(_sum_risk, parameters, label), "place long, x double")
-        places, values = terms.groupBy("place").sum("x").toArrow().columns
-        sums = np.bincount(places.to_numpy(), values.to_numpy(), len(parameters) + 1)
-        return sums[0], sums[1:]
+    all_as_clean: np.ndarray
+    toxic_as_clean: np.ndarray
+    toxic_as_toxic: np.ndarray
 
 
 def learn_toxicity(
@@ -95,44 +86,39 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Train on the documents that ``labels`` (``doc_id``, ``toxic``) confirms as toxic.
 
-    All ``documents`` serve as unlabelled text, and a text counts once however often it is copied.
-    Rows labelled 0 only help to estimate ``prior``, the toxic share of the distinct texts; give it
-    if the labels are not a fair sample.
+    All ``documents`` serve as unlabelled text, and a cluster of copies or near copies counts once,
+    by a toxic member if it has one. Rows labelled 0 only help to estimate ``prior``, the toxic
+    share of the clusters; give it if the labels are not a fair sample.
 
     At most ``max_toxic`` texts, chosen by hash, serve as toxic examples. Every feature that two of
     them share is compared with all texts, and every one that is clearly overrepresented may get a
     weight. The loss on unlabelled text is summed over all texts.
 
     Null labels and labels without a document are ignored, and a text with conflicting labels is
-    toxic. With no toxic example, the model scores every text 0.
+    toxic. With no toxic example, as in an empty table, the model scores every text 0.
     """
-    corpus = documents.select("doc_id", "text", text_digest().alias("digest"))
-    verdicts = store(
-        labels.where("toxic is not null")
-        .groupBy("doc_id")
-        .agg(F.max(F.col("toxic").cast("int") == 1).alias("toxic"))
-        .join(corpus.select("doc_id", "digest"), "doc_id")
-        .groupBy("digest")
-        .agg(F.max("toxic").alias("toxic"))
-    )
-    labelled, confirmed = verdicts.agg(F.count("*"), F.count_if("toxic")).first()
-    if not confirmed:
+    is_toxic = F.max(F.col("toxic").cast("int") == 1)
+    verdicts = labels.groupBy("doc_id").agg(is_toxic.alias("toxic"))
+    marked = store(with_copy_marks(documents.select("doc_id", "text")).drop("text"))
+    standing = F.when(F.col("toxic"), TOXIC).when(~F.col("toxic"), CLEAN).otherwise(UNLABELLED)
+    texts = store(representatives(marked.join(verdicts, "doc_id", "left"), standing.alias("label")))
+    sizes = Counter(dict(texts.groupBy("label").count().collect()))
+    if not sizes[TOXIC]:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -math.inf)
-    prior = confirmed / labelled if prior is None else prior
+    prior = sizes[TOXIC] / (sizes[TOXIC] + sizes[CLEAN]) if prior is None else prior
     if not 0 < prior <= 1:
         raise ValueError("prior must be in (0, 1]")
 
-    chosen = F.broadcast(hash_sample(verdicts.where("toxic"), max_toxic, "digest"))
-    toxic = store(corpus.join(chosen, "digest", "left_semi").select("text").distinct())
-    size = corpus.select("digest").distinct().count()
-    features = _telling_features(toxic, corpus.select("text").distinct(), size)
+    corpus = documents.select("doc_id", text_digest().alias("digest"), "text")
+    chosen = hash_sample(texts.where(F.col("label") == TOXIC), max_toxic, "digest")
+    toxic, n_toxic = store(_among(corpus, F.broadcast(chosen))), min(sizes[TOXIC], max_toxic)
+    features, shares = _telling_features(toxic, _among(corpus, texts), n_toxic, sizes.total())
 
+    columns = text_function(partial(_columns, share(corpus.sparkSession, features)), "array<int>")
+    unlabelled = _among(corpus.select("doc_id", "digest", columns("text").alias("columns")), texts)
+    examples = _examples(toxic.select(columns("text")), unlabelled, n_toxic, sizes.total())
     parameters = fit_non_negative_risk(
-        _examples(toxic, features),
-        _examples(corpus, features),
-        prior,
-        len(features),
-        penalty=0.1 * prior / min(confirmed, max_toxic),
+        partial(sum_risks, examples), prior, shares, penalty=0.1 * prior / n_toxic
     )
     used = parameters[:-1] > 0
     return ToxicityModel(features[used], parameters[:-1][used], float(parameters[-1]))
@@ -142,7 +128,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     """Add ``score``, from 0 to 1, and ``predicted``: 1 if the score reaches ``threshold``, else 0.
 
     A score depends on the whole text and on nothing else. A null or empty text gets the score of
-    a text without any telling word.
+    a text without any telling word. An empty table stays empty.
     """
     shared = share(documents.sparkSession, model)
     score = text_function(lambda texts: pa.array(shared.value.scores(texts)), "double")
@@ -157,35 +143,73 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 
 
 def fit_non_negative_risk(
-    toxic: Examples | StoredExamples,
-    unlabelled: Examples | StoredExamples,
+    risks_at: Callable[[np.ndarray], Risks],
     prior: float,
-    size: int,
+    shares: np.ndarray,
     penalty: float,
-    steps: int = 500,
+    max_passes: int = 100,
 ) -> np.ndarray:
-    """``size`` weights of zero or more, then the bias, that minimise the corrected risk.
+    """Weights of zero or more, then the bias, that minimise the corrected risk.
 
-    The loss is the squared error of the predicted probability. It is bounded, so a few examples
-    cannot outweigh the rest, and it is least where the probabilities are true.
+    ``shares`` say how common each feature is in all texts, and ``risks_at`` is called once a pass.
+    ``penalty`` is charged per unit of weight, which leaves most weights at zero.
+    """
+    weights = np.zeros(len(shares))
+    return minimize(
+        lambda settings: corrected_risk(risks_at(settings), settings, prior, penalty),
+        start=np.append(weights, math.log(prior / (1 - prior + 1e-9))),
+        lowest=np.append(weights, -np.inf),
+        scales=np.append(1 / (shares + 0.1 * prior), 1 / prior),
+        tolerance=TOLERANCE * prior,
+        max_passes=max_passes,
+    )
+
+
+def corrected_risk(
+    risks: Risks, settings: np.ndarray, prior: float, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The penalised risk of each setting of the parameters, and its gradient.
 
-    The steps are Adam's. While the estimated loss on clean text is negative, they raise it
-    instead. ``penalty`` is charged per unit of weight, which leaves most weights at zero.
+    The estimated loss on clean text counts by its size, so while it is negative a step raises it.
     """
-    parameters = np.append(np.zeros(size), math.log(prior / (1 - prior + 1e-9)))
-    charge = np.append(np.full(size, penalty), 0.0)
-    mean, square = np.zeros((2, size + 1))
-    for step in range(1, steps + 1):
-        all_as_clean, toxic_as_clean = unlabelled.risk(parameters, 0), toxic.risk(parameters, 0)
-        clean_risk, clean_slope = (a - prior * b for a, b in zip(all_as_clean, toxic_as_clean))
-        toxic_slope = prior * toxic.risk(parameters, 1)[1]
-        gradient = charge + (toxic_slope + clean_slope if clean_risk >= 0 else -clean_slope)
-
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
-        scale = np.sqrt(square / (1 - 0.999**step)) + 0.02 * prior
-        parameters -= (1 - step / (steps + 1)) * mean / (1 - 0.9**step) / scale
-        parameters[:-1] = np.maximum(parameters[:-1], 0)
-    return parameters
+    clean, toxic = risks.all_as_clean - prior * risks.toxic_as_clean, prior * risks.toxic_as_toxic
+    size = np.hypot(clean[:, :1], ROUNDING * prior)
+    charge = np.append(np.full(settings.shape[1] - 1, penalty), 0)
+    gradients = toxic[:, 1:] + clean[:, :1] / size * clean[:, 1:] + charge
+    return toxic[:, 0] + size[:, 0] + settings @ charge, gradients
+
+
+def sum_risks(examples: DataFrame, settings: np.ndarray) -> Risks:
+    """The risks under each row of ``settings``, in one pass over all examples.
+
+    An example is a set of feature ``columns``, with the shares of ``all`` and of the ``toxic``
+    texts that have it. The loss is the squared error of the predicted probability. It is bounded,
+    so a few examples cannot outweigh the rest, and it is least where the probabilities are true.
+    """
+    shape = (len(Risks._fields), len(settings), settings.shape[1] + 1)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = sum((_risks(batch, settings) for batch in batches), np.zeros(shape)).ravel()
+        yield pa.record_batch({"place": np.flatnonzero(sums), "x": sums[sums != 0]})
+
+    terms = examples.mapInArrow(add_up, "place long, x double")
+    places, values = terms.groupBy("place").sum("x").toArrow().columns
+    sums = np.bincount(places.to_numpy(), values.to_numpy(), math.prod(shape))
+    return Risks(*sums.reshape(shape))
+
+
+def _risks(batch: pa.RecordBatch, settings: np.ndarray) -> np.ndarray:
+    columns = batch["columns"].flatten().to_numpy()
+    rows = np.repeat(np.arange(len(batch)), batch["columns"].value_lengths().to_numpy())
+    sums = np.zeros((len(Risks._fields), len(settings), settings.shape[1] + 1))
+    for number, parameters in enumerate(settings):
+        scores = _sigmoid(parameters[-1] + np.bincount(rows, parameters[columns], len(batch)))
+        for kind, (texts, label) in enumerate([("all", 0), ("toxic", 0), ("toxic", 1)]):
+            terms = (scores - label) * np.stack([scores - label, 2 * scores * (1 - scores)])
+            losses, slopes = np.rint(terms * batch[texts].to_numpy() / GRAIN) * GRAIN
+            by_feature = np.bincount(columns, slopes[rows], len(parameters) - 1)
+            sums[kind, number] = np.concatenate([[losses.sum()], by_feature, [slopes.sum()]])
+    return sums
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -218,7 +242,18 @@ def _count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(_texts_per_feature(block["text"])), names=["feature", "n"])
 
 
-def _telling_features(toxic: DataFrame, corpus: DataFrame, size: int) -> np.ndarray:
+def _among(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Once each, the rows that have the ``doc_id`` and ``digest`` of a chosen one."""
+    # By a hash of both, because Spark shuffles once more after a join that lets null match null.
+    key = F.xxhash64("doc_id", "digest").alias("key")
+    return rows.select(key, "*").join(chosen.select(key), "key", "semi").dropDuplicates(["key"])
+
+
+def _telling_features(
+    toxic: DataFrame, corpus: DataFrame, n_toxic: int, size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The overrepresented features, sorted, and the share of all texts that has each."""
+
     def tally(texts: DataFrame, name: str) -> DataFrame:
         counts = texts.select("text").mapInArrow(_count_all, "feature long, n long")
         return counts.groupBy("feature").agg(F.sum("n").alias(name))
@@ -227,40 +262,25 @@ def _telling_features(toxic: DataFrame, corpus: DataFrame, size: int) -> np.ndar
     # the join loses none of their features.
     recurring = tally(toxic, "in_toxic").where("in_toxic > 1")
     counts = recurring.join(tally(corpus, "in_corpus"), "feature")
-    in_toxic, expected = F.col("in_toxic"), F.col("in_corpus") * toxic.count() / size
+    in_toxic, expected = F.col("in_toxic"), F.col("in_corpus") * n_toxic / size
     evidence = in_toxic * F.log(in_toxic / expected) - (in_toxic - expected)
     telling = counts.where((in_toxic >= MIN_LIFT * expected) & (evidence >= MIN_EVIDENCE))
-    return np.sort(store(telling.select("feature")).toArrow()["feature"].to_numpy())
-
-
-def _examples(documents: DataFrame, features: np.ndarray) -> Examples | StoredExamples:
-    def columns_of(texts: pa.Array) -> pa.ListArray:
-        present, rows = _features(texts)
-        found, columns = positions_in(features, present)
-        order = np.argsort(rows[found], kind="stable")
-        return lists_of(columns[order], rows[found][order], len(texts))
-
-    columns = text_function(columns_of, "array<int>")("text").alias("columns")
-    sets = store(documents.select(text_digest(), columns).distinct().groupBy("columns").count())
-    texts, numbers = sets.agg(F.sum("count"), F.sum(F.size("columns") + 1)).first()
-    table = sets.select("columns", (F.col("count") / texts).alias("share"))
-    if numbers > IN_MEMORY_NUMBERS:
-        return StoredExamples(table)
-    # In a fixed order, so that the sums do not depend on how the rows were partitioned.
-    lists, shares = table.orderBy("columns").toArrow().columns
-    return _as_matrix(lists.combine_chunks(), shares.combine_chunks())
-
-
-def _as_matrix(lists: pa.ListArray, shares: pa.Array) -> Examples:
-    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-    return Examples(rows, lists.flatten().to_numpy(), shares.to_numpy())
-
-
-def _sum_risk(
-    parameters: np.ndarray, label: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """A task's part of the loss, at place 0, and of the gradient, at the places after it."""
-    sums = np.zeros(len(parameters) + 1)
-    for batch in batches:
-        sums += np.append(*_as_matrix(*batch.columns).risk(parameters, label))
-    yield pa.record_batch({"place": np.flatnonzero(sums), "x": sums[sums != 0]})
+    table = store(telling).limit(MAX_FEATURES + 1).toArrow().sort_by("feature")
+    if len(table) > MAX_FEATURES:
+        raise ValueError(f"the model would have over {MAX_FEATURES} features; lower max_toxic")
+    return table["feature"].to_numpy(), table["in_corpus"].to_numpy() / size
+
+
+def _columns(features: Broadcast, texts: pa.Array) -> pa.ListArray:
+    present, rows = _features(texts)
+    found, columns = positions_in(features.value, present)
+    order = np.argsort(rows[found], kind="stable")
+    return lists_of(columns[order], rows[found][order], len(texts))
+
+
+def _examples(toxic: DataFrame, unlabelled: DataFrame, n_toxic: int, size: int) -> DataFrame:
+    """The distinct feature sets of both kinds of text, in the form that ``sum_risks`` takes."""
+    both = unlabelled.select("columns", F.lit(False).alias("is_toxic"))
+    both = both.union(toxic.withColumn("is_toxic", F.lit(True)))
+    of_all, of_toxic = F.count_if(~F.col("is_toxic")) / size, F.count_if("is_toxic") / n_toxic
+    return store(both.groupBy("columns").agg(of_all.alias("all"), of_toxic.alias("toxic")))
