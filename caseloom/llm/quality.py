@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.llm.blocks import changes, last_of_runs, share, struct_of, text_function
-from caseloom.llm.frames import with_fields
+from caseloom.llm.frames import store, with_fields
+from caseloom.llm.near_copies import representatives, with_copy_marks
 from caseloom.llm.sampling import hash_sample
 from caseloom.llm.words import Words, byte_flags, covered, mix, pieces
 
@@ -43,7 +44,7 @@ UNCALIBRATED = 0.6
 
 
 def rule_statistics(documents: DataFrame) -> DataFrame:
-    """Add the counts that the rules and the forest use, and ``base_failed``.
+    """Add the counts that the rules and the forest use, ``base_failed``, and marks of copies.
 
     Words are separated by ASCII white space. ``word_chars`` are the code points in them,
     ``n_symbols`` those of ``#*$%&|<>``, ``n_capitals`` those of A-Z and ``n_punctuation`` all
@@ -51,11 +52,12 @@ def rule_statistics(documents: DataFrame) -> DataFrame:
     that equal an earlier line. ``n_repeat_words`` are the words in any three-word window that the
     text has twice or more. A text fails with under 50 words, or with over half of them repeated.
 
-    Every row is counted on its own. A null or empty text has all counts zero, and fails.
+    Every row is counted on its own. A null or empty text has all counts zero, and fails. An empty
+    table stays empty.
     """
     counts = text_function(_statistics, ", ".join(f"{name} long" for name in STATISTICS))
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    return with_fields(documents, counts("text")).withColumn(
+    return with_fields(with_copy_marks(documents), counts("text")).withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive
     )
 
@@ -68,27 +70,34 @@ def judge_quality(
     A row is kept if it passes the fixed rules and scores under the threshold. Each tree is grown
     on ``tree_rows`` rows that pass them, drawn by hash. The threshold is the one that misjudges
     the fewest of all the rows that pass and that ``labels`` (``doc_id``, ``quality``) marks as
-    good (1) or bad (0). ``statistics`` is read several times, so it should be a stored table.
+    good (1) or bad (0). In both, a cluster of copies or near copies counts once, so junk does not
+    become ordinary by being copied. ``statistics`` is read more than once, so store it first.
 
-    The score is null for a row that fails. Null labels and labels without a row are ignored, and
-    repeated ones each count. Unless both kinds of label are there, the threshold is 0.6. Rows with
-    equal statistics get equal scores; if all are equal, the score is 0.5.
+    The score is null for a row that fails. Null labels and labels without a row are ignored, and of
+    conflicting ones the bad one counts. Unless both kinds of label are there, the threshold is 0.6.
+    Rows with equal statistics get equal scores; if all are equal, the score is 0.5. An empty table
+    stays empty.
     """
-    passing = statistics.where("not base_failed")
-    drawn = hash_sample(passing, trees * tree_rows, "doc_id", *STATISTICS, seed=seed)
-    sample = _matrix(drawn.select(_shares()).toArrow()[0].combine_chunks())
-    forest = grow_forest(sample, trees, tree_rows, seed)
+    is_good = F.min(F.col("quality").cast("int") == 1)
+    passing = (
+        statistics.where("not base_failed")
+        .select("doc_id", "digest", "bands", _shares().alias("shares"))
+        .join(labels.groupBy("doc_id").agg(is_good.alias("good")), "doc_id", "left")
+    )
+    chosen = representatives(passing, F.col("good").isNull().alias("unlabelled"), F.col("good"))
+    by_text = passing.select("digest", "shares").distinct()
+    texts = store(by_text.join(chosen, "digest").select("digest", "shares", "good"))
+    drawn = hash_sample(texts, trees * tree_rows, "digest", seed=seed).toArrow()
+    forest = grow_forest(_matrix(drawn["shares"].combine_chunks()), trees, tree_rows, seed)
 
     shared = share(statistics.sparkSession, forest)
     score = F.arrow_udf(lambda rows: pa.array(shared.value.scores(_matrix(rows))), "double")
     scored = statistics.withColumn("anomaly_score", F.when(~F.col("base_failed"), score(_shares())))
 
-    verdicts = labels.where("quality is not null").select("doc_id", F.col("quality").cast("int"))
     tally = (
-        passing.select("doc_id", _shares().alias("shares"))
-        .join(verdicts, "doc_id")
+        texts.where("good is not null")
         .groupBy(F.floor(score("shares") * SCORE_STEPS))
-        .agg(F.count_if(F.col("quality") == 1), F.count_if(F.col("quality") != 1))
+        .agg(F.count_if("good"), F.count_if(~F.col("good")))
     )
     step = F.floor(F.col("anomaly_score") * SCORE_STEPS)
     return scored.withColumn("kept", F.coalesce(step < _best_step(tally.collect()), F.lit(False)))

@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from caseloom.llm import quality
 from caseloom.llm.frames import store
 from caseloom.llm.quality import grow_forest, judge_quality, rule_statistics
 from tests.llm.corpus import ODD_TEXTS, documents, labels, prose, with_clashing_columns, words_of
@@ -44,6 +45,48 @@ def test_the_forest_isolates_an_outlier_and_gives_equal_rows_one_half():
     assert grow_forest(np.ones((9, 2)), 5, 256, seed=0).scores(rows[:1]) == pytest.approx([0.5])
 
 
+def test_scores_are_those_of_walking_each_tree_and_counting_its_leaf():
+    rows = np.random.default_rng(1).integers(0, 6, size=(32, 3)) ** 2.0
+    forest = grow_forest(rows, 10, 32, seed=0)
+
+    def usual(size):
+        return 2 * sum(1 / n for n in range(1, size)) - 2 * (size - 1) / size
+
+    def path(row, tree, node, company):
+        if node >= 32 or (company == company[0]).all():
+            return usual(len(company))
+        feature, split = forest.features[tree, node], forest.splits[tree, node]
+        right = row[feature] > split
+        same_side = (company[:, feature] > split) == right
+        return 1 + path(row, tree, 2 * node + right, company[same_side])
+
+    lengths = [np.mean([path(row, tree, 1, rows) for tree in range(10)]) for row in rows]
+    assert forest.scores(rows) == pytest.approx(2 ** -(np.array(lengths) / usual(32)))
+
+
+def test_no_threshold_makes_fewer_mistakes():
+    chance = np.random.default_rng(2)
+    tally = [(n, chance.integers(1000 - n), chance.integers(n)) for n in range(300, 800, 7)]
+
+    def mistakes(threshold):
+        return sum(bad if step < threshold else good for step, good, bad in tally)
+
+    assert mistakes(quality._best_step(tally)) == min(map(mistakes, range(1002)))
+
+
+def test_junk_does_not_become_ordinary_by_being_copied(spark):
+    # Deliberately corrupted text, in 2,500 exact and 2,500 near copies that have no label.
+    def junk(number):
+        return prose(number, 200).replace(" ", "#$ ")
+
+    rows = [(n, junk(n) if n % 20 == 0 else prose(n, 100 + n)) for n in range(400)]
+    rows += [(n, f"{junk(0)} {n * (n % 2)}") for n in range(1000, 6000)]
+    known = labels(spark, "quality", [(n, int(n % 20 != 0)) for n in range(400)])
+    judged = judge_quality(store(rule_statistics(documents(spark, rows))), known).where("kept")
+    kept = [doc_id for (doc_id,) in judged.select("doc_id").collect()]
+    assert max(kept) < 400 and len(kept) > 370
+
+
 def test_junk_that_passes_the_rules_is_rejected_on_unlabelled_rows(spark):
     # Deliberately corrupted text: every tenth document is junk of one of three kinds.
     spoil = [
