@@ -5,19 +5,22 @@ and only the stretches of text in which they repeat go on to be counted at twice
 the first level, the work is in proportion to the repeated text and not to the corpus.
 
 At each level, windows are dealt into buckets by their hash and travel packed, one row for each
-block of text and bucket. A block sends each distinct window once, so a passage that a third of the
-corpus shares fills no bucket. The levels that only narrow the search compare short hashes: a
-collision there adds a candidate and cannot lose one. The level that decides compares 128 bits.
+sender and destination. Many buckets are reached in several hops. Every block and every station on
+the way sends each distinct window on once, so a passage that a third of the corpus shares fills no
+bucket. The levels that only narrow the search compare short hashes: a collision there adds a
+candidate and cannot lose one. The level that decides compares 128 bits.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from caseloom.llm.blocks import (
@@ -37,6 +40,10 @@ from caseloom.llm.words import Words, mix, pieces
 
 # The bytes of text whose windows make one bucket, which a task holds in memory.
 BUCKET_BYTES = 1 << 23
+BUCKETS_PER_TASK = 2
+MAX_TASKS = 1 << 18
+# Windows are dealt to at most so many places at a time, which keeps their rows long.
+FAN_OUT = 512
 
 Columns = dict[str, np.ndarray]
 # Gives the 64-bit hash and the columns of all windows in a block of stretches.
@@ -56,7 +63,8 @@ def remove_repeats(documents: DataFrame, window: int = 20, seed_length: int = 5)
 
     A null or empty text stays as it is and has no words. A row without an id has no place in the
     order: it loses nothing and takes nothing from others. Equal rows are one document and get the
-    same result. Different texts under one id are ordered by their hashes.
+    same result. Different texts under one id are ordered by their hashes. An empty table stays
+    empty.
     """
     if not 1 <= seed_length or window < 1:
         raise ValueError("window and seed_length must be positive")
@@ -109,8 +117,9 @@ class Layout:
 
     def gather(self, bucket: pa.Table) -> Columns:
         """The columns of all the rows that ``_deal`` made for one bucket."""
+        types = self.types | {"onward": np.int32}
         return {
-            name: np.frombuffer(b"".join(bucket[name].to_pylist()), self.types[name])
+            name: np.frombuffer(b"".join(bucket[name].to_pylist()), types[name])
             for name in bucket.column_names[1:]
         }
 
@@ -163,47 +172,98 @@ def _exact_windows(length: int, block: pa.RecordBatch) -> tuple[np.ndarray, Colu
     }
 
 
+class Route:
+    """The way to one of at least ``buckets`` buckets, in hops that each have few destinations.
+
+    A hop settles one digit of the bucket number and keeps the sender's lower digits. So every
+    station on the way holds a bucket's worth of windows, and sends at most ``FAN_OUT`` rows on.
+    """
+
+    def __init__(self, buckets: int):
+        hops = next(hops for hops in count(1) if FAN_OUT**hops >= buckets)
+        base = next(base for base in count(1) if base**hops >= buckets)
+        self.buckets, self.spans = base**hops, [base**hop for hop in reversed(range(hops))]
+
+    def depart(self, columns: Columns, hashes: np.ndarray, sender: int) -> pa.RecordBatch:
+        """The first hop of rows to the buckets of their hashes."""
+        return self._hop(columns, ((hashes >> 32) % self.buckets).astype(np.int64), sender, 0)
+
+    def pass_on(self, columns: Columns, station: int, hop: int) -> pa.RecordBatch:
+        targets = station - station % self.spans[hop - 1] + columns["onward"].astype(np.int64)
+        return self._hop(columns, targets, station, hop)
+
+    def gathered(self, rows: DataFrame) -> GroupedData:
+        tasks = min(math.ceil(self.buckets / BUCKETS_PER_TASK), MAX_TASKS)
+        return rows.repartitionById(tasks, "bucket").groupBy("bucket")
+
+    def _hop(self, columns: Columns, targets: np.ndarray, sender: int, hop: int) -> pa.RecordBatch:
+        columns, span = {n: columns[n] for n in columns if n != "onward"}, self.spans[hop]
+        if span == 1:
+            return _deal(columns, targets)
+        onward = (targets % span).astype(np.int32)
+        return _deal(columns | {"onward": onward}, targets - onward + sender % span)
+
+
 def _flagged_runs(
     stretches: DataFrame, read: WindowReader, layout: Layout, length: int, at_least: int
 ) -> DataFrame:
     """Per owner, the ``spans`` of ``at_least`` words whose windows are all flagged as repeats."""
     size = stretches.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = stretches.sparkSession.sparkContext.defaultParallelism
-    buckets = max(math.ceil(size / BUCKET_BYTES), 2 * cores)
+    route = Route(max(math.ceil(size / BUCKET_BYTES), BUCKETS_PER_TASK * cores))
+    of_windows, of_places = [*layout.types, "onward"], [*layout.places, "onward"]
+
+    def to_owners(windows: Columns, flagged: np.ndarray, sender: int) -> pa.RecordBatch:
+        places = _rows({name: windows[name] for name in layout.places}, flagged)
+        return route.depart(places, mix(places[layout.owners[0]].view(np.uint64)), sender)
 
-    def by_owner(columns: Columns) -> np.ndarray:
-        return (mix(columns[layout.owners[0]].view(np.uint64)) % buckets).astype(np.int64)
+    def set_aside(windows: Columns, flagged: np.ndarray, sender: int) -> pa.RecordBatch:
+        """What is flagged on the way waits under negative bucket numbers."""
+        dealt = _with_columns(to_owners(windows, flagged, sender), of_windows)
+        return dealt.set_column(0, "bucket", pc.bit_wise_not(dealt[0]))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # What a block can flag by itself goes by owner, under negative bucket numbers. Its first
-        # occurrence of each window meets those of the other blocks.
         for block in text_blocks(batches, size=LARGE_BLOCK_BYTES):
             hashes, windows = read(block)
             flagged, first = _flag(windows, layout, hashes)
-            by_hash = ((hashes[first] >> 32) % buckets).astype(np.int64)
-            yield _deal(_rows(windows, first), by_hash)
-            known = _rows({name: windows[name] for name in layout.places}, flagged)
-            dealt = _deal(known, -1 - by_owner(known))
-            nameless = dict.fromkeys(layout.names, pa.repeat(b"", len(dealt)))
-            yield pa.record_batch({"bucket": dealt[0], **nameless, **{n: dealt[n] for n in known}})
-
-    def compare(bucket: pa.Table) -> pa.Table:
-        windows = layout.gather(bucket)
-        if bucket["bucket"][0].as_py() >= 0:
-            windows = _rows(windows, _flag(windows, layout, windows[layout.names[0]])[0])
-        places = {name: windows[name] for name in layout.places}
-        return pa.table(_deal(places, by_owner(places)))
-
-    def join_up(bucket: pa.Table) -> pa.Table:
-        return _runs(layout.gather(bucket), layout, length, at_least)
-
-    return (
-        stretches.mapInArrow(send, _dealt_schema(layout.types))
-        .groupBy("bucket")
-        .applyInArrow(compare, _dealt_schema(layout.places))
-        .groupBy("bucket")
-        .applyInArrow(join_up, layout.run_schema)
-    )
+            sender = xxhash.xxh32_intdigest(block["stretch"].to_numpy().tobytes())
+            firsts = route.depart(_rows(windows, first), hashes[first], sender)
+            yield from (_with_columns(firsts, of_windows), set_aside(windows, flagged, sender))
+
+    def merge(hop: int) -> Callable[[pa.Table], pa.Table]:
+        def at_station(rows: pa.Table) -> pa.Table:
+            if (station := rows["bucket"][0].as_py()) < 0:
+                return rows
+            windows = layout.gather(rows)
+            flagged, first = _flag(windows, layout, windows[layout.names[0]])
+            firsts = _with_columns(route.pass_on(_rows(windows, first), station, hop), of_windows)
+            return pa.Table.from_batches([firsts, set_aside(windows, flagged, station)])
+
+        return at_station
+
+    def compare(rows: pa.Table) -> pa.Table:
+        windows, bucket = layout.gather(rows), rows["bucket"][0].as_py()
+        flagged = np.ones(len(windows["position"]), bool)
+        if bucket >= 0:
+            flagged, _ = _flag(windows, layout, windows[layout.names[0]])
+        return pa.table(_with_columns(to_owners(windows, flagged, bucket), of_places))
+
+    def repack(hop: int) -> Callable[[pa.Table], pa.Table]:
+        def at_station(rows: pa.Table) -> pa.Table:
+            dealt = route.pass_on(layout.gather(rows), rows["bucket"][0].as_py(), hop)
+            return pa.table(_with_columns(dealt, of_places))
+
+        return at_station
+
+    def join_up(rows: pa.Table) -> pa.Table:
+        return _runs(layout.gather(rows.drop_columns("onward")), layout, length, at_least)
+
+    rows, later_hops = stretches.mapInArrow(send, _schema(of_windows)), range(1, len(route.spans))
+    for step in map(merge, later_hops):
+        rows = route.gathered(rows).applyInArrow(step, _schema(of_windows))
+    for step in (compare, *map(repack, later_hops)):
+        rows = route.gathered(rows).applyInArrow(step, _schema(of_places))
+    return route.gathered(rows).applyInArrow(join_up, layout.run_schema)
 
 
 def _flag(windows: Columns, layout: Layout, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -241,8 +301,14 @@ def _rows(columns: Columns, chosen: np.ndarray) -> Columns:
     return {name: values[chosen] for name, values in columns.items()}
 
 
-def _dealt_schema(names: Iterable[str]) -> str:
-    return ", ".join(["bucket long", *(f"{name} binary" for name in names)])
+def _schema(names: Iterable[str]) -> str:
+    return ", ".join(["bucket int", *(f"{name} binary" for name in names)])
+
+
+def _with_columns(dealt: pa.RecordBatch, names: list[str]) -> pa.RecordBatch:
+    """Packed rows with just these columns, of which those that they lack are empty."""
+    given, empty = dict(zip(dealt.column_names, dealt.columns)), pa.repeat(b"", len(dealt))
+    return pa.record_batch({name: given.get(name, empty) for name in ["bucket", *names]})
 
 
 def _deal(columns: Columns, buckets: np.ndarray) -> pa.RecordBatch:
@@ -253,7 +319,7 @@ def _deal(columns: Columns, buckets: np.ndarray) -> pa.RecordBatch:
     opens = np.flatnonzero(changes(compact[order]))
     offsets = np.append(opens, len(order))
     parts = {name: pieces(each[order], offsets * each.itemsize) for name, each in columns.items()}
-    return pa.record_batch({"bucket": buckets[order[opens]], **parts})
+    return pa.record_batch({"bucket": buckets[order[opens]].astype(np.int32), **parts})
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

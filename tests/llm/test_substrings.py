@@ -1,10 +1,12 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from caseloom.llm import substrings
-from caseloom.llm.substrings import remove_repeats, repeat_levels
+from caseloom.llm.substrings import NARROWING, Route, remove_repeats, repeat_levels
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import in_order, rows_of
 
@@ -27,11 +29,15 @@ def outcome(cleaned):
     return in_order((row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in rows)
 
 
-@pytest.mark.parametrize("window, seed_length", [(20, 5), (7, 1), (3, 5)])
+@pytest.mark.parametrize(
+    "window, seed_length, fan_out", [(20, 5, 512), (7, 1, 512), (3, 5, 512), (8, 4, 3)]
+)
 def test_the_words_removed_are_those_of_a_search_over_all_windows(
-    spark, monkeypatch, window, seed_length
+    spark, monkeypatch, window, seed_length, fan_out
 ):
     monkeypatch.setattr(substrings, "BUCKET_BYTES", 500)
+    monkeypatch.setattr(substrings, "MAX_TASKS", 5)
+    monkeypatch.setattr(substrings, "FAN_OUT", fan_out)
     chance, passage = random.Random(1), prose(99, 60).split()
     texts = [*ODD_TEXTS, *ODD_TEXTS]
     for seed in range(60):
@@ -45,6 +51,20 @@ def test_the_words_removed_are_those_of_a_search_over_all_windows(
     assert outcome(cleaned) == brute_force(rows, window)
 
 
+def test_rows_stay_packed_on_the_way_to_the_buckets_of_a_hundred_terabytes():
+    route, chance = Route(10**14 // substrings.BUCKET_BYTES), np.random.default_rng(0)
+    hashes = chance.integers(0, 2**64, 300_000, np.uint64)
+    targets = ((hashes >> 32) % route.buckets).astype(np.int32)
+    rows = route.depart({"position": targets}, hashes, sender=12345)
+    assert len(hashes) / len(rows) > 1000
+    for hop in range(1, len(route.spans)):
+        assert len(rows) <= substrings.FAN_OUT
+        rows = route.pass_on(NARROWING.gather(pa.table(rows[-1:])), rows[0][-1].as_py(), hop)
+    for row in range(len(rows)):
+        arrived = NARROWING.gather(pa.table(rows[row : row + 1]))["position"]
+        assert set(arrived) == {rows[0][row].as_py()}
+
+
 def test_a_long_text_and_a_passage_in_most_documents(spark):
     passage = prose(1, 55)
     rows = [(0, prose(2, 700_000) + " " + prose(2, 300))]
