@@ -6,18 +6,20 @@ prefix, so only those are indexed and joined with the documents' shingles. A mat
 window would have to lie. It is dropped if the document is too short or the window would stick out
 of it; otherwise the containment is computed exactly, from the words themselves.
 
-The benchmark is cut into shards of a checked size. Each is broadcast and meets all documents where
-they lie, once to count its shingles and once to join, so no text is shuffled.
+One pass over the corpus counts the shingles of the whole benchmark, behind a Bloom filter. The
+benchmark is cut into shards of a checked size, and the first is broadcast and joined with the
+documents where they lie. If there are more, one further pass cuts out the words around each match
+of their prefixes, and those shards are joined with these excerpts instead of the corpus.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.llm.blocks import (
@@ -33,10 +35,13 @@ from caseloom.llm.blocks import (
     text_blocks,
     text_function,
 )
-from caseloom.llm.frames import private_name, store, with_fields
-from caseloom.llm.words import NOT_ALPHANUMERIC, Words, covered
+from caseloom.llm.frames import private_name, store, text_digest, with_fields, with_matches
+from caseloom.llm.words import NOT_ALPHANUMERIC, Words, covered, mix
 
 SHARD_BYTES = 8 << 20
+# Beyond this size a filter lets more through, which costs time and changes no result.
+MAX_FILTER_BYTES = 64 << 20
+FILTER_PROBES = 3
 # Candidates that a task verifies at a time.
 CANDIDATES = 1 << 16
 FINDINGS = f"n_words long, n_hit long, hit_spans {SPANS}, item_ids array<string>"
@@ -62,26 +67,39 @@ def find_contamination(
 
     Every row is judged on its own, whatever its id. A null or empty text has no words and is
     clean, and such an item matches nothing. An item without an id contaminates but is not listed.
-    Repeated items count once. An empty benchmark leaves all documents clean.
+    Repeated items count once. An empty benchmark leaves all documents clean, and an empty table
+    stays empty.
     """
     if window < 1 or shingle < 1 or not 0 < containment <= 1:
         raise ValueError("window and shingle must be positive, and containment in (0, 1]")
-    spark, texts = documents.sparkSession, documents.select("text")
+    spark, texts, shingle = documents.sparkSession, documents.select("text"), min(shingle, window)
+    shards, size = _shards(benchmark, shard_bytes)
+
+    def windows_of(shard: DataFrame) -> ItemWindows:
+        return ItemWindows(shard.toArrow(), window, shingle)
+
+    def index_of(shard: DataFrame) -> PrefixIndex:
+        windows = windows_of(shard)
+        return PrefixIndex(windows, _frequencies(counts, windows.shingles), containment)
+
+    counts = _count_shingles(texts, ShingleFilter((windows_of(s).shingles for s in shards), size))
     marked = documents.withColumns(
-        {"hit_spans": F.lit(None).cast(SPANS), "item_ids": F.array().cast("array<string>")}
+        {"hit_spans": F.lit(None).cast(SPANS), "item_ids": F.lit(None).cast("array<string>")}
+    )
+    if later := shards[1:]:
+        # Each index is built twice, so that the driver holds one at a time.
+        prefixes = ShingleFilter((index_of(shard).prefixes for shard in later), size)
+        hits = _hits_in_excerpts(_excerpts(texts, prefixes, window), map(index_of, later))
+        marked = with_matches(documents, hits, digest=_long_digest())
+
+    probe = text_function(partial(_probe, share(spark, index_of(shards[0]))), FINDINGS)
+    earlier = private_name()
+    return (
+        with_fields(marked.withColumnRenamed("item_ids", earlier), probe("text", "hit_spans"))
+        .withColumn("item_ids", F.array_union(F.coalesce(earlier, "item_ids"), "item_ids"))
+        .withColumns({"item_ids": F.array_sort("item_ids"), "contaminated": F.col("n_hit") > 0})
+        .drop(earlier)
     )
-    for number, items in enumerate(_shards(benchmark, shard_bytes)):
-        windows = ItemWindows(items, window, min(shingle, window))
-        index = PrefixIndex(windows, _frequencies(texts, windows), containment)
-        probe = text_function(partial(_probe, share(spark, index)), FINDINGS)
-        # Storing between shards keeps each task to one index.
-        marked, earlier = store(marked) if number else marked, private_name()
-        marked = (
-            with_fields(marked.withColumnRenamed("item_ids", earlier), probe("text", "hit_spans"))
-            .withColumn("item_ids", F.array_sort(F.array_union(earlier, "item_ids")))
-            .drop(earlier)
-        )
-    return marked.withColumn("contaminated", F.col("n_hit") > 0)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -92,8 +110,8 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
     return marked.where("not contaminated").select(f"{row}.*")
 
 
-def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, in one or more parts. Only a single item can exceed ``shard_bytes``."""
+def _shards(benchmark: DataFrame, shard_bytes: int) -> tuple[list[DataFrame], int]:
+    """The distinct items in parts, and their bytes. Only a single item can exceed the limit."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").where("text is not null")
     size = F.sum(F.octet_length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0)) + 8)
     items, shards = store(items.distinct()), 1
@@ -103,8 +121,12 @@ def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
         if all(each.bytes <= shard_bytes or each.n == 1 for each in sizes):
             break
         shards *= 2
-    for number in sorted(each.shard for each in sizes) or [0]:
-        yield items.where(shard == number).toArrow()
+    numbers = sorted(each.shard for each in sizes) or [0]
+    return [items.where(shard == number) for number in numbers], sum(each.bytes for each in sizes)
+
+
+def _long_digest() -> Column:
+    return F.array(text_digest(), F.xxhash64(F.lit(1), "text"))
 
 
 def _words(texts: pa.Array) -> Words:
@@ -131,6 +153,36 @@ class ShingleSet:
         return tuple(np.hstack(matches))
 
 
+class ShingleFilter:
+    """A Bloom filter, of about ``size`` bytes, that lets all shingles of some sets through."""
+
+    def __init__(self, sets: Iterable[ShingleSet], size: int):
+        power = min(max(size, 8), MAX_FILTER_BYTES).bit_length() - 1
+        self._bits, self._shift = np.zeros(1 << power, np.uint8), np.uint64(61 - power)
+        self.lengths = set()
+        for each in sets:
+            self.lengths.update(each.lengths)
+            hashes = each.hashes
+            for _ in range(FILTER_PROBES):
+                np.bitwise_or.at(self._bits, *self._places(hashes))
+                hashes = mix(hashes)
+
+    def find(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The first word and the hash of the shingles that pass, for one length after another."""
+        for length in self.lengths:
+            firsts, hashes = words.windows(length)
+            probes = hashes
+            for _ in range(FILTER_PROBES):
+                places, masks = self._places(probes)
+                passing = np.flatnonzero(self._bits[places] & masks)
+                firsts, hashes, probes = firsts[passing], hashes[passing], mix(probes[passing])
+            yield firsts, hashes
+
+    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        bits = (hashes >> self._shift).view(np.int64)
+        return bits >> 3, np.uint8(1) << (bits.astype(np.uint8) & 7)
+
+
 class ItemWindows:
     """The distinct windows of some items, each with its shingles and the items that have it."""
 
@@ -161,21 +213,67 @@ class ItemWindows:
         self.shingle_at = np.searchsorted(self.shingles.hashes, hash_at).astype(np.int32)
 
 
-def _frequencies(texts: DataFrame, windows: ItemWindows) -> np.ndarray:
-    """How often each of the items' shingles occurs in all the texts."""
-    shared = share(texts.sparkSession, windows.shingles)
+def _count_shingles(texts: DataFrame, wanted: ShingleFilter) -> DataFrame:
+    """How often each ``shingle`` that passes the filter occurs in all the texts."""
+    shared = share(texts.sparkSession, wanted)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(shared.value.hashes), np.int64)
         for block in text_blocks(batches):
-            np.add.at(counts, shared.value.find(_words(block["text"]))[1], 1)
-        yield pa.record_batch({"shingle": np.flatnonzero(counts), "n": counts[counts > 0]})
+            for _, hashes in shared.value.find(_words(block["text"])):
+                tallied = np.unique(hashes.view(np.int64), return_counts=True)
+                yield pa.record_batch(list(tallied), names=["shingle", "n"])
 
-    totals = texts.mapInArrow(tally, "shingle long, n long").groupBy("shingle").sum("n").toArrow()
+    tallies = texts.mapInArrow(tally, "shingle long, n long")
+    counts = store(tallies.groupBy("shingle").agg(F.sum("n").alias("n")))
     shared.unpersist()
-    frequencies = np.zeros(len(windows.shingles.hashes), np.int64)
-    frequencies[totals[0].to_numpy()] = totals[1].to_numpy()
-    return frequencies
+    return counts
+
+
+def _frequencies(counts: DataFrame, shingles: ShingleSet) -> np.ndarray:
+    """The count of each of one shard's shingles."""
+    hashes = pa.table({"shingle": shingles.hashes.view(np.int64)})
+    wanted = F.broadcast(counts.sparkSession.createDataFrame(hashes, "shingle long"))
+    found, times = counts.join(wanted, "shingle", "left_semi").toArrow().columns
+    places = np.searchsorted(shingles.hashes, found.to_numpy().view(np.uint64))
+    return np.bincount(places, times.to_numpy(), len(shingles.hashes)).astype(np.int64)
+
+
+def _excerpts(texts: DataFrame, prefixes: ShingleFilter, window: int) -> DataFrame:
+    """The ``start`` and ``text`` of the words that a window could cover around a prefix."""
+    shared = share(texts.sparkSession, prefixes)
+
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            words = _words(block["text"])
+            near = np.zeros(len(words), bool)
+            for firsts, _ in shared.value.find(words):
+                at, owners = words.position(firsts), words.owner[firsts]
+                near |= words.covered_by(np.maximum(at - window + 1, 0), at + window, owners)
+            begins, ends, owners = flat_spans(words.spans_of(near))
+            phrases = words.phrases(words.first[owners] + begins, ends - begins)
+            digests, parts = block["digest"].take(owners), pa.array(phrases, pa.string())
+            yield pa.record_batch({"digest": digests, "start": begins, "text": parts})
+
+    named = texts.select(_long_digest().alias("digest"), "text")
+    return store(named.mapInArrow(cut_out, "digest array<long>, start int, text string").distinct())
+
+
+def _hits_in_excerpts(excerpts: DataFrame, indexes: Iterable["PrefixIndex"]) -> DataFrame:
+    """The ``hit_spans`` and ``item_ids`` of each text whose excerpts hold a window."""
+
+    def shifted(span: Column) -> Column:
+        return F.struct(*((span[edge] + F.col("start")).alias(edge) for edge in ("begin", "end")))
+
+    hits = []
+    for index in indexes:
+        shared = share(excerpts.sparkSession, index)
+        found = text_function(partial(_probe, shared), FINDINGS)("text", F.lit(None).cast(SPANS))
+        rows = with_fields(excerpts, found).where("n_hit > 0")
+        spans = F.transform("hit_spans", shifted).alias("hit_spans")
+        hits.append(store(rows.select("digest", spans, "item_ids")))
+        shared.destroy()
+    lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("hit_spans", "item_ids"))
+    return store(reduce(DataFrame.union, hits).groupBy("digest").agg(*lists))
 
 
 class PrefixIndex:

@@ -14,7 +14,7 @@ from caseloom.llm.decontamination import (
     find_contamination,
 )
 from tests.llm.corpus import LOWER_CASE, ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import in_order, rows_of
+from tests.support import Executions, in_order, rows_of, settings
 
 
 def benchmark(spark, items):
@@ -40,7 +40,9 @@ def brute_force(text, items, containment):
     return len(words), len(hit), sorted(str(each) for each in found - {None})
 
 
-@pytest.mark.parametrize("containment, shard_bytes", [(1, 10**6), (1, 400), (0.5, 10**6)])
+@pytest.mark.parametrize(
+    "containment, shard_bytes", [(1, 10**6), (1, 400), (0.5, 10**6), (0.5, 400)]
+)
 def test_hits_are_those_of_trying_every_window_everywhere(spark, containment, shard_bytes):
     chance = random.Random(3)
     items = [(n, prose(n, size, vocabulary=40)) for n, size in enumerate([25, 25, 10, 9, 4, 12], 6)]
@@ -66,6 +68,19 @@ def test_hits_are_those_of_trying_every_window_everywhere(spark, containment, sh
     assert 15 < found.where("contaminated").count() < len(texts) - 5
 
 
+def test_many_shards_take_three_passes_over_the_corpus(spark, tmp_path):
+    items = [(n, " ".join(f"item{n}word{place}" for place in range(12))) for n in range(4)]
+    rows = [(n, f"{prose(n, 50)} {items[n][1] if n < 4 else ''}") for n in range(1000)]
+    documents(spark, rows).write.parquet(str(tmp_path / "corpus"))
+    corpus = spark.read.parquet(str(tmp_path / "corpus"))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        executions = Executions(spark)
+        found = find_contamination(corpus, benchmark(spark, items), shard_bytes=200)
+        hits = rows_of(found.where("contaminated"), "doc_id", "hit_spans", "item_ids")
+    assert hits == [(n, [(50, 62)], [str(n)]) for n in range(4)]
+    assert sum(f"{tmp_path}/corpus]" in plan for plan in executions.plans()) == 3
+
+
 def test_only_the_rarest_shingle_of_a_window_is_indexed():
     windows = ItemWindows(pa.table({"item_id": ["1"], "text": ["a b c d e f g h i j"]}), 10, 3)
     frequencies = np.full(len(windows.shingles.hashes), 9)
