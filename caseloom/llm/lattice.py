@@ -1,12 +1,13 @@
 """The probability of a word as the sum over all its segmentations into subword pieces."""
 
+import math
 from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 
-from caseloom.llm.blocks import ranges, slices
+from caseloom.llm.blocks import slices
 from caseloom.llm.words import concatenated
 
 # Node 0 of the trie is where every byte leads that continues no piece.
@@ -14,8 +15,8 @@ ROOT = 1
 WORD_START = "▁"
 # Bytes of words that are worked on side by side.
 CHUNK_BYTES = 1 << 17
-# Learning keeps a word's whole lattice in memory, so it takes a longer word in parts of this size.
-LEARNING_BYTES = 1 << 10
+# A longer word is worked on by itself, its stretches side by side, to the same sums.
+LONG_BYTES = 1 << 11
 # Merge ranks become probabilities by the Zipf-Mandelbrot law 1 / (rank + this).
 RANK_OFFSET = 100
 
@@ -50,6 +51,7 @@ class Lattice:
     def __init__(self, scores: Mapping[bytes, float]):
         prefixes = {piece[:size] for piece in scores for size in range(len(piece) + 1)}
         nodes = {prefix: number for number, prefix in enumerate(sorted(prefixes), ROOT)}
+        self.longest = max(map(len, scores))
         self.children = np.zeros((len(nodes) + 1, 256), np.min_scalar_type(len(nodes)))
         self.weights = np.full(len(nodes) + 1, -np.inf)
         for prefix, node in nodes.items():
@@ -64,17 +66,16 @@ class Lattice:
         for chunk in _longest_first(sizes):
             for _, _, forward in self._forward(data, starts[chunk], sizes[chunk]):
                 result[chunk[: len(forward)]] = forward
+        for word in np.flatnonzero(sizes > LONG_BYTES):
+            result[word] = self._sums_along(data[starts[word] :][: sizes[word]])[-1]
         return result
 
     def expected_uses(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
         """How often each node is expected to be a piece, if words occur ``counts`` times."""
         data, starts, sizes = _spaced(words)
-        parts = -(-sizes // LEARNING_BYTES)
-        skipped = ranges(np.zeros_like(parts), parts) * LEARNING_BYTES
-        starts, counts = np.repeat(starts, parts) + skipped, np.repeat(counts, parts)
-        sizes = np.minimum(np.repeat(sizes, parts) - skipped, LEARNING_BYTES)
-
         uses = np.zeros(len(self.weights))
+        for word in np.flatnonzero(sizes > LONG_BYTES):
+            uses += counts[word] * self._uses_along(data[starts[word] :][: sizes[word]])
         for chunk in _longest_first(sizes):
             steps = list(self._forward(data, starts[chunk], sizes[chunk]))
             # Each word's count flows back from its end, and divides among the pieces that end at
@@ -111,6 +112,79 @@ class Lattice:
             forward = best + np.log(np.exp(paths - best).sum(axis=0))
             yield nodes, paths, forward
 
+    def _pieces_from(self, word: np.ndarray, begin: int, end: int) -> np.ndarray:
+        """By length and by start from ``begin`` to ``end``: the node of those bytes, or 0."""
+        levels, nodes = [], np.full(end - begin, ROOT)
+        while len(letters := word[begin + len(levels) :][: end - begin]):
+            nodes = self.children[nodes[: len(letters)], letters]
+            if not nodes.any():
+                break
+            levels.append(np.pad(nodes, (0, end - begin - len(nodes))))
+        return np.stack(levels)
+
+    def _sums_along(self, word: np.ndarray, backward: bool = False) -> np.ndarray:
+        """The log-sum of all paths over a word's first, or last, 0, 1, 2 and so on bytes."""
+        sums = np.full(self.longest + 1 + len(word), -np.inf)
+        sums[self.longest] = 0
+        for begin in range(0, len(word), CHUNK_BYTES):
+            end = min(begin + CHUNK_BYTES, len(word))
+            if backward:
+                nodes = self._pieces_from(word, len(word) - end, len(word) - begin)[:, ::-1]
+            else:
+                by_start = self._pieces_from(word, max(begin - self.longest, 0), end)
+                by_end = [np.pad(row, (size, 0))[: len(row)] for size, row in enumerate(by_start)]
+                nodes = np.stack(by_end)[:, begin - end :]
+            done = self.longest + 1 + begin
+            sums[done : done + end - begin] = _continue_sums(sums[:done], self.weights[nodes])
+        return sums[self.longest :]
+
+    def _uses_along(self, word: np.ndarray) -> np.ndarray:
+        """A piece is used by the share of the paths that reach its start and go on from its end."""
+        forward, backward = self._sums_along(word), self._sums_along(word, backward=True)[::-1]
+        uses = np.zeros(len(self.weights))
+        for begin in range(0, len(word), CHUNK_BYTES):
+            nodes = self._pieces_from(word, begin, min(begin + CHUNK_BYTES, len(word)))
+            levels, starts = np.nonzero(nodes)
+            nodes, starts = nodes[levels, starts], starts + begin
+            paths = forward[starts] + self.weights[nodes] + backward[starts + levels + 1]
+            uses += np.bincount(nodes, np.exp(paths - forward[-1]), len(uses))
+        return uses
+
+
+def _continue_sums(before: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The forward recursion over more bytes, given the ``weights`` of pieces by length and end.
+
+    The bytes are cut into stretches, and a path enters each from one of the last few positions
+    before it. Every such way in is a lane, summed as if paths began there, and all lanes advance
+    side by side. Each stretch's lanes are then weighted by the true sums at their ways in.
+    """
+    depth, size = weights.shape
+    steps = max(math.isqrt(size), depth)
+    padded = np.pad(weights, [(0, 0), (0, -size % steps)], constant_values=-np.inf)
+    by_step = np.ascontiguousarray(padded.reshape(depth, -1, steps).transpose(2, 0, 1))
+    ways_in = np.zeros(by_step.shape[1:], bool)
+    for step in range(depth):
+        ways_in[: depth - step] |= np.isfinite(by_step[step, step:])
+    stretch_of, back = np.nonzero(ways_in.T)
+
+    lanes = np.full((depth + steps, len(back)), -np.inf)
+    lanes[depth - 1 - back, np.arange(len(back))] = 0
+    for step, ending in enumerate(by_step):
+        lanes[depth + step] = _log_sum(lanes[step : step + depth][::-1] + ending[:, stretch_of])
+
+    sums = np.append(before[-depth:], padded[0])
+    for stretch, start in enumerate(range(depth, len(sums), steps)):
+        own = slice(*np.searchsorted(stretch_of, [stretch, stretch + 1]))
+        entering = sums[start - 1 - back[own], None]
+        sums[start : start + steps] = _log_sum(lanes[depth:, own].T + entering)
+    return sums[depth : depth + size]
+
+
+def _log_sum(terms: np.ndarray) -> np.ndarray:
+    best = np.maximum(terms.max(axis=0), np.finfo(np.float64).min)
+    with np.errstate(divide="ignore"):
+        return best + np.log(np.exp(terms - best).sum(axis=0))
+
 
 def _spaced(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The words' bytes, each word after a space, with the start and size of each."""
@@ -120,5 +194,5 @@ def _spaced(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _longest_first(sizes: np.ndarray) -> Iterator[np.ndarray]:
-    order = np.argsort(-sizes, kind="stable")
+    order = np.argsort(-sizes, kind="stable")[(sizes > LONG_BYTES).sum() :]
     return (order[part] for part in slices(sizes[order], CHUNK_BYTES))

@@ -101,7 +101,8 @@ def score_likelihood(documents: DataFrame, model: LanguageModel) -> DataFrame:
     ``score``, ``perplexity``
         The log10 of the text's marginal probability, and the inverse of that probability per token.
 
-    Every row is scored on its own, whatever its id. A null or empty text is the end alone.
+    Every row is scored on its own, whatever its id. A null or empty text is the end alone. An empty
+    table gives no rows.
     """
     threshold = max(math.ceil(model.n_words / FREQUENT_WORDS), 1)
     is_frequent = (F.col("n") >= threshold) & (F.length("word") <= FREQUENT_WORD_BYTES)

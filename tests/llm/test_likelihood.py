@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from caseloom.llm import likelihood
+from caseloom.llm import lattice, likelihood
 from caseloom.llm.lattice import Lattice, read_piece_scores
 from caseloom.llm.likelihood import learn_language_model, score_likelihood
 from caseloom.llm.queries import tokenizer_file
@@ -50,6 +50,18 @@ def test_expected_uses_are_those_of_weighting_every_segmentation():
     assert sorted(uses[uses > 0]) == pytest.approx(sorted(expected.values()))
 
 
+@pytest.mark.parametrize("chunk_bytes", [3, 700, 1 << 17])
+def test_long_words_give_the_sums_of_an_uncut_recursion(monkeypatch, chunk_bytes):
+    mixed = "".join(np.random.default_rng(0).choice(["ab", "bcd", "b", "é"], 2500)).encode()
+    words, model = pa.array([mixed, b"ab" * 2500, *WORDS]), Lattice(SCORES | {b"ba": -3.0})
+    counts, results = np.arange(1, len(words) + 1), []
+    for long_bytes in (10**9, 0):
+        monkeypatch.setattr(lattice, "LONG_BYTES", long_bytes)
+        results.append(np.append(model.log_probabilities(words), model.expected_uses(words, counts)))
+        monkeypatch.setattr(lattice, "CHUNK_BYTES", chunk_bytes)
+    assert results[1] == pytest.approx(results[0], rel=1e-8)
+
+
 def test_the_scores_of_a_vocabulary_file_are_a_distribution_over_all_bytes():
     scores = read_piece_scores(tokenizer_file("piece_bpe_32k.model"))
     assert sum(map(math.exp, scores.values())) == pytest.approx(1)
@@ -60,8 +72,7 @@ def test_the_scores_of_a_vocabulary_file_are_a_distribution_over_all_bytes():
 @pytest.mark.parametrize("frequent_words", [10, 10**6])
 def test_scores_equal_those_of_counting_and_enumerating(spark, monkeypatch, frequent_words):
     monkeypatch.setattr(likelihood, "FREQUENT_WORDS", frequent_words)
-    short = [text for text in ODD_TEXTS if len(text or "") < 1000]
-    training = [*short, *short, "y" * 40, *(prose(seed, 50).upper() for seed in range(20))]
+    training = [*ODD_TEXTS, *ODD_TEXTS, "y" * 40, *(prose(seed, 50).upper() for seed in range(20))]
     rows = [*enumerate(training), (None, prose(77, 50)), (0, "unseen abab"), (0, "unseen abab")]
     model = learn_language_model(documents(spark, enumerate(training)), SCORES, passes=0)
 
