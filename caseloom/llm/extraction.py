@@ -1,15 +1,17 @@
 """The main text of web pages, by the ratio of text to tags.
 
-The parser's events are cut into lines, one for each block of the page, whatever the line breaks of
-its source. Prose has much text for few tags, and menus the opposite. The ratios are smoothed with a
-Gaussian, so that a short paragraph is judged with its neighbours, and split into two clusters by a
-threshold (Weninger, Hsu and Han, "CETR: content extraction via tag ratios", 2010). The lines above
-it are grown to the element that holds them, which brings back the title and short paragraphs.
+Prose has much text for few tags, and menus the opposite. Each line's ratio is smoothed with a
+Gaussian, so that a short line amid prose rises and a sentence amid links sinks. A threshold splits
+the ratios into two clusters, and the runs of lines in the upper one are the content regions
+(Weninger, Hsu and Han, "CETR: content extraction via tag ratios", 2010).
+
+The article is the weightiest region with those that continue it. Headings, lists and tables have
+low ratios by nature, and are taken along from the element that holds those regions. A class name
+that sounds like page furniture only lowers a ratio, and no name removes text from within a line.
 """
 
-import re
 from collections import Counter
-from html.parser import HTMLParser
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,51 +19,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.llm.blocks import text_function
+from caseloom.llm.page_lines import HEADINGS, PARAGRAPHS, WHOLE_PAGE, Element, Line, LineReader
 
-HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-# Blocks that are a part of a text, and blocks that can hold a whole one.
-PARAGRAPHS = HEADINGS | set(
-    "address blockquote caption dd dl dt figcaption figure hgroup li ol p pre summary ul".split()
-)
-CONTAINERS = set(
-    "article aside body center details dialog div fieldset footer form header html main menu nav"
-    " section table tbody td tfoot th thead tr".split()
-)
-BLOCKS = PARAGRAPHS | CONTAINERS | {"hr"}
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose content a reader does not see as text.
-UNSEEN = set(
-    "audio button canvas datalist iframe noscript object script select style svg template textarea"
-    " title video".split()
-)
-# A start tag ends these elements, if one of them is the innermost open block.
-IMPLIED_ENDS = {
-    "li": {"li"},
-    "dd": {"dd", "dt"},
-    "dt": {"dd", "dt"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
-}
-# Page furniture by its tag, and by a word of its class, id or role.
-FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
-FURNITURE_WORDS = set(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment"
-    " comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus"
-    " foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager"
-    " pagination popup promo recommended related replies reply share sharing sidebar signup social"
-    " sponsor sponsored subscribe teaser toolbar topbar widget".split()
-)
-NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Python refuses to read numbers of thousands of digits, and none of them is a character.
-OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
-# A line with this share of its text in links is a link, not a sentence that has some.
+# Text under a name that sounds like furniture counts this much.
+HINTED_WEIGHT = 1 / 20
+# So many characters for each tag are prose, even on a page that has nothing to contrast them with.
+PROSE_RATIO = 20
+# A line with this share of its text in links is a link, and so many of them in a row are a menu.
 LINK_SHARE = 0.8
+MENU_LINKS = 4
 # An element that holds the title, or begins within so many lines of it, counts this many times.
 TITLE_REACH = 3
 TITLE_WEIGHT = 10
-WHOLE_PAGE = {"html", "body"}
+# What follows the article so many levels deeper is a thread of comments.
+THREAD_DEPTH = 2
+# Text beyond a menu is a stray unless it is this share of the longest stretch.
+STRAY_SHARE = 1 / 3
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -73,7 +46,7 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
     smoothing, in lines.
 
     Every row is read whole and on its own, however broken its markup. A null or empty page, or one
-    with no article, gives the empty text.
+    with no article, gives the empty text. An empty table stays empty.
     """
 
     def extract(block: pa.Array) -> pa.Array:
@@ -86,18 +59,39 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The main text of one page."""
     lines = LineReader().read(html)
-    ratios = np.array([0.0 if line.furniture else line.plain / max(line.tags, 1) for line in lines])
+    regions = content_regions(lines, sigma)
+    return " ".join(line.text for line in _article(regions, lines)) if regions else ""
+
+
+def tag_ratio(line: Line) -> float:
+    """A line's characters outside links for each of its tags."""
+    return _worth(line) / max(line.tags, 1)
+
+
+def content_regions(lines: list[Line], sigma: float) -> list[list[Line]]:
+    """The runs of lines whose smoothed ratios, on a log scale, are in the upper cluster.
+
+    The markup between two containers is a gap without text, wide enough that no smoothing crosses.
+    """
+    ratios = np.log1p([tag_ratio(line) for line in lines])
     if not ratios.any():
-        return ""
-    smoothed = smooth(np.log1p(ratios), sigma)
-    dense = (smoothed >= two_means_threshold(smoothed)) & (ratios > 0)
-    chosen = [lines[number] for number in np.flatnonzero(dense if dense.any() else ratios)]
-    return " ".join(line.text for line in _region(chosen, lines) if not line.is_link)
+        return []
+    gaps = [one.block.zone is not other.block.zone for one, other in pairwise(lines)]
+    places = np.append(0, np.cumsum(1 + (_radius(sigma) + 1) * np.array(gaps, int)))
+    curve, is_line = np.zeros((2, places[-1] + 1))
+    curve[places], is_line[places] = ratios, 1
+    curve[places] = smooth(curve, sigma)[places] / smooth(is_line, sigma)[places]
+
+    # All lines without text of their own count as one, or a long menu would pull the split down.
+    threshold = two_means_threshold(np.append(curve[places[ratios > 0]], 0))
+    is_dense = curve >= min(threshold, np.log1p(PROSE_RATIO))
+    runs = np.where(is_dense, np.cumsum(~is_dense), -1)[places].tolist()
+    return [list(run) for key, run in groupby(lines, lambda line: runs[line.number]) if key >= 0]
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
     """The Gaussian mean around each value, over the values that exist."""
-    radius = int(np.ceil(3 * sigma))
+    radius = _radius(sigma)
     kernel = np.exp(-0.5 * (np.arange(-radius, radius + 1) / max(sigma, 1e-9)) ** 2)
     middle = slice(radius, radius + len(values))
     return np.convolve(values, kernel)[middle] / np.convolve(np.ones(len(values)), kernel)[middle]
@@ -106,182 +100,95 @@ def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
 def two_means_threshold(values: np.ndarray) -> float:
     """The lowest value of the upper cluster, in the split that leaves the least variance."""
     ordered = np.sort(values)
-    if len(ordered) < 2:
-        return ordered[0]
     below = np.arange(1, len(ordered))
     surplus = np.cumsum(ordered - ordered.mean())[:-1]
     return ordered[np.argmax(surplus**2 / (below * below[::-1])) + 1]
 
 
-class Element:
-    """An element, with the range of lines that it holds."""
-
-    def __init__(self, tag: str, kind: str | None, parent: "Element | None", first: int):
-        self.tag, self.kind, self.parent, self.first, self.last = tag, kind, parent, first, first
-        self.block = self if tag in BLOCKS or not parent else parent.block
-        self.container = self if tag in CONTAINERS or not parent else parent.container
-        self.article = self if tag == "article" else parent and parent.article
-        self.unseen = tag in UNSEEN or bool(parent and parent.unseen)
-        self.in_link = bool(parent and parent.in_link)
-        # Whether the element looks like furniture, and whether it or one around it proves to be.
-        self.suspect = self.furniture = False
-        self.has_title = self.has_prose = self.has_main = False
-
-
-class Line:
-    """The text of a block, how much of it is outside links, and the tags since the line before."""
-
-    def __init__(self, text: str, plain: int, tags: int, block: Element):
-        self.text, self.plain, self.tags, self.block = text, plain, tags, block
-        self.is_link = plain <= (1 - LINK_SHARE) * len(text) and block.tag not in HEADINGS | {"p"}
-
-    @property
-    def furniture(self) -> bool:
-        return self.block.furniture
-
-
-class LineReader(HTMLParser):
-    """Turns a page into lines, closing elements as leniently as a browser does."""
-
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.current = Element("html", None, None, 0)
-        self.elements, self.open, self.lines = [self.current], Counter(), []
-        self.parts, self.linked, self.tags = [], 0, 0
-
-    def read(self, html: str) -> list[Line]:
-        self.feed(OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
-        # What is left now is text, or markup that the end of the page cut off.
-        if not re.match(r"<[a-zA-Z/!?]", self.rawdata):
-            self.close()
-        self._end_line()
-        while self.current.parent:
-            self._leave()
-        self.current.last = len(self.lines)
-        for element in self.elements[1:]:
-            element.furniture = element.parent.furniture or _is_furniture(element)
-        return self.lines
-
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        return self.parse_bogus_comment(start, report)
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCKS and not self.current.unseen:
-            self._end_line()
-            ended = IMPLIED_ENDS.get(tag, ())
-            while (block := self.current.block).parent and (block.tag == "p" or block.tag in ended):
-                self._close(block)
-        self.tags += 1
-        if tag in VOID:
-            if tag == "br":
-                self.parts.append(" ")
-            return
-        named = dict(attrs)
-        element = Element(tag, named.get("class"), self.current, len(self.lines))
-        element.in_link |= tag == "a" and "href" in named
-        element.suspect = tag in FURNITURE_TAGS or bool(named) and _sounds_like_furniture(named)
-        hidden = "hidden" in named or HIDDEN_STYLE.search(named.get("style") or "")
-        element.unseen |= tag not in WHOLE_PAGE and bool(hidden)
-        element.unseen |= element.suspect and tag not in BLOCKS and tag not in ("a", "code")
-        self.elements.append(element)
-        self.open[tag] += 1
-        self.current = element
-
-    def handle_endtag(self, tag: str) -> None:
-        self.tags += 1
-        if not self.open[tag]:
-            if tag in ("p", "br"):
-                self.parts.append(" ")
-            return
-        # An inline end tag does not reach across a block that was opened after its element.
-        element, reaches = self.current, tag in BLOCKS or tag in UNSEEN
-        while element.tag != tag and (reaches or element.tag not in BLOCKS):
-            element = element.parent
-        if element.tag == tag:
-            self._close(element)
-        elif tag == "a":
-            self.current.in_link = False
-
-    def handle_data(self, data: str) -> None:
-        if not self.current.unseen:
-            self.parts.append(data)
-            self.linked += len(data.strip()) * self.current.in_link
-
-    def _close(self, element: Element) -> None:
-        while self.current is not element.parent:
-            if self.current.tag in BLOCKS and not self.current.parent.unseen:
-                self._end_line()
-            self._leave()
-
-    def _leave(self) -> None:
-        element, parent = self.current, self.current.parent
-        element.last, self.current = len(self.lines), parent
-        self.open[element.tag] -= 1
-        parent.has_title |= element.has_title or element.tag == "h1"
-        parent.has_prose |= element.has_prose or element.tag == "p"
-        parent.has_main |= element.has_main or element.tag == "main"
-
-    def _end_line(self) -> None:
-        if not self.parts:
-            return
-        if text := " ".join("".join(self.parts).split()):
-            plain = max(len(text) - self.linked, 0)
-            self.lines.append(Line(text, plain, self.tags, self.current.block))
-            self.tags = 0
-        self.parts, self.linked = [], 0
-
-
-def _sounds_like_furniture(attributes: dict[str, str | None]) -> bool:
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    return any(word.lower() in FURNITURE_WORDS for word in NAME_WORDS.findall(names))
-
-
-def _is_furniture(element: Element) -> bool:
-    """Names mislead on what wraps the article, as "with-sidebar" does, and on its own header."""
-    if not element.suspect or element.tag in WHOLE_PAGE | {"main"} or element.has_main:
-        return False
-    if element.has_title and (element.article or element.tag in ("div", "section", "form")):
-        return not (element.article or element.has_prose and element.last - element.first > 3)
-    return not (element.tag in HEADINGS and element.article)
-
-
-def _region(dense: list[Line], lines: list[Line]) -> list[Line]:
-    """The lines of the article that has the most of the dense text, with its title."""
+def _radius(sigma: float) -> int:
+    return int(np.ceil(3 * sigma))
+
+
+def _worth(line: Line) -> float:
+    return 0 if line.block.furniture else line.plain * (HINTED_WEIGHT if line.block.hint else 1)
+
+
+def _article(regions: list[list[Line]], lines: list[Line]) -> list[Line]:
+    """The regions that make up the article, with the sparse lines that belong to them."""
+    parts = _story_elements(regions, lines)
+    story, menus = parts[0], _menu_lines(lines)
+    held = lines[min(part.first for part in parts) : max(part.last for part in parts)]
+
+    def is_own(line: Line) -> bool:
+        hint = line.block.hint
+        return not (line.block.furniture or line in menus or hint and not hint.encloses(story))
+
+    dense = {line for region in regions for line in region}
+    prose = [line for line in held if line in dense and is_own(line)]
+    if prose:
+        # After the last of the prose, a deeper or differently named block is not the article's.
+        opening = next((line for line in prose if line.block.tag not in HEADINGS), prose[-1])
+        too_deep = opening.block.depth + THREAD_DEPTH
+        end = max(line.number for line in prose if line.block.depth < too_deep)
+        held = [
+            line
+            for line in held
+            if line.number <= end or is_own(line) and line.block.depth < too_deep
+        ]
+    inside = set(held)
+    kept = {line for region in regions if inside.intersection(region) for line in region} - menus
+
+    # With no element to tell where the article ends, it ends with its regions.
+    if story.tag in WHOLE_PAGE and kept:
+        kept = _without_strays(kept, lines, menus)
+        numbers = [line.number for line in kept]
+        held = lines[min(numbers) : max(numbers)]
+    kinds = {(line.block.tag, line.block.kind) for line in prose}
+    kept.update(
+        line
+        for line in filter(is_own, held)
+        if line.block.tag in PARAGRAPHS
+        or line.block.tag in ("td", "th", "article")
+        or (line.block.tag, line.block.kind) in kinds
+        or not prose
+    )
+    article = sorted(kept, key=lambda line: line.number)
+    return _title(article[0], story, lines) + article if article else []
+
+
+def _without_strays(kept: set[Line], lines: list[Line], menus: set[Line]) -> set[Line]:
+    """``kept`` without the little that a menu cuts off from the bulk of it."""
+    stretches = [kept.intersection(run) for _, run in groupby(lines, menus.__contains__)]
+    weights = [sum(map(_worth, stretch)) for stretch in stretches]
+    least = STRAY_SHARE * max(weights)
+    return set().union(*(each for each, weight in zip(stretches, weights) if weight >= least))
+
+
+def _story_elements(regions: list[list[Line]], lines: list[Line]) -> list[Element]:
+    """The element whose regions weigh the most, and then the like ones that the text goes on in."""
     titles = [line for line in lines if line.block.tag == "h1" and line.plain]
     titled = {_holder(line) for line in titles if line.block.container.parent}
-    # Under a title, even text that is too short for the upper cluster speaks for its element.
-    sparse = (line for line in lines if not line.furniture and _holder(line) in titled)
-    votes = Counter()
-    for line in dict.fromkeys([*dense, *sparse]):
-        votes[_holder(line)] += line.plain
+    # Under a title, even text that is too short for a region speaks for its element.
+    sparse = (line for line in lines if _holder(line) in titled)
+    weights = Counter()
+    for line in dict.fromkeys([*(line for region in regions for line in region), *sparse]):
+        weights[_holder(line)] += _worth(line)
 
-    def title_before(element: Element) -> list[Line]:
+    def weight(element: Element) -> float:
         above = lines[max(element.first - TITLE_REACH, 0) : element.first]
-        return [line for line in above if line.block.tag == "h1" and not line.furniture][-1:]
-
-    def weight(element: Element) -> int:
         under_title = element in titled or any(
-            _holder(title).last >= element.last for title in title_before(element)
+            line.block.tag == "h1" and _worth(line) and _holder(line).encloses(element)
+            for line in above
         )
         favoured = under_title and element.tag not in WHOLE_PAGE
-        return votes[element] * (TITLE_WEIGHT if favoured else 1)
+        return weights[element] * (TITLE_WEIGHT if favoured else 1)
 
-    best = max(votes, key=weight)
+    best = max(weights, key=weight)
     while best.article and best.article.parent.article:
         best = best.article.parent.article
-    # Without an <article>, a text may come in several like parts.
     in_parts = not best.article and (best.kind or best.tag == "section")
     alike = (best.parent, best.tag, best.kind)
-    parts = [best, *(e for e in votes if in_parts and (e.parent, e.tag, e.kind) == alike)]
-    opening = min(parts, key=lambda part: part.first)
-    held = lines[opening.first : max(part.last for part in parts)]
-    if not any(part.has_title for part in parts):
-        return title_before(opening) + [line for line in held if not line.furniture]
-    # The title stays even if its wrapping is called a header, unless that is the page's own.
-    is_story = best.tag not in WHOLE_PAGE and not any(
-        line.block.tag == "h1" and not line.furniture for line in held
-    )
-    return [line for line in held if not line.furniture or is_story and line.block.tag == "h1"]
+    return [best, *(e for e in weights if in_parts and (e.parent, e.tag, e.kind) == alike)]
 
 
 def _holder(line: Line) -> Element:
@@ -290,3 +197,31 @@ def _holder(line: Line) -> Element:
     while not container.article and container.parent and container.last - container.first < 2:
         container = container.parent.container
     return container
+
+
+def _menu_lines(lines: list[Line]) -> set[Line]:
+    """Links that come in a long run, or that are not marked up as a part of a text."""
+
+    def zone_if_link(line: Line) -> Element | None:
+        is_link = line.plain <= (1 - LINK_SHARE) * len(line.text)
+        return line.block.zone if is_link and line.block.tag not in HEADINGS else None
+
+    runs = [list(run) for zone, run in groupby(lines, zone_if_link) if zone]
+    return {
+        line
+        for run in runs
+        for line in run
+        if len(run) >= MENU_LINKS or line.block.tag not in PARAGRAPHS | {"td", "th"}
+    }
+
+
+def _title(first: Line, story: Element, lines: list[Line]) -> list[Line]:
+    """The heading just above the article's first line, unless that is the whole page's."""
+    if first.block.tag == "h1":
+        return []
+    return [
+        line
+        for line in lines[max(first.number - TITLE_REACH, 0) : first.number]
+        if line.block.tag == "h1" or line.block.tag in HEADINGS and story.encloses(line.block)
+        if _worth(line) or story.tag not in WHOLE_PAGE and story.encloses(line.block)
+    ][-1:]

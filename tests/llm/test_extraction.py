@@ -1,4 +1,5 @@
 import html
+import math
 import re
 
 import numpy as np
@@ -7,7 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from caseloom.common.literal import literal_rows
+from caseloom.llm import extraction
 from caseloom.llm.extraction import extract_main_text, main_text, smooth, two_means_threshold
+from caseloom.llm.page_lines import LineReader
 from caseloom.llm.queries import page_texts
 from caseloom.sources.tables import read_table
 from tests.llm.corpus import prose, with_clashing_columns
@@ -48,6 +51,21 @@ PAGES = {
         <head><title>Other</title><style>p{{}}</style><script>a='</p>'+'{NOISE}'</script></head>
         <article><h1>Title</h1><!-- {NOISE} --><form><p>{NOISE}<input></form>
         <p hidden>{NOISE}</p>{BODY}{MENU}</article><div class=""",
+    "a misleading class": f"""
+        {MENU}<article class='post category-social-media'><h2>Title</h2>{BODY}</article>""",
+    "all in a form": f"<form><div>{MENU}</div><div><h2>Title</h2>{BODY}</div></form>",
+    "a misleading wrapper": f"""
+        <h1>Title</h1><div class='content has-sidebar'><article>{BODY}</article></div>""",
+    "a hinted story": f"{MENU}<div class=widget><h2>Title</h2>{BODY}</div><div>Top</div>",
+    "comments in the article": f"""
+        <article><h1>Title</h1>{BODY}<div id=kommentare><p>{NOISE * 9}</p></div></article>""",
+    "an unnamed thread in the story": f"""
+        <div><h1>Title</h1>{BODY}<div>{f"<div><b>Ann</b><p>{NOISE}</p></div>" * 3}</div></div>""",
+    "unnamed scraps in the story": f"""
+        {MENU}<div><h1>Title</h1><div>3 <b>min</b> <i>read</i></div><p>{ONE}</p><p>Short.</p>
+        <div><img><b>Advert</b></div><h2>Part</h2><p>{TWO}</p><div><i>Print</i></div></div>""",
+    "no container": f"""
+        {MENU}<p>{NOISE}</p>{MENU}<h1>Title</h1>{BODY}</p>{MENU}<p>{NOISE}</p>{MENU}""",
 }
 TAGS = "p div a li td html svg article nav script h1 b".split()
 FRAGMENTS = [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")]
@@ -59,6 +77,64 @@ def test_only_the_article_is_left(layout):
     assert main_text(PAGES[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "markup, text",
+    [
+        ("<p>The <span class=share-price>price of 12</span> fell.</p>", "The price of 12 fell."),
+        ("<pre><code>x = 1 <span class=hljs-comment># one</span></code></pre>", "x = 1 # one"),
+        (f"<section id=related-work><h2>Others</h2><p>{NOISE}</p></section>", f"Others {NOISE}"),
+        ("<ul><li>One<li><a href=/2>Two</a></ul>", "One Two"),
+        ("<table><tr><th>a<th>b<tr><td>1<td><a href=/2>2</a></table>", "a b 1 2"),
+        (f"<ol>{'<li>x' * 30}</ol>", " ".join("x" * 30)),
+        (f"<div>{NOISE * 2}</div>", NOISE * 2),
+    ],
+)
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_no_part_of_the_article_is_lost(markup, text, tag):
+    page = f"{MENU}<{tag}><h1>Title</h1>{BODY}</p>{markup}<p>{ONE}</p>{markup}</{tag}>{MENU}"
+    assert main_text(page) == f"{ARTICLE} {text} {ONE} {text}"
+
+
+def test_a_name_does_not_take_dense_prose_out_of_the_article():
+    page = f"{MENU}<div><h1>Title</h1>{BODY}<div class=notice>{ONE * 9}</div><p>{TWO}</div>"
+    assert main_text(page) == f"{ARTICLE} {ONE * 9} {TWO}"
+
+
+def test_smoothing_keeps_a_short_last_line_and_drops_a_sentence_amid_scraps():
+    scraps = "<p><b>1</b><img></p>" * 3
+    page = f"<p>{ONE}<p>{ONE}<p>{ONE}<p>That is all of it.</p>{scraps}<p>{NOISE}</p>{scraps}"
+    assert main_text(page) == f"{ONE} {ONE} {ONE} That is all of it."
+    assert main_text(page, sigma=0) == f"{ONE} {ONE} {ONE} {NOISE}"
+
+
+@pytest.mark.parametrize("layout", ["no container", "unnamed scraps in the story", "unnamed divs"])
+def test_without_the_threshold_more_than_the_article_is_left(monkeypatch, layout):
+    monkeypatch.setattr(extraction, "two_means_threshold", lambda values: 0)
+    assert len(main_text(PAGES[layout])) > len(ARTICLE)
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_regions_are_those_of_plain_ratios_means_and_trying_every_threshold(seed):
+    chance = np.random.default_rng(seed)
+    sizes = [(int(2 ** chance.uniform(0, 8)), int(chance.integers(9))) for _ in range(40)]
+    page = "".join(f"<p>{'x' * letters}{'<img>' * images}" for letters, images in sizes)
+    ratios = [math.log1p(letters / (images + 1)) for letters, images in sizes]
+    smoothed = []
+    for i in range(40):
+        weights = {j: math.exp(-((i - j) ** 2) / 2) for j in range(40) if abs(i - j) <= 3}
+        smoothed.append(sum(ratios[j] * w for j, w in weights.items()) / sum(weights.values()))
+
+    def spread(threshold):
+        values = np.array([0, *smoothed])
+        clusters = values[values < threshold], values[values >= threshold]
+        return sum(len(cluster) * cluster.var() for cluster in clusters)
+
+    threshold = min(min(smoothed, key=spread), math.log1p(extraction.PROSE_RATIO))
+    regions = extraction.content_regions(LineReader().read(page), sigma=1)
+    found = [line.number for region in regions for line in region]
+    assert found == [number for number, value in enumerate(smoothed) if value >= threshold]
+
+
 def test_a_short_article_beats_a_longer_column_beside_it():
     page = f"<table><tr><td>{MENU}<td><h1>Title</h1><p>{NOISE}<td><p>{ONE}<tr><td>{TWO}</table>"
     assert main_text(page) == f"Title {NOISE}"
