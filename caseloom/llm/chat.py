@@ -4,10 +4,12 @@ A service that logs the whole conversation at every request stores its first tur
 conversation gets a rolling hash after every turn. If its last hash is an earlier hash of another
 conversation, it is a snapshot of that one, and an anti-join drops it. What is left is rendered.
 
-Everything runs as DataFrame expressions; no task runs Python. Turns are handled in parts of a
-bounded number, so that not even a conversation with a third of all turns is gathered in one place.
+Everything runs as DataFrame expressions; no task runs Python. Turns are sorted and hashed in blocks
+of a bounded number, however they are numbered. Only a rendered row holds a whole conversation.
 """
 
+import math
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,25 +17,30 @@ from pyspark.sql import functions as F
 
 from caseloom.llm.frames import store
 
-TURNS_PER_PART = 1024
+TURNS_PER_BLOCK = 1024
 UNKNOWN_ROLE = "unknown"
 # The two halves of a 128-bit hash.
 HALVES = ("high", "low")
 
 
 class Template(NamedTuple):
-    """A turn becomes ``before_role``, its role, ``before_text``, its text and ``after_text``."""
+    """A turn becomes ``before_role``, its role, ``before_text``, its text and ``after_text``.
+
+    A role or text must not forge a turn, so any of the ``markers`` in it gets a backslash after its
+    first character.
+    """
 
     before_role: str
     before_text: str
     after_text: str
+    markers: tuple[str, ...] = ()
 
 
-CHATML = Template("<|im_start|>", "\n", "<|im_end|>\n")
+CHATML = Template("<|im_start|>", "\n", "<|im_end|>\n", ("<|im_start|>", "<|im_end|>"))
 
 
 def format_chats(
-    turns: DataFrame, template: Template = CHATML, turns_per_part: int = TURNS_PER_PART
+    turns: DataFrame, template: Template = CHATML, turns_per_part: int | None = None
 ) -> DataFrame:
     """Render the conversations that no other conversation continues.
 
@@ -43,45 +50,55 @@ def format_chats(
 
     Returns ``conv_id``, ``part``, ``n_turns``, ``text`` and ``spans``: for each turn its ``role``
     and the ``begin`` and ``end`` of its own text, in code points from 0, to mask the loss with. A
-    conversation is one row, part 0, unless its turn numbers cross a multiple of ``turns_per_part``.
-    Its parts then join up, in order, to the whole.
+    conversation is one row, part 0. Where one may be too long for a row, give ``turns_per_part``:
+    it then comes in parts of so many turns, which join up to the whole and never meet in a task.
 
     A null text is empty, and a null role is "unknown". A row without ``conv_id`` is in no
     conversation and is left out. Repeated rows count once. Turns with the same number are ordered
     by a hash, and those with none come last. An empty table gives no rows.
     """
-    rows = _in_blocks(turns, turns_per_part)
-    turn = F.struct("number", "digest", "role", "text")
-    rendered = F.transform("turns", lambda each: _render(each, template))
-    return (
-        rows.join(_maximal_parts(rows), ["conv_id", "block"])
-        .groupBy("conv_id", "block", "part")
-        .agg(F.sort_array(F.collect_set(turn)).alias("turns"))
-        .select(
-            "conv_id",
-            "part",
-            F.size("turns").alias("n_turns"),
-            F.array_join(rendered, "").alias("text"),
-            _spans(F.col("turns"), template).alias("spans"),
-        )
-    )
-
-
-def _in_blocks(turns: DataFrame, size: int) -> DataFrame:
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), F.coalesce("text", F.lit(""))
-    return turns.where("conv_id is not null").select(
+    rows = turns.where("conv_id is not null").select(
         "conv_id",
-        F.call_function("div", number, F.lit(size)).alias("block"),
-        number.alias("number"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("number"),
         F.unhex(F.md5(F.concat_ws(":", F.length(role), role, text))).alias("digest"),
-        role.alias("role"),
-        text.alias("text"),
+        _escaped(role, template).alias("role"),
+        _escaped(text, template).alias("text"),
+    )
+    blocks = _hashed_blocks(rows)
+    maximal = _maximal(blocks)
+    if turns_per_part is None:
+        placed, keys = rows.join(maximal, "conv_id", "left_semi"), ["conv_id"]
+    else:
+        ranked = blocks.join(maximal, "conv_id", "left_semi").select("*", F.posexplode("turns"))
+        part = F.floor((F.col("before") + F.col("pos")) / turns_per_part).cast("int")
+        places = ranked.select("conv_id", "col.*", part.alias("part"))
+        placed, keys = rows.join(places, ["conv_id", "number", "digest"]), ["conv_id", "part"]
+
+    in_order = F.sort_array(F.collect_set(F.struct("number", "digest", "role", "text")))
+    rendered = F.transform("turns", lambda each: _render(each, template))
+    return placed.groupBy(*keys).agg(in_order.alias("turns")).select(
+        "conv_id",
+        F.lit(0).alias("part") if turns_per_part is None else "part",
+        F.size("turns").alias("n_turns"),
+        F.array_join(rendered, "").alias("text"),
+        _spans(F.col("turns"), template).alias("spans"),
     )
 
 
-def _maximal_parts(rows: DataFrame) -> DataFrame:
-    """The ``conv_id``, ``block`` and ``part`` number of the conversations that stay."""
+def _escaped(text: Column, template: Template) -> Column:
+    def escape(text: Column, marker: str) -> Column:
+        return F.replace(text, F.lit(marker), F.lit(f"{marker[0]}\\{marker[1:]}"))
+
+    return reduce(escape, template.markers, text)
+
+
+def _hashed_blocks(rows: DataFrame) -> DataFrame:
+    """Blocks of consecutive ``turns``, with how many come ``before`` and their rolling hashes."""
+    keys = ["conv_id", "number", "digest"]
+    # The sort spreads a long conversation over many tasks, and its row numbers keep the order.
+    block = F.call_function("div", F.monotonically_increasing_id(), F.lit(TURNS_PER_BLOCK))
+    rows = store(rows.select(*keys).distinct().orderBy(*keys).withColumn("block", block))
     conversation = Window.partitionBy("conv_id").orderBy("block")
     earlier = conversation.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -97,15 +114,13 @@ def _maximal_parts(rows: DataFrame) -> DataFrame:
             lambda hashes: F.slice(hashes, 2, F.size(hashes)),
         )
 
-    parts = store(
+    return store(
         rows.groupBy("conv_id", "block")
-        .agg(F.sort_array(F.collect_set(F.struct("number", "digest"))).alias("turns"))
+        .agg(F.sort_array(F.collect_list(F.struct("number", "digest"))).alias("turns"))
         .withColumn("before", F.coalesce(F.sum(F.size("turns")).over(earlier), F.lit(0)))
-        .select("conv_id", "block", *(rolling(half).alias(half) for half in HALVES))
+        .withColumns({half: rolling(half) for half in HALVES})
         .select(
-            "conv_id",
-            "block",
-            (F.row_number().over(conversation) - 1).alias("part"),
+            *("conv_id", "turns", "before"),
             F.lead("block").over(conversation).isNull().alias("is_last"),
             F.arrays_zip(*HALVES).alias("hashes"),
             *(
@@ -114,31 +129,58 @@ def _maximal_parts(rows: DataFrame) -> DataFrame:
             ),
         )
     )
-    prefixes = parts.select("*", F.posexplode("hashes").alias("index", "hash")).select(
+
+
+def _maximal(blocks: DataFrame) -> DataFrame:
+    """The ``conv_id`` of the conversations that stay."""
+    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    prefixes = blocks.select("*", F.posexplode("hashes").alias("index", "hash")).select(
         "conv_id",
         (F.col("is_last") & (F.col("index") == F.size("hashes") - 1)).alias("is_whole"),
         *(F.col(half).bitwiseXOR(F.col("hash")[half]).alias(half) for half in HALVES),
     )
-    # Both sides are reduced to distinct hashes, so an opening that most conversations share is
-    # one row in the join.
-    wholes = prefixes.where("is_whole").groupBy(*HALVES).agg(F.min("conv_id").alias("conv_id"))
-    continued = prefixes.where("not is_whole").select(*HALVES).distinct()
-    maximal = wholes.join(continued, list(HALVES), "left_anti")
-    return store(parts.join(maximal, "conv_id", "left_semi").select("conv_id", "block", "part"))
+    # A common opening comes from every task, so the hashes are made distinct in two steps.
+    hashes = prefixes.withColumn("salt", F.spark_partition_id() % math.isqrt(tasks))
+    for keys in ([*HALVES, "salt"], HALVES):
+        hashes = hashes.groupBy("is_whole", *keys).agg(F.min("conv_id").alias("conv_id"))
+    hashes = store(hashes)
+    wholes, continued = hashes.where("is_whole"), hashes.where("not is_whole").select(*HALVES)
+    return store(wholes.join(continued, list(HALVES), "left_anti").select("conv_id"))
 
 
 def _render(turn: Column, template: Template) -> Column:
-    before_role, before_text, after_text = map(F.lit, template)
+    before_role, before_text, after_text = map(F.lit, template[:3])
     return F.concat(before_role, turn["role"], before_text, turn["text"], after_text)
 
 
 def _spans(turns: Column, template: Template) -> Column:
-    def add(spans: Column, turn: Column) -> Column:
-        previous = F.try_element_at(spans, F.lit(-1))["end"] + len(template.after_text)
-        markup = len(template.before_role) + len(template.before_text)
-        begin = F.coalesce(previous, F.lit(0)) + markup + F.length(turn["role"])
-        end = begin + F.length(turn["text"])
-        return F.array_append(spans, F.struct(turn["role"], begin.alias("begin"), end.alias("end")))
-
-    none_yet = F.array().cast("array<struct<role: string, begin: int, end: int>>")
-    return F.aggregate(turns, none_yet, add)
+    """Appending to an array copies it, so the turns are taken in chunks of about their root."""
+    markup, after = len(template.before_role + template.before_text), len(template.after_text)
+    width = F.ceil(F.sqrt(F.size(turns))).cast("int")
+
+    def chunk(number: Column) -> Column:
+        return F.slice(turns, number * width + 1, width)
+
+    def length(turn: Column) -> Column:
+        return markup + F.length(turn["role"]) + F.length(turn["text"]) + after
+
+    def starts(lengths: Column, first: Column) -> Column:
+        return F.aggregate(
+            lengths,
+            F.array(first).cast("array<int>"),
+            lambda sums, each: F.array_append(sums, F.element_at(sums, -1) + each),
+            lambda sums: F.slice(sums, 1, F.size(sums) - 1),
+        )
+
+    def span(turn: Column, start: Column) -> Column:
+        begin, end = start + markup + F.length(turn["role"]), start + length(turn) - after
+        return F.struct(turn["role"].alias("role"), begin.alias("begin"), end.alias("end"))
+
+    def spans_of(first: Column, number: Column) -> Column:
+        return F.zip_with(chunk(number), starts(F.transform(chunk(number), length), first), span)
+
+    chunk_lengths = F.transform(
+        F.sequence(F.lit(0), width - 1),
+        lambda number: F.aggregate(chunk(number), F.lit(0), lambda n, turn: n + length(turn)),
+    )
+    return F.flatten(F.transform(starts(chunk_lengths, F.lit(0)), spans_of))
