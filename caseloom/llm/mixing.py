@@ -49,7 +49,7 @@ def mixing_rates(
     Labelled rows without a domain or a word are ignored. A target that has no labelled text is
     left out and the others are scaled up; if none is left, every rate is 1. A null or empty text
     has no tokens, the prior as its posteriors, and the rate 1. Equal rows each count towards the
-    totals, and share one row of the result. Ids may be null or shared.
+    totals, and share one row of the result. Ids may be null or shared. An empty table gives none.
     """
     if any(weight < 0 for weight in targets.values()):
         raise ValueError("target weights cannot be negative")

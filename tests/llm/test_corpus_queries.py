@@ -66,7 +66,9 @@ def planted_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, planted_dir):
+def test_each_stage_removes_its_planted_cases_and_nothing_else(
+    spark, planted_dir, monkeypatch, tmp_path
+):
     docs = read_table(spark, planted_dir, "documents")
     schema, gone = docs.schema, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -77,7 +79,10 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, planted_di
     assert docs.where("doc_id = 704").first().text.endswith("own704 ")
     assert docs.where("n_chars != length(text)").count() == 0
 
+    monkeypatch.setattr("caseloom.common.scratch.shared_folder", lambda _: str(tmp_path))
+    (tmp_path / "other").mkdir()
     mixed = corpus_pipeline.run(spark, planted_dir)
+    assert sorted(path.name[:5] for path in tmp_path.iterdir()) == ["other", "table"]
     assert mixed.join(docs, ["doc_id", "text"], "left_anti").count() == 0
     tokens = dict(mixed.groupBy("lang").sum("n_tokens").collect())
     assert tokens["de"] / tokens["en"] == pytest.approx(0.2 / 0.5, rel=0.1)
@@ -94,7 +99,9 @@ def test_a_stage_takes_empty_tables_odd_rows_and_clashing_columns(spark, planted
     )
     kept = stage(spark, given, planted_dir)
     if name == "mixing":
-        assert set(rows_of(kept, "doc_id", "text")) <= set(rows)
+        # The text without tokens keeps the rate 1, and the others share the corpus's tokens.
+        copies = rows_of(kept, "doc_id", "text")
+        assert set(copies) <= set(rows) and copies.count((1, None)) == 1 and len(copies) > 1
     else:
         assert kept.columns == given.columns
         assert rows_of(kept, "doc_id", "text") == in_order(set(rows) if "simhash" in name else rows)

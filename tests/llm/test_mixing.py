@@ -1,6 +1,8 @@
 from collections import Counter
 
+import numpy as np
 import pytest
+import xxhash
 
 from caseloom.common.literal import literal_rows
 from caseloom.llm.mixing import mixing_rates, resample
@@ -47,6 +49,32 @@ def test_expected_and_drawn_tokens_meet_the_targets(spark, labelled):
     assert not any(word in final_plan(rated) for word in ("Python", "Arrow", "Pandas"))
 
 
+def test_posteriors_and_rates_are_those_of_plain_bayes_and_projected_descent(spark, labelled):
+    def buckets(text):
+        return [xxhash.xxh64_intdigest(word.encode(), 42) % 65536 for word in words_of(text)]
+
+    counts = np.zeros((3, 65536))
+    for text, domain in labelled.dropna().collect():
+        np.add.at(counts[list(LETTERS).index(domain)], buckets(text), 1)
+    sizes = counts.sum(axis=1)
+    likelihoods = np.log((counts + 0.1) / (sizes[:, None] + 6553.6))
+    shares = np.random.default_rng(0).integers([1, 0, 0], 5, size=(60, 3))
+    texts = [" ".join(map(text_in, LETTERS, [n] * 3, each)) for n, each in enumerate(shares)]
+    tokens = shares.sum(axis=1)
+    evidence = np.array([likelihoods[:, buckets(text)].sum(axis=1) for text in texts])
+    odds = sizes * np.exp(evidence / np.sqrt(tokens)[:, None])
+    posteriors, rates = odds / odds.sum(axis=1, keepdims=True), np.ones(60)
+    for _ in range(10):
+        errors = rates * tokens @ posteriors - tokens.sum() * np.array([0.02, 0.49, 0.49])
+        rates = np.maximum(rates - posteriors @ (errors / (tokens @ posteriors)), 0)
+
+    corpus, targets = documents(spark, enumerate(texts)), dict(zip(LETTERS, [2, 49, 49]))
+    found = sorted(mixing_rates(corpus, labelled, targets, tolerance=0, max_steps=10).collect())
+    by_domain = np.array([[row.posteriors[domain] for domain in LETTERS] for row in found])
+    assert by_domain == pytest.approx(posteriors)
+    assert [row.rate for row in found] == pytest.approx(rates) and rates.min() == 0
+
+
 def test_rates_stop_at_zero_for_a_domain_that_is_not_wanted(spark, labelled):
     rows = [(n, text_in(domain, n)) for n, domain in enumerate([*LETTERS] * 5)]
     rows.append((99, f"{text_in('first', 1, 1)} {text_in('third', 1, 1)}"))
