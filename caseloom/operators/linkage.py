@@ -7,6 +7,7 @@ from caseloom.common.scratch import materialize
 from caseloom.functions.text import tidy
 from caseloom.operators.patients import patient_profiles
 from caseloom.operators.spelling import standard_gender
+from caseloom.schema import BATCH_DATE
 
 # An id is a P and a number. Senders also leave out the P and pad the number with zeros.
 NUMBERED_ID = r"\AP?0*([0-9]+)\z"
@@ -17,7 +18,9 @@ def canonical_id(patient_id: Column) -> Column:
     return F.regexp_replace(tidy(patient_id), NUMBERED_ID, "P$1")
 
 
-def link_duplicate_patients(records: DataFrame, max_chance: float = 0.002) -> DataFrame:
+def link_duplicate_patients(
+    records: DataFrame, max_chance: float = 0.002, review_chance: float = 0.1
+) -> DataFrame:
     """One row per id, with the ``person_id`` to count it under and the ``link`` that says why.
 
     ``own``: the id stands for itself. ``spelling``: it is another way of writing the person's id,
@@ -25,13 +28,16 @@ def link_duplicate_patients(records: DataFrame, max_chance: float = 0.002) -> Da
     person's id, and a stranger would match so well with a chance of at most ``max_chance``.
     ``shared``: its records belong to different people, so it is linked to nothing. Merging two
     people is worse than missing a link, and the rules lean that way.
+
+    What is too doubtful to link is left for a clerk to review. ``candidates`` lists, likeliest
+    first, the ids that an unlinked one may be a slip of, by a chance of at most ``review_chance``.
     """
     standard = records.withColumn("gender", standard_gender(F.col("gender")))
     profiles = materialize(
         patient_profiles(standard).withColumn("canonical", canonical_id(F.col("patient_id")))
     )
     mains = materialize(_main_spellings(profiles))
-    typos = _typos(records, mains, max_chance)
+    typos = _typos(records, mains, max_chance, review_chance)
 
     main = F.col("main")
     contradicts = (F.col("gender") != main["gender"]) | (
@@ -57,6 +63,7 @@ def link_duplicate_patients(records: DataFrame, max_chance: float = 0.002) -> Da
             "records",
             F.when(F.col("consistent"), F.col("gender")).alias("gender"),
             F.when(F.col("consistent"), F.col("birth_year")).alias("birth_year"),
+            F.coalesce(F.when(joins_main, F.col("candidates")), F.array()).alias("candidates"),
         )
     )
 
@@ -74,23 +81,28 @@ def _main_spellings(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _typos(records: DataFrame, mains: DataFrame, max_chance: float) -> DataFrame:
-    """The ``canonical`` ids that are slips of the pen, with the ``meant_id``.
+def _typos(
+    records: DataFrame, mains: DataFrame, max_chance: float, review_chance: float
+) -> DataFrame:
+    """The ``canonical`` ids that may be slips of the pen, with the ``meant_id`` or ``candidates``.
 
     A candidate never came back, and is one slip from a patient of its gender and age who did.
     Where ids are dense most have such a neighbour, so the pair is scored by the chance of a
     coincidence: the number of neighbours, times the share of people of that gender and age, times
-    the share who have each disease that the two have in common. A common disease thus counts for
-    less than a rare one, but it counts. An id is linked if just one neighbour is unlikely enough.
+    the share who have each disease that the two have in common, times the share of days on which
+    their visits for it would be as close. A common disease thus counts for less than a rare one,
+    but it counts. An id is linked if just one neighbour is unlikely enough.
 
     Neighbours meet on what is left of an id without one character, so only a few ids per character
     of length can meet on one key.
     """
     id_text, people = F.col("canonical"), max(mains.count(), 1)
+    days = max(records.select(BATCH_DATE).distinct().count(), 1)
     diseases = materialize(
-        records.select(canonical_id(F.col("patient_id")).alias("canonical"), "diagnosis_code")
-        .dropna()
-        .distinct()
+        records.withColumn("canonical", canonical_id(F.col("patient_id")))
+        .dropna(subset=["canonical", "diagnosis_code"])
+        .groupBy("canonical", "diagnosis_code")
+        .agg(F.collect_set("diagnosis_date").alias("dates"))
     )
     prevalence = materialize(
         diseases.groupBy("diagnosis_code").agg(F.log(F.count("*") / people).alias("log_share"))
@@ -133,20 +145,40 @@ def _typos(records: DataFrame, mains: DataFrame, max_chance: float) -> DataFrame
             (F.col("neighbours") * F.col("peer_share")).alias("by_chance"),
         )
     )
-    return (
+    as_close = F.least(_days_as_close("dates", "meant_dates") / days, F.lit(1.0))
+    in_common = (
         pairs.join(diseases, "canonical")
-        .join(diseases.toDF("meant", "diagnosis_code"), ["meant", "diagnosis_code"], "left_semi")
+        .join(diseases.toDF("meant", "diagnosis_code", "meant_dates"), ["meant", "diagnosis_code"])
         .join(prevalence, "diagnosis_code")
+        .select(*pairs.columns, (F.col("log_share") + F.log(as_close)).alias("log_share"))
+    )
+    chance = F.col("by_chance") * F.exp(F.coalesce(F.sum("log_share"), F.lit(0.0)))
+    is_sure, ranked = F.col("unlikely") == 1, F.col("ranked.meant_id")
+    return (
+        in_common.unionByName(pairs, allowMissingColumns=True)
         .groupBy(*pairs.columns)
-        .agg(F.exp(F.sum("log_share")).alias("same_diseases"))
-        .where(F.col("by_chance") * F.col("same_diseases") <= max_chance)
+        .agg(chance.alias("chance"))
+        .where(F.col("chance") <= max(max_chance, review_chance))
         .groupBy("canonical")
-        .agg(F.min("meant_id").alias("meant_id"), F.max("meant_id").alias("last_id"))
-        .where(F.col("meant_id") == F.col("last_id"))
-        .drop("last_id")
+        .agg(
+            F.count_if(F.col("chance") <= max_chance).alias("unlikely"),
+            F.sort_array(F.collect_list(F.struct("chance", "meant_id"))).alias("ranked"),
+        )
+        .select(
+            "canonical",
+            F.when(is_sure, ranked[0]).alias("meant_id"),
+            F.when(~is_sure, ranked).alias("candidates"),
+        )
     )
 
 
+def _days_as_close(dates: str, others: str) -> Column:
+    """At most how many days lie as near to one of ``others`` as the nearest of ``dates`` does."""
+    gaps = F.transform(dates, lambda one: F.transform(others, lambda day: F.datediff(one, day)))
+    nearest = F.array_min(F.transform(F.flatten(gaps), lambda gap: F.abs(gap).cast("long")))
+    return (2 * nearest + 1) * F.size(others)
+
+
 def _one_slip_apart(text: Column, other: Column) -> Column:
     """Whether one character is wrong, missing or extra, or two neighbouring ones are swapped."""
 

@@ -103,11 +103,13 @@ def test_ids_are_linked_only_on_evidence(spark):
     linked = link_duplicate_patients(records(spark, [*rows, *expected, record(None)]))
     links = {row.patient_id: (row.person_id, row.link) for row in linked.collect()}
     assert {row: links[row[0]] for row in expected} == expected
+    doubtful = {row.patient_id: row.candidates for row in linked.collect() if row.candidates}
+    assert sorted(doubtful["P77703"]) == ["P77701", "P77702"] and "P12354" not in doubtful
     assert (links["P0"], links["P77702"]) == (("P0", "shared"), ("P77702", "own"))
 
 
-def planted_typos(spark, sample_dir, spacing):
-    """Precision, recall, and recall on common diseases, with ids ``spacing`` apart."""
+def planted_typos(spark, sample_dir, spacing, entered_twice):
+    """Precision, recall, that on common diseases and that with review; ids ``spacing`` apart."""
     number = F.regexp_extract("patient_id", r"^P([1-9][0-9]*)$", 1).try_cast("long")
     history = read_batches(spark, sample_dir).where(number.isNotNull())
     spread = number * spacing + F.pmod(F.xxhash64(number), spacing)
@@ -128,18 +130,32 @@ def planted_typos(spark, sample_dir, spacing):
         if typo not in ids and typo not in meant:
             meant[typo] = patient, having[visit.diagnosis_code] > len(by_patient) / 100
             rows.append((typo, *visit[1:]))
-    linked = link_duplicate_patients(history.union(records(spark, rows))).where("link = 'typo'")
-    found = {row.patient_id: row.person_id for row in linked.collect()}
+    if not entered_twice:
+        history = history.exceptAll(records(spark, [(meant[row[0]][0], *row[1:]) for row in rows]))
+    linked = link_duplicate_patients(history.union(records(spark, rows))).collect()
+    found = {row.patient_id: row.person_id for row in linked if row.link == "typo"}
+    offered = sum(meant.get(row.patient_id, [None])[0] in row.candidates for row in linked)
     right = [
         is_common for typo, (patient, is_common) in meant.items() if found.get(typo) == patient
     ]
     common = sum(is_common for _, is_common in meant.values())
-    return len(right) / len(found), len(right) / len(meant), sum(right) / common
-
-
-@pytest.mark.parametrize("spacing, least", [(1, (0.98, 0.5, 0.3)), (1000, (0.98, 0.65, 0.5))])
-def test_planted_typos_are_found_on_common_diseases_too(spark, sample_dir, spacing, least):
-    measured = planted_typos(spark, sample_dir, spacing)
+    recalls = len(right) / len(meant), sum(right) / common, (len(right) + offered) / len(meant)
+    return len(right) / len(found), *recalls
+
+
+@pytest.mark.parametrize(
+    "spacing, entered_twice, least",
+    [
+        (1, True, (0.98, 0.9, 0.9, 0.95)),
+        (1000, True, (0.98, 0.95, 0.95, 0.95)),
+        # A visit that is only under the wrong id may share no disease with the patient's others.
+        (1, False, (0.98, 0.3, 0.3, 0.6)),
+    ],
+)
+def test_planted_typos_are_found_on_common_diseases_too(
+    spark, sample_dir, spacing, entered_twice, least
+):
+    measured = planted_typos(spark, sample_dir, spacing, entered_twice)
     assert all(value >= bound for value, bound in zip(measured, least)), measured
 
 
