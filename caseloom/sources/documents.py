@@ -7,13 +7,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseloom.common.literal import literal_rows
 from caseloom.operators.expansion import repeat_rows
-from caseloom.operators.layout import cluster_records
+from caseloom.operators.layout import cluster_records, join_by_day
 from caseloom.schema import BATCH_DATE
-from caseloom.sources.store import BatchTable, Store
+from caseloom.sources.store import FIRST_REVISION, BatchTable, Store
 
 FILE_FORMATS = ("json", "parquet", "orc")
 
+# In a database, each document has the revision of its batch, and a collection whose name has this
+# ending lists the revisions that are complete.
+BATCH_LIST = "_batches"
+REVISION = "_revision"
+BATCH_LIST_COLUMNS = f"{BATCH_DATE} date, {REVISION} long"
+
 
 @dataclass(frozen=True)
 class DocumentTarget:
@@ -33,9 +40,8 @@ class DocumentTarget:
     ) -> None:
         """Append whole batches to a collection, each document tagged with its batch date.
 
-        A retry adds nothing. A folder skips the batches that it has, unless ``revisions`` names a
-        later one. A database is sent the same ``_id`` values again, so a connector that upserts, as
-        MongoDB's does, replaces like by like.
+        A batch that the collection has is skipped, unless ``revisions`` names a later one, which
+        then takes its place. So a retry adds nothing, and readers see whole batches only.
         """
         if self.format in FILE_FORMATS:
             # Spark leaves a partition column out of the files, so the folders get a copy of it.
@@ -47,14 +53,44 @@ class DocumentTarget:
             elif folder.lacks_any(tagged):
                 folder.append(cluster_records(tagged, "batch"))
         else:
-            writer = with_document_ids(rows).write.format(self.format).mode("append")
-            writer.options(**self._connector_options(collection)).save()
+            self._send(rows, collection, revisions)
 
     def read(self, spark: SparkSession, collection: str) -> DataFrame:
+        """The documents of each batch's latest revision that was published whole."""
         if self.format in FILE_FORMATS:
             return self._folder(spark, collection).read().drop("batch")
+        current = self._published(spark, collection)
+        listed = literal_rows(spark, current.items(), f"_batch date, {REVISION} long")
         reader = spark.read.format(self.format).options(**self._connector_options(collection))
-        return reader.load().drop("_id")
+        documents = reader.load().withColumn("_batch", F.col(BATCH_DATE).cast("date"))
+        return join_by_day(documents, listed, listed.columns, "semi").drop("_id", *listed.columns)
+
+    def _send(self, rows: DataFrame, collection: str, revisions: Mapping[date, int] | None) -> None:
+        """Send the documents, and only then list their batches.
+
+        A database has no rename that shows many documents at once, so the list stands in for it.
+        After a failure the same ``_id`` values are sent again, and a connector that upserts, as
+        MongoDB's does, replaces like by like.
+        """
+        spark, published = rows.sparkSession, self._published(rows.sparkSession, collection)
+        if revisions is None:
+            days = rows.select(BATCH_DATE).distinct().collect()
+            revisions = {day: FIRST_REVISION for (day,) in days}
+        if None in revisions:
+            raise ValueError(f"rows without a {BATCH_DATE} cannot be published in {collection}")
+        due = [each for each in revisions.items() if each[1] > published.get(each[0], -1)]
+        if not due:
+            return
+        batches = literal_rows(spark, due, BATCH_LIST_COLUMNS)
+        documents = join_by_day(rows, batches, how="inner")
+        for name, sent in ((collection, documents), (collection + BATCH_LIST, batches)):
+            writer = with_document_ids(sent).write.format(self.format).mode("append")
+            writer.options(**self._connector_options(name)).save()
+
+    def _published(self, spark: SparkSession, collection: str) -> dict[date, int]:
+        reader = spark.read.format(self.format).schema(BATCH_LIST_COLUMNS)
+        listed = reader.options(**self._connector_options(collection + BATCH_LIST)).load()
+        return dict(listed.groupBy(BATCH_DATE).max(REVISION).collect())
 
     def _folder(self, spark: SparkSession, collection: str) -> BatchTable:
         return Store(spark, self.location, self.format, self.options).table(collection, "batch")

@@ -1,12 +1,19 @@
 import json
+import pickle
 from pathlib import Path
 
-from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
+import pytest
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    WriterCommitMessage,
+)
 
 from caseloom.common.literal import literal_rows
 from caseloom.operators.expansion import repeat_rows
 from caseloom.sources.documents import DocumentTarget, with_document_ids
-from tests.support import day, in_order, record, records, rows_of, stored_files
+from tests.support import RECORDS, day, in_order, record, records, rows_of, stored_files
 
 ROWS = [record(), record(), record("", None, None, " a ", 'say "é😀"\n'), record(on=1)]
 
@@ -35,29 +42,70 @@ def test_each_line_is_a_whole_document(spark, tmp_path):
     }
 
 
-def test_a_connector_gets_its_options_and_the_same_ids_on_a_retry(spark, tmp_path):
+@pytest.fixture
+def database(spark, tmp_path):
     # Stands in for a document database: each document is a file named after its id.
+    def folder_of(options):
+        return Path(options["uri"], options["database"], options["collection"])
+
     class Upserts(DataSourceWriter):
         def __init__(self, options):
-            self.folder = Path(options["uri"], options["database"], options["collection"])
+            self.folder = folder_of(options)
 
         def write(self, rows):
             self.folder.mkdir(parents=True, exist_ok=True)
             for row in rows:
-                (self.folder / row["_id"]).write_text(str(row["patient_id"]))
+                (self.folder / row["_id"]).write_bytes(pickle.dumps(row.asDict()))
             return WriterCommitMessage()
 
+    class Scan(DataSourceReader):
+        def __init__(self, options, schema):
+            self.folder, self.names = folder_of(options), schema.fieldNames()
+
+        def read(self, partition):
+            for path in self.folder.glob("*"):
+                yield tuple(map(pickle.loads(path.read_bytes()).get, self.names))
+
     class Database(DataSource):
+        def schema(self):
+            return f"_id string, _revision long, {RECORDS}"
+
+        def reader(self, schema):
+            return Scan(self.options, schema)
+
         def writer(self, schema, overwrite):
             assert not overwrite
             return Upserts(self.options)
 
     spark.dataSource.register(Database)
-    target = DocumentTarget("clinic", "Database", {"uri": str(tmp_path)})
-    for partitions in (1, 3):
-        target.publish(records(spark, ROWS).repartition(partitions), "visits")
-    documents = (tmp_path / "clinic" / "visits").iterdir()
-    assert sorted(path.read_text() for path in documents) == ["", "P1", "P1", "P1"]
+    return DocumentTarget("clinic", "Database", {"uri": str(tmp_path)})
+
+
+def test_a_connector_gets_the_same_ids_on_a_retry_and_shows_whole_batches_only(
+    spark, database, tmp_path, monkeypatch
+):
+    def fail_at_the_list(rows):
+        return with_document_ids(rows) if "patient_id" in rows.columns else 1 / 0
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("caseloom.sources.documents.with_document_ids", fail_at_the_list)
+        database.publish(records(spark, ROWS).repartition(1), "visits")
+    assert database.read(spark, "visits").count() == 0
+
+    database.publish(records(spark, ROWS).repartition(3), "visits")
+    sent = (pickle.loads(path.read_bytes()) for path in (tmp_path / "clinic" / "visits").iterdir())
+    assert sorted(document["patient_id"] for document in sent) == ["", "P1", "P1", "P1"]
+    before = stored_files(tmp_path)
+    database.publish(records(spark, ROWS), "visits")
+    assert stored_files(tmp_path) == before
+
+
+def test_a_corrected_day_takes_the_place_of_its_earlier_documents(spark, database):
+    database.publish(records(spark, ROWS), "visits")
+    database.publish(corrected := records(spark, [record("P2")]), "visits", {day(0): 7})
+    database.publish(records(spark, ROWS), "visits", {day(0): 3})
+    found = rows_of(database.read(spark, "visits"), *corrected.columns)
+    assert found == in_order([record("P2"), ROWS[3]])
 
 
 def test_ids_tell_nulls_and_maps_apart(spark):
