@@ -101,7 +101,7 @@ def _restate_days(store: Store, revisions: Mapping[date, int]) -> None:
     archive, ledger = store.table(results.RAW_ARCHIVE), store.table(LEDGER)
     screen, archived = Blocklist(store).screen, archive.revisions()
     completed = {day: number for day, number in ledger.revisions().items() if day in revisions}
-    sources = {day: completed.get(day, archived[day]) for day in revisions}
+    sources = {day: archived[day] for day in revisions} | archive.revisions(up_to=completed)
 
     # A file that came after the completed one, and was rejected or is half loaded, stays on top.
     later = {day: archived[day] for day in revisions if archived[day] != sources[day]}

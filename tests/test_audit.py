@@ -11,9 +11,9 @@ from caseloom.plans import audit, results
 from caseloom.plans.audit import FINDINGS, BatchAudit
 from caseloom.plans.batches import load_batches
 from caseloom.plans.daily import DailyJob, read_completed
+from caseloom.plans.erasure import erase_patients
 from caseloom.sources.blocklist import Blocklist
 from caseloom.sources.feed import Feed
-from caseloom.sources.store import Store
 from tests.support import day, deliver, record, records, rows_of, stored_files
 
 TABLES = [*audit.DAILY_TABLES, results.WEEKDAY_TREND]
@@ -108,3 +108,8 @@ def test_a_feed_s_tables_are_repaired_from_the_command_line(spark, feed_dir, sto
     assert read_completed(store, results.DISEASE_COUNTS).count() == 2
     assert read_completed(store, results.GENDER_RATIO).count() == 2
     assert rows_of(read_completed(store, results.SENIOR_FLAGS), "patient_id") == [("P1",), ("P2",)]
+
+    # The ledger is now ahead of the first day's archive, which an erasure must still find.
+    erased = literal_rows(spark, [("P1",)], "patient_id string")
+    erase_patients(store, erased, Feed(spark, str(feed_dir)))
+    assert rows_of(read_completed(store, results.SENIOR_FLAGS), "patient_id") == [("P2",)]
