@@ -21,18 +21,22 @@ from pyspark.sql import functions as F
 from caseloom.llm.blocks import text_function
 from caseloom.llm.page_lines import HEADINGS, PARAGRAPHS, WHOLE_PAGE, Element, Line, LineReader
 
+TEXT_BLOCKS = PARAGRAPHS | {"article", "td", "th"}
 # Text under a name that sounds like furniture counts this much.
 HINTED_WEIGHT = 1 / 20
 # So many characters for each tag are prose, even on a page that has nothing to contrast them with.
 PROSE_RATIO = 20
+# A line with fewer than this is a scrap of the page's layout.
+SCRAP_RATIO = 1
 # A line with this share of its text in links is a link, and so many of them in a row are a menu.
 LINK_SHARE = 0.8
 MENU_LINKS = 4
 # An element that holds the title, or begins within so many lines of it, counts this many times.
 TITLE_REACH = 3
 TITLE_WEIGHT = 10
-# What follows the article so many levels deeper is a thread of comments.
+# What follows the article so many levels deeper, under short bylines, is a thread of comments.
 THREAD_DEPTH = 2
+BYLINE_CHARS = 50
 # Text beyond a menu is a stray unless it is this share of the longest stretch.
 STRAY_SHARE = 1 / 3
 
@@ -115,45 +119,45 @@ def _worth(line: Line) -> float:
 
 def _article(regions: list[list[Line]], lines: list[Line]) -> list[Line]:
     """The regions that make up the article, with the sparse lines that belong to them."""
-    parts = _story_elements(regions, lines)
-    story, menus = parts[0], _menu_lines(lines)
+    parts, menus = _story_elements(regions, lines), _menu_lines(lines)
+    parts.append(story := _with_its_heading(parts[0], lines, menus))
     held = lines[min(part.first for part in parts) : max(part.last for part in parts)]
 
     def is_own(line: Line) -> bool:
         hint = line.block.hint
         return not (line.block.furniture or line in menus or hint and not hint.encloses(story))
 
-    dense = {line for region in regions for line in region}
-    prose = [line for line in held if line in dense and is_own(line)]
-    if prose:
-        # After the last of the prose, a deeper or differently named block is not the article's.
-        opening = next((line for line in prose if line.block.tag not in HEADINGS), prose[-1])
-        too_deep = opening.block.depth + THREAD_DEPTH
-        end = max(line.number for line in prose if line.block.depth < too_deep)
-        held = [
-            line
-            for line in held
-            if line.number <= end or is_own(line) and line.block.depth < too_deep
-        ]
-    inside = set(held)
+    own, dense = list(filter(is_own, held)), {line for region in regions for line in region}
+    if not (prose := [line for line in own if line in dense] or own):
+        return []
+    # Before and after its prose, the element may hold notices and a thread of comments.
+    opening = next((line for line in prose if line.block.tag not in HEADINGS), prose[-1])
+    too_deep = opening.block.depth + THREAD_DEPTH
+    thread = {line for line in own if line.block.depth >= too_deep and _has_byline(line, lines)}
+    end = max(line.number for line in prose if line not in thread)
+    own = [line for line in own if line.number <= end or line not in thread]
+    inside = set(lines[prose[0].number : end + 1])
     kept = {line for region in regions if inside.intersection(region) for line in region} - menus
 
-    # With no element to tell where the article ends, it ends with its regions.
     if story.tag in WHOLE_PAGE and kept:
         kept = _without_strays(kept, lines, menus)
-        numbers = [line.number for line in kept]
-        held = lines[min(numbers) : max(numbers)]
+        own = _around(kept, own)
     kinds = {(line.block.tag, line.block.kind) for line in prose}
     kept.update(
         line
-        for line in filter(is_own, held)
-        if line.block.tag in PARAGRAPHS
-        or line.block.tag in ("td", "th", "article")
-        or (line.block.tag, line.block.kind) in kinds
-        or not prose
+        for line in own
+        if line.block.tag in TEXT_BLOCKS or (line.block.tag, line.block.kind) in kinds
     )
     article = sorted(kept, key=lambda line: line.number)
-    return _title(article[0], story, lines) + article if article else []
+    return _title(article[0], story, lines) + article
+
+
+def _has_byline(line: Line, lines: list[Line]) -> bool:
+    """Whether the box around a line begins with a few bare words, such as an author's name."""
+    box = line.block.container
+    box = box.parent.container if box.last - box.first < 2 else box
+    first = lines[box.first]
+    return first.block.tag not in TEXT_BLOCKS and len(first.text) <= BYLINE_CHARS
 
 
 def _without_strays(kept: set[Line], lines: list[Line], menus: set[Line]) -> set[Line]:
@@ -164,6 +168,17 @@ def _without_strays(kept: set[Line], lines: list[Line], menus: set[Line]) -> set
     return set().union(*(each for each, weight in zip(stretches, weights) if weight >= least))
 
 
+def _around(kept: set[Line], own: list[Line]) -> list[Line]:
+    """Where no element bounds the article, it goes on from its regions up to the first scrap."""
+    worded = {line.number for line in own if tag_ratio(line) >= SCRAP_RATIO}
+    first, last = (edge(line.number for line in kept) for edge in (min, max))
+    while first - 1 in worded:
+        first -= 1
+    while last + 1 in worded:
+        last += 1
+    return [line for line in own if first <= line.number <= last]
+
+
 def _story_elements(regions: list[list[Line]], lines: list[Line]) -> list[Element]:
     """The element whose regions weigh the most, and then the like ones that the text goes on in."""
     titles = [line for line in lines if line.block.tag == "h1" and line.plain]
@@ -191,6 +206,24 @@ def _story_elements(regions: list[list[Line]], lines: list[Line]) -> list[Elemen
     return [best, *(e for e in weights if in_parts and (e.parent, e.tag, e.kind) == alike)]
 
 
+def _with_its_heading(part: Element, lines: list[Line], menus: set[Line]) -> Element:
+    """The container around a section or an untitled part that opens with their heading, if any."""
+
+    def has_heading(element: Element) -> bool:
+        first = lines[element.first].block
+        return first.tag in HEADINGS and not first.furniture
+
+    if part.article or "h1" in part.holds or has_heading(part) and part.tag != "section":
+        return part
+    reach = max((line.number for line in menus if line.number < part.first), default=-1)
+    around = part.parent and part.parent.container
+    while around and around.tag not in WHOLE_PAGE and around.first > reach:
+        if around.first < part.first and has_heading(around):
+            return around
+        around = around.parent.container
+    return part
+
+
 def _holder(line: Line) -> Element:
     """The line's <article>, or else the first container around it that holds other lines too."""
     container = line.block.article or line.block.container
@@ -211,7 +244,7 @@ def _menu_lines(lines: list[Line]) -> set[Line]:
         line
         for run in runs
         for line in run
-        if len(run) >= MENU_LINKS or line.block.tag not in PARAGRAPHS | {"td", "th"}
+        if len(run) >= MENU_LINKS or line.block.tag not in TEXT_BLOCKS
     }
 
 

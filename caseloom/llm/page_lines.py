@@ -102,7 +102,7 @@ class LineReader(HTMLParser):
         self.parts, self.linked, self.tags = [], 0, 0
 
     def read(self, html: str) -> list[Line]:
-        self.feed(OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("﻿")))
+        self.feed(OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
         # What is left now is text, or markup that the end of the page cut off.
         if not re.match(r"<[a-zA-Z/!?]", self.rawdata):
             self.close()
@@ -199,6 +199,6 @@ def _wraps_content(element: Element, page: Element) -> bool:
         return bool(element.article and element.holds & HEADINGS)
     has_story = {"h1", "p"} <= element.holds and element.last - element.first > 3
     if element.tag == "form":
-        is_whole_page = 2 * element.plain > page.plain and page.holds & HEADINGS <= element.holds
-        return has_story or is_whole_page
+        is_headed = bool(element.holds & HEADINGS) or not page.holds & HEADINGS
+        return has_story or is_headed and 2 * element.plain > page.plain and not element.article
     return not element.furniture and (has_story or bool(element.article) and "h1" in element.holds)

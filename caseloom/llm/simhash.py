@@ -56,7 +56,7 @@ def near_duplicate_classes(
 
     Null and empty texts have the fingerprint zero, and link like any other. Repeated rows are
     repeated in the result, and different texts under one id are judged separately. A row without
-    an id links to nothing and has a null ``component_id``.
+    an id links to nothing and has a null ``component_id``. An empty table gives no rows.
     """
     rows, leaders = _classes(documents, shingle, max_distance, pivots, cell_limit)
     return rows.join(leaders, "fingerprint", "left").select(

@@ -53,7 +53,11 @@ PAGES = {
         <p hidden>{NOISE}</p>{BODY}{MENU}</article><div class=""",
     "a misleading class": f"""
         {MENU}<article class='post category-social-media'><h2>Title</h2>{BODY}</article>""",
-    "all in a form": f"<form><div>{MENU}</div><div><h2>Title</h2>{BODY}</div></form>",
+    "all in a form": f"""
+        <header><h1>Site</h1></header><form><div>{MENU}</div><div><h2>Title</h2>{BODY}</form>""",
+    "a lead above the body": f"""
+        {MENU}<div><h2>Title</h2><div class=lead><p>{ONE}</p><p>Short.</p></div>
+        <div><div><h2>Part</h2><p>{TWO}</div></div></div><div>Imprint</div>""",
     "a misleading wrapper": f"""
         <h1>Title</h1><div class='content has-sidebar'><article>{BODY}</article></div>""",
     "a hinted story": f"{MENU}<div class=widget><h2>Title</h2>{BODY}</div><div>Top</div>",
@@ -87,6 +91,7 @@ def test_only_the_article_is_left(layout):
         ("<table><tr><th>a<th>b<tr><td>1<td><a href=/2>2</a></table>", "a b 1 2"),
         (f"<ol>{'<li>x' * 30}</ol>", " ".join("x" * 30)),
         (f"<div>{NOISE * 2}</div>", NOISE * 2),
+        (f"<div><div><div><p>{NOISE}</p></div></div></div>", NOISE),
     ],
 )
 @pytest.mark.parametrize("tag", ["article", "div"])
@@ -134,6 +139,11 @@ def test_regions_are_those_of_plain_ratios_means_and_trying_every_threshold(seed
     assert found == [number for number, value in enumerate(smoothed) if value >= threshold]
 
 
+def test_a_long_comment_or_notice_does_not_pass_for_a_very_short_article():
+    notice, comment = (f"<div id={name}><p>{ONE * 9}</p></div>" for name in ("notice", "comments"))
+    assert main_text(f"<article>{notice}<h1>Title</h1><p>Yes.{comment}</article>") == "Title Yes."
+
+
 def test_a_short_article_beats_a_longer_column_beside_it():
     page = f"<table><tr><td>{MENU}<td><h1>Title</h1><p>{NOISE}<td><p>{ONE}<tr><td>{TWO}</table>"
     assert main_text(page) == f"Title {NOISE}"

@@ -57,7 +57,8 @@ def test_long_words_give_the_sums_of_an_uncut_recursion(monkeypatch, chunk_bytes
     counts, results = np.arange(1, len(words) + 1), []
     for long_bytes in (10**9, 0):
         monkeypatch.setattr(lattice, "LONG_BYTES", long_bytes)
-        results.append(np.append(model.log_probabilities(words), model.expected_uses(words, counts)))
+        sums, uses = model.log_probabilities(words), model.expected_uses(words, counts)
+        results.append(np.append(sums, uses))
         monkeypatch.setattr(lattice, "CHUNK_BYTES", chunk_bytes)
     assert results[1] == pytest.approx(results[0], rel=1e-8)
 
