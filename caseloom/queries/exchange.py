@@ -37,7 +37,8 @@ def _exported(records: DataFrame, output: str | None) -> DataFrame:
     spark = records.sparkSession
     folder = output or scratch_folder(spark, "export")
     export.write_daily_csv(records, folder)
-    feed = Feed(spark, folder)
+    # Every exported line has its commas.
+    feed = Feed(spark, folder, control_lines=False)
     return conform_types(feed.read_days(feed.daily_files()))
 
 
