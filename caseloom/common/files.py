@@ -77,8 +77,12 @@ class FileSystem:
     def find(self, folder: str, pattern: str) -> list[str]:
         """The paths that match the glob ``pattern``, relative to ``folder``."""
         depth = pattern.count("/") + 1
-        found = self._fs.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or ()
-        return sorted("/".join(each.getPath().toString().split("/")[-depth:]) for each in found)
+        if not (found := self._fs.globStatus(self._path(f"{literal_path(folder)}/{pattern}"))):
+            return []
+        # As one text, because every call into Java costs more than finding a path does.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        joined = getattr(self._jvm, "scala.collection.mutable.ArraySeq").make(paths).mkString("\0")
+        return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\0"))
 
     def first_line(self, path: str) -> str:
         """The first line of a UTF-8 file, without its line ending or a byte order mark."""
