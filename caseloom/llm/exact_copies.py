@@ -12,8 +12,7 @@ which the pieces find each other. Everything runs as DataFrame expressions; no t
 
 import math
 from collections.abc import Callable
-from functools import reduce
-from string import ascii_uppercase
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,11 +33,7 @@ SAMPLES_PER_RANGE = 64
 
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z, and nothing else, in lower case."""
-    by_letter = reduce(
-        lambda each, letter: F.replace(each, F.lit(letter), F.lit(letter.lower())),
-        ascii_uppercase,
-        text,
-    )
+    by_letter = F.translate(text, ascii_uppercase, ascii_lowercase)
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(by_letter)
 
 
