@@ -7,9 +7,10 @@ archived. A large file may be a folder of pieces, each of which starts with the
 
 import csv
 import hashlib
+import json
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property, reduce
@@ -42,6 +43,9 @@ MULTILINE_MARK = "_multiline"
 
 # Spark's CSV reader passes over a line without such a character, except in multiline mode.
 VISIBLE = r"[^\x00-\x20]"
+# The first comparison turns nearly every line away by its first byte.
+IS_CONTROL_LINE = f"value < '!' and value not rlike r'{VISIBLE}' and trim(value) != ''"
+HEADS_BY_FILE = "map<string, struct<name string, width int>>"
 
 EXTRA_CELLS = "extra_cells"
 Header = tuple[str, ...]
@@ -191,7 +195,9 @@ class Feed:
 
         A mandatory column that a header lacks is null.
         """
-        return self._scan(files, _record_columns)
+        lone = [f"if(name = '{column}', cell, null)" for column in RECORD_COLUMNS]
+        extra = f"if(name in {RECORD_COLUMNS}, null, map(name, cell))"
+        return self._scan(files, _record_columns, [*lone, extra])
 
     def read_days(self, files: Iterable[FeedFile]) -> DataFrame:
         """The records of daily files, with ``batch_date`` in place of the file name."""
@@ -201,7 +207,9 @@ class Feed:
     def read_cells(self, files: Iterable[FeedFile]) -> DataFrame:
         """``file_name`` and ``cells``: an array with one cell for each name in the header."""
         return self._scan(
-            files, lambda _, cells: [F.array(*cells).cast("array<string>").alias("cells")]
+            files,
+            lambda _, cells: [F.array(*cells).cast("array<string>").alias("cells")],
+            ["concat(array(cell), array_repeat(string(null), width - 1))"],
         )
 
     def read_lines(self, files: Iterable[FeedFile]) -> DataFrame:
@@ -216,44 +224,53 @@ class Feed:
         """One file under its own column names: as text, or with the types that Spark infers."""
         if not file.header:
             return self.spark.range(0).select()
-        (path, in_pieces), header = file.source, file.header
+        (path, _), header = file.source, file.header
         if infer:
             rows = self._reader(header, file.multiline).csv(path, inferSchema=True)
         else:
             rows = self._read_csv(header, [path], file.multiline).toDF(*header)
-        if file.multiline or not self.control_lines or not rows.columns:
-            return rows
-        cells = _lone_cell(len(rows.columns))
-        typed = (cell.try_cast(column.dataType) for cell, column in zip(cells, rows.schema))
-        return rows.union(self._control_lines(header, [path], in_pieces).select(*typed))
+        for lines in self._control_lines([file] if rows.columns else []):
+            first = F.col("cell").try_cast(rows.schema[0].dataType)
+            rows = rows.union(lines.select(first, *[F.lit(None)] * (len(rows.columns) - 1)))
+        return rows
 
     def _scan(
-        self, files: Iterable[FeedFile], project: Callable[[Header, list[Column]], list[Column]]
+        self,
+        files: Iterable[FeedFile],
+        project: Callable[[Header, list[Column]], list[Column]],
+        project_line: Sequence[str],
     ) -> DataFrame:
-        scans = []
+        scans, files = [], list(files)
         layouts = _paths_by(files, lambda file: (file.header, file.source[1], file.multiline))
         for (header, in_pieces, multiline), paths in layouts.items():
             places = [f"cell_{place}" for place in range(len(header))]
             rows = self._read_csv(header, paths, multiline).toDF(*places)
             cells = [F.col(place) for place in places]
             scans.append(rows.select(_file_name(paths, in_pieces), *project(header, cells)))
-            if self.control_lines and not multiline:
-                lines = self._control_lines(header, paths, in_pieces)
-                scans.append(lines.select("file_name", *project(header, _lone_cell(len(header)))))
+        for lines in self._control_lines(files):
+            scans.append(lines.selectExpr("file_name", *project_line))
         if not scans:
             return literal_rows(self.spark, [], "file_name string").select("*", *project((), []))
         return reduce(DataFrame.union, scans)
 
-    def _control_lines(self, header: Header, paths: list[str], in_pieces: bool) -> DataFrame:
-        """The ``file_name`` and ``value`` of the records that the CSV reader takes for blank."""
-        line = F.col("value")
-        # The comparison turns nearly every line away by its first byte.
-        unseen = (line < "!") & ~line.rlike(VISIBLE) & (F.trim(line) != "")
-        lines = self.spark.read.text(paths).where(unseen)
-        lines = lines.select(_file_name(paths, in_pieces), "_metadata.file_path", line)
-        if _is_visible(header):
-            return lines
-        return lines.exceptAll(lines.where(line == header[0]).distinct())
+    def _control_lines(self, files: Iterable[FeedFile]) -> Iterator[DataFrame]:
+        """The records that the CSV reader takes for blank.
+
+        Such a line is a single ``cell``. It comes with its ``file_name``, and with the ``name``
+        that the file's header begins with and the header's ``width``.
+        """
+        files = [f for f in files if self.control_lines and f.header and not f.multiline]
+        heads = {file.name: {"name": file.header[0], "width": len(file.header)} for file in files}
+        for in_pieces, paths in _paths_by(files, lambda file: file.source[1]).items():
+            lines = self.spark.read.text(paths).where(IS_CONTROL_LINE)
+            lines = lines.select(_file_name(paths, in_pieces), "_metadata.file_path", "value")
+            by_file = F.from_json(F.lit(json.dumps(heads)), HEADS_BY_FILE)
+            lines = lines.select("*", by_file[F.col("file_name")].alias("head"))
+            lines = lines.selectExpr("file_name", "file_path", "value as cell", "head.*")
+            if all(_is_visible(file.header) for file in files if file.header):
+                yield lines
+            else:
+                yield lines.exceptAll(lines.where("cell = name and width = 1").distinct())
 
     def _reader(self, header: Header, multiline: bool) -> DataFrameReader:
         reader = self.spark.read.options(**CSV_DIALECT)
@@ -276,11 +293,6 @@ def _is_visible(header: Header) -> bool:
     return header == ("",) or bool(re.search(VISIBLE, ",".join(header)))
 
 
-def _lone_cell(width: int) -> list[Column]:
-    """The cells of a line ``value`` that has no comma."""
-    return [F.col("value"), *[F.lit(None).cast("string")] * (width - 1)]
-
-
 def _paths_by(files: Iterable[FeedFile], layout: Callable[[FeedFile], object]) -> dict:
     """The paths of the files that have a header, grouped by what they must share in one scan."""
     groups = defaultdict(list)
