@@ -135,11 +135,17 @@ class DailyJob:
     def _analyse(
         self, files: Sequence[FeedFile], listing: Sequence[FeedFile], trend_days: Sequence[date]
     ) -> None:
-        revisions, trend, derived = _revisions(files), FeedTrend(self.feed, self.store), None
-        # A first run without any day still declares the tables.
-        if files or not self.store.table(LEDGER).exists():
+        revisions, trend = _revisions(files), FeedTrend(self.feed, self.store)
+
+        def tally() -> results.DailyResults | None:
+            # A first run without any day still declares the tables.
+            if not files and self.store.table(LEDGER).exists():
+                return None
             raw = self.store.table(results.RAW_ARCHIVE).read(revisions)
-            derived = results.DailyResults(raw, revisions)
+            return results.DailyResults(raw, revisions)
+
+        others = [file for file in listing if trend_days and file.day not in revisions]
+        derived, _ = run_concurrently(self.feed.spark, [tally, partial(trend.count, others)])
 
         def write_trend() -> None:
             if files:

@@ -1,6 +1,6 @@
 """The weekday trend, kept current without reading the history again."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -117,12 +117,17 @@ class FeedTrend(RunningTrend):
         version = self.totals.latest()
         if version is not None and self.totals.note(version) == revisions:
             return version
-        uncounted = self.counts.missing(revisions)
-        raw = self.feed.read_records(file for file in files if file.name in uncounted)
-        raw = Blocklist(self.counts.store).screen(raw)
-        self.counts.write(self._count(conform_types(raw, keep=[self.key])), uncounted)
+        self.count(files)
         return self._update_totals(revisions)
 
+    def count(self, files: Sequence[FeedFile]) -> None:
+        """Read and count those of some registered files that have no counts yet."""
+        uncounted = self.counts.missing({file.name: file.revision for file in files})
+        if uncounted or not self.counts.exists():
+            raw = self.feed.read_records(file for file in files if file.name in uncounted)
+            raw = Blocklist(self.counts.store).screen(raw)
+            self.counts.write(self._count(conform_types(raw, keep=[self.key])), uncounted)
+
 
 def recount_trend(feed: Feed, store: Store, name: str = "weekday_trend") -> DataFrame:
     """Count the trend afresh from every CSV file of a feed, store it and return it."""
