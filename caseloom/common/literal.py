@@ -1,9 +1,11 @@
-"""Small DataFrames from Python values, such as a listing of files."""
+"""Small DataFrames and conditions from Python values, such as a listing of files."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -14,3 +16,10 @@ def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.fieldNames(), row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def is_one_of(column: str, values: Collection) -> Column:
+    """Like ``isin``, which takes several calls into Java for each date; this takes one in all."""
+    if values and all(type(value) is date for value in values):
+        return F.expr(f"{column} in ({', '.join(f'date {str(day)!r}' for day in values)})")
+    return F.col(column).isin(*values)

@@ -9,8 +9,9 @@ A repair stores a higher revision of just those days in just those tables. As ev
 revisions are left to a retention policy. Mirrors and exports are not audited.
 """
 
+from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import replace
 from datetime import date
 from functools import cached_property, partial, reduce
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from caseloom.common.concurrency import run_concurrently
-from caseloom.common.literal import literal_rows
+from caseloom.common.literal import is_one_of, literal_rows
 from caseloom.common.scratch import materialize
 from caseloom.functions.checksums import row_hash, sum_of_hashes
 from caseloom.operators.analyses import weekday_trend
@@ -61,7 +62,7 @@ class Finding(NamedTuple):
         return bool(self.missing_rows or self.surplus_rows)
 
 
-class Audit:
+class Audit(ABC):
     """What ``store`` should hold for the ``archived`` days, and for those that are ``analysed``.
 
     The records of erased patients are not expected. A file that cannot be read counts as missing.
@@ -140,9 +141,9 @@ class Audit:
     def _begin(self, revisions: Mapping[date, int]) -> None:
         """Called before the days are written under these revisions."""
 
+    @abstractmethod
     def _finish(self) -> RunningTrend:
         """Bring the job's own state up to the repaired tables, and return its trend."""
-        raise NotImplementedError
 
     def _write(self, name: str, revisions: Mapping[date, int]) -> None:
         if name == RAW_ARCHIVE:
@@ -225,9 +226,8 @@ def _undated(trend: DataFrame) -> DataFrame:
     return trend.select(F.lit(None).cast("date").alias(BATCH_DATE), "*")
 
 
-def _is_among(days: Iterable[date | None]) -> Column:
-    days = list(days)
-    return F.lit(True) if None in days else F.col(BATCH_DATE).isin(days)
+def _is_among(days: Collection[date | None]) -> Column:
+    return F.lit(True) if None in days else is_one_of(BATCH_DATE, days)
 
 
 def _values(rows: DataFrame) -> list[Column]:

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseloom.common.literal import is_one_of
 from caseloom.common.scratch import materialize
 from caseloom.operators import analyses, profiling
 from caseloom.operators.cleaning import drop_null_key, median_of_counts
@@ -52,8 +53,9 @@ class DailyResults:
         by_day = drop_null_key(self._tallies).groupBy(BATCH_DATE)
         facts = by_day.agg(median_of_counts("age").cast("int"), F.sum("records")).collect()
         self._sizes = {day: size for day, _, size in facts}
-        medians = F.create_map(*(F.lit(value) for fact in facts for value in fact[:2]))
-        self._age = F.coalesce("age", F.try_element_at(medians.cast("map<date, int>"), BATCH_DATE))
+        pairs = ", ".join(f"date '{day}', {age}" for day, age, _ in facts if age is not None)
+        medians = F.expr(f"map({pairs})").cast("map<date, int>")
+        self._age = F.coalesce("age", F.try_element_at(medians, BATCH_DATE))
 
     def rows(self, name: str) -> DataFrame:
         """What the table ``name`` has for all the days."""
@@ -73,7 +75,7 @@ class DailyResults:
         """Store some of the days in the table ``name``, unless it has those revisions already."""
         table = store.table(name)
         pending = table.missing(revisions)
-        rows = self.rows(name).where(F.col(BATCH_DATE).isin(*pending))
+        rows = self.rows(name).where(is_one_of(BATCH_DATE, pending))
         if name == SENIOR_FLAGS:
             count = sum(self._sizes.get(day, 0) for day in pending)
             rows = analyses.oldest_first(rows, tasks_for(rows, count))

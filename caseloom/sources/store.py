@@ -6,7 +6,7 @@ This needs one writer per table and a file system that renames folders atomicall
 """
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from caseloom.common.files import FileSystem, literal_path
-from caseloom.common.literal import literal_rows
+from caseloom.common.literal import is_one_of, literal_rows
 from caseloom.common.scratch import scratch_folder
 from caseloom.schema import BATCH_DATE
 
@@ -155,7 +155,7 @@ class BatchTable(_Table):
         if not (pending := self.missing(revisions)):
             return []
         with self.files.staging(self.path) as staging:
-            staged = self._stage(rows.where(F.col(self.key).isin(*pending)), staging)
+            staged = self._stage(rows.where(is_one_of(self.key, pending)), staging)
             for batch, revision in pending.items():
                 target = f"{self.path}/{self._folder(batch, revision)}"
                 if batch not in staged:
@@ -174,8 +174,8 @@ class BatchTable(_Table):
         schema = StructType(self.schema.fields[:]).add("revision", "long")
         return self._load((self._folder(*each) for each in sorted(self._stored())), schema)
 
-    def _is_new(self, stored: Iterable[Batch]) -> Column:
-        return F.col(self.key).isNull() | ~F.col(self.key).isin(*stored)
+    def _is_new(self, stored: Collection[Batch]) -> Column:
+        return F.col(self.key).isNull() | ~is_one_of(self.key, stored)
 
     def _stage(self, rows: DataFrame, staging: str) -> dict[Batch, str]:
         self._writer(rows).partitionBy(self.key).save(f"{staging}/rows")
