@@ -48,6 +48,7 @@ IS_CONTROL_LINE = f"value < '!' and value not rlike r'{VISIBLE}' and trim(value)
 HEADS_BY_FILE = "map<string, struct<name string, width int>>"
 
 EXTRA_CELLS = "extra_cells"
+MISFIT = "misfit"
 Header = tuple[str, ...]
 
 
@@ -220,6 +221,10 @@ class Feed:
             scans.append(lines.select(_file_name(paths, in_pieces), "_metadata.file_name", "value"))
         return reduce(DataFrame.union, scans)
 
+    def read_misfits(self, file: FeedFile) -> DataFrame:
+        """A row for each record of a multiline file, with the text of a short or long one."""
+        return self._read_csv(file.header, [file.source[0]], multiline=True).select(MISFIT)
+
     def read_as_delivered(self, file: FeedFile, infer: bool = False) -> DataFrame:
         """One file under its own column names: as text, or with the types that Spark infers."""
         if not file.header:
@@ -228,7 +233,7 @@ class Feed:
         if infer:
             rows = self._reader(header, file.multiline).csv(path, inferSchema=True)
         else:
-            rows = self._read_csv(header, [path], file.multiline).toDF(*header)
+            rows = self._read_csv(header, [path], file.multiline).drop(MISFIT).toDF(*header)
         for lines in self._control_lines([file] if rows.columns else []):
             first = F.col("cell").try_cast(rows.schema[0].dataType)
             rows = rows.union(lines.select(first, *[F.lit(None)] * (len(rows.columns) - 1)))
@@ -243,9 +248,8 @@ class Feed:
         scans, files = [], list(files)
         layouts = _paths_by(files, lambda file: (file.header, file.source[1], file.multiline))
         for (header, in_pieces, multiline), paths in layouts.items():
-            places = [f"cell_{place}" for place in range(len(header))]
-            rows = self._read_csv(header, paths, multiline).toDF(*places)
-            cells = [F.col(place) for place in places]
+            rows = self._read_csv(header, paths, multiline)
+            cells = [F.col(place) for place in _places(header)]
             scans.append(rows.select(_file_name(paths, in_pieces), *project(header, cells)))
         for lines in self._control_lines(files):
             scans.append(lines.selectExpr("file_name", *project_line))
@@ -267,7 +271,7 @@ class Feed:
             by_file = F.from_json(F.lit(json.dumps(heads)), HEADS_BY_FILE)
             lines = lines.select("*", by_file[F.col("file_name")].alias("head"))
             lines = lines.selectExpr("file_name", "file_path", "value as cell", "head.*")
-            if all(_is_visible(file.header) for file in files if file.header):
+            if all(_is_visible(file.header) for file in files):
                 yield lines
             else:
                 yield lines.exceptAll(lines.where("cell = name and width = 1").distinct())
@@ -283,10 +287,21 @@ class Feed:
         # Spark checks every piece against the header, so that a reordered piece fails instead of
         # swapping values. It cannot do so for names that are empty or differ only in case.
         checkable = all(header) and len({name.lower() for name in header}) == len(header)
-        names = header if checkable else [f"cell_{place}" for place in range(len(header))]
+        names = header if checkable else _places(header)
         schema = StructType([StructField(name, StringType()) for name in names])
-        reader = self._reader(header, multiline)
-        return reader.csv(paths, schema=schema, enforceSchema=not checkable)
+        reader = self._reader(header, multiline).option("enforceSchema", not checkable)
+        if not multiline:
+            return reader.csv(paths, schema=schema).toDF(*_places(header))
+
+        # In this mode Spark keeps a line of spaces, which only its text tells from a quoted cell.
+        unused = "_".join([MISFIT, *names])
+        rows = reader.csv(paths, schema.add(unused, "string"), columnNameOfCorruptRecord=unused)
+        is_blank = (F.trim("cell_0") == "") & ~F.col(MISFIT).rlike(VISIBLE)
+        return rows.toDF(*_places(header), MISFIT).where(~is_blank.eqNullSafe(True))
+
+
+def _places(header: Header) -> list[str]:
+    return [f"cell_{place}" for place in range(len(header))]
 
 
 def _is_visible(header: Header) -> bool:

@@ -7,7 +7,7 @@ from caseloom.common.literal import literal_rows
 from caseloom.functions.counting import sum_where
 from caseloom.functions.parsing import DECIMAL_NUMBER, WHOLE_NUMBER, exact_date
 from caseloom.schema import BATCH_DATE
-from caseloom.sources.feed import Feed
+from caseloom.sources.feed import MISFIT, Feed
 
 MILLISECONDS_PER_DAY = 86_400_000
 
@@ -44,12 +44,14 @@ def check_feed(feed: Feed, arrivals: DataFrame | None = None) -> DataFrame:
     else:
         listing = listing.join(arrivals.select("file_name", "arrived_at"), "file_name", "left")
 
-    shapes = (
-        feed.read_lines(files)
-        .where(F.trim("line") != "")
-        .groupBy("file_name", "piece", _count_cells(F.col("line")).alias("cells"))
-        .agg(F.count("*").alias("lines"))
-    )
+    multiline = [file for file in files if file.multiline and file.header]
+    lines = feed.read_lines(file for file in files if not file.multiline).where("trim(line) != ''")
+    shapes = lines.select("file_name", "piece", _count_cells(F.col("line")).alias("cells"))
+    # Where a record may take several lines, it takes the CSV reader to find its end.
+    for file in multiline:
+        cells = F.coalesce(_count_cells(F.col(MISFIT)), F.lit(len(file.header)))
+        shapes = shapes.union(feed.read_misfits(file).select(F.lit(file.name), F.lit(None), cells))
+    shapes = shapes.groupBy(*shapes.columns).agg(F.count("*").alias("lines"))
     cells, width = F.col("cells"), F.col("width")
     described = ["file_name", BATCH_DATE, "missing_columns", "extra_columns", "accepted"]
     delay = F.datediff(F.col("arrived_at").cast("date"), BATCH_DATE).alias("days_to_arrive")

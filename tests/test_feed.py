@@ -189,6 +189,15 @@ def test_check_counts_malformed_lines_and_days_late(spark, feed_dir):
     ]
 
 
+def test_the_check_and_the_readers_agree_on_records_of_several_lines(spark, feed_dir):
+    lines = ['P1,41,F,A10,"two,\n\nlines",', "", "  ", '"  "', "\t", 'P2,"a\nb"', LINE + ",x"]
+    deliver(feed_dir, day(0), *lines)
+    feed = Feed(spark, str(feed_dir), multiline=True)
+    patients = rows_of(feed.read_records(feed.files()), "patient_id")
+    assert patients == in_order(zip(["P1", "  ", "\t", "P2", "P1"]))
+    assert rows_of(check_feed(feed), "records", "short_records", "long_records") == [(5, 3, 1)]
+
+
 def test_one_odd_cell_decides_a_type(spark, feed_dir):
     columns = {
         "int": ["007", "-2147483648"],
