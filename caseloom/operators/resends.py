@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseloom.common.scratch import materialize
 from caseloom.operators.layout import join_by_day
 from caseloom.schema import BATCH_DATE, RECORD_COLUMNS
 
@@ -20,8 +21,10 @@ def winning_resends(resends: DataFrame) -> DataFrame:
 
 def apply_resends(records: DataFrame, resends: DataFrame) -> DataFrame:
     """``records`` with every corrected day replaced, or added, by its last correction."""
-    uncorrected = join_by_day(records, last_resend_times(resends), how="anti")
-    return uncorrected.unionByName(winning_resends(resends).select(*records.columns))
+    # Stored, so that the corrections are not searched again whenever the result is read.
+    last = materialize(last_resend_times(resends))
+    corrected = join_by_day(resends, last, last.columns, "semi").select(*records.columns)
+    return join_by_day(records, last, how="anti").unionByName(corrected)
 
 
 def resent_day_diff(records: DataFrame, resends: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import replace
 from datetime import date
-from functools import cached_property, partial, reduce
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -89,8 +89,7 @@ class Audit(ABC):
         """Compare every day of every table, and store the outcome as a version of ``FINDINGS``."""
         lenient = replace(self.store, options={**self.store.options, "ignoreCorruptFiles": "true"})
         stored = {name: self._stored(lenient, name) for name in self._days}
-        sides = (partial(_by_day, _checksums, side) for side in (stored, self._expected))
-        have, want = run_concurrently(self.store.spark, sides)
+        have, want = _by_day(_checksums, stored), _by_day(_checksums, self._expected)
 
         suspects = defaultdict(list)
         for name, day in have.keys() | want.keys():
@@ -264,7 +263,12 @@ def _differences(signed: DataFrame) -> DataFrame:
 def _by_day(
     measure: Callable[[DataFrame], DataFrame], tables: Mapping[str, DataFrame]
 ) -> dict[tuple[str, date | None], list]:
-    """The figures that ``measure`` gives for each day of each table, from one query."""
-    measured = [measure(rows).select(F.lit(name), "*") for name, rows in tables.items()]
-    found = reduce(DataFrame.union, measured).collect() if measured else []
-    return {(name, day): figures for name, day, *figures in found}
+    """The figures that ``measure`` gives for each day of each table.
+
+    Each table is a query of its own, because Spark plans a union anew after each of its stages.
+    """
+    if not tables:
+        return {}
+    spark = next(iter(tables.values())).sparkSession
+    found = run_concurrently(spark, (measure(rows).collect for rows in tables.values()))
+    return {(name, day): figures for name, rows in zip(tables, found) for day, *figures in rows}
