@@ -1,24 +1,25 @@
 """Follow-up alerts for seniors."""
 
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caseloom.functions.demographics import is_senior
 from caseloom.operators.cleaning import drop_null_key
 from caseloom.schema import BATCH_DATE
-from caseloom.streaming.base import StreamJob
+from caseloom.sources.increments import DatedTable
+from caseloom.streaming.base import StreamJob, start_stream
 
 
 @dataclass(kw_only=True)
 class SeniorAlertStream(StreamJob):
     """Alerts when a senior appears, at most once in ``quiet_days``, from days in date order.
 
-    The state store keeps each senior's distinct days and ages, and a micro-batch touches only the
-    patients that it names. It is an aggregation rather than a custom state function, which would be
-    handed all of a placeholder id's records in one Python task.
+    Only an alert of the last ``quiet_days`` can hold back another. So a micro-batch is compared
+    with just those in the stored table, and the job keeps no state that grows with the history.
     """
 
     TABLE = "streamed_senior_alerts"
@@ -26,45 +27,45 @@ class SeniorAlertStream(StreamJob):
     quiet_days: int = 30
 
     def start(self, records: DataFrame) -> list[StreamingQuery]:
-        # Visits sort by arrival, then by day, then oldest first. In a stream the current time is
-        # that of the micro-batch, and is the same on a replay.
-        visit = F.struct(
-            F.current_timestamp().alias("seen_at"),
-            F.col(BATCH_DATE).alias("alert_date"),
-            (-F.col("age")).alias("youth"),
-        )
         visits = (
             drop_null_key(records)
             .where(is_senior(F.col("age")))
-            .select("patient_id", visit.alias("visit"))
-            .groupBy("patient_id")
-            .agg(F.sort_array(F.collect_set("visit")).alias("visits"))
-        )
-        alerts = (
-            visits.select(
-                "patient_id",
-                F.element_at("visits", -1)["seen_at"].alias("now"),
-                F.posexplode(self._alerts(F.col("visits"))).alias("place", "alert"),
-            )
-            .where("alert.seen_at = now")
-            .select(
-                "patient_id",
-                "alert.alert_date",
-                (F.col("place") + 1).alias("alert_no"),
-                (-F.col("alert.youth")).alias("age"),
-            )
+            .select("patient_id", F.col(BATCH_DATE).alias("alert_date"), "age")
         )
-        return [self._store_changes(alerts, self.TABLE)]
+        self.store.versioned(self.TABLE).declare(visits.schema)
+        return [start_stream(visits, self.store, self.TABLE, self._raise_alerts, self.trigger)]
 
     def read(self) -> DataFrame:
-        return self._all_rows(self.TABLE)
+        """The stored alerts, with each patient's numbered from 1 in ``alert_no``."""
+        number = F.row_number().over(Window.partitionBy("patient_id").orderBy("alert_date"))
+        alerts = self._all_rows(self.TABLE)
+        return alerts.select("patient_id", "alert_date", number.alias("alert_no"), "age")
+
+    def _raise_alerts(self, visits: DataFrame, number: int) -> None:
+        table, wait = DatedTable(self.store, self.TABLE, "alert_date"), max(self.quiet_days, 1)
+        # A placeholder id comes down to one row a day before its visits are gathered.
+        days = visits.groupBy("patient_id", "alert_date").agg(F.max("age").alias("age"))
+        if span := table.span_of(visits):
+            since = date.fromordinal(max(span[0].toordinal() - wait + 1, 1))
+            days = _after_the_wait(days, table.between(since, date.max, before=number), wait)
+        in_order = F.sort_array(F.collect_list(F.struct("alert_date", "age"))).alias("visits")
+        patients = days.groupBy("patient_id").agg(in_order)
+        alerts = patients.select("patient_id", F.inline(_alerting(F.col("visits"), wait)))
+        table.write(alerts, number, span)
+
+
+def _after_the_wait(visits: DataFrame, alerts: DataFrame, wait: int) -> DataFrame:
+    """The visits that come ``wait`` days or more after all these alerts of their patient."""
+    latest = alerts.groupBy("patient_id").agg(F.max("alert_date").alias("last_alert"))
+    is_due = F.col("last_alert").isNull() | (F.datediff("alert_date", "last_alert") >= wait)
+    return visits.join(latest, "patient_id", "left").where(is_due).drop("last_alert")
+
 
-    def _alerts(self, visits: Column) -> Column:
-        """The visits that alert. Whether one does depends on the alerts before it."""
+def _alerting(visits: Column, wait: int) -> Column:
+    """The first of the sorted visits, and each that is ``wait`` days after the last one taken."""
 
-        def keep_if_due(raised: Column, visit: Column) -> Column:
-            waited = F.datediff(visit["alert_date"], F.element_at(raised, -1)["alert_date"])
-            is_due = waited >= max(self.quiet_days, 1)
-            return F.when(is_due, F.concat(raised, F.array(visit))).otherwise(raised)
+    def keep_if_due(raised: Column, visit: Column) -> Column:
+        waited = F.datediff(visit["alert_date"], F.element_at(raised, -1)["alert_date"])
+        return F.when(waited >= wait, F.concat(raised, F.array(visit))).otherwise(raised)
 
-        return F.aggregate(visits, F.slice(visits, 1, 1), keep_if_due)
+    return F.aggregate(visits, F.slice(visits, 1, 1), keep_if_due)

@@ -1,6 +1,7 @@
 """The streaming jobs. Each one is stopped after every delivery and started afresh for the next."""
 
 import os
+import random
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
@@ -148,6 +149,42 @@ def test_only_an_alert_restarts_the_wait(store, run):
     )
 
 
+@pytest.mark.parametrize("quiet_days", [0, 7])
+def test_alerts_are_those_of_one_walk_through_all_days(store, run, quiet_days):
+    chance = random.Random(quiet_days)
+    visits = [(on, f"P{chance.randrange(9)}", chance.randint(55, 70)) for on in [*range(60)] * 4]
+    last, expected = {}, []
+    for on, patient, age in sorted(visits, key=lambda visit: (visit[0], -visit[2])):
+        before, number = last.get(patient, (-99, 0))
+        if age >= 60 and on > before and on - before >= quiet_days:
+            last[patient] = on, number + 1
+            expected.append((patient, day(on), number + 1, age))
+
+    job = SeniorAlertStream(store, quiet_days=quiet_days)
+    run(job, *([record(p, age, on=on) for on, p, age in visits if on // 15 == n] for n in range(4)))
+    assert rows_of(job.read()) == in_order(expected)
+
+
+def test_alerts_need_no_state_and_none_of_the_older_alerts(spark, store, tmp_path):
+    job, inbox = SeniorAlertStream(store), str(tmp_path / "inbox")
+
+    def visit(on):
+        rows = records(spark, [record("P1", 70, on=on)])
+        rows.write.parquet(f"{inbox}/delivery-{on}")
+        return finish(job.start(stream_deliveries(spark, inbox, rows.schema)))
+
+    visit(0)
+    saved = {path: path.read_bytes() for path in Path(store.root).rglob("*.parquet")}
+    # The first alert's files are spoilt on purpose for a while, so that reading them would fail.
+    for path, content in saved.items():
+        path.write_bytes(bytes(len(content)))
+    (query,) = visit(30)
+    for path, content in saved.items():
+        path.write_bytes(content)
+    assert saved and not query.lastProgress["stateOperators"]
+    assert rows_of(job.read()) == [("P1", day(0), 1, 70), ("P1", day(30), 2, 70)]
+
+
 def test_a_batch_alerts_on_all_its_deliveries_together(spark, store, run):
     def texts(*rows):
         frame = records(spark, rows)
