@@ -20,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.llm.blocks import (
@@ -33,6 +33,7 @@ from caseloom.llm.blocks import (
     text_function,
 )
 from caseloom.llm.frames import store, text_digest
+from caseloom.llm.key_filter import build_filter, passes
 from caseloom.llm.near_copies import representatives, with_copy_marks
 from caseloom.llm.optimize import minimize
 from caseloom.llm.sampling import hash_sample
@@ -112,7 +113,8 @@ def learn_toxicity(
     corpus = documents.select("doc_id", text_digest().alias("digest"), "text")
     chosen = hash_sample(texts.where(F.col("label") == TOXIC), max_toxic, "digest")
     toxic, n_toxic = store(_among(corpus, F.broadcast(chosen))), min(sizes[TOXIC], max_toxic)
-    features, shares = _telling_features(toxic, _among(corpus, texts), n_toxic, sizes.total())
+    distinct = _without_copies(corpus, marked, texts, marked.count() - sizes.total())
+    features, shares = _telling_features(toxic, distinct, n_toxic, sizes.total())
 
     columns = text_function(partial(_columns, share(corpus.sparkSession, features)), "array<int>")
     unlabelled = _among(corpus.select("doc_id", "digest", columns("text").alias("columns")), texts)
@@ -237,31 +239,54 @@ def _texts_per_feature(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return features[opens], np.diff(opens, append=len(features))
 
 
-def _count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches, size=LARGE_BLOCK_BYTES):
-        yield pa.record_batch(list(_texts_per_feature(block["text"])), names=["feature", "n"])
+def _tally(texts: DataFrame, name: str, wanted: Broadcast | None = None) -> DataFrame:
+    """How many texts have each ``feature``, or each one that the ``wanted`` filter passes."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, size=LARGE_BLOCK_BYTES):
+            features, sizes = _texts_per_feature(block["text"])
+            counts = pa.record_batch({"feature": features, "n": sizes})
+            yield counts if wanted is None else counts.filter(wanted.value.may_hold(features))
+
+    counts = texts.select("text").mapInArrow(count, "feature long, n long")
+    return counts.groupBy("feature").agg(F.sum("n").alias(name))
+
+
+def _key() -> Column:
+    # A hash of both, because Spark shuffles once more after a join that lets null match null.
+    return F.xxhash64("doc_id", "digest").alias("key")
 
 
 def _among(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     """Once each, the rows that have the ``doc_id`` and ``digest`` of a chosen one."""
-    # By a hash of both, because Spark shuffles once more after a join that lets null match null.
-    key = F.xxhash64("doc_id", "digest").alias("key")
-    return rows.select(key, "*").join(chosen.select(key), "key", "semi").dropDuplicates(["key"])
+    matching = rows.select(_key(), "*").join(chosen.select(_key()), "key", "semi")
+    return matching.dropDuplicates(["key"]).drop("key")
+
+
+def _without_copies(
+    corpus: DataFrame, marked: DataFrame, chosen: DataFrame, n_copies: int
+) -> DataFrame:
+    """The same rows as ``_among(corpus, chosen)``, where ``marked`` lists all rows of the corpus.
+
+    Only the rows that a filter takes for copies are joined, so the other texts are not shuffled.
+    """
+    signed = marked.select(_key(), F.lit(1).alias("n")).union(chosen.select(_key(), F.lit(-1)))
+    surplus = signed.groupBy("key").agg(F.sum("n").alias("n")).where("n > 0")
+    copies = build_filter(surplus.select("key"), n_copies)
+    in_doubt = passes(corpus.sparkSession, copies, _key())
+    return corpus.where(~in_doubt).unionByName(_among(corpus.where(in_doubt), chosen))
 
 
 def _telling_features(
     toxic: DataFrame, corpus: DataFrame, n_toxic: int, size: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The overrepresented features, sorted, and the share of all texts that has each."""
-
-    def tally(texts: DataFrame, name: str) -> DataFrame:
-        counts = texts.select("text").mapInArrow(_count_all, "feature long, n long")
-        return counts.groupBy("feature").agg(F.sum("n").alias(name))
-
     # What a single text has says nothing of others. The toxic texts are part of the corpus, so
     # the join loses none of their features.
-    recurring = tally(toxic, "in_toxic").where("in_toxic > 1")
-    counts = recurring.join(tally(corpus, "in_corpus"), "feature")
+    recurring = store(_tally(toxic, "in_toxic").where("in_toxic > 1"))
+    wanted = build_filter(recurring.select("feature"), recurring.count())
+    in_corpus = _tally(corpus, "in_corpus", share(corpus.sparkSession, wanted))
+    counts = recurring.hint("merge").join(in_corpus, "feature")
     in_toxic, expected = F.col("in_toxic"), F.col("in_corpus") * n_toxic / size
     evidence = in_toxic * F.log(in_toxic / expected) - (in_toxic - expected)
     telling = counts.where((in_toxic >= MIN_LIFT * expected) & (evidence >= MIN_EVIDENCE))
