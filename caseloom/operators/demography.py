@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from caseloom.functions.demographics import FEMALE, GENDERS, MALE, is_plausible_age, is_senior
 from caseloom.operators.analyses import age_bands
 from caseloom.operators.cleaning import drop_null_key
+from caseloom.operators.grouping import count_rows
 from caseloom.operators.ranking import top_per_group
 
 # The dimensions of the cube, under the letters that name them in ``grouped_by``.
@@ -25,12 +26,7 @@ def disease_demographic_cube(cleaned: DataFrame) -> DataFrame:
     patient's distinct combinations are brought together once and multiplied where they lie.
     """
     dimensions = list(CUBE_DIMENSIONS.values())
-    combinations = (
-        age_bands(cleaned)
-        .groupBy("patient_id", *dimensions)
-        .agg(F.count("*").alias("records"))
-        .repartition("patient_id")
-    )
+    combinations = count_rows(age_bands(cleaned), ["patient_id", *dimensions], ["patient_id"])
     subsets = ["".join(letters) for letters in product(*((c, "") for c in CUBE_DIMENSIONS))]
     grouped_by = F.col("grouped_by")
     masked = {

@@ -14,6 +14,11 @@ ROWS_PER_WRITER = 250_000
 # With less than this to do, starting a task or a shuffle takes longer than the work.
 MIN_TASK_ROWS = 25_000
 MIN_TASK_BYTES = 1 << 20
+# What a task can group or sort in memory: so many records, or the Parquet files that hold them.
+MAX_TASK_ROWS = 500_000
+MAX_TASK_BYTES = 4 << 20
+# The size that Spark gives a source that cannot tell its own.
+UNKNOWN_SIZE = 2**63 - 1
 # Consecutive rows of an input partition that share a salt, as a power of two.
 SALT_RUN_BITS = 10
 
@@ -36,6 +41,21 @@ def tasks_for(rows: DataFrame, count: int) -> int:
     return min(fixed_partitions(rows), count // MIN_TASK_ROWS + 1)
 
 
+def tasks_to_hold(rows: DataFrame) -> int | None:
+    """How many tasks can hold what ``rows`` are read from; None if two can, or no size is known.
+
+    Left to itself, Spark merges tasks by compressed size and never starts more than the session's
+    number, so that a task's share grows with the input. No job runs to find the size, and a table
+    that is read twice counts once.
+    """
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = {int(str(leaves.apply(no).stats().sizeInBytes())) for no in range(leaves.size())}
+    size = sum(each for each in sizes if each < UNKNOWN_SIZE)
+    if size <= 2 * MAX_TASK_BYTES:
+        return None
+    return max(size // MAX_TASK_BYTES + 1, min(fixed_partitions(rows), size // MIN_TASK_BYTES))
+
+
 def gather_if_small(counts: DataFrame) -> DataFrame:
     """Stored aggregates in one partition, if their files are too small to be worth a second task.
 
