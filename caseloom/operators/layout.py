@@ -37,8 +37,9 @@ def fixed_partitions(rows: DataFrame) -> int:
 
 
 def tasks_for(rows: DataFrame, count: int) -> int:
-    """The session's number of shuffle partitions, or fewer if ``count`` rows cannot occupy them."""
-    return min(fixed_partitions(rows), count // MIN_TASK_ROWS + 1)
+    """The session's number of shuffle partitions, unless ``count`` rows need fewer or more."""
+    occupied = min(fixed_partitions(rows), count // MIN_TASK_ROWS + 1)
+    return max(occupied, count // MAX_TASK_ROWS + 1)
 
 
 def tasks_to_hold(rows: DataFrame) -> int | None:
@@ -104,11 +105,12 @@ def cluster_counted_records(records: DataFrame, day: str, sizes: Mapping[date, i
 
 def _deal_to_writers(records: DataFrame, day: str, counts: DataFrame) -> DataFrame:
     writers = F.ceil(F.col("count") / ROWS_PER_WRITER)
+    tasks = max(fixed_partitions(records), tasks_to_hold(records) or 0)
     writer = F.pmod("salt", F.coalesce("writers", F.lit(1))).cast("int")
     return (
         join_by_day(records, counts.select(day, writers.alias("writers")), [day])
         .withColumn("salt", F.xxhash64(row_salt()))
         # A day's writers take consecutive partitions, so no two of them need share one.
-        .repartitionById(fixed_partitions(records), F.pmod(F.hash(day), 2**30) + writer)
+        .repartitionById(tasks, F.pmod(F.hash(day), 2**30) + writer)
         .select(*records.columns)
     )

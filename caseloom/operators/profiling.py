@@ -10,6 +10,7 @@ from caseloom.common.literal import literal_rows
 from caseloom.functions.counting import sum_where
 from caseloom.functions.demographics import SENIOR_AGE
 from caseloom.operators.cleaning import median_of_counts
+from caseloom.operators.grouping import count_rows
 from caseloom.operators.validation import conform_types
 from caseloom.schema import BATCH_DATE, RECORD_COLUMNS, batch_keys
 
@@ -53,16 +54,19 @@ def tally_records(records: DataFrame, min_copies: int = MIN_COPIES) -> DataFrame
 
     A row has a number of ``records`` and of ``duplicate_records``, the groups of copies among them.
     Of ``patient_id`` is left whether there is one, and of ``diagnosis_date`` its weekday, so the
-    rows do not grow with the patients or the calendar.
+    rows do not grow with the patients or the calendar. One shuffle serves both steps, because it
+    goes by the columns that stay as they are.
     """
     coarser = {
         "patient_id": F.when(F.col("patient_id").isNotNull(), True),
         "diagnosis_date": F.dayofweek("diagnosis_date"),
     }
+    keys = [*batch_keys(records), *RECORD_COLUMNS]
+    copies = count_rows(records, keys, [name for name in keys if name not in coarser])
     return (
-        _with_duplicates(count_copies(records), min_copies)
+        _with_duplicates(copies.withColumnRenamed("records", "copies"), min_copies)
         .withColumns(coarser)
-        .groupBy(*batch_keys(records), *RECORD_COLUMNS)
+        .groupBy(*keys)
         .agg(*(F.sum(name).alias(name) for name in ("records", "duplicate_records")))
     )
 

@@ -8,6 +8,10 @@ from caseloom.functions.text import tidy
 from caseloom.sources.store import Store
 
 DIGEST = "patient_digest"
+# A list of up to so many bytes is joined as it is. A longer one is first stood in for by a bitmap,
+# whose words are numbered by so many of a digest's leading hex digits.
+SHORT_LIST_BYTES = 1 << 18
+WORD_DIGITS = 5
 
 
 def _digest() -> Column:
@@ -15,6 +19,13 @@ def _digest() -> Column:
     return F.when(patient.isNotNull(), F.sha2(F.coalesce(tidy(patient), F.lit("")), 256))
 
 
+def _place(digest: Column) -> tuple[Column, Column]:
+    """The word of the bitmap that a digest falls in, and a mask of its bit there."""
+    word = F.conv(F.substring(digest, 1, WORD_DIGITS), 16, 10).cast("long")
+    bit = F.conv(F.substring(digest, WORD_DIGITS + 1, 2), 16, 10).cast("int") % 64
+    return word, F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+
+
 class Blocklist:
     """Patient ids, added in numbered requests and kept as SHA-256 digests.
 
@@ -22,7 +33,9 @@ class Blocklist:
     matches like any other, and null never does. A digest hides an id only from casual readers:
     whoever can guess the id can confirm it.
 
-    The list is a stored table, so Spark broadcasts it only while its true size allows.
+    The list is a stored table, so Spark broadcasts it only while its true size allows. Of a long
+    list a bitmap of at most 2**20 words is broadcast instead. It clears most records where they
+    lie, and only the others are shuffled to be compared with the list itself.
     """
 
     def __init__(self, store: Store):
@@ -46,4 +59,15 @@ class Blocklist:
 
     def _join(self, records: DataFrame, versions: list[int], how: str) -> DataFrame:
         listed = self.requests.read(versions).select(DIGEST)
-        return records.join(listed, _digest() == listed[DIGEST], how)
+        is_listed = _digest() == listed[DIGEST]
+        if sum(map(self.requests.size, versions)) <= SHORT_LIST_BYTES:
+            return records.join(listed, is_listed, how)
+
+        word, bit = _place(F.col(DIGEST))
+        bitmap = F.broadcast(listed.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+        word, bit = _place(_digest())
+        is_marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+        # A hash join, since sorting would compute two digests for each comparison of equal ids.
+        suspects = records.join(bitmap, is_marked, "left_semi")
+        judged = suspects.join(listed.hint("shuffle_hash"), is_listed, how)
+        return judged if how == "left_semi" else records.join(bitmap, is_marked, how).union(judged)

@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from caseloom.operators import grouping, layout
+from caseloom.operators import grouping, layout, profiling
 from caseloom.queries import epidemiology
 from caseloom.queries.expected import expected_sql
+from caseloom.sources import blocklist
 from caseloom.sources.tables import read_batches
-from tests.support import Executions, assert_matches_sql, rows_of
+from tests.support import Executions, assert_matches_sql, final_plan, rows_of, settings
 
 TASKS = 13
 
@@ -46,3 +47,35 @@ def test_a_crowded_key_is_merged_before_it_reaches_its_task(spark, monkeypatch):
 
 def test_the_cube_of_a_large_history(spark, awkward_dir, as_if_large):
     assert_scales(spark, epidemiology.disease_demographic_cube, awkward_dir)
+
+
+def test_writers_and_sorts_get_more_tasks_than_the_session_has(spark, awkward_dir, as_if_large):
+    history = read_batches(spark, awkward_dir)
+    assert layout.cluster_records(history).rdd.getNumPartitions() >= TASKS
+    assert layout.tasks_for(history, 100 * layout.MAX_TASK_ROWS) > 100
+
+
+def test_tallies_take_one_shuffle(spark, awkward_dir, request, monkeypatch):
+    history = read_batches(spark, awkward_dir)
+    expected = rows_of(profiling.tally_records(history))
+    request.getfixturevalue("as_if_large")
+    assert rows_of(profiling.tally_records(history)) == expected
+    monkeypatch.setattr(grouping, "MAX_CROWDED_KEYS", 0)
+    assert final_plan(profiling.tally_records(history)).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("word_digits, most_shuffled", [(5, 14_000), (1, 50_000)])
+def test_a_long_blocklist_shuffles_only_the_records_that_it_may_hold(
+    spark, store, monkeypatch, word_digits, most_shuffled
+):
+    monkeypatch.setattr(blocklist, "WORD_DIGITS", word_digits)
+    listed = blocklist.Blocklist(store)
+    listed.add(spark.range(6_000).select(F.concat(F.lit(" p"), "id").alias("patient_id")))
+    patient = F.when(F.col("id") < 39_990, F.concat(F.lit("P"), "id"))
+    history = spark.range(5_900, 40_000).select("id", patient.alias("patient_id"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        executions = Executions(spark)
+        kept = listed.screen(history).toArrow()["id"].to_pylist()
+        assert executions.total("shuffle records written") < most_shuffled
+        assert sorted(kept) == list(range(6_000, 40_000))
+        assert rows_of(listed.matches(history), "id") == [(no,) for no in range(5_900, 6_000)]
