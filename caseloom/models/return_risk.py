@@ -11,6 +11,7 @@ from caseloom.functions.demographics import OLDEST_PLAUSIBLE_AGE, SENIOR_AGE, is
 from caseloom.models.holdout import hold_out_last
 from caseloom.models.logistic import fit_logistic
 from caseloom.operators.cleaning import drop_null_key
+from caseloom.operators.grouping import merge_rows
 from caseloom.schema import BATCH_DATE
 
 # What is assumed before any data is seen: the odds of a return follow the rate of visits, and
@@ -27,7 +28,7 @@ def senior_return_risk(records: DataFrame, horizon: int = 28) -> DataFrame:
     """
     first_day, cutoff = hold_out_last(records, horizon)
     rehearsal = cutoff - timedelta(horizon)
-    days = drop_null_key(records).groupBy("patient_id", BATCH_DATE).agg(F.max("age").alias("age"))
+    days = merge_rows(drop_null_key(records), ["patient_id", BATCH_DATE], ["patient_id"], age=F.max)
     patients = materialize(
         days.groupBy("patient_id")
         .agg(_standing(rehearsal, horizon).alias("then"), _standing(cutoff, horizon).alias("now"))

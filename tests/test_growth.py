@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caseloom.operators import grouping, layout, profiling
-from caseloom.queries import epidemiology
+from caseloom.queries import epidemiology, predictions
 from caseloom.queries.expected import expected_sql
 from caseloom.sources import blocklist
 from caseloom.sources.tables import read_batches
@@ -79,3 +79,15 @@ def test_a_long_blocklist_shuffles_only_the_records_that_it_may_hold(
         assert executions.total("shuffle records written") < most_shuffled
         assert sorted(kept) == list(range(6_000, 40_000))
         assert rows_of(listed.matches(history), "id") == [(no,) for no in range(5_900, 6_000)]
+
+
+def assert_scales_unchanged(spark, query, data_dir, request):
+    expected = rows_of(query(spark, data_dir))
+    request.getfixturevalue("as_if_large")
+    executions = Executions(spark)
+    assert expected and rows_of(query(spark, data_dir)) == expected
+    assert most_tasks(executions) >= TASKS
+
+
+def test_return_risks_of_a_large_history(spark, awkward_dir, request):
+    assert_scales_unchanged(spark, predictions.senior_return_risk, awkward_dir, request)
