@@ -54,6 +54,11 @@ def count_rows(
     return merge_rows(ones, keys, together, records=F.sum)
 
 
+def spread(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """``rows`` dealt to ``tasks`` tasks, if any are named, by keys of which none is crowded."""
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
 def _crowded_values(rows: DataFrame, key: Column) -> list[int]:
     hits = rows.sample(CROWDED_HITS / CROWDED_ROWS, seed=0).groupBy(key).count()
     most = hits.where(F.col("count") >= CROWDED_HITS).orderBy(F.desc("count"))

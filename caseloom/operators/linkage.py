@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from caseloom.common.scratch import materialize
 from caseloom.functions.text import tidy
+from caseloom.operators.grouping import merge_rows, spread
+from caseloom.operators.layout import tasks_to_hold
 from caseloom.operators.patients import patient_profiles
 from caseloom.operators.spelling import standard_gender
 from caseloom.schema import BATCH_DATE
 
 # An id is a P and a number. Senders also leave out the P and pad the number with zeros.
 NUMBERED_ID = r"\AP?0*([0-9]+)\z"
+# Two different characters by turns, as far as they go at the start of a text.
+ALTERNATING = r"\A(.)(?!\1)(.)(?:\1\2)*+\1?"
 
 
 def canonical_id(patient_id: Column) -> Column:
@@ -36,6 +40,8 @@ def link_duplicate_patients(
     profiles = materialize(
         patient_profiles(standard).withColumn("canonical", canonical_id(F.col("patient_id")))
     )
+    tasks = tasks_to_hold(profiles)
+    profiles = spread(profiles, tasks, "canonical")
     mains = materialize(_main_spellings(profiles))
     typos = _typos(records, mains, max_chance, review_chance)
 
@@ -54,7 +60,7 @@ def link_duplicate_patients(
         .otherwise("spelling")
     )
     return (
-        profiles.join(mains, "canonical", "left")
+        profiles.join(spread(mains, tasks, "canonical"), "canonical", "left")
         .join(typos, "canonical", "left")
         .select(
             "patient_id",
@@ -92,17 +98,15 @@ def _typos(
     the share who have each disease that the two have in common, times the share of days on which
     their visits for it would be as close. A common disease thus counts for less than a rare one,
     but it counts. An id is linked if just one neighbour is unlikely enough.
-
-    Neighbours meet on what is left of an id without one character, so only a few ids per character
-    of length can meet on one key.
     """
     id_text, people = F.col("canonical"), max(mains.count(), 1)
     days = max(records.select(BATCH_DATE).distinct().count(), 1)
+    tasks, keys = tasks_to_hold(records), ["canonical", "diagnosis_code"]
+    coded = records.withColumn("canonical", canonical_id(F.col("patient_id"))).dropna(subset=keys)
     diseases = materialize(
-        records.withColumn("canonical", canonical_id(F.col("patient_id")))
-        .dropna(subset=["canonical", "diagnosis_code"])
-        .groupBy("canonical", "diagnosis_code")
-        .agg(F.collect_set("diagnosis_date").alias("dates"))
+        merge_rows(coded, [*keys, "diagnosis_date"], keys)
+        .groupBy(*keys)
+        .agg(F.collect_list("diagnosis_date").alias("dates"))
     )
     prevalence = materialize(
         diseases.groupBy("diagnosis_code").agg(F.log(F.count("*") / people).alias("log_share"))
@@ -116,39 +120,23 @@ def _typos(
         .groupBy("gender", "birth_year")
         .agg((F.count("*") / people).alias("peer_share"))
     )
-    without = F.transform(
-        F.sequence(F.lit(2), F.length(id_text) + 1),
-        lambda place: F.overlay(id_text, F.lit(""), place, F.lit(1)),
-    )
-    keyed = numbered.withColumn("remainder", F.explode(F.array_distinct(without)))
-    regulars = (
-        keyed.where("returned")
-        .groupBy("remainder")
-        .agg(F.collect_list(F.struct(*numbered.columns)).alias("near"))
-    )
-    meant = F.col("meant")
     pairs = materialize(
-        keyed.where(~F.col("returned"))
-        .join(regulars, "remainder")
-        .groupBy("canonical", "gender", "birth_year")
-        .agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-        .withColumn("neighbours", F.size("near"))
-        .withColumn("meant", F.explode("near"))
-        .where(meant["gender"] == F.col("gender"))
-        .where(F.abs(meant["birth_year"] - F.col("birth_year")) <= 1)
-        .where(_one_slip_apart(id_text, meant["canonical"]))
+        _neighbours(numbered, tasks)
         .join(peers, ["gender", "birth_year"])
         .select(
             id_text,
-            meant["canonical"].alias("meant"),
-            meant["patient_id"].alias("meant_id"),
+            "meant",
+            "meant_id",
             (F.col("neighbours") * F.col("peer_share")).alias("by_chance"),
         )
     )
+    own = spread(pairs, tasks, "canonical").join(spread(diseases, tasks, "canonical"), "canonical")
+    theirs = diseases.toDF("meant", "diagnosis_code", "meant_dates")
+    shared = ["meant", "diagnosis_code"]
     as_close = F.least(_days_as_close("dates", "meant_dates") / days, F.lit(1.0))
     in_common = (
-        pairs.join(diseases, "canonical")
-        .join(diseases.toDF("meant", "diagnosis_code", "meant_dates"), ["meant", "diagnosis_code"])
+        spread(own, tasks, *shared)
+        .join(spread(theirs, tasks, *shared), shared)
         .join(prevalence, "diagnosis_code")
         .select(*pairs.columns, (F.col("log_share") + F.log(as_close)).alias("log_share"))
     )
@@ -172,6 +160,83 @@ def _typos(
     )
 
 
+def _neighbours(numbered: DataFrame, tasks: int | None) -> DataFrame:
+    """Each id that never came back, beside every ``meant`` one of its gender and age that did.
+
+    Ids meet on what is left of them without one character, so only a few per character of length
+    can meet on one key. All ``neighbours`` are counted where they meet, and only those that fit
+    travel on, so that dense ids cause no larger shuffle than sparse ones. A neighbour that is met
+    on two keys is taken off the count once.
+    """
+    id_text, meant, person = F.col("canonical"), F.col("meant"), ["gender", "birth_year"]
+    without = F.transform(
+        F.sequence(F.lit(2), F.length(id_text) + 1),
+        lambda place: F.overlay(id_text, F.lit(""), place, F.lit(1)),
+    )
+
+    def keyed(ids: DataFrame) -> DataFrame:
+        remainders = ids.withColumn("remainder", F.explode(F.array_distinct(without)))
+        return spread(remainders, tasks, "remainder")
+
+    def fits(other: Column) -> Column:
+        is_as_old = F.abs(other["birth_year"] - F.col("birth_year")) <= 1
+        return is_as_old & (other["gender"] == F.col("gender"))
+
+    regulars = numbered.where("returned").select(
+        id_text, *person, F.nullif("patient_id", id_text).alias("spelling")
+    )
+    near = keyed(regulars).groupBy("remainder")
+    met = (
+        keyed(numbered.where(~F.col("returned")).select(id_text, *person))
+        .join(near.agg(F.collect_list(F.struct(*regulars.columns)).alias("near")), "remainder")
+        .select(id_text, *person, F.size("near").alias("met"), F.filter("near", fits).alias("near"))
+    )
+    pairs = materialize(
+        spread(met, tasks, "canonical")
+        .groupBy(id_text, *person)
+        .agg(
+            F.sum("met").alias("met"),
+            F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"),
+        )
+        .select(id_text, *person, "met", F.explode("near").alias("meant"))
+        .where(_one_slip_apart(id_text, meant["canonical"]))
+    )
+    met_twice = (
+        pairs.select(id_text)
+        .distinct()
+        .select(id_text, F.explode(_twins(id_text)).alias("twin"))
+        .join(regulars.select(id_text.alias("twin")), "twin", "left_semi")
+        .groupBy(id_text)
+        .agg(F.count("*").alias("met_twice"))
+    )
+    return pairs.join(met_twice, "canonical", "left").select(
+        id_text,
+        *person,
+        meant["canonical"].alias("meant"),
+        F.coalesce(meant["spelling"], meant["canonical"]).alias("meant_id"),
+        (F.col("met") - F.coalesce("met_twice", F.lit(0))).alias("neighbours"),
+    )
+
+
+def _twins(text: Column) -> Column:
+    """The ids that have two remainders in common with ``text``; none has more.
+
+    They are those with a stretch of alternating digits turned round, as P3212 is of P3121.
+    """
+
+    def starting_at(place: Column) -> Column:
+        run = F.regexp_extract(F.substr(text, place), ALTERNATING, 0)
+
+        def turned(size: Column) -> Column:
+            stretch = F.concat(F.substring(run, 2, size - 1), F.substring(run, size - 1, 1))
+            return F.overlay(text, stretch, place, size)
+
+        twins = F.transform(F.sequence(F.lit(2), F.length(run)), turned)
+        return F.when(run != "", twins).otherwise(F.array())
+
+    return F.flatten(F.transform(F.sequence(F.lit(2), F.length(text)), starting_at))
+
+
 def _days_as_close(dates: str, others: str) -> Column:
     """At most how many days lie as near to one of ``others`` as the nearest of ``dates`` does."""
     gaps = F.transform(dates, lambda one: F.transform(others, lambda day: F.datediff(one, day)))

@@ -16,6 +16,7 @@ from caseloom.functions.demographics import (
     is_plausible_age,
 )
 from caseloom.operators.cleaning import batch_medians, drop_null_key
+from caseloom.operators.grouping import merge_rows
 from caseloom.operators.layout import join_by_day
 from caseloom.operators.span import file_span
 from caseloom.schema import BATCH_DATE
@@ -57,18 +58,23 @@ def patient_profiles(records: DataFrame) -> DataFrame:
     if more than half of them are within a year of it, which a shared placeholder's are not.
     ``gender`` is null on a tie. ``returned`` says that ages came from more than one file.
     """
-    age, day = F.col("age"), F.col(BATCH_DATE)
+    age, gender, day = F.col("age"), F.col("gender"), F.col(BATCH_DATE)
     born = F.when(is_plausible_age(age), birth_year(age, day).cast("int"))
-    males, females = (F.count_if(F.col("gender") == gender) for gender in (MALE, FEMALE))
-    years = (
-        drop_null_key(records)
-        .groupBy("patient_id", born.alias("birth_year"))
-        .agg(
-            F.count("*").alias("records"),
-            (males - females).alias("male_lead"),
-            F.min(day).alias("first_day"),
-            F.max(day).alias("last_day"),
-        )
+    figures = {
+        "birth_year": born,
+        "records": F.lit(1),
+        "male_lead": F.when(gender == MALE, 1).when(gender == FEMALE, -1).otherwise(0),
+        "first_day": day,
+        "last_day": day,
+    }
+    years = merge_rows(
+        drop_null_key(records).withColumns(figures),
+        ["patient_id", "birth_year"],
+        ["patient_id"],
+        records=F.sum,
+        male_lead=F.sum,
+        first_day=F.min,
+        last_day=F.max,
     )
     aged = F.when(F.col("birth_year").isNotNull(), F.col("records"))
     by_patient = Window.partitionBy("patient_id")

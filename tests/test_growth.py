@@ -1,12 +1,14 @@
 """Large inputs get more tasks instead of larger ones, and give the same results as small ones."""
 
 import re
+from itertools import product
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
 
-from caseloom.operators import grouping, layout, profiling
-from caseloom.queries import epidemiology, predictions
+from caseloom.operators import grouping, layout, linkage, profiling
+from caseloom.queries import epidemiology, patients, predictions
 from caseloom.queries.expected import expected_sql
 from caseloom.sources import blocklist
 from caseloom.sources.tables import read_batches
@@ -91,3 +93,23 @@ def assert_scales_unchanged(spark, query, data_dir, request):
 
 def test_return_risks_of_a_large_history(spark, awkward_dir, request):
     assert_scales_unchanged(spark, predictions.senior_return_risk, awkward_dir, request)
+
+
+def test_links_of_a_large_history(spark, awkward_dir, request):
+    assert_scales_unchanged(spark, patients.link_duplicate_patients, awkward_dir, request)
+
+
+def test_each_neighbour_of_a_dense_id_is_counted_once(spark):
+    ids = ["P" + "".join(digits) for size in range(1, 6) for digits in product("123", repeat=size)]
+    returned = {each: crc32(each.encode()) % 3 > 0 for each in ids}
+    numbered = spark.createDataFrame(
+        [(each, each, "F", 1970, back) for each, back in returned.items()],
+        "canonical string, patient_id string, gender string, birth_year int, returned boolean",
+    )
+    left = {each: {each[:at] + each[at + 1 :] for at in range(1, len(each) + 1)} for each in ids}
+    expected = {
+        each: sum(returned[other] and bool(left[each] & left[other]) for other in ids)
+        for each in ids
+        if not returned[each]
+    }
+    assert dict(rows_of(linkage._neighbours(numbered, 3), "canonical", "neighbours")) == expected
