@@ -26,6 +26,7 @@ from caseloom.common.literal import is_one_of, literal_rows
 from caseloom.common.scratch import materialize
 from caseloom.functions.checksums import row_hash, sum_of_hashes
 from caseloom.operators.analyses import weekday_trend
+from caseloom.operators.grouping import merge_rows
 from caseloom.operators.layout import cluster_records
 from caseloom.operators.validation import conform_types, require_columns
 from caseloom.plans.batches import store_trend
@@ -254,9 +255,9 @@ def _signed(expected: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _differences(signed: DataFrame) -> DataFrame:
-    """Copies cancel inside each task, so a row that fills a day is shuffled once by each."""
-    lacking = signed.groupBy(BATCH_DATE, "row").agg(F.sum("sign").alias("copies"))
-    sums = (F.sum(F.greatest(sign * F.col("copies"), F.lit(0))) for sign in (1, -1))
+    """Copies cancel, and those of a row that fills a day do so before they are shuffled."""
+    lacking = merge_rows(signed, [BATCH_DATE, "row"], sign=F.sum)
+    sums = (F.sum(F.greatest(side * F.col("sign"), F.lit(0))) for side in (1, -1))
     return lacking.groupBy(BATCH_DATE).agg(*sums)
 
 

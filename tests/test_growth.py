@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caseloom.operators import grouping, layout, linkage, profiling
+from caseloom.plans import audit
 from caseloom.queries import epidemiology, patients, predictions
 from caseloom.queries.expected import expected_sql
 from caseloom.sources import blocklist
@@ -113,3 +114,13 @@ def test_each_neighbour_of_a_dense_id_is_counted_once(spark):
         if not returned[each]
     }
     assert dict(rows_of(linkage._neighbours(numbered, 3), "canonical", "neighbours")) == expected
+
+
+def test_an_audit_compares_large_days_in_many_tasks(spark, awkward_dir, as_if_large):
+    history = read_batches(spark, awkward_dir)
+    expected, stored = history.where("age > 30"), history.where("age < 60")
+    executions = Executions(spark)
+    _, missing, surplus = zip(*audit._differences(audit._signed(expected, stored)).collect())
+    assert most_tasks(executions) >= TASKS
+    assert sum(missing) == history.where("age >= 60").count()
+    assert sum(surplus) == history.where("age <= 30").count()
