@@ -16,7 +16,7 @@ from caseloom.functions.demographics import (
     is_plausible_age,
 )
 from caseloom.operators.cleaning import batch_medians, drop_null_key
-from caseloom.operators.grouping import merge_rows
+from caseloom.operators.grouping import count_rows, merge_rows
 from caseloom.operators.layout import join_by_day
 from caseloom.operators.span import file_span
 from caseloom.schema import BATCH_DATE
@@ -172,7 +172,7 @@ def care_episodes(records: DataFrame, max_gap: int = 14) -> DataFrame:
     """Join a patient's visits for a disease into episodes, split at gaps over ``max_gap`` days."""
     keys = ["patient_id", "diagnosis_code"]
     day = F.col("diagnosis_date")
-    visits = dated_diagnoses(records).groupBy(*keys, day).agg(F.count("*").alias("records"))
+    visits = count_rows(dated_diagnoses(records), [*keys, "diagnosis_date"], keys)
     in_order = Window.partitionBy(*keys).orderBy(day)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (

@@ -124,3 +124,7 @@ def test_an_audit_compares_large_days_in_many_tasks(spark, awkward_dir, as_if_la
     assert most_tasks(executions) >= TASKS
     assert sum(missing) == history.where("age >= 60").count()
     assert sum(surplus) == history.where("age <= 30").count()
+
+
+def test_episodes_of_a_large_history(spark, awkward_dir, as_if_large):
+    assert_scales(spark, patients.care_episodes, awkward_dir)
