@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caseloom.common.literal import literal_rows
 from caseloom.operators.expansion import repeat_rows
-from caseloom.operators.layout import cluster_records, join_by_day
+from caseloom.operators.layout import cluster_records, join_by_day, tasks_to_hold
 from caseloom.schema import BATCH_DATE
 from caseloom.sources.store import FIRST_REVISION, BatchTable, Store
 
@@ -29,6 +29,9 @@ class DocumentTarget:
     With a file ``format``, ``location`` is a folder, and JSON gives one document per line. Any
     other format names a Spark connector, such as ``mongodb``, and ``location`` is its database.
     ``options`` go to the writer and the reader.
+
+    JSON spells out every name in every line, and takes some twenty times the room of Parquet. So a
+    large input is written as ``.json.gz``, unless ``options`` name a ``compression`` or ``none``.
     """
 
     location: str
@@ -46,7 +49,7 @@ class DocumentTarget:
         if self.format in FILE_FORMATS:
             # Spark leaves a partition column out of the files, so the folders get a copy of it.
             tagged = rows.withColumn("batch", F.col(BATCH_DATE))
-            folder = self._folder(rows.sparkSession, collection)
+            folder = self._folder(rows.sparkSession, collection, self._compression(rows))
             folder.declare(tagged.schema)
             if revisions is not None:
                 folder.write(cluster_records(tagged, "batch"), revisions)
@@ -92,8 +95,16 @@ class DocumentTarget:
         listed = reader.options(**self._connector_options(collection + BATCH_LIST)).load()
         return dict(listed.groupBy(BATCH_DATE).max(REVISION).collect())
 
-    def _folder(self, spark: SparkSession, collection: str) -> BatchTable:
-        return Store(spark, self.location, self.format, self.options).table(collection, "batch")
+    def _compression(self, rows: DataFrame) -> dict[str, str]:
+        is_chosen = "compression" in map(str.lower, self.options)
+        is_due = self.format == "json" and not is_chosen and tasks_to_hold(rows)
+        return {"compression": "gzip"} if is_due else {}
+
+    def _folder(
+        self, spark: SparkSession, collection: str, options: Mapping[str, str] | None = None
+    ) -> BatchTable:
+        store = Store(spark, self.location, self.format, {**self.options, **(options or {})})
+        return store.table(collection, "batch")
 
     def _connector_options(self, collection: str) -> dict[str, str]:
         return {**self.options, "database": self.location, "collection": collection}

@@ -12,6 +12,7 @@ from caseloom.plans import audit
 from caseloom.queries import epidemiology, patients, predictions
 from caseloom.queries.expected import expected_sql
 from caseloom.sources import blocklist
+from caseloom.sources.documents import DocumentTarget
 from caseloom.sources.tables import read_batches
 from tests.support import Executions, assert_matches_sql, final_plan, rows_of, settings
 
@@ -128,3 +129,14 @@ def test_an_audit_compares_large_days_in_many_tasks(spark, awkward_dir, as_if_la
 
 def test_episodes_of_a_large_history(spark, awkward_dir, as_if_large):
     assert_scales(spark, patients.care_episodes, awkward_dir)
+
+
+@pytest.mark.parametrize("options, ending", [({}, ".gz"), ({"compression": "none"}, ".json")])
+def test_large_collections_are_compressed_unless_told_otherwise(
+    spark, awkward_dir, tmp_path, as_if_large, options, ending
+):
+    history = read_batches(spark, awkward_dir)
+    target = DocumentTarget(str(tmp_path), options=options)
+    target.publish(history, "visits")
+    assert {part.suffix for part in tmp_path.rglob("part-*")} == {ending}
+    assert rows_of(target.read(spark, "visits")) == rows_of(history)
