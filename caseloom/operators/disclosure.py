@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from caseloom.functions.counting import sum_where
 from caseloom.functions.demographics import age_group
 from caseloom.operators.analyses import age_bands
+from caseloom.operators.grouping import count_rows
 from caseloom.schema import batch_keys
 
 # A group of fewer patients than this may let one of them be recognised.
@@ -23,11 +24,15 @@ def reidentification_risk(cleaned: DataFrame, min_group: int = MIN_GROUP) -> Dat
     ages = F.create_map(
         F.lit("year"), F.col("age").cast("string"), F.lit("group"), age_group(F.col("age"))
     )
-    patients = F.col("patients")
+    patients, traits = F.col("patients"), ["gender", "diagnosis_description"]
+    patient = [*batch_keys(cleaned), "patient_id"]
     return (
-        cleaned.select("*", F.explode(ages).alias("age_detail", "shown_age"))
-        .groupBy(*keys, "shown_age", "gender", "diagnosis_description")
-        .agg(F.count("*").alias("records"), F.count_distinct("patient_id").alias("patients"))
+        count_rows(cleaned, [*patient, "age", *traits], patient)
+        .select("*", F.explode(ages).alias("age_detail", "shown_age"))
+        .groupBy(*keys, "shown_age", *traits, "patient_id")
+        .agg(F.sum("records").alias("records"))
+        .groupBy(*keys, "shown_age", *traits)
+        .agg(F.sum("records").alias("records"), F.count("patient_id").alias("patients"))
         .groupBy(*keys)
         .agg(
             F.sum("records").alias("records"),

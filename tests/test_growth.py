@@ -140,3 +140,7 @@ def test_large_collections_are_compressed_unless_told_otherwise(
     target.publish(history, "visits")
     assert {part.suffix for part in tmp_path.rglob("part-*")} == {ending}
     assert rows_of(target.read(spark, "visits")) == rows_of(history)
+
+
+def test_reidentification_risks_of_a_large_history(spark, awkward_dir, as_if_large):
+    assert_scales(spark, patients.reidentification_risk, awkward_dir)
