@@ -143,28 +143,21 @@ def senior_follow_up_list(
     """
     _, today = file_span(records)
     visits = drop_null_key(records).where(F.col("diagnosis_date") <= F.col(BATCH_DATE))
-    overdue = (
-        visits.groupBy("patient_id", "diagnosis_date")
-        .agg(F.max("age").alias("age"))
-        .groupBy("patient_id")
-        .agg(
-            F.max("age").alias("age"),
-            F.max("diagnosis_date").alias("last_visit"),
-            F.count("*").alias("visit_days"),
-        )
+    keys = ["patient_id", "diagnosis_date", "diagnosis_code"]
+    day = F.col("diagnosis_date")
+    is_last = day == F.col("last_visit")
+    codes = F.collect_list(F.when(is_last, F.col("diagnosis_code")))
+    patient = Window.partitionBy("patient_id")
+    return (
+        merge_rows(visits, keys, ["patient_id"], age=F.max)
+        .withColumns({"age": F.max("age").over(patient), "last_visit": F.max(day).over(patient)})
         .withColumn("days_since", F.datediff(today, "last_visit"))
         .where((F.col("age") >= senior_age) & (F.col("days_since") > max_absence))
-    )
-    old_codes = (
-        visits.where(F.datediff(today, "diagnosis_date") > max_absence)
-        .select("patient_id", F.col("diagnosis_date").alias("last_visit"), "diagnosis_code")
-        .distinct()
-    )
-    codes = F.array_join(F.array_sort(F.collect_list("diagnosis_code")), ",")
-    return (
-        overdue.join(old_codes, ["patient_id", "last_visit"])
-        .groupBy("patient_id", "age", "last_visit", "days_since", "visit_days")
-        .agg(codes.alias("last_codes"))
+        .groupBy("patient_id", "age", "last_visit", "days_since")
+        .agg(
+            F.count_distinct(day).alias("visit_days"),
+            F.array_join(F.array_sort(codes), ",").alias("last_codes"),
+        )
     )
 
 

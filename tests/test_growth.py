@@ -144,3 +144,7 @@ def test_large_collections_are_compressed_unless_told_otherwise(
 
 def test_reidentification_risks_of_a_large_history(spark, awkward_dir, as_if_large):
     assert_scales(spark, patients.reidentification_risk, awkward_dir)
+
+
+def test_the_follow_up_list_of_a_large_history(spark, awkward_dir, as_if_large):
+    assert_scales(spark, patients.senior_follow_up_list, awkward_dir)
