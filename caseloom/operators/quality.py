@@ -7,6 +7,7 @@ from caseloom.functions.counting import sum_where
 from caseloom.functions.demographics import GENDERS, age_group, is_plausible_age
 from caseloom.functions.parsing import parse_age, parse_date
 from caseloom.operators.cleaning import drop_null_key
+from caseloom.operators.grouping import count_rows
 from caseloom.operators.span import calendar
 from caseloom.operators.validation import require_columns
 from caseloom.schema import BATCH_DATE, RECORD_COLUMNS
@@ -70,12 +71,12 @@ def code_description_check(records: DataFrame, codes: DataFrame) -> DataFrame:
 def deduplicate_history(records: DataFrame) -> DataFrame:
     """One row per distinct record of a patient, with its first file, its copies and its files."""
     return (
-        drop_null_key(records)
+        count_rows(drop_null_key(records), [*RECORD_COLUMNS, BATCH_DATE], RECORD_COLUMNS)
         .groupBy(*RECORD_COLUMNS)
         .agg(
             F.min(BATCH_DATE).alias("first_file_date"),
-            F.count("*").alias("copies"),
-            F.count_distinct(BATCH_DATE).alias("files"),
+            F.sum("records").alias("copies"),
+            F.count(BATCH_DATE).alias("files"),
         )
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caseloom.operators import grouping, layout, linkage, profiling
 from caseloom.plans import audit
-from caseloom.queries import epidemiology, patients, predictions
+from caseloom.queries import epidemiology, patients, predictions, quality
 from caseloom.queries.expected import expected_sql
 from caseloom.sources import blocklist
 from caseloom.sources.documents import DocumentTarget
@@ -148,3 +148,7 @@ def test_reidentification_risks_of_a_large_history(spark, awkward_dir, as_if_lar
 
 def test_the_follow_up_list_of_a_large_history(spark, awkward_dir, as_if_large):
     assert_scales(spark, patients.senior_follow_up_list, awkward_dir)
+
+
+def test_the_distinct_records_of_a_large_history(spark, awkward_dir, as_if_large):
+    assert_scales(spark, quality.deduplicate_history, awkward_dir)
