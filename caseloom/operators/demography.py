@@ -5,10 +5,11 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseloom.common.scratch import materialize
 from caseloom.functions.demographics import FEMALE, GENDERS, MALE, is_plausible_age, is_senior
 from caseloom.operators.analyses import age_bands
 from caseloom.operators.cleaning import drop_null_key
-from caseloom.operators.grouping import count_rows
+from caseloom.operators.grouping import count_rows, merge_rows
 from caseloom.operators.ranking import top_per_group
 
 # The dimensions of the cube, under the letters that name them in ``grouped_by``.
@@ -126,21 +127,28 @@ def age_statistics_by_disease(records: DataFrame) -> DataFrame:
 
 def disease_patient_counts(records: DataFrame) -> DataFrame:
     """Each code's distinct patients, seniors and patients who came for it on several days."""
-    known = drop_null_key(records)
-    everyone = known.agg(F.count_distinct("patient_id")).scalar()
-    return (
-        known.groupBy("diagnosis_code", "patient_id")
-        .agg(
-            F.count("*").alias("records"),
-            is_senior(F.max("age")).alias("is_senior"),
-            (F.min("diagnosis_date") < F.max("diagnosis_date")).alias("returned"),
-        )
+    day = F.col("diagnosis_date")
+    cases = merge_rows(
+        drop_null_key(records).withColumns({"records": F.lit(1), "first": day, "last": day}),
+        ["diagnosis_code", "patient_id"],
+        ["patient_id"],
+        records=F.sum,
+        age=F.max,
+        first=F.min,
+        last=F.max,
+    )
+    # Each patient counts towards everyone under just one of their codes.
+    code_no = F.row_number().over(Window.partitionBy("patient_id").orderBy("diagnosis_code"))
+    counts = materialize(
+        cases.withColumn("code_no", code_no)
         .groupBy("diagnosis_code")
         .agg(
             F.sum("records").alias("records"),
             F.count("*").alias("patients"),
-            F.count_if("is_senior").alias("senior_patients"),
-            F.count_if("returned").alias("returning_patients"),
+            F.count_if(is_senior(F.col("age"))).alias("senior_patients"),
+            F.count_if(F.col("first") < F.col("last")).alias("returning_patients"),
+            F.count_if(F.col("code_no") == 1).alias("counted_here"),
         )
-        .withColumn("prevalence", F.col("patients") / everyone)
     )
+    everyone = counts.agg(F.sum("counted_here")).scalar()
+    return counts.drop("counted_here").withColumn("prevalence", F.col("patients") / everyone)

@@ -152,3 +152,7 @@ def test_the_follow_up_list_of_a_large_history(spark, awkward_dir, as_if_large):
 
 def test_the_distinct_records_of_a_large_history(spark, awkward_dir, as_if_large):
     assert_scales(spark, quality.deduplicate_history, awkward_dir)
+
+
+def test_patient_counts_of_a_large_history(spark, awkward_dir, as_if_large):
+    assert_scales(spark, epidemiology.disease_patient_counts, awkward_dir)
