@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from caseloom.common.scratch import materialize
+from caseloom.operators.grouping import merge_rows
 from caseloom.schema import BATCH_DATE, RECORD_COLUMNS
 from caseloom.sources.increments import DatedTable
 from caseloom.streaming.base import StreamJob, start_stream
@@ -46,10 +46,11 @@ class DeduplicationStream(StreamJob):
 
     def _pass_on(self, records: DataFrame, number: int) -> None:
         table = DatedTable(self.store, self.TABLE, "diagnosis_date")
-        first = F.min("first_file_date").alias("first_file_date")
-        new = materialize(records.groupBy(*RECORD_COLUMNS).agg(first))
-        if span := table.span_of(new):
-            stored = table.between(*span, before=number)
-            same = [new[name].eqNullSafe(stored[name]) for name in RECORD_COLUMNS]
-            new = new.join(stored, same, "left_anti")
+        new = records
+        if span := table.span_of(records):
+            # One grouping finds both the copies within the batch and the records already stored.
+            stored = table.between(*span, before=number).withColumn("is_stored", F.lit(True))
+            both = records.withColumn("is_stored", F.lit(False)).unionByName(stored)
+            merged = merge_rows(both, RECORD_COLUMNS, first_file_date=F.min, is_stored=F.max)
+            new = merged.where(~F.col("is_stored")).drop("is_stored")
         table.write(new, number, span)

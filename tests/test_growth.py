@@ -11,9 +11,13 @@ from caseloom.operators import grouping, layout, linkage, profiling
 from caseloom.plans import audit
 from caseloom.queries import epidemiology, patients, predictions, quality
 from caseloom.queries.expected import expected_sql
+from caseloom.schema import RECORD_COLUMNS
 from caseloom.sources import blocklist
 from caseloom.sources.documents import DocumentTarget
 from caseloom.sources.tables import read_batches
+from caseloom.streaming.base import stream_deliveries
+from caseloom.streaming.deduplication import DeduplicationStream
+from caseloom.streaming.lateness import is_timely
 from tests.support import Executions, assert_matches_sql, final_plan, rows_of, settings
 
 TASKS = 13
@@ -156,3 +160,17 @@ def test_the_distinct_records_of_a_large_history(spark, awkward_dir, as_if_large
 
 def test_patient_counts_of_a_large_history(spark, awkward_dir, as_if_large):
     assert_scales(spark, epidemiology.disease_patient_counts, awkward_dir)
+
+
+def test_large_deliveries_are_deduplicated_in_many_tasks(
+    spark, awkward_dir, store, tmp_path, as_if_large
+):
+    history, inbox = read_batches(spark, awkward_dir), str(tmp_path / "inbox")
+    job, executions = DeduplicationStream(store), Executions(spark)
+    for number in range(2):
+        history.coalesce(1).write.parquet(f"{inbox}/delivery-{number}")
+        for query in job.start(stream_deliveries(spark, inbox, history.schema)):
+            query.awaitTermination()
+    assert most_tasks(executions) > layout.fixed_partitions(history)
+    timely = history.where("patient_id is not null").where(is_timely(30))
+    assert rows_of(job.read()) == rows_of(timely.groupBy(*RECORD_COLUMNS).agg(F.min("batch_date")))
